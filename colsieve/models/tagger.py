@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ SPAN = """struct<start_pos: int, end_pos: int, span_text: string, ner_label: str
     confidence: double, score: float>"""
 SCORE_DECIMALS = 2
 
+_PORTION_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class NameModel:
@@ -50,8 +54,8 @@ class NameModel:
                 kept["tagger"] = cloudpickle.loads(kept["load"])()
             for batch in batches:
                 distinct = batch.dictionary_encode()
-                outcomes = _outcomes(kept["tagger"], distinct.dictionary.to_pylist())
-                yield outcomes.take(distinct.indices)
+                outcomes = [_outcomes(kept["tagger"], part) for part in _portions(distinct.dictionary)]
+                yield pa.concat_arrays(outcomes).take(distinct.indices)
 
         # Non-deterministic only so that the optimizer never copies the call into a filter.
         outcome = tag_names.asNondeterministic()(F.make_valid_utf8(text))
@@ -62,6 +66,13 @@ class NameModel:
         )
 
 
+def _portions(texts: pa.Array) -> Iterator[list[str]]:
+    """Whole texts in portions of limited total size, which bounds a tagger's working memory."""
+    portion_no = np.cumsum(pc.binary_length(texts).to_numpy()) // _PORTION_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(portion_no)) + 1), len(texts)]
+    return (texts[low:high].to_pylist() for low, high in pairwise(cuts))
+
+
 def _outcomes(tagger: Tagger, texts: list[str]) -> pa.StructArray:
     """Tag a batch. If that fails, halve it until the failing texts stand alone.
 

@@ -79,21 +79,27 @@ def risk_rollup(spark: SparkSession, data_dir: str, *, band: Band = PATTERN_BAND
     """Sum up columns, flagged columns, values and detections by table, schema, catalog and all."""
     estate = Estate(spark, data_dir)
     tallies = scan_values(estate.read_for_scan("cell_values"), estate.patterns()).tallies
+    counts = {
+        "column_count": F.lit(1),
+        "flagged_columns": (F.count_if(band.holds()) > 0).cast("int"),
+        "value_count": F.expr("sum(own_values)"),
+        "detected_values": F.expr("sum(IF(entity_type IS NULL, 0, own_values))"),
+    }
     columns = with_scores(tallies).groupBy(*COLUMN_KEY)
-    per_column = columns.agg(
-        F.bool_or(band.holds()).alias("flagged"),
-        F.expr("sum(own_values) AS scanned"),
-        F.expr("sum(IF(entity_type IS NULL, 0, own_values)) AS detected"),
+    per_column = columns.agg(*(count.alias(name) for name, count in counts.items()))
+    levels = """stack(4,
+        'table', table_catalog, table_schema, table_name,
+        'schema', table_catalog, table_schema, NULL,
+        'catalog', table_catalog, NULL, NULL,
+        'all', NULL, NULL, NULL) AS (rollup_level, table_catalog, table_schema, table_name)"""
+    # Unlike ROLLUP, this gives an empty estate its grand total of zero.
+    zero = spark.sql("SELECT 'all' AS rollup_level").withColumns(dict.fromkeys(counts, F.lit(0)))
+    return (
+        per_column.selectExpr(levels, *counts)
+        .unionByName(zero, allowMissingColumns=True)
+        .groupBy("rollup_level", *TABLE_KEY)
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    level = "array('table', 'schema', 'catalog', 'all')[bit_count(grouping_id())]"
-    totals = per_column.rollup(*TABLE_KEY).agg(
-        F.expr(f"{level} AS rollup_level"),
-        F.expr("count(*) AS column_count"),
-        F.expr("count_if(flagged) AS flagged_columns"),
-        F.expr("sum(scanned) AS value_count"),
-        F.expr("sum(detected) AS detected_values"),
-    )
-    return totals.selectExpr("rollup_level", "* EXCEPT (rollup_level)")
 
 
 def finding_evidence(

@@ -8,9 +8,10 @@ previous content, and nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from uuid import uuid4
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,17 +21,23 @@ _MARKER = "_COMMITTED"
 _PART = re.compile(r"(?P<number>\d{8})-[0-9a-f]{8}-(?P<label>[\w-]+)")
 
 
-class _Parts:
-    """A folder of numbered writes, each with a label that says which load it came from.
+class _Versions:
+    """A folder of numbered writes, each with a label that says which load it came from."""
 
-    With a declared ``schema``, only its columns are stored and a new table reads as empty.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
         self._files = Files(spark)
-        self._schema = StructType.fromDDL(schema) if schema else None
+
+    @property
+    def label(self) -> str | None:
+        """The label of the last finished write, by which a job can tell that it is up to date."""
+        return next((label for label, _ in self._committed()), None)
+
+    @property
+    def location(self) -> str | None:
+        """The folder of the last finished write."""
+        return next((folder for _, folder in self._committed()), None)
 
     def _attempts(self) -> list[re.Match]:
         return [part for part in map(_PART.fullmatch, self._files.children(self.path)) if part]
@@ -42,16 +49,28 @@ class _Parts:
             if self._files.exists(f"{folder}/{_MARKER}"):
                 yield part["label"], folder
 
-    def _write(self, frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _commit(self, label: str, write: Callable[[str], None]) -> str:
         number = max((int(part["number"]) for part in self._attempts()), default=0) + 1
         name = f"{number:08d}-{uuid4().hex[:8]}-{label}"
         if not _PART.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         folder = f"{self.path}/{name}"
-        schema = self._schema or frame.schema
-        frame.select(schema.names).write.partitionBy(list(partition_by)).parquet(folder)
+        write(folder)
         self._files.touch(f"{folder}/{_MARKER}")
-        return self._read([folder], schema)
+        return folder
+
+
+class _ParquetTable(_Versions):
+    """With a declared ``schema``, only its columns are stored and a new table reads as empty."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        super().__init__(spark, path)
+        self._schema = StructType.fromDDL(schema) if schema else None
+
+    def _write(self, frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        schema = self._schema or frame.schema
+        writer = frame.select(schema.names).write.partitionBy(list(partition_by))
+        return self._read([self._commit(label, writer.parquet)], schema)
 
     def _read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema
@@ -62,21 +81,10 @@ class _Parts:
         return self._spark.read.parquet(*folders)
 
 
-class SnapshotTable(_Parts):
-    """A table whose content is replaced as a whole: readers see the latest finished write."""
-
-    @property
-    def label(self) -> str | None:
-        """The label of the current content, by which a job can tell that it is up to date."""
-        return next((label for label, _ in self._committed()), None)
-
-    @property
-    def location(self) -> str | None:
-        """The Parquet folder with the current content."""
-        return next((folder for _, folder in self._committed()), None)
+class SnapshotTable(_ParquetTable):
+    """A table whose content is replaced as a whole: readers see the last finished write."""
 
     def read(self) -> DataFrame:
-        """The current content."""
         location = self.location
         return self._read([location] if location else [])
 
@@ -95,7 +103,7 @@ class SnapshotTable(_Parts):
             self._spark.catalog.createTable(table_name, self.location, "parquet")
 
 
-class AppendTable(_Parts):
+class AppendTable(_ParquetTable):
     """A table that grows by labelled loads, each of which is stored at most once."""
 
     @property
@@ -112,3 +120,10 @@ class AppendTable(_Parts):
     def append(self, frame: DataFrame, label: str) -> DataFrame:
         """Store a load unless its label is stored already, and return the load as read back."""
         return self.read([label]) if label in self.labels else self._write(frame, label)
+
+
+class ModelStore(_Versions):
+    """Versions of a Spark ML model. The latest one is loaded from ``location``."""
+
+    def save(self, model: MLWritable) -> None:
+        self._commit("model", model.save)
