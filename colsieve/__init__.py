@@ -12,6 +12,7 @@ from colsieve.detectors.recognizer import Recognizer
 from colsieve.detectors.registry import Registry
 from colsieve.detectors.rules import Rule, RuleSet
 from colsieve.models.lexicon import lexicon_model
+from colsieve.models.onnx import onnx_model
 from colsieve.models.tagger import NameModel
 from colsieve.operators.report import MODEL_BAND, PATTERN_BAND, Band
 from colsieve.scan import Scan, save_report, scan_tables, scan_values
@@ -37,6 +38,7 @@ __all__ = [
     "Scan",
     "SessionCatalog",
     "lexicon_model",
+    "onnx_model",
     "save_report",
     "scan_tables",
     "scan_values",

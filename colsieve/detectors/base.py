@@ -35,6 +35,11 @@ class Detector(ABC):
     A null text has no hits and no error.
     """
 
+    @property
+    def texts_per_task(self) -> int:
+        """How many texts it takes to make a task worth starting."""
+        return 20_000
+
     @abstractmethod
     def find(self, frame: DataFrame, text: Column) -> DataFrame:
         """Add ``error`` and ``hits``: type and score of every hit, sorted, repeats included."""
@@ -45,11 +50,15 @@ class Detector(ABC):
 
 
 class Combined(Detector):
-    """Several detectors that read the same text independently."""
+    """Several detectors that read the same text independently. If one fails on it, all do."""
 
     def __init__(self, *detectors: Detector):
         self._detectors = detectors
 
+    @property
+    def texts_per_task(self) -> int:
+        return min(detector.texts_per_task for detector in self._detectors)
+
     def find(self, frame: DataFrame, text: Column) -> DataFrame:
         return self._pool(frame, text, [detector.find for detector in self._detectors], "hits")
 
@@ -64,26 +73,38 @@ class Combined(Detector):
         errors = [f"{part}_error" for part in parts]
         for step, part, error in zip(steps, parts, errors):
             frame = step(frame, text).withColumnsRenamed({result: part, "error": error})
-        pooled = {result: F.sort_array(F.concat(*parts)), "error": F.coalesce(*errors)}
-        return frame.withColumns(pooled).drop(*parts, *errors)
+        error = f"coalesce({', '.join(errors)})"
+        pooled = f"sort_array({sql.concat(parts, DETECTION)})"
+        return frame.selectExpr(
+            f"* EXCEPT ({', '.join(parts + errors)})",
+            f"IF({error} IS NULL, {pooled}, {sql.empty(DETECTION)}) AS {result}",
+            f"{error} AS error",
+        )
 
 
 @dataclass(frozen=True)
-class DropRepeats(Detector):
-    """A stricter policy: a text in which any one type hits twice loses all its detections."""
+class _Policy(Detector):
+    """A rule on top of another detector."""
 
     detector: Detector
 
+    @property
+    def texts_per_task(self) -> int:
+        return self.detector.texts_per_task
+
+
+class DropRepeats(_Policy):
+    """A stricter policy: a text in which any one type hits twice loses all its detections."""
+
     def find(self, frame: DataFrame, text: Column) -> DataFrame:
         kept = F.expr(f"IF({HAS_REPEAT}, {sql.empty(DETECTION)}, hits)")
         return self.detector.find(frame, text).withColumn("hits", kept)
 
 
 @dataclass(frozen=True)
-class RefuseLongTexts(Detector):
+class RefuseLongTexts(_Policy):
     """Fails on texts over ``max_length`` code points, rather than reading only a part of them."""
 
-    detector: Detector
     max_length: int
 
     def find(self, frame: DataFrame, text: Column) -> DataFrame:

@@ -39,6 +39,10 @@ class NameDetector(Detector):
     entity_of_label: Mapping[str, str] = field(default_factory=ENTITY_OF_LABEL.copy)
     threshold: float = 0.0
 
+    @property
+    def texts_per_task(self) -> int:
+        return self.model.texts_per_task or super().texts_per_task
+
     def find(self, frame: DataFrame, text: Column) -> DataFrame:
         hit = f"struct({self._entity_type('span.ner_label')} AS entity_type, span.score AS score)"
         hits = f"sort_array(transform({self._accepted(self.supported_entities)}, span -> {hit}))"

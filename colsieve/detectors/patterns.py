@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from colsieve.detectors.base import DETECTION, Detector, as_float32
 from colsieve.detectors.recognizer import Recognizer
 from colsieve.functions import sql
+from colsieve.functions.matching import TEXT, may_match, screen
 from colsieve.operators.reshape import unnest, where_computed
 
 CONTEXT_BOOST = 0.35
 CONTEXT_WORD_COUNT = 5
 
-_TEXT = "_text"
 _SOURCE = "recognizer_name: string, entity_type: string, score: float"
+_NO_ERROR = "string(NULL)"
+
+_Sql = Callable[[Recognizer], str]
 
 
 class PatternDetector(Detector):
@@ -28,6 +31,7 @@ class PatternDetector(Detector):
 
     def __init__(self, recognizers: Iterable[Recognizer]):
         self.recognizers = [recognizer for recognizer in recognizers if recognizer.matcher]
+        self._matchers = [recognizer.matcher for recognizer in self.recognizers]
 
     @property
     def entity_types(self) -> list[str]:
@@ -48,17 +52,17 @@ class PatternDetector(Detector):
         found = []
         for entity_type, recognizers in self._by_type().items():
             gate = [f"array_contains({wanted}, {sql.string(entity_type)})"] if wanted else []
-            cases = [(sql.all_of([*gate, r.fires(_TEXT)]), _detection(r)) for r in recognizers]
+            cases = [(sql.all_of([*gate, r.fires()]), _detection(r)) for r in recognizers]
             found.append(sql.first_element(cases, DETECTION))
-        return _project(frame, text, detections=sql.concat(found, DETECTION), error="string(NULL)")
+        return self._add(frame, text, detections=self._gather(found, DETECTION), error=_NO_ERROR)
 
     def find(self, frame: DataFrame, text: Column) -> DataFrame:
+        in_order = sorted(self.recognizers, key=lambda r: (r.entity_type, r.score))
         repeats = (
-            f"array_repeat({_detection(r)}, IF({r.matcher.occurs(_TEXT)}, size({r.hits(_TEXT)}), 0))"
-            for r in self.recognizers
+            f"array_repeat({_detection(r)}, IF({r.occurs()}, size({r.hits()}), 0))"
+            for r in in_order
         )
-        hits = f"sort_array({sql.concat(repeats, DETECTION)})"
-        return _project(frame, text, hits=hits, error="string(NULL)")
+        return self._add(frame, text, hits=self._gather(repeats, DETECTION), error=_NO_ERROR)
 
     def detect_in_context(
         self,
@@ -72,65 +76,56 @@ class PatternDetector(Detector):
         Each detection also says whether any hit of its type was ``supported`` in this way.
         """
         element = "struct<entity_type: string, score: float, supported: boolean>"
-        plain, raised, found = {}, {}, []
+        plain, raised, found = [], [], []
         for number, (entity_type, recognizers) in enumerate(self._by_type().items()):
-            plain[f"_plain{number}"] = _first_score((r.fires(_TEXT), r.score) for r in recognizers)
-            best = _first_score(
-                (r.fires_in_context(_TEXT, word_count), as_float32(min(1.0, r.score + boost)))
+            score, boosted = f"_plain{number}", f"_raised{number}"
+            best = _first_score((r.fires(), r.score) for r in recognizers)
+            best_supported = _first_score(
+                (r.fires_in_context(word_count), as_float32(min(1.0, r.score + boost)))
                 for r in recognizers
             )
-            raised[f"_raised{number}"] = f"IF(_plain{number} IS NULL, NULL, {best})"
             detection = f"""struct(
-                {sql.string(entity_type)} AS entity_type,
-                greatest(_plain{number}, _raised{number}) AS score,
-                _raised{number} IS NOT NULL AS supported)"""
-            found.append((f"_plain{number} IS NOT NULL", detection))
-        scored = _project(_project(frame, text, **plain), text, **raised)
-        detections = F.expr(sql.elements(found, element))
-        return scored.withColumn("detections", detections).drop(*plain, *raised)
+                {sql.string(entity_type)} AS entity_type, greatest({score}, {boosted}) AS score,
+                {boosted} IS NOT NULL AS supported)"""
+            plain.append(f"{best} AS {score}")
+            raised.append(f"IF({score} IS NULL, NULL, {best_supported}) AS {boosted}")
+            found.append(sql.first_element([(f"{score} IS NOT NULL", detection)], element))
+        scored = screen(frame, text, self._matchers).selectExpr("*", *plain)
+        return scored.selectExpr("*", *raised).selectExpr(
+            *map(sql.name, frame.columns), f"{self._gather(found, element)} AS detections"
+        )
 
     def flag(self, frame: DataFrame, text: Column) -> DataFrame:
         """Add ``detected``: whether there is any hit. The search ends at the first one."""
-        fires = sql.any_of(recognizer.fires(_TEXT) for recognizer in self.recognizers)
-        return _project(frame, text, detected=f"{_TEXT} IS NOT NULL AND {fires}")
+        fires = sql.any_of(recognizer.fires() for recognizer in self.recognizers)
+        return self._add(frame, text, detected=f"({may_match(self._matchers)} AND {fires}) IS TRUE")
 
     def attribute(self, frame: DataFrame, text: Column) -> DataFrame:
         """Add ``fired``: name, type and score of every recognizer with a hit."""
-        cases = ((r.fires(_TEXT), f"struct({_source(r)})") for r in self.recognizers)
-        return _project(frame, text, fired=sql.elements(cases, f"struct<{_SOURCE}>"))
+        return self._add(frame, text, fired=self._describe(Recognizer.fires))
 
     def audit(self, frame: DataFrame, text: Column) -> DataFrame:
         """A row per input row and matching recognizer: its ``candidates``, how many ``passed``."""
-        cases = (
-            (
-                r.matcher.occurs(_TEXT),
-                f"""struct({_source(r)}, size({r.matcher.matches(_TEXT)}) AS candidates,
-                    size({r.hits(_TEXT)}) AS passed)""",
-            )
-            for r in self.recognizers
+        audits = self._describe(
+            Recognizer.occurs,
+            candidates=("int", lambda r: f"size({r.matches()})"),
+            passed=("int", lambda r: f"size({r.hits()})"),
         )
-        element = f"struct<{_SOURCE}, candidates: int, passed: int>"
-        return unnest(_project(frame, text, _audits=sql.elements(cases, element)), "_audits")
+        return unnest(self._add(frame, text, _audits=audits), "_audits")
 
     def hit_lists(self, frame: DataFrame, text: Column) -> DataFrame:
         """The rows that have a hit, with the texts of all their hits in ``hit_texts``."""
-        lists = (
-            f"IF({r.matcher.occurs(_TEXT)}, {r.hits(_TEXT)}, {sql.empty('string')})"
-            for r in self.recognizers
-        )
-        listed = _project(frame, text, hit_texts=sql.concat(lists, "string"))
+        lists = (f"IF({r.occurs()}, {r.hits()}, {sql.empty('string')})" for r in self.recognizers)
+        listed = self._add(frame, text, hit_texts=self._gather(lists, "string"))
         return where_computed(listed, "size(hit_texts) > 0")
 
     def match_lists(self, frame: DataFrame, text: Column, with_gaps: bool = False) -> DataFrame:
         """One row per input row and recognizer with a match, listing its unchecked ``matches``."""
-        lists = ["matches", "gaps"] if with_gaps else ["matches"]
-        cases = []
-        for recognizer in self.recognizers:
-            fields = (f"{getattr(recognizer.matcher, name)(_TEXT)} AS {name}" for name in lists)
-            entry = f"struct({_source(recognizer)}, {', '.join(fields)})"
-            cases.append((recognizer.matcher.occurs(_TEXT), entry))
-        element = f"struct<{_SOURCE}, {', '.join(f'{name}: array<string>' for name in lists)}>"
-        return unnest(_project(frame, text, _lists=sql.elements(cases, element)), "_lists")
+        fields = {"matches": ("array<string>", Recognizer.matches)}
+        if with_gaps:
+            fields["gaps"] = ("array<string>", lambda r: r.matcher.gaps(TEXT))
+        lists = self._describe(Recognizer.occurs, **fields)
+        return unnest(self._add(frame, text, _lists=lists), "_lists")
 
     def extract(self, frame: DataFrame, text: Column) -> DataFrame:
         """One row per hit, with ``recognizer_name``, ``entity_type``, ``score``, ``hit_text``."""
@@ -176,11 +171,27 @@ class PatternDetector(Detector):
         ranked = sorted(self.recognizers, key=lambda recognizer: -recognizer.score)
         return {name: [r for r in ranked if r.entity_type == name] for name in self.entity_types}
 
-
-def _project(frame: DataFrame, text: Column, **columns: str) -> DataFrame:
-    """Add SQL expressions that share the text, which is built only once for each row."""
-    added = {name: F.expr(expression) for name, expression in columns.items()}
-    return frame.withColumn(_TEXT, text).withColumns(added).drop(_TEXT)
+    def _add(self, frame: DataFrame, text: Column, **columns: str) -> DataFrame:
+        """Add SQL expressions over the text, which is built and screened once for each row."""
+        kept = (sql.name(name) for name in frame.columns if name not in columns)
+        added = (f"{expression} AS {name}" for name, expression in columns.items())
+        return screen(frame, text, self._matchers).selectExpr(*kept, *added)
+
+    def _gather(self, arrays: Iterable[str], element: str) -> str:
+        """SQL: the arrays in one. None is computed for a text that the screen has cleared."""
+        joined = sql.concat(arrays, element)
+        return f"IF({may_match(self._matchers)}, {joined}, {sql.empty(element)})"
+
+    def _describe(self, applies: _Sql, **fields: tuple[str, _Sql]) -> str:
+        """SQL: a struct for each recognizer that ``applies``, with more fields as (type, SQL)."""
+        types = "".join(f", {name}: {kind}" for name, (kind, _) in fields.items())
+        element = f"struct<{_SOURCE}{types}>"
+        arrays = []
+        for r in self.recognizers:
+            values = "".join(f", {value(r)} AS {name}" for name, (_, value) in fields.items())
+            case = applies(r), f"struct({_source(r)}{values})"
+            arrays.append(sql.first_element([case], element))
+        return self._gather(arrays, element)
 
 
 def _detection(recognizer: Recognizer) -> str:

@@ -1,4 +1,4 @@
-"""One entry of the registry, and its hits as Spark SQL expressions."""
+"""One entry of the registry, and its hits as Spark SQL expressions over a screened text."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from functools import cached_property
 from colsieve.detectors.base import DEFAULT_LANGUAGE
 from colsieve.functions import checksums, sql
 from colsieve.functions.jvm_regex import InvalidRegex
-from colsieve.functions.matching import Matcher
+from colsieve.functions.matching import TEXT, Matcher
 
 _log = logging.getLogger(__name__)
 
@@ -51,21 +51,28 @@ class Recognizer:
         """SQL: whether one of this recognizer's matches is a hit."""
         return checksums.passes(self.check_kind if self.is_checked else None, match)
 
-    def fires(self, text: str) -> str:
+    def occurs(self) -> str:
+        """SQL: whether the text holds a match, be it a hit or not."""
+        return self.matcher.occurs(self.matcher.subject)
+
+    def matches(self) -> str:
+        """SQL: the texts of the matches. Evaluate it only where one ``occurs``."""
+        return self.matcher.matches(self.matcher.subject)
+
+    def fires(self) -> str:
         """SQL: whether the text holds a hit."""
         if not self.is_checked:
-            return self.matcher.occurs(text)
-        passing = f"exists({self.matcher.matches(text)}, _match -> {self.accepts('_match')})"
-        return sql.all_of([self.matcher.occurs(text), passing])
+            return self.occurs()
+        passing = f"exists({self.matches()}, _match -> {self.accepts('_match')})"
+        return sql.all_of([self.occurs(), passing])
 
-    def hits(self, text: str) -> str:
-        """SQL: the texts of the hits. Evaluate it only for texts that hold a match."""
-        matches = self.matcher.matches(text)
+    def hits(self) -> str:
+        """SQL: the texts of the hits. Evaluate it only where a match ``occurs``."""
         if not self.is_checked:
-            return matches
-        return f"filter({matches}, _match -> {self.accepts('_match')})"
+            return self.matches()
+        return f"filter({self.matches()}, _match -> {self.accepts('_match')})"
 
-    def fires_in_context(self, text: str, word_count: int) -> str:
+    def fires_in_context(self, word_count: int) -> str:
         """SQL: whether a hit has one of the context words among the last words before it."""
         words = [w for w in self.context_words or () if w and w.isascii() and w.isalpha()]
         if not words:
@@ -74,11 +81,11 @@ class Recognizer:
         nearby = sql.string(rf"{word}(?:[^a-z]++[a-z]++){{0,{word_count - 1}}}+[^a-z]*+\z")
         # One walk over the matches that remembers only the last words. Null stands for "supported".
         seen = "regexp_replace(concat(_seen, _step.gap, _step.found), '[^A-Za-z]+', ' ')"
-        steps = f"arrays_zip({self.matcher.gaps(text)}, {self.matcher.matches(text)})"
+        steps = f"arrays_zip({self.matcher.gaps(TEXT)}, {self.matches()})"
         walk = f"""aggregate(
             CAST({steps} AS array<struct<gap: string, found: string>>), '',
             (_seen, _step) -> IF(
                 concat(_seen, _step.gap) RLIKE {nearby} AND {self.accepts("_step.found")},
                 NULL, substring_index({seen}, ' ', {-word_count - 1})))"""
-        mentioned = f"{text} RLIKE {sql.string(word)}"
-        return sql.all_of([self.matcher.occurs(text), mentioned, f"{walk} IS NULL"])
+        mentioned = f"{TEXT} RLIKE {sql.string(word)}"
+        return sql.all_of([self.occurs(), mentioned, f"{walk} IS NULL"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from colsieve.functions import sql
 from colsieve.functions.jvm_regex import InvalidRegex
-from colsieve.functions.matching import Matcher
+from colsieve.functions.matching import SCREENED, TEXT, Matcher, may_match, screen
 from colsieve.sources.schemas import SCHEMAS
 from colsieve.sources.settings import read_settings
 
@@ -32,6 +32,25 @@ class Rule:
     nomatch_example: Sequence[str | None] | None = ()
 
 
+# General formats that are worth knowing about in any column.
+DEFAULT_RULES = (
+    Rule("email", "Email address", r"[\w.%+-]@[\w-]+\.\w", ["kim@post.example"], ["kim at post"]),
+    Rule("ip_v4", "IPv4 address", r"\b\d{1,3}(?:\.\d{1,3}){3}\b", ["192.0.2.7"], ["2.0.1"]),
+    Rule("url", "Web address", r"\bhttps?://[\w-]+\.\w", ["https://shop.example"], ["shop"]),
+    Rule("iso_date", "ISO 8601 date", r"\b\d{4}-[01]\d-[0-3]\d", ["2024-05-31"], ["31.05.2024"]),
+    Rule("card_expiry", "Month and year", r"\b(?:0[1-9]|1[0-2])/\d\d\b", ["07/27"], ["13/27"]),
+    Rule("integer", "Whole number as text", r"^-?\d+$", ["42", "-7"], ["4.2", "no. 42"]),
+    Rule("decimal", "Decimal number as text", r"^-?\d+[.,]\d+$", ["4.20", "-0,5"], ["42"]),
+    Rule(
+        "mac_address",
+        "Hardware address",
+        r"(?i)\b[\da-f]{2}(?::[\da-f]{2}){5}\b",
+        ["00:00:5E:00:53:01"],
+        ["12:30:45"],
+    ),
+)
+
+
 class RuleSet:
     """An immutable table of rules. Names may repeat; ``rule_id`` is the order of registration."""
 
@@ -45,6 +64,11 @@ class RuleSet:
         rows = [(number, origin, *astuple(rule)) for number, rule in enumerate(rules, first_id)]
         return cls(spark.createDataFrame(rows, SCHEMAS["regex_rules"]).coalesce(1))
 
+    @classmethod
+    def predefined(cls, spark: SparkSession) -> RuleSet:
+        """The default rules that ship with the library."""
+        return cls.of(spark, *DEFAULT_RULES, origin="default")
+
     def add(self, *rules: Rule) -> RuleSet:
         """With custom rules registered after the present ones, none of which they replace."""
         if not rules:
@@ -101,16 +125,16 @@ class RuleSet:
     def match(self, values: DataFrame, text: str = "string_value") -> DataFrame:
         """Add ``rules``: id and name of every rule that matches anywhere in the text column."""
         matchers = self._compiled[0]
+        names = {rule.rule_id: sql.string(rule.rule_name) for rule in self._rules}
         cases = (
-            (
-                matchers[rule.rule_id].occurs(sql.name(text)),
-                f"struct({rule.rule_id}L AS rule_id, {sql.string(rule.rule_name)} AS rule_name)",
-            )
-            for rule in self._rules
-            if rule.rule_id in matchers
+            (m.occurs(m.subject), f"struct({rule_id}L AS rule_id, {names[rule_id]} AS rule_name)")
+            for rule_id, m in matchers.items()
         )
-        matched = sql.elements(cases, "struct<rule_id: bigint, rule_name: string>")
-        return values.withColumn("rules", F.expr(matched))
+        element = "struct<rule_id: bigint, rule_name: string>"
+        matched = sql.elements(cases, element)
+        rules = F.expr(f"IF({may_match(matchers.values())}, {matched}, {sql.empty(element)})")
+        screened = screen(values, F.col(sql.name(text)), matchers.values())
+        return screened.withColumn("rules", rules).drop(TEXT, SCREENED)
 
     @cached_property
     def _rules(self) -> list[Row]:

@@ -12,7 +12,7 @@ from colsieve.detectors.patterns import PatternDetector
 from colsieve.detectors.registry import Registry
 from colsieve.models.lexicon import lexicon_model
 from colsieve.models.tagger import NameModel
-from colsieve.operators.reshape import melt_all
+from colsieve.operators.reshape import values_to_scan
 from colsieve.sources import parquet
 from colsieve.sources.catalog import FolderCatalog
 from colsieve.sources.schemas import SCHEMAS
@@ -78,7 +78,7 @@ class Estate:
 
     def table_values(self, pattern: str) -> DataFrame:
         """The non-null values of the matching tables in long form, ready to be scanned."""
-        return melt_all(self.spark, self.catalog.tables(pattern)).where("string_value IS NOT NULL")
+        return values_to_scan(self.spark, self.catalog.tables(pattern))
 
     @cached_property
     def catalog(self) -> FolderCatalog:

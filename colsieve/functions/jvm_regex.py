@@ -12,20 +12,23 @@ import operator
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import groupby
 from re import _constants as op
 from re import _parser as parser
 
+WORD_START = r"(?<![\w])"
+
 _WORD = frozenset(string.ascii_letters + string.digits + "_")
 _CATEGORIES = {
-    op.CATEGORY_DIGIT: r"\d",
-    op.CATEGORY_NOT_DIGIT: r"\D",
-    op.CATEGORY_SPACE: r"\s",
-    op.CATEGORY_NOT_SPACE: r"\S",
-    op.CATEGORY_WORD: r"\w",
-    op.CATEGORY_NOT_WORD: r"\W",
+    op.CATEGORY_DIGIT: (r"\d", frozenset(string.digits)),
+    op.CATEGORY_NOT_DIGIT: (r"\D", None),
+    op.CATEGORY_SPACE: (r"\s", frozenset(string.whitespace)),
+    op.CATEGORY_NOT_SPACE: (r"\S", None),
+    op.CATEGORY_WORD: (r"\w", _WORD),
+    op.CATEGORY_NOT_WORD: (r"\W", None),
 }
 _POSITIONS = {
     op.AT_BEGINNING: "^",
@@ -38,6 +41,7 @@ _POSITIONS = {
 _REPEAT_MODES = {op.MAX_REPEAT: "", op.MIN_REPEAT: "?", op.POSSESSIVE_REPEAT: "+"}
 _FLAGS = {"i": re.IGNORECASE, "m": re.MULTILINE, "s": re.DOTALL}
 _WIDEST_LISTED_RANGE = 256
+_LAST_SINGLE_UNIT = 0xFFFF
 
 
 class InvalidRegex(ValueError):
@@ -48,32 +52,34 @@ class InvalidRegex(ValueError):
 class Piece:
     """Part of a regex in JVM syntax, with what is known about its matches.
 
-    ``first`` holds the characters a non-empty match can start with (``None``: unknown), ``anchors``
-    the characters that must stand at fixed offsets, and ``literals`` the strings that every match
-    contains, with how often.
+    ``first`` holds the characters a non-empty match can start with (``None``: unknown), and
+    ``literals`` the strings that every match contains, with how often. ``spaced`` says that a match
+    may hold a space, ``looks_back`` that it depends on more than a word boundary before it.
     """
 
     source: str
     shortest: int = 0
-    fixed_width: bool = True
     first: frozenset[str] | None = frozenset()
-    anchors: tuple[tuple[int, frozenset[str]], ...] = ()
     literals: Counter[str] = field(default_factory=Counter)
+    spaced: bool = False
+    looks_back: bool = False
+
 
+def translate(regex: str) -> tuple[Piece, list[Piece]]:
+    """The JVM form of ``regex``, restricted to non-empty matches, and its telling endings.
 
-def translate(regex: str) -> Piece:
-    """The JVM form of ``regex``, restricted to non-empty matches."""
+    Every match ends in a match of each ending, which starts no later than the match's first space.
+    """
     try:
         re.compile(regex, re.ASCII)
         tree = parser.parse(regex, re.ASCII)
     except (re.error, ValueError, OverflowError, RecursionError) as error:
         raise InvalidRegex(str(error)) from error
-    captures = re.search(r"\\[1-9]|\(\?P=", regex) is not None
-    whole = _with_flags(_sequence(tree, captures), tree.state.flags, 0)
-    source = f"(?d:{whole.source})"
+    pieces = _pieces(tree, captures=re.search(r"\\[1-9]|\(\?P=", regex) is not None)
+    whole = _with_flags(_joined(pieces), tree.state.flags)
     if whole.shortest == 0:
-        source = rf"(?=(?<rest>(?s:.*+))){source}(?!\k<rest>)"
-    return replace(whole, source=source)
+        return replace(whole, source=rf"(?=(?<rest>(?s:.*+))){whole.source}(?!\k<rest>)"), []
+    return whole, [] if whole.looks_back else list(_endings(pieces, tree.state.flags))
 
 
 def escape(text: str) -> str:
@@ -81,42 +87,56 @@ def escape(text: str) -> str:
     return "".join(char if char in _WORD else rf"\x{{{ord(char):x}}}" for char in text)
 
 
-def _sequence(nodes, captures: bool) -> Piece:
+def _endings(pieces: list[Piece], flags: int) -> Iterator[Piece]:
+    for at, piece in enumerate(pieces):
+        ending = _with_flags(_joined(pieces[at:]), flags)
+        if ending.shortest and ending.first and ord(max(ending.first)) <= _LAST_SINGLE_UNIT:
+            yield ending
+        if piece.spaced:
+            return
+
+
+def _pieces(nodes, captures: bool) -> list[Piece]:
     pieces = []
     for is_literal, run in groupby(nodes, key=lambda node: node[0] is op.LITERAL):
         if is_literal:
             text = "".join(chr(code) for _, code in run)
-            pieces.append(
-                Piece(escape(text), len(text), first=frozenset(text[0]), literals=Counter([text]))
-            )
+            first = frozenset(text[0])
+            pieces.append(Piece(escape(text), len(text), first, Counter([text]), " " in text))
         else:
             pieces.extend(_node(kind, value, captures) for kind, value in run)
+    return pieces
+
+
+def _joined(pieces: list[Piece]) -> Piece:
     return reduce(lambda tail, head: _followed_by(head, tail), reversed(pieces), Piece(""))
 
 
+def _sequence(nodes, captures: bool) -> Piece:
+    return _joined(_pieces(nodes, captures))
+
+
 def _followed_by(head: Piece, tail: Piece) -> Piece:
     word_follows = tail.shortest > 0 and tail.first is not None and tail.first <= _WORD
     if head.source == _POSITIONS[op.AT_BOUNDARY] and word_follows:
-        head = Piece(r"(?<!\w)")
-    anchors = ((0, head.first), *head.anchors) if head.shortest and head.first else head.anchors
-    if head.fixed_width:
-        anchors += tuple((head.shortest + offset, chars) for offset, chars in tail.anchors)
+        head = Piece(WORD_START)
     return Piece(
         head.source + tail.source,
         head.shortest + tail.shortest,
-        head.fixed_width and tail.fixed_width,
         head.first if head.shortest else _either(head.first, tail.first),
-        anchors,
         head.literals + tail.literals,
+        head.spaced or tail.spaced,
+        head.looks_back or tail.looks_back,
     )
 
 
 def _node(kind, value, captures: bool) -> Piece:
     match kind:
         case op.AT:
-            return Piece(_POSITIONS[value])
+            at_start = value in (op.AT_BEGINNING, op.AT_BEGINNING_STRING)
+            return Piece(_POSITIONS[value], looks_back=at_start)
         case op.ANY:
-            return Piece(".", 1, first=None)
+            return Piece(".", 1, first=None, spaced=True)
         case op.IN:
             return _character_class(value)
         case op.NOT_LITERAL:
@@ -134,11 +154,11 @@ def _node(kind, value, captures: bool) -> Piece:
             body = _sequence(value, captures)
             return replace(body, source=f"(?>{body.source})")
         case op.ASSERT | op.ASSERT_NOT:
-            side = "<" if value[0] < 0 else ""
-            sign = "=" if kind is op.ASSERT else "!"
-            return Piece(f"(?{side}{sign}{_sequence(value[1], captures).source})")
+            behind, body = value[0] < 0, _sequence(value[1], captures)
+            source = f"(?{'<' if behind else ''}{'=' if kind is op.ASSERT else '!'}{body.source})"
+            return Piece(source, looks_back=body.looks_back or (behind and source != WORD_START))
         case op.GROUPREF:
-            return Piece(rf"\k<g{value}>", fixed_width=False, first=None)
+            return Piece(rf"\k<g{value}>", first=None, spaced=True, looks_back=True)
     raise InvalidRegex(f"unsupported construct: {kind}")
 
 
@@ -146,26 +166,26 @@ def _character_class(members) -> Piece:
     source, chars = "", frozenset()
     for kind, value in members:
         if kind is op.NEGATE:
-            source, chars = "^", None
+            written, listed = "^", None
         elif kind is op.CATEGORY:
-            source += _CATEGORIES[value]
-            chars = _either(chars, frozenset(string.digits) if value is op.CATEGORY_DIGIT else None)
+            written, listed = _CATEGORIES[value]
         else:
             low, high = value if kind is op.RANGE else (value, value)
-            source += escape(chr(low)) + ("" if low == high else "-" + escape(chr(high)))
-            listed = high - low < _WIDEST_LISTED_RANGE
-            chars = _either(chars, frozenset(map(chr, range(low, high + 1))) if listed else None)
-    return Piece(f"[{source}]", 1, first=chars)
+            written = escape(chr(low)) + ("" if low == high else "-" + escape(chr(high)))
+            narrow = high - low < _WIDEST_LISTED_RANGE
+            listed = frozenset(map(chr, range(low, high + 1))) if narrow else None
+        source, chars = source + written, _either(chars, listed)
+    return Piece(f"[{source}]", 1, first=chars, spaced=chars is None or " " in chars)
 
 
 def _alternatives(options: list[Piece]) -> Piece:
-    widths = {option.shortest for option in options}
     return Piece(
         "(?:" + "|".join(option.source for option in options) + ")",
-        min(widths),
-        len(widths) == 1 and all(option.fixed_width for option in options),
+        min(option.shortest for option in options),
         reduce(_either, (option.first for option in options)),
-        literals=reduce(operator.and_, (option.literals for option in options)),
+        reduce(operator.and_, (option.literals for option in options)),
+        any(option.spaced for option in options),
+        any(option.looks_back for option in options),
     )
 
 
@@ -182,20 +202,15 @@ def _repeat(kind, low: int, high: int, nodes, captures: bool) -> Piece:
         source += f"(?:{turn}{{4096}})*(?:{turn}{{64}}){{0,63}}{unit}{{0,64}}"
     else:
         source = f"{unit}{{{low},{'' if endless else high}}}{_REPEAT_MODES[kind]}"
-    return Piece(
-        source,
-        low * body.shortest,
-        body.fixed_width and low == high,
-        body.first,
-        body.anchors if low else (),
-        +Counter({text: low * copies for text, copies in body.literals.items()}),
-    )
+    literals = +Counter({text: low * copies for text, copies in body.literals.items()})
+    return replace(body, source=source, shortest=low * body.shortest, literals=literals)
 
 
-def _with_flags(piece: Piece, flags_on: int, flags_off: int) -> Piece:
+def _with_flags(piece: Piece, flags_on: int, flags_off: int = 0) -> Piece:
     on, off = ("".join(k for k, v in _FLAGS.items() if v & bits) for bits in (flags_on, flags_off))
     if "i" in on:
-        piece = Piece(piece.source, piece.shortest, piece.fixed_width, first=None)
+        first = piece.first and piece.first | {c.swapcase() for c in piece.first if c.isascii()}
+        piece = replace(piece, first=first, literals=Counter())
     return replace(piece, source=f"(?{on}-{off}:{piece.source})") if on or off else piece
 
 

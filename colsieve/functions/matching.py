@@ -1,14 +1,25 @@
-"""Regexes and term lists as Spark SQL expressions over a text column."""
+"""Regexes and term lists as Spark SQL expressions over a text column.
+
+A pass of the JVM's regex engine over a text costs about the same whatever it looks for. ``screen``
+therefore makes one pass for all matchers together, and each of them then reads only what is left.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from os.path import commonprefix
 
+from pyspark.sql import Column, DataFrame
+
 from colsieve.functions import jvm_regex, sql
+from colsieve.functions.jvm_regex import WORD_START, Piece
+
+# The columns that ``screen`` adds.
+TEXT = "_text"
+SCREENED = "_screened"
 
 _FLAT_ALTERNATIVES = 8
 _USEFUL_RARITY = 2
@@ -18,25 +29,38 @@ _USEFUL_RARITY = 2
 class Matcher:
     """Finds the leftmost, non-overlapping, non-empty matches of a regex.
 
-    The methods take and return SQL text. ``occurs`` is the cheap one; evaluate the others only
-    where it holds.
+    Its ``cue`` is the ending of the regex that starts with the rarest characters, such as the part
+    from '@' on in an email address. The methods take and return SQL text. ``occurs`` is the cheap
+    one; evaluate the others only where it holds.
     """
 
-    piece: jvm_regex.Piece
+    regex: Piece
+    cue: Piece | None
 
     @classmethod
     def of_regex(cls, regex: str) -> Matcher:
         """Match a Python regex with ASCII classes; raises ``InvalidRegex`` if it is none."""
-        return cls(jvm_regex.translate(regex))
+        whole, endings = jvm_regex.translate(regex)
+        return cls(whole, min(endings, key=_commonness, default=None))
 
     @classmethod
     def of_terms(cls, terms: Iterable[str]) -> Matcher:
         """Match the longest literal term that has no word character directly before or after."""
         return cls.of_regex(rf"(?<!\w){_prefix_tree(sorted(set(terms)))}(?!\w)")
 
+    @property
+    def subject(self) -> str:
+        """The shorter of the columns added by ``screen`` that still holds all matches."""
+        return SCREENED if self.cue else TEXT
+
     def occurs(self, text: str) -> str:
-        """Whether there is a match: a byte search first, the regex only if that succeeds."""
-        return sql.all_of([*self._byte_search(text), f"{text} RLIKE {sql.string(self._probe())}"])
+        """Whether there is a match. The tests run from the cheapest to the dearest."""
+        tests = [f"octet_length({text}) >= {self.regex.shortest}", *self._byte_search(text)]
+        if self.cue == self.regex or (self.cue and len(tests) == 1):
+            tests.append(f"{text} RLIKE {sql.string(_any_cue([self.cue]))}")
+        if self.cue != self.regex:
+            tests.append(f"{text} RLIKE {sql.string(self._search())}")
+        return sql.all_of(tests)
 
     def matches(self, text: str) -> str:
         """The matched stretches, in order."""
@@ -47,48 +71,69 @@ class Matcher:
         return f"regexp_extract_all({text}, {sql.string(r'\G((?s:.*?))' + self._search())}, 1)"
 
     def _search(self) -> str:
-        first = self.piece.first
-        return (f"(?={_class_of(first)})" if first else "") + self.piece.source
-
-    def _probe(self) -> str:
-        """Seek the rarest character that a match needs, and only then try the whole regex.
-
-        The JVM passes over text several times faster when a pattern opens with a plain class than
-        when it opens with a boundary. Its look-behind counts UTF-16 units, so the shortcut is
-        limited to patterns that cannot match a character outside the basic plane.
-        """
-        source = self.piece.source
-        if not self.piece.anchors or re.search(r"\.|\[\^|\\[DSW]|\\x\{\w{5}", source):
-            return self._search()
-        offset, chars = min(
-            self.piece.anchors, key=lambda anchor: sum(_rarity(char) ** -2 for char in anchor[1])
-        )
-        return f"{_class_of(chars)}(?<=(?={source})(?s:{'.' * (offset + 1)}))"
+        first = self.regex.first
+        return "(?d)" + (f"(?={_class_of(first)})" if first else "") + self.regex.source
 
     def _byte_search(self, text: str) -> list[str]:
         rarity, literal, copies = max(
-            ((n * sum(map(_rarity, part)), part, n) for part, n in self.piece.literals.items()),
+            ((n * sum(map(_rarity, part)), part, n) for part, n in self.regex.literals.items()),
             default=(0, "", 0),
         )
         if rarity < _USEFUL_RARITY:
             return []
-        if copies == 1:
-            return [f"contains({text}, {sql.string(literal)})"]
-        before_last = f"substring_index({text}, {sql.string(literal)}, {copies})"
-        return [f"octet_length({before_last}) < octet_length({text})"]
+        tests = [f"contains({text}, {sql.string(literal)})"]
+        if copies > 1:
+            before_last = f"substring_index({text}, {sql.string(literal)}, {copies})"
+            tests.append(f"octet_length({before_last}) < octet_length({text})")
+        return tests
+
+
+def screen(frame: DataFrame, text: Column, matchers: Iterable[Matcher]) -> DataFrame:
+    """Add the text as ``TEXT``, and as ``SCREENED`` without the words before the first cue.
+
+    No match starts in those words, so a matcher with a cue finds the same in both columns. Most
+    texts have no cue at all, and nothing of them is left.
+    """
+    cues = [matcher.cue for matcher in matchers if matcher.cue]
+    first_cue = f"regexp_instr({TEXT}, {sql.string(_any_cue(cues))})" if cues else "0"
+    # The position counts UTF-16 units. Taken as a number of bytes, it can only fall short.
+    before = f"string(substr(binary({TEXT}), 1, _cue - 1))"
+    word_start = f"_cue - octet_length(substring_index({before}, ' ', -1))"
+    rest = f"IF(_cue > 0, string(substr(binary({TEXT}), {word_start})), '')"
+    located = frame.withColumn(TEXT, text).selectExpr("*", f"{first_cue} AS _cue")
+    return located.selectExpr("* EXCEPT (_cue)", f"{rest} AS {SCREENED}")
+
+
+def may_match(matchers: Iterable[Matcher]) -> str:
+    """SQL: whether ``screen`` has left anything for the matchers to read."""
+    subjects = sorted({matcher.subject for matcher in matchers})
+    return sql.any_of(f"octet_length({subject}) > 0" for subject in subjects)
+
+
+def _any_cue(cues: Sequence[Piece]) -> str:
+    """One regex for all cues. It opens with a plain class, which the JVM seeks fastest."""
+    sources = [cue.source for cue in cues]
+    options = [source for source in sources if not source.startswith(WORD_START)]
+    words = [source.removeprefix(WORD_START) for source in sources if source not in options]
+    if words:
+        options.append(f"{WORD_START}(?:{'|'.join(words)})")
+    first = frozenset().union(*(cue.first for cue in cues))
+    return f"(?d){_class_of(first)}(?<=(?={'|'.join(options)})(?s:.))"
 
 
 def _rarity(char: str) -> float:
     """A rough measure of how seldom a character turns up in ordinary values."""
     if char == " ":
         return 0.5
-    return 1 if char.islower() or char in ".,:_-" else 4
+    return 1 if char.islower() else 1.5 if char in ".,:_-" else 4
+
+
+def _commonness(piece: Piece) -> float:
+    return sum(_rarity(char) ** -2 for char in piece.first)
 
 
 def _class_of(chars: frozenset[str]) -> str:
-    runs = groupby(enumerate(sorted(chars)), key=lambda item: ord(item[1]) - item[0])
-    ends = ([jvm_regex.escape(char) for _, char in run] for _, run in runs)
-    return "[" + "".join("".join(r) if len(r) < 6 else f"{r[0]}-{r[-1]}" for r in ends) + "]"
+    return f"[{jvm_regex.escape(''.join(sorted(chars)))}]"
 
 
 def _prefix_tree(terms: list[str]) -> str:

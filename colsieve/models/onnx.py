@@ -21,7 +21,8 @@ def onnx_model(model_dir: str, window: int = 512, batch_size: int = 16) -> NameM
     The weights are read by the workers themselves. ``model_dir`` is a path that all of them have
     mounted, or the name of an archive shipped with ``--archives``.
     """
-    return NameModel("OnnxTagger", partial(OnnxTagger, model_dir, window, batch_size))
+    load = partial(OnnxTagger, model_dir, window, batch_size)
+    return NameModel("OnnxTagger", load, texts_per_task=256)
 
 
 class OnnxTagger:

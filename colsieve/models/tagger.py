@@ -34,11 +34,13 @@ class NameModel:
 
     Only ``load`` travels to the executors; each Python worker calls it once and keeps the tagger
     for all its tasks. If loading fails the job fails, because a broken model would otherwise
-    make every column look clean.
+    make every column look clean. A slow model sets ``texts_per_task``, so that even a small sample
+    is dealt out over many workers.
     """
 
     name: str
     load: Callable[[], Tagger]
+    texts_per_task: int | None = None
 
     def tag(self, frame: DataFrame, text: Column) -> DataFrame:
         """Add the raw ``spans`` of each text and the ``error`` that the tagger met there, if any.

@@ -16,37 +16,40 @@ from colsieve.sources.parquet import spread
 LONG_COLUMNS = (*COLUMN_KEY, "string_value")
 
 
-def melt(table: Table, carry: Sequence[str] = ()) -> DataFrame:
-    """A row for each row and top-level string column, nulls included.
+def melt(spark: SparkSession, tables: Sequence[Table], carry: Sequence[str] = ()) -> DataFrame:
+    """A row for each row and top-level string column of the tables, nulls included.
 
-    Besides the long columns it has the row's key, as text, in ``row_key`` and the ``carry`` columns.
+    Besides the long columns it has the ``carry`` columns, the row's key as text in ``row_key``,
+    and a ``column_no`` that is cheaper to group by than the four names.
     """
-    names = table.string_columns
-    cells = ", ".join(f"{sql.string(name)}, string({sql.name(name)})" for name in names)
-    return table.rows.selectExpr(
-        *_origin(table),
-        f"stack({len(names)}, {cells}) AS (column_name, string_value)",
-        f"string({sql.name(table.key_column)}) AS row_key",
-        *carry,
-    )
+    packed = [rows for _, rows in _pack(tables, carry)]
+    return _unpack(spark, packed, tables, carry)
 
 
-def melt_all(
-    spark: SparkSession, tables: Sequence[Table], carry: Sequence[str] = (), for_scan: bool = True
+def values_to_scan(
+    spark: SparkSession,
+    tables: Sequence[Table],
+    carry: Sequence[str] = (),
+    most_tasks: int | None = None,
 ) -> DataFrame:
-    """The long form of many tables. Those without a string column are skipped.
-
-    For a scan, coarse tables are dealt out over the cores together. Others are never shuffled.
-    """
-    readable = [table for table in tables if table.string_columns]
-    parts = [melt(table, carry) for table in readable if not table.coarse]
-    coarse = [melt(table, carry) for table in readable if table.coarse]
+    """``melt`` without the null values, and with coarse tables dealt out over the cores."""
+    packed = _pack(tables, carry)
+    parts = [rows for table, rows in packed if not table.coarse]
+    coarse = [rows for table, rows in packed if table.coarse]
     if coarse:
-        parts.append(spread(union_all(coarse)) if for_scan else union_all(coarse))
-    if not parts:
-        names = (*LONG_COLUMNS, "row_key", *carry)
-        return spark.range(0).selectExpr(*(f"string(NULL) AS {name}" for name in names))
-    return union_all(parts)
+        parts.append(spread(union_all(coarse), most_tasks))
+    return _unpack(spark, parts, tables, carry).where("string_value IS NOT NULL")
+
+
+def with_names(frame: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Add the four names that each ``column_no`` of the melted tables stands for."""
+    named = frame.selectExpr(f"get({_column_names(tables)}, column_no) AS _names", "*")
+    return named.selectExpr("_names.*", "* EXCEPT (_names)")
+
+
+def string_column_names(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
+    """The four names of every top-level string column, so that empty tables can be reported."""
+    return spark.sql(f"SELECT inline({_column_names(tables)})")
 
 
 def melt_nested(table: Table) -> DataFrame:
@@ -72,12 +75,6 @@ def melt_nested(table: Table) -> DataFrame:
     return spread(values) if table.coarse else values
 
 
-def string_column_names(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
-    """The four names of every top-level string column, so that empty tables can be reported."""
-    names = [(t.catalog, t.schema, t.name, column) for t in tables for column in t.string_columns]
-    return spark.createDataFrame(names, COLUMN_FIELDS)
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Append frames pairwise, which keeps the plan shallow however many there are."""
     if len(frames) == 1:
@@ -106,6 +103,48 @@ def where_computed(frame: DataFrame, condition: str) -> DataFrame:
     return frame.select("*", gate).where("_keep").drop("_keep")
 
 
+def _pack(tables: Sequence[Table], carry: Sequence[str]) -> list[tuple[Table, DataFrame]]:
+    """The tables that have string columns, all in one shape: a row's strings form an array.
+
+    Appending them before the array is exploded gives all tables one copy of the later steps.
+    """
+    packed, first_no = [], 0
+    for table in tables:
+        if strings := [f"string({sql.name(name)})" for name in table.string_columns]:
+            rows = table.rows.selectExpr(
+                f"{first_no} AS _first_no",
+                f"array({', '.join(strings)}) AS _strings",
+                f"string({sql.name(table.key_column)}) AS row_key",
+                *carry,
+            )
+            packed.append((table, rows))
+            first_no += len(strings)
+    return packed
+
+
+def _unpack(
+    spark: SparkSession, packed: Sequence[DataFrame], tables: Sequence[Table], carry: Sequence[str]
+) -> DataFrame:
+    if not packed:
+        nulls = (f"string(NULL) AS {name}" for name in (*LONG_COLUMNS, "row_key", *carry))
+        return spark.range(0).selectExpr("0 AS column_no", *nulls)
+    values = union_all(packed).selectExpr(
+        "* EXCEPT (_strings)", "posexplode_outer(_strings) AS (_at, string_value)"
+    )
+    numbered = values.selectExpr("_first_no + _at AS column_no", "* EXCEPT (_first_no, _at)")
+    return with_names(numbered, tables)
+
+
+def _column_names(tables: Sequence[Table]) -> str:
+    """SQL: an array with the four names of every string column."""
+    names = ", ".join(
+        f"struct({', '.join(_origin(table))}, {sql.string(name)} AS column_name)"
+        for table in tables
+        for name in table.string_columns
+    )
+    return f"CAST(array({names}) AS array<struct<{COLUMN_FIELDS}>>)"
+
+
 def _origin(table: Table) -> list[str]:
     names = (table.catalog, table.schema, table.name)
     return [f"{sql.string(name)} AS {column}" for column, name in zip(TABLE_KEY, names)]

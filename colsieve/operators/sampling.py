@@ -12,6 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from colsieve.functions import sql
 from colsieve.functions.text import digest
@@ -22,16 +23,38 @@ from colsieve.sources.catalog import Table
 
 DEFAULT_SAMPLE_SIZE = 100
 
+_MAX_LOOKED_UP_KEYS = 1_000
+
 
 def sample_table(table: Table, size: int, repeatable: bool = True) -> Table:
     """``size`` rows of a table, by the digest of its key; equal keys are ordered by their texts.
 
     With ``repeatable=False`` any rows will do, and the read stops as soon as it has enough.
     """
-    rows = table.rows
-    if repeatable:
-        rows = rows.orderBy(digest(sql.name(table.key_column)), *map(sql.name, table.string_columns))
-    return replace(table, rows=rows.limit(size), coarse=True)
+    if not repeatable:
+        return replace(table, rows=table.rows.limit(size), coarse=True)
+    ordered = (
+        _candidate_rows(table, size)
+        .withColumn("_digest", digest(sql.name(table.key_column)))
+        .orderBy("_digest", *map(sql.name, table.string_columns))
+    )
+    return replace(table, rows=ordered.limit(size).drop("_digest"), coarse=True)
+
+
+def _candidate_rows(table: Table, size: int) -> DataFrame:
+    """Of a large table, only the rows with the first ``size`` keys.
+
+    These keys are found from the key column alone. As a filter of equalities they reach the file
+    scan, which skips the texts of all row groups and pages that hold none of them.
+    """
+    plain_key = isinstance(table.rows.schema[0].dataType, (IntegralType, StringType))
+    if table.coarse or not plain_key or size > _MAX_LOOKED_UP_KEYS:
+        return table.rows
+    key = sql.name(table.key_column)
+    digests = table.rows.select(digest(key).alias("digest"), F.expr(f"hex(string({key})) AS bytes"))
+    first = {row.bytes for row in digests.orderBy("digest").take(size)}
+    values = ("NULL" if found is None else f"string(X'{found}')" for found in first)
+    return table.rows.where(sql.any_of(f"{key} <=> {value}" for value in sorted(values)))
 
 
 def first_by_digest(frame: DataFrame, group: Sequence[str], key: str, size: int) -> DataFrame:

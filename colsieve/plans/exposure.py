@@ -14,7 +14,7 @@ from colsieve.keys import COLUMN_KEY, FINDING_KEY, TABLE_KEY
 from colsieve.operators.joins import Lookup
 from colsieve.operators.ranking import small_groups
 from colsieve.operators.report import PATTERN_BAND, findings, tally
-from colsieve.operators.reshape import melt_all, unnest
+from colsieve.operators.reshape import unnest, values_to_scan
 
 MEMBER_FEEDS = ("receipt_lines", "service_notes", "web_visits")
 
@@ -52,9 +52,7 @@ def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each member, the personal data that has spilled into receipts, notes and web logs."""
     estate = Estate(spark, data_dir)
     feeds = [table for table in estate.catalog.tables(CRM_TABLES) if table.name in MEMBER_FEEDS]
-    values = melt_all(spark, feeds, carry=["member_id", "loaded_at"]).where(
-        "member_id IS NOT NULL AND string_value IS NOT NULL"
-    )
+    values = values_to_scan(spark, feeds, ["member_id", "loaded_at"]).where("member_id IS NOT NULL")
     found = unnest(estate.patterns().detect(values, F.col("string_value")), "detections")
     place = "concat(table_name, '.', column_name) AS place"
     return (
@@ -107,7 +105,7 @@ def snapshot_drift(
     """The columns of the member data mart in which personal data appears or vanishes over time."""
     estate = Estate(spark, data_dir)
     members = estate.catalog.table(MEMBER_TABLE)
-    values = melt_all(spark, [members], carry=["snapshot_date"]).where("string_value IS NOT NULL")
+    values = values_to_scan(spark, [members], carry=["snapshot_date"])
     keys = ["column_name", "snapshot_date"]
     scores = findings(tally(estate.patterns().detect(values, context_text()), keys), keys)
     all_dates = members.rows.agg(F.collect_set("snapshot_date")).scalar()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from colsieve.estate import CRM_TABLES, IS_STRING_COLUMN, Estate
 from colsieve.keys import COLUMN_KEY, TABLE_KEY
-from colsieve.operators.reshape import LONG_COLUMNS, melt_all
+from colsieve.operators.reshape import LONG_COLUMNS, melt, string_column_names
 from colsieve.operators.sampling import (
     DEFAULT_SAMPLE_SIZE,
     in_row_sample,
     rank_rows,
+    sample_table,
     with_sample_cutoffs,
 )
 from colsieve.sources.shared import materialize
@@ -30,7 +31,25 @@ def snapshot_preview(spark: SparkSession, data_dir: str, *, rows: int = 20) -> D
 def long_values(spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES) -> DataFrame:
     """All string columns of the tables as one long table that records each value's origin."""
     selected = Estate(spark, data_dir).catalog.tables(tables)
-    return melt_all(spark, selected, for_scan=False).select(*LONG_COLUMNS)
+    return melt(spark, selected).select(*LONG_COLUMNS)
+
+
+def sample_column_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: str = CRM_TABLES,
+    sample_size: int = DEFAULT_SAMPLE_SIZE,
+) -> DataFrame:
+    """How many values of each column a sampled scan gets to see. With none, it says nothing."""
+    selected = Estate(spark, data_dir).catalog.tables(tables)
+    samples = [sample_table(table, sample_size) for table in selected if table.string_columns]
+    return (
+        melt(spark, samples)
+        .unionByName(string_column_names(spark, selected), allowMissingColumns=True)
+        .groupBy(*COLUMN_KEY)
+        .agg(F.count("string_value").alias("sampled_rows_count"))
+    )
 
 
 def string_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def _scan_rows(rows: DataFrame, table_name: str, detector: Detector) -> tuple[Da
     table = Table("landing", "files", table_name, rows)
     if not table.string_columns:
         raise ValueError("the schema has no string column to scan")
-    scanned = detector.detect(melt(table), context_text())
+    scanned = detector.detect(melt(rows.sparkSession, [table]), context_text())
     tallies = materialize(
         tally(scanned, ["column_name"], measures=[*SCORE_MEASURES, "count_if(is_first) AS cells"])
     )

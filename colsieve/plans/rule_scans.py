@@ -13,7 +13,7 @@ from colsieve.functions import sql
 from colsieve.functions.matching import Matcher
 from colsieve.keys import COLUMN_KEY
 from colsieve.operators.report import tally, with_totals
-from colsieve.operators.reshape import melt_all, string_column_names
+from colsieve.operators.reshape import string_column_names, values_to_scan
 
 # The two rules that recognize a retailer's brand names and category codes.
 RETAIL_RULES = (
@@ -65,7 +65,7 @@ def custom_rule_scan(
         for rule in rules
     )
     return (
-        melt_all(spark, selected)
+        values_to_scan(spark, selected)
         .unionByName(string_column_names(spark, selected), allowMissingColumns=True)
         .groupBy("table_name", "column_name")
         .agg(F.expr("count(string_value) AS value_count"), F.expr(f"array({counts}) AS rules"))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsieve.detectors.base import Detector, RefuseLongTexts
+from colsieve.detectors.base import Detector, DropRepeats, RefuseLongTexts
+from colsieve.detectors.predefined import NATIONAL_RECOGNIZERS
+from colsieve.detectors.recognizer import Recognizer
+from colsieve.detectors.registry import Registry
 from colsieve.estate import CRM_TABLES, MEMBER_TABLE, Estate
 from colsieve.functions.text import context_text
 from colsieve.models.onnx import onnx_model
@@ -18,7 +23,7 @@ from colsieve.operators.report import (
     Band,
     findings,
 )
-from colsieve.operators.reshape import melt_all, melt_nested, string_column_names
+from colsieve.operators.reshape import melt_nested, string_column_names, values_to_scan
 from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE
 from colsieve.scan import save_report, scan_tables, scan_values
 from colsieve.sources.shared import job_folder, materialize
@@ -75,6 +80,39 @@ def warehouse_scan(
     return pattern_scan_all_rows(spark, data_dir, tables=tables, output_dir=output_dir)
 
 
+def builtin_recognizer_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: str = CRM_TABLES,
+    remove: Sequence[str] = NATIONAL_RECOGNIZERS,
+    add: Sequence[Recognizer] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """A first full scan for a team without a registry table, with the library's own recognizers."""
+    detector = Registry.predefined(spark).remove(*remove).add(*add).detector()
+    report = _scan_and_save(Estate(spark, data_dir), tables, detector, None, output_dir)
+    return report.select(*COUNTED_REPORT_COLUMNS)
+
+
+def single_mention_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: str = CRM_TABLES,
+    model: NameModel | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Scan with patterns and names, counting only values in which no entity type hits twice.
+
+    Pasted threads and lists drop out, which leaves the columns that are meant to hold one item.
+    """
+    estate = Estate(spark, data_dir)
+    detector = DropRepeats(estate.patterns_and_names(model))
+    report = _scan_and_save(estate, tables, detector, None, output_dir)
+    return report.select(*COUNTED_REPORT_COLUMNS)
+
+
 def model_scan_report(
     spark: SparkSession,
     data_dir: str,
@@ -163,7 +201,7 @@ def detector_error_counts(
     """
     estate = Estate(spark, data_dir)
     selected = estate.catalog.tables(tables)
-    values = melt_all(spark, selected).where("string_value IS NOT NULL")
+    values = values_to_scan(spark, selected)
     scanned = RefuseLongTexts(estate.patterns(), max_length).detect(values, context_text())
     # Failed values keep their row key and all others collapse, so one pass serves both outputs.
     outcomes = materialize(

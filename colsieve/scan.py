@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from colsieve.detectors.base import Detector
 from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_KEY
 from colsieve.operators.report import REPORT_ORDER, SCORE_MEASURES, Band, findings, tally
-from colsieve.operators.reshape import melt_all
+from colsieve.operators.reshape import union_all, values_to_scan, with_names
 from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, sample_table
 from colsieve.sources.catalog import Catalog, Table
-from colsieve.sources.shared import job_folder, materialize
-from colsieve.sources.stored import AppendTable, SnapshotTable
+from colsieve.sources.shared import materialize
+from colsieve.sources.stored import SnapshotTable
+from colsieve.threads import concurrently
 
 TABLES_PER_PLAN = 50
 
+_MEASURES = (*SCORE_MEASURES, "count(error) AS error_count")
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -52,8 +56,7 @@ class Scan:
 
 def scan_values(values: DataFrame, detector: Detector) -> Scan:
     """Scan values in long form, each behind the name of its table and column."""
-    scanned = detector.detect(values, context_text())
-    return Scan(tally(scanned, measures=(*SCORE_MEASURES, "count(error) AS error_count")))
+    return Scan(tally(detector.detect(values, context_text()), measures=_MEASURES))
 
 
 def scan_tables(
@@ -75,14 +78,21 @@ def scan_tables(
         raise ValueError(f"the sample size must be at least 1, got {sample_size}")
     spark = catalog.spark
     tables = [table for table in catalog.tables(pattern) if table.string_columns]
-    if sample_size is not None:
-        tables = [sample_table(table, sample_size, repeatable) for table in tables]
+
+    def scan_group(group: Sequence[Table]) -> DataFrame:
+        tasks = None
+        if sample_size is not None:
+            group = concurrently(spark, lambda t: sample_table(t, sample_size, repeatable), group)
+            texts = sample_size * sum(len(table.string_columns) for table in group)
+            tasks = math.ceil(texts / detector.texts_per_task)
+        scanned = detector.detect(values_to_scan(spark, group, most_tasks=tasks), context_text())
+        tallies = tally(scanned, ["column_no"], measures=_MEASURES, present="true")
+        return with_names(tallies, group).drop("column_no")
+
     if len(tables) <= tables_per_plan:
-        return _scan_group(spark, tables, detector)
-    stored = AppendTable(spark, job_folder(spark, "tallies"))
-    for number, group in enumerate(batched(tables, tables_per_plan)):
-        stored.append(_scan_group(spark, group, detector).tallies, f"group-{number}")
-    return Scan(stored.read())
+        return Scan(scan_group(tables))
+    groups = batched(tables, tables_per_plan)
+    return Scan(union_all(concurrently(spark, lambda g: materialize(scan_group(g)), groups)))
 
 
 def save_report(report: DataFrame, path: str, table_name: str | None = None) -> DataFrame:
@@ -95,7 +105,3 @@ def save_report(report: DataFrame, path: str, table_name: str | None = None) ->
     if table_name:
         table.publish(table_name)
     return saved.orderBy(*REPORT_ORDER)
-
-
-def _scan_group(spark: SparkSession, tables: Sequence[Table], detector: Detector) -> Scan:
-    return scan_values(melt_all(spark, tables).where("string_value IS NOT NULL"), detector)

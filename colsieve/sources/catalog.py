@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import CharType, StringType, VarcharType
 
@@ -15,9 +13,9 @@ from colsieve.functions import sql
 from colsieve.functions.table_pattern import TablePattern, piece_matches
 from colsieve.sources import parquet
 from colsieve.sources.files import Files
+from colsieve.threads import concurrently
 
 STRING_TYPES = (StringType, CharType, VarcharType)
-_OPENING_THREADS = 16
 _SUFFIX = ".parquet"
 
 
@@ -57,9 +55,7 @@ class Catalog(ABC):
             for schema in self._matching(wanted.schema, catalog)
             for table in self._matching(wanted.table, catalog, schema)
         ]
-        open_table = inheritable_thread_target(self.spark)(lambda name: self._open(*name))
-        with ThreadPoolExecutor(_OPENING_THREADS) as pool:
-            return list(pool.map(open_table, names))
+        return concurrently(self.spark, lambda name: self._open(*name), names)
 
     def table(self, name: str) -> Table:
         """The one table called ``catalog.schema.table``."""

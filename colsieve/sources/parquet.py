@@ -10,16 +10,18 @@ from colsieve.sources.files import Files
 
 
 def is_coarse(spark: SparkSession, path: str) -> bool:
-    """Whether the table has fewer row groups than the cluster has cores.
+    """Whether the table has so few row groups that reading it leaves half of the cores idle.
 
-    Only small tables do, so spreading them costs little. Large ones are scanned where they lie.
+    Only then does a shuffle pay for itself. Larger tables are scanned where they lie.
     """
-    cores = spark.sparkContext.defaultParallelism
+    enough = spark.sparkContext.defaultParallelism // 2 + 1
     files = Files(spark)
-    parts = list(islice(files.data_files(path), cores))
-    return len(parts) < cores and (not parts or len(parts) * files.row_groups(parts[0]) < cores)
+    parts = list(islice(files.data_files(path), enough))
+    return len(parts) < enough and (not parts or len(parts) * files.row_groups(parts[0]) < enough)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows out evenly, one partition for each core."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+def spread(frame: DataFrame, most_tasks: int | None = None) -> DataFrame:
+    """Deal the rows out evenly, one partition for each core unless fewer tasks are enough."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, most_tasks or cores)
+    return frame.repartition(tasks) if tasks > 1 else frame

@@ -122,7 +122,7 @@ class DailyHits(_FoldingMonitor):
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         keys = ["visit_day", "column_name"]
         visits = Table("retail", "crm", "web_visits", batch)
-        values = melt(visits, carry=["date(visited_at) AS visit_day"])
+        values = melt(batch.sparkSession, [visits], carry=["date(visited_at) AS visit_day"])
         fresh = tally(self._detector.detect(values, context_text()), keys)
         return with_totals(add_up(stored.drop("scanned_values").unionByName(fresh), keys), keys)
 

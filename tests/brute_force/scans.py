@@ -8,12 +8,15 @@ from datetime import date, datetime, timedelta
 from fractions import Fraction
 from itertools import count
 
+from colsieve.detectors.predefined import NATIONAL_RECOGNIZERS, PREDEFINED
 from tests.brute_force.data import (
     CRM,
     Value,
     best,
+    f32,
     four_names,
     grouped,
+    hits_of,
     in_band,
     lower,
     md5,
@@ -59,6 +62,30 @@ def warehouse_scan(data):
     return _counted(data.pattern_report(data.values(WAREHOUSE, ("testdata", "sf"))))
 
 
+def builtin_recognizer_scan(data):
+    general = [r for r in PREDEFINED if r.recognizer_name not in NATIONAL_RECOGNIZERS]
+
+    def hits(value):
+        found = (hit for recognizer in general for hit in hits_of(recognizer, value.named))
+        return [hit._replace(score=f32(hit.score)) for hit in found]
+
+    return _counted(report(data.values(), hits))
+
+
+def single_mention_scan(data):
+    def hits(value):
+        found = data.hits_and_names(value.named)
+        return found if len(found) == len(best(found)) else []
+
+    return _counted(report(data.values(), hits))
+
+
+def sample_column_counts(data):
+    counts = Counter(value.column for value in _sample(data) if value.text is not None)
+    columns = (("retail", "crm", table, name) for table in CRM for name in data.string_columns(table))
+    return [(*column, counts[column]) for column in columns]
+
+
 def model_scan_report(data):
     return _scores(_name_report(data, _sample(data)))
 

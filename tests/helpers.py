@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,18 @@ def long_frame(spark: SparkSession, values: Iterable, column: str = "c") -> Data
     return spark.createDataFrame(rows, f"{COLUMN_FIELDS}, string_value string")
 
 
+def text_frame(spark: SparkSession, texts: Iterable) -> DataFrame:
+    """Texts with their position in the list as ``id``."""
+    return spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").coalesce(1)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Session settings that hold only inside the block."""
