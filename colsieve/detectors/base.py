@@ -35,6 +35,8 @@ class Detector(ABC):
     A null text has no hits and no error.
     """
 
+    can_fail = True
+
     @property
     def texts_per_task(self) -> int:
         """How many texts it takes to make a task worth starting."""

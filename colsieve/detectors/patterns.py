@@ -29,6 +29,8 @@ class PatternDetector(Detector):
     replacement characters, and repeats are safe at any length. ``error`` is therefore always null.
     """
 
+    can_fail = False
+
     def __init__(self, recognizers: Iterable[Recognizer]):
         self.recognizers = [recognizer for recognizer in recognizers if recognizer.matcher]
         self._matchers = [recognizer.matcher for recognizer in self.recognizers]

@@ -14,7 +14,7 @@ from colsieve.detectors.predefined import PREDEFINED
 from colsieve.detectors.recognizer import Recognizer
 from colsieve.functions import sql
 from colsieve.sources.schemas import SCHEMAS
-from colsieve.sources.settings import read_settings
+from colsieve.sources.settings import read_settings, settings_table
 
 MAX_RECOGNIZERS = 2_000
 
@@ -28,7 +28,7 @@ class Registry:
     @classmethod
     def of(cls, spark: SparkSession, *recognizers: Recognizer) -> Registry:
         rows = {recognizer.recognizer_name: asdict(recognizer) for recognizer in recognizers}
-        return cls(spark.createDataFrame(list(rows.values()), SCHEMAS["recognizers"]))
+        return cls(settings_table(spark, list(rows.values()), SCHEMAS["recognizers"]))
 
     @classmethod
     def predefined(cls, spark: SparkSession) -> Registry:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -14,7 +14,7 @@ from colsieve.functions import sql
 from colsieve.functions.jvm_regex import InvalidRegex
 from colsieve.functions.matching import SCREENED, TEXT, Matcher, may_match, screen
 from colsieve.sources.schemas import SCHEMAS
-from colsieve.sources.settings import read_settings
+from colsieve.sources.settings import read_settings, settings_table
 
 MAX_RULES = 2_000
 
@@ -61,8 +61,9 @@ class RuleSet:
     def of(
         cls, spark: SparkSession, *rules: Rule, origin: str = "custom", first_id: int = 1
     ) -> RuleSet:
-        rows = [(number, origin, *astuple(rule)) for number, rule in enumerate(rules, first_id)]
-        return cls(spark.createDataFrame(rows, SCHEMAS["regex_rules"]).coalesce(1))
+        numbered = enumerate(rules, first_id)
+        rows = [{"rule_id": number, "origin": origin, **asdict(rule)} for number, rule in numbered]
+        return cls(settings_table(spark, rows, SCHEMAS["regex_rules"]))
 
     @classmethod
     def predefined(cls, spark: SparkSession) -> RuleSet:

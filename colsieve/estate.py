@@ -64,8 +64,8 @@ class Estate:
 
     def read(self, name: str) -> DataFrame:
         """A table as it lies in its files."""
-        reader = self.spark.read
-        return (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(self.path(name))
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(self.path(name))
 
     def read_for_scan(self, name: str) -> DataFrame:
         """A table in enough partitions to run a detector on every core."""

@@ -75,11 +75,12 @@ def translate(regex: str) -> tuple[Piece, list[Piece]]:
         tree = parser.parse(regex, re.ASCII)
     except (re.error, ValueError, OverflowError, RecursionError) as error:
         raise InvalidRegex(str(error)) from error
-    pieces = _pieces(tree, captures=re.search(r"\\[1-9]|\(\?P=", regex) is not None)
+    captures = re.search(r"\\[1-9]|\(\?P=", regex) is not None
+    pieces = _pieces(tree, captures)
     whole = _with_flags(_joined(pieces), tree.state.flags)
     if whole.shortest == 0:
         return replace(whole, source=rf"(?=(?<rest>(?s:.*+))){whole.source}(?!\k<rest>)"), []
-    return whole, [] if whole.looks_back else list(_endings(pieces, tree.state.flags))
+    return whole, [] if captures or whole.looks_back else list(_endings(pieces, tree.state.flags))
 
 
 def escape(text: str) -> str:
@@ -158,7 +159,7 @@ def _node(kind, value, captures: bool) -> Piece:
             source = f"(?{'<' if behind else ''}{'=' if kind is op.ASSERT else '!'}{body.source})"
             return Piece(source, looks_back=body.looks_back or (behind and source != WORD_START))
         case op.GROUPREF:
-            return Piece(rf"\k<g{value}>", first=None, spaced=True, looks_back=True)
+            return Piece(rf"\k<g{value}>", first=None, spaced=True)
     raise InvalidRegex(f"unsupported construct: {kind}")
 
 

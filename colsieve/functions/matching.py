@@ -64,15 +64,17 @@ class Matcher:
 
     def matches(self, text: str) -> str:
         """The matched stretches, in order."""
-        return f"regexp_extract_all({text}, {sql.string(self._search())}, 0)"
+        return f"regexp_extract_all({text}, {sql.string(self._search())}, 2)"
 
     def gaps(self, text: str) -> str:
         """For each match, the stretch between the previous match (or the start) and it."""
-        return f"regexp_extract_all({text}, {sql.string(r'\G((?s:.*?))' + self._search())}, 1)"
+        return f"regexp_extract_all({text}, {sql.string(self._search())}, 1)"
 
     def _search(self) -> str:
+        """A gap and the match behind it. The regex is tried only where a match can start."""
         first = self.regex.first
-        return "(?d)" + (f"(?={_class_of(first)})" if first else "") + self.regex.source
+        skip = f"(?>[^{_listed(first)}]*)" if first else ""
+        return rf"(?d)\G({skip}(?>(?s:.){skip})*?)({self.regex.source})"
 
     def _byte_search(self, text: str) -> list[str]:
         rarity, literal, copies = max(
@@ -118,7 +120,7 @@ def _any_cue(cues: Sequence[Piece]) -> str:
     if words:
         options.append(f"{WORD_START}(?:{'|'.join(words)})")
     first = frozenset().union(*(cue.first for cue in cues))
-    return f"(?d){_class_of(first)}(?<=(?={'|'.join(options)})(?s:.))"
+    return f"(?d)[{_listed(first)}](?<=(?={'|'.join(options)})(?s:.))"
 
 
 def _rarity(char: str) -> float:
@@ -132,8 +134,8 @@ def _commonness(piece: Piece) -> float:
     return sum(_rarity(char) ** -2 for char in piece.first)
 
 
-def _class_of(chars: frozenset[str]) -> str:
-    return f"[{jvm_regex.escape(''.join(sorted(chars)))}]"
+def _listed(chars: frozenset[str]) -> str:
+    return jvm_regex.escape("".join(sorted(chars)))
 
 
 def _prefix_tree(terms: list[str]) -> str:

@@ -13,7 +13,11 @@ from colsieve.operators.intervals import marks_of, match_spans
 def learned_score_calibration(
     spark: SparkSession, data_dir: str, *, model: NameModel | None = None
 ) -> DataFrame:
-    """Per entity type and score, how often the model's spans meet a mark, smoothed to never fall."""
+    """Per entity type and score, how often the model's spans meet a mark, smoothed to never fall.
+
+    A model's confidence is not a probability. ``calibrated_score`` is one, and so can be compared
+    with the scores of other detectors.
+    """
     estate = Estate(spark, data_dir)
     texts = estate.read_for_scan("labeled_texts").where("spans IS NOT NULL").drop("spans")
     finds = estate.names(model).extract(texts, F.col("body"))

@@ -13,7 +13,7 @@ from colsieve.detectors.patterns import PatternDetector
 from colsieve.estate import Estate
 from colsieve.functions.text import ascii_lower, outline
 from colsieve.keys import COLUMN_KEY
-from colsieve.learning.training import held_out, in_stable_order, save_model
+from colsieve.learning.training import fit, held_out, in_stable_order, save_model
 from colsieve.sources.settings import read_settings
 from colsieve.sources.shared import job_folder, materialize
 
@@ -26,7 +26,11 @@ _SHARE_LEVELS = (0.1, 0.25, 0.5, 0.75)
 def learned_column_classifier(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Propose a label for every column with values, and measure it on held-out labelled ones."""
+    """Propose a label for every column with values, and measure it on held-out labelled ones.
+
+    ``data_split`` says whether a column was used to 'train', kept back as a 'test', or is
+    'unlabeled'. The model and its accuracy are saved in ``model`` and ``quality``.
+    """
     estate = Estate(spark, data_dir)
     split = f"""CASE WHEN steward_label IS NULL THEN 'unlabeled'
         WHEN {held_out("column_id")} THEN 'test' ELSE 'train' END"""
@@ -93,7 +97,7 @@ def train_classifier(columns: DataFrame) -> PipelineModel | None:
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
     ]
     examples = in_stable_order(columns.withColumn("label", label), "column_id")
-    return Pipeline(stages=stages).fit(examples)
+    return fit(Pipeline(stages=stages), examples)
 
 
 def classify(model: PipelineModel, columns: DataFrame) -> DataFrame:

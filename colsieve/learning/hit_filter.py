@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from colsieve.detectors.patterns import PatternDetector
 from colsieve.estate import Estate
 from colsieve.functions.text import ascii_lower, shape
-from colsieve.learning.training import held_out, in_stable_order, save_model
+from colsieve.learning.training import fit, held_out, in_stable_order, save_model
 from colsieve.operators.intervals import marks_of, match_spans
 from colsieve.sources.shared import job_folder, materialize
 
@@ -23,7 +23,11 @@ _RANKING_STEPS = 1_000
 def learned_hit_filter(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """For every pattern hit in the labelled texts, the chance that a person would mark it."""
+    """For every pattern hit in the labelled texts, the chance that a person would mark it.
+
+    ``is_marked`` is what a person did, and null for unchecked texts. The model and its area under
+    the ROC curve on held-out texts are saved in ``model`` and ``quality``.
+    """
     estate = Estate(spark, data_dir)
     texts = estate.read_for_scan("labeled_texts")
     hits = describe_hits(
@@ -85,7 +89,7 @@ def train_filter(hits: DataFrame) -> PipelineModel:
         HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 15, binary=True),
         LogisticRegression(maxIter=15, regParam=1e-3, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(in_stable_order(examples, "traits", "label"))
+    return fit(Pipeline(stages=stages), in_stable_order(examples, "traits", "label"))
 
 
 def score_hits(model: PipelineModel, hits: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from colsieve.detectors.names import NameDetector
 from colsieve.estate import CRM_TABLES, Estate
 from colsieve.keys import FINDING_KEY
-from colsieve.learning.training import held_out, in_stable_order, save_model
+from colsieve.learning.training import fit, held_out, in_stable_order, save_model
 from colsieve.models.linear import ENTITY_TYPES, TAGS, TEMPLATES, LinearTagger, read_words
 from colsieve.models.tagger import NameModel
 from colsieve.operators.intervals import marks_of
@@ -32,7 +32,11 @@ _SPAN = ["text_id", "start_pos", "end_pos", "entity_type"]
 def learned_span_tagger(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a tagger on four fifths of the marked texts, measure it on the rest, tag every text."""
+    """Train a tagger on four fifths of the marked texts, measure it on the rest, tag every text.
+
+    Returns the predicted persons, places and organizations. The model and its precision and recall
+    are saved in ``model`` and ``quality``; ``load_detector`` brings it back for later scans.
+    """
     texts = Estate(spark, data_dir).read_for_scan("labeled_texts")
     marked = texts.where("spans IS NOT NULL")
     classifier = train_tagger(marked.where(f"NOT {held_out('text_id')}"))
@@ -75,7 +79,7 @@ def train_tagger(marked: DataFrame, buckets: int = DEFAULT_BUCKETS) -> LogisticR
     regression = LogisticRegression(
         family="multinomial", weightCol="count", maxIter=25, regParam=1e-5, standardization=False
     )
-    return regression.fit(examples)
+    return fit(regression, examples)
 
 
 def as_detector(classifier: LogisticRegressionModel) -> NameDetector:

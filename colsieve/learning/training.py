@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 
+from colsieve.sources.shared import materialize
 from colsieve.sources.stored import ModelStore, SnapshotTable
 
 _log = logging.getLogger(__name__)
@@ -19,7 +21,12 @@ def held_out(key: str) -> str:
 
 def in_stable_order(examples: DataFrame, *key: str) -> DataFrame:
     """Lay the examples out by their content, so that the same examples give the same model."""
-    return examples.hint("rebalance", *key).sortWithinPartitions(*key)
+    return examples.repartition(*key).sortWithinPartitions(*key)
+
+
+def fit[M: Model](estimator: Estimator[M], examples: DataFrame) -> M:
+    """Fit to examples that are computed only once, although Spark ML reads its input thrice."""
+    return estimator.fit(materialize(examples))
 
 
 def save_model(model: MLWritable, quality: DataFrame, folder: str) -> None:

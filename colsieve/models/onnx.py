@@ -50,8 +50,8 @@ class OnnxTagger:
             for at, (word, (start, end)) in enumerate(zip(window.word_ids, window.offsets)):
                 if word is None:
                     continue
-                place = (text_no, word)
-                reading = (-start, min(at, len(window) - at), chances[at].argmax(), chances[at].max())
+                place, depth = (text_no, word), min(at, len(window) - at)
+                reading = (-start, depth, chances[at].argmax(), chances[at].max())
                 readings[place] = max(reading, readings.get(place, reading))
                 ends[place] = max(end, ends.get(place, end))
         words = (

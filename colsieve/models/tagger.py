@@ -24,6 +24,7 @@ Tagger = Callable[[list[str]], Sequence[Sequence[Span]]]
 SPAN = """struct<start_pos: int, end_pos: int, span_text: string, ner_label: string,
     confidence: double, score: float>"""
 SCORE_DECIMALS = 2
+MAX_RECIPE_BYTES = 256 << 20
 
 _PORTION_BYTES = 1 << 20
 
@@ -47,7 +48,10 @@ class NameModel:
 
         A span's ``score`` is its ``confidence`` to two decimals.
         """
-        slot = frame.sparkSession.sparkContext.broadcast({"load": cloudpickle.dumps(self.load)})
+        recipe = cloudpickle.dumps(self.load)
+        if len(recipe) > MAX_RECIPE_BYTES:
+            raise ValueError(f"{self.name} is too large to broadcast; load() should read its files")
+        slot = frame.sparkSession.sparkContext.broadcast({"load": recipe})
 
         @F.arrow_udf(f"struct<spans: array<{SPAN}>, error: string>")
         def tag_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -56,7 +60,8 @@ class NameModel:
                 kept["tagger"] = cloudpickle.loads(kept["load"])()
             for batch in batches:
                 distinct = batch.dictionary_encode()
-                outcomes = [_outcomes(kept["tagger"], part) for part in _portions(distinct.dictionary)]
+                portions = _portions(distinct.dictionary)
+                outcomes = [_outcomes(kept["tagger"], portion) for portion in portions]
                 yield pa.concat_arrays(outcomes).take(distinct.indices)
 
         # Non-deterministic only so that the optimizer never copies the call into a filter.

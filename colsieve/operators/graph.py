@@ -9,9 +9,6 @@ from colsieve.operators.joins import Lookup
 from colsieve.operators.reshape import union_all
 from colsieve.sources.shared import materialize
 
-# The lookups here are about as large as the rows they are joined to, so they get few copies.
-_SALTS = 4
-
 
 def nearest_origins(nodes: DataFrame) -> DataFrame:
     """For each ``node`` that leads by ``parent`` links to one with a ``label``, the first such.
@@ -36,7 +33,7 @@ def nearest_origins(nodes: DataFrame) -> DataFrame:
         walking = known.frame.where("label IS NULL").selectExpr(
             "node AS walker", "origin AS node", "hops AS walked"
         )
-        jumped = known.attach(walking, salts=_SALTS).selectExpr(
+        jumped = known.attach(walking).selectExpr(
             "walker AS node", "origin", "label", "walked + hops AS hops"
         )
         pointers = union_all([done, jumped]).hint("rebalance", "node")
@@ -48,9 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). It ends when every component is a star around its smallest node.
     """
-    links = materialize(
-        edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
-    )
+    downward = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    links = materialize(downward.distinct())
     while not _is_stars(links):
         links = _small_star(_large_star(links))
     members = links.selectExpr("explode(array(node, other)) AS node", "other AS component")
@@ -63,7 +59,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.expr("least(node, min(other)) AS lowest"))
-    return Lookup(lowest, ["node"]).attach(links, salts=_SALTS)
+    return Lookup(lowest, ["node"]).attach(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ BROADCAST_SETTING = "spark.colsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS = 32
 
+_FEWEST_SALTS = 4
+_COPIED_BYTES_PER_CORE = 32 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -35,15 +37,18 @@ class Lookup:
         measured = self.frame.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)")
         self.row_count, self._bytes = measured.first()
 
-    def attach(self, rows: DataFrame, how: str = "inner", salts: int = SALTS) -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 
         A lookup within the broadcast limit is sent to the rows, which then need no shuffle. A
         larger one is repeated for each salt, so that no single task gets all rows of a hot key.
+        The larger it is, the fewer salts it gets, and the more is left to Spark's skew splitting.
         """
-        limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self._bytes <= int(limit):
+        spark = rows.sparkSession
+        if self._bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
             return rows.join(F.broadcast(self.frame), self._keys, how)
+        budget = spark.sparkContext.defaultParallelism * _COPIED_BYTES_PER_CORE
+        salts = min(max(budget // max(self._bytes, 1), _FEWEST_SALTS), SALTS)
         copies = self.frame.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
         salted = rows.withColumn("_salt", salt(salts))
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")

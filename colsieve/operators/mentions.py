@@ -46,8 +46,8 @@ def candidate_mentions(texts: DataFrame, key: str, text: str, names: DataFrame)
         length({first}) >= p.head AND length({last}) >= p.tail
         AND NOT left(right(concat(' ', {first}), p.head + 1), 1) RLIKE r'\w'
         AND NOT substr({last}, p.tail + 1, 1) RLIKE r'\w'"""
-    stretch = f"""concat_ws(' ',
-        right({first}, p.head), slice(_words, p.space_no + 2, p.spaces - 1), left({last}, p.tail))"""
+    middle = "slice(_words, p.space_no + 2, p.spaces - 1)"
+    stretch = f"concat_ws(' ', right({first}, p.head), {middle}, left({last}, p.tail))"
     stretches = f"array_distinct(transform(filter(_places, p -> {stands_alone}), p -> {stretch}))"
     return (
         texts.dropDuplicates([key])

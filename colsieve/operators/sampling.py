@@ -20,6 +20,7 @@ from colsieve.keys import TABLE_KEY
 from colsieve.operators.joins import Lookup
 from colsieve.operators.ranking import top_per_group
 from colsieve.sources.catalog import Table
+from colsieve.sources.shared import materialize
 
 DEFAULT_SAMPLE_SIZE = 100
 
@@ -57,50 +58,45 @@ def _candidate_rows(table: Table, size: int) -> DataFrame:
     return table.rows.where(sql.any_of(f"{key} <=> {value}" for value in sorted(values)))
 
 
-def first_by_digest(frame: DataFrame, group: Sequence[str], key: str, size: int) -> DataFrame:
-    """The distinct rows with each group's first ``size`` keys, numbered in ``sample_rank``.
+def first_by_digest(
+    frame: DataFrame, group: Sequence[str], key: str, size: int, *measures: str
+) -> DataFrame:
+    """Each group's first ``size`` distinct keys, with SQL aggregates and their ``sample_rank``.
 
-    Rows that agree in group and key must be copies.
-
-    Removing repeats from the whole input would shuffle all of it, so a bound is found first. Keys
-    are hashed into ``size`` slots, and each slot's smallest digest is kept by a map-side aggregate.
-    If a group fills all slots, the largest of these digests has at least ``size`` distinct keys at
-    or below it, and no row beyond it can be in the sample. About ``size * ln(size)`` keys of a
-    group remain, and a group that leaves a slot empty has no more than that to begin with.
+    Ranking all keys would put each group into one task. Digests are spread evenly, so an estimate
+    of a large group's distinct keys tells which share of the digest range holds about twice the
+    sample, and only the rows in it are shuffled. If that leaves a group short, its share is widened
+    and the draw repeated, so the result is exact.
     """
-    position = F.conv(F.substring(digest(key), 1, 15), 16, 10).cast("long")
-    slots = frame.groupBy(*group, F.expr(f"pmod(xxhash64({key}), {size}) AS slot"))
-    bounds = (
-        slots.agg(F.min(position).alias("smallest"))
-        .groupBy(*group)
-        .agg(F.expr(f"IF(count(*) = {size}, max(smallest), NULL) AS _bound"))
-        .where("_bound IS NOT NULL")
-    )
-    near = Lookup(bounds, group).attach(frame, "left")
-    near = near.where(F.isnull("_bound") | (position <= F.col("_bound"))).drop("_bound")
-    return top_per_group(near.distinct(), group, [digest(key)], size, "sample_rank")
-
-
-def with_sample_cutoffs(cells: DataFrame, sizes: Collection[int], ranked: DataFrame) -> DataFrame:
+    distinct_keys = f"approx_count_distinct({key}, 0.1)"
+    shares = frame.groupBy(*group).agg(F.expr(f"{2 * size + 50} / {distinct_keys} AS _share"))
+    bound = "format_string('%015x', bigint(_share * pow(16, 15))) AS _bound"
+    while True:
+        bounds = Lookup(shares.where("_share < 1").selectExpr(*group, "_share", bound), group)
+        near = bounds.attach(frame, "left").where(f"_bound IS NULL OR md5(string({key})) < _bound")
+        keys = near.groupBy(*group, key).agg(digest(key).alias("digest"), *map(F.expr, measures))
+        sample = materialize(top_per_group(keys, group, ["digest"], size, "sample_rank"))
+        outcomes = bounds.frame.join(sample.where(f"sample_rank = {size}"), list(group), "left")
+        if not bounds.row_count or outcomes.where("sample_rank IS NULL").isEmpty():
+            return sample
+        shares = outcomes.withColumn("_share", F.expr("_share * IF(sample_rank IS NULL, 8, 1)"))
+
+
+def with_sample_cutoffs(cells: DataFrame, sizes: Collection[int], source: DataFrame) -> DataFrame:
     """Add to long-form cells what ``in_row_sample`` needs for each of the sample sizes.
 
-    ``ranked`` holds the ``row_id`` and ``sample_rank`` of each table's first rows. Only tables
-    that reach a sample size need a cutoff, so the lookup has at most one row per table.
+    The rows are drawn from ``source``. Only tables that reach a sample size need a cutoff, so the
+    lookup has at most one row per table.
     """
     cutoffs = (
-        ranked.where(F.col("sample_rank").isin(list(sizes)))
-        .withColumn("digest", digest("row_id"))
+        first_by_digest(source, TABLE_KEY, "row_id", max(sizes))
+        .where(F.col("sample_rank").isin(list(sizes)))
         .groupBy(*TABLE_KEY)
         .agg(*(F.expr(f"max(IF(sample_rank = {n}, digest, NULL)) AS _cutoff{n}") for n in sizes))
     )
     return Lookup(cutoffs, TABLE_KEY).attach(cells, "left")
 
 
-def rank_rows(cells: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` distinct ``row_id`` values of each table of long-form cells."""
-    return first_by_digest(cells.select(*TABLE_KEY, "row_id"), TABLE_KEY, "row_id", size)
-
-
 def in_row_sample(size: int) -> str:
     """SQL: whether a cell belongs to one of its table's first ``size`` rows."""
     return f"(_cutoff{size} IS NULL OR md5(string(row_id)) <= _cutoff{size})"

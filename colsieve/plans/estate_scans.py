@@ -42,7 +42,11 @@ def combined_scan_report(
     model: NameModel | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Scan the estate with patterns, deny lists and the name model together; save the report."""
+    """Scan the estate with patterns, deny lists and the name model together; save the report.
+
+    A value keeps the best score that either detector gives a type. The report has a row for each
+    column and type, with the number of values that hold it.
+    """
     estate = Estate(spark, data_dir)
     scan = scan_values(estate.cell_values(), estate.patterns_and_names(model))
     return scan.save(job_folder(spark, "scan", output_dir)).select(*COUNTED_REPORT_COLUMNS)
@@ -56,7 +60,11 @@ def model_label_group_override(
     label_groups: LabelGroups = WIDE_LABEL_GROUPS,
     model: NameModel | None = None,
 ) -> DataFrame:
-    """The name scan of the estate with the caller's own entity types and label groups."""
+    """The name scan of the estate with the caller's own entity types and label groups.
+
+    A span counts if a group ties its label to one of the supported entities. It is reported under
+    the long form of its label if there is one, so 'ORG' becomes 'ORGANIZATION' and 'MISC' stays.
+    """
     estate = Estate(spark, data_dir)
     detector = estate.names(model, supported_entities=supported_entities, label_groups=label_groups)
     return findings(scan_values(estate.cell_values(), detector).tallies).select(*REPORT_COLUMNS)
@@ -65,7 +73,11 @@ def model_label_group_override(
 def value_detections(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every detection with its cell and value, split by entity type, to trace findings."""
+    """Store every detection with its cell and value, split by entity type, to trace findings.
+
+    There is a row for each cell and entity type, however often the cell was delivered. A rerun with
+    the same ``output_dir`` replaces the earlier rows.
+    """
     estate = Estate(spark, data_dir)
     scanned = estate.patterns().detect(estate.cell_values(), context_text())
     detections = unnest(scanned, "detections").select(
@@ -76,7 +88,11 @@ def value_detections(
 
 
 def risk_rollup(spark: SparkSession, data_dir: str, *, band: Band = PATTERN_BAND) -> DataFrame:
-    """Sum up columns, flagged columns, values and detections by table, schema, catalog and all."""
+    """Sum up columns, flagged columns, values and detections by table, schema, catalog and all.
+
+    ``rollup_level`` says which of these a row stands for; the finer names are null. Clean tables
+    are listed too, and every level adds up to the next.
+    """
     estate = Estate(spark, data_dir)
     tallies = scan_values(estate.read_for_scan("cell_values"), estate.patterns()).tallies
     counts = {

@@ -12,7 +12,7 @@ from colsieve.estate import Estate
 from colsieve.functions.text import ascii_lower, context_text
 from colsieve.keys import COLUMN_KEY, FINDING_KEY
 from colsieve.models.tagger import NameModel
-from colsieve.operators.joins import Lookup
+from colsieve.operators.joins import Lookup, salt
 from colsieve.operators.ranking import top_per_group
 from colsieve.operators.report import findings, tally
 from colsieve.operators.reshape import LONG_COLUMNS, union_all, unnest
@@ -63,14 +63,22 @@ def approx_frequent_hits(spark: SparkSession, data_dir: str, *, share: float = 0
     """The few texts behind at least ``share`` of a type's hits: candidates for an allow list.
 
     A frequent-items sketch of fixed size is off by less than a fifth of ``share``, so no such text
-    is missed and none with less than half of ``share`` is listed.
+    is missed and none with less than half of ``share`` is listed. There are few types, so the
+    tasks' sketches are merged in two steps rather than all in one place.
     """
     estate = Estate(spark, data_dir)
     hits = estate.patterns().extract(estate.cell_values(), F.col("string_value"))
-    sketch = f"approx_top_k(hit_text, {int(2 / share)}, {int(20 / share)})"
+    tracked = int(20 / share)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})"
     return (
-        hits.groupBy("entity_type")
-        .agg(F.expr("count(*) AS type_hits"), F.expr(f"{sketch} AS frequent"))
+        hits.withColumn("part", salt())
+        .groupBy("entity_type", "part")
+        .agg(
+            F.expr("count(*) AS hits"),
+            F.expr(f"approx_top_k_accumulate(hit_text, {tracked}) AS sketch"),
+        )
+        .groupBy("entity_type")
+        .agg(F.expr("sum(hits) AS type_hits"), F.expr(f"{merged} AS frequent"))
         .selectExpr("entity_type", "type_hits", "inline(frequent) AS (hit_text, count_estimate)")
         .where(f"count_estimate >= {0.75 * share} * type_hits")
         .select("entity_type", "hit_text", "type_hits", "count_estimate")
@@ -128,8 +136,9 @@ def _doubling_steps(
 ) -> DataFrame:
     """Each column's counts for its first sample and for each doubling of it that adds values."""
     sizes = [first_size << doubling for doubling in range(doublings + 1)]
+    value = "any_value(string_value) AS string_value"
     # One value more than needed shows whether the last sample exhausts the column.
-    sample = first_by_digest(values, COLUMN_KEY, "cell_id", sizes[-1] + 1)
+    sample = first_by_digest(values, COLUMN_KEY, "cell_id", sizes[-1] + 1, value)
     step = F.expr(" + ".join(["1", *(f"int(sample_rank > {size})" for size in sizes)]))
     in_order = Window.partitionBy(*COLUMN_KEY).orderBy("rounds")
     return (

@@ -22,7 +22,11 @@ MEMBER_FEEDS = ("receipt_lines", "service_notes", "web_visits")
 def card_number_locations(
     spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES
 ) -> DataFrame:
-    """The rows and columns that hold valid card numbers, with only the last four digits of each."""
+    """The rows and columns that hold valid card numbers, with only the last four digits of each.
+
+    ``row_key`` is the first column of the source row. ``hit_count`` counts the numbers in the value
+    and ``card_count`` the different ones, whatever their separators.
+    """
     estate = Estate(spark, data_dir)
     detector = estate.patterns().of_types("CREDIT_CARD")
     hits = detector.hit_lists(estate.table_values(tables), F.col("string_value"))
@@ -38,7 +42,11 @@ def card_number_locations(
 
 
 def email_domain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The email addresses in each schema by domain, to tell customers' from the firm's own."""
+    """The email addresses in each schema by domain, to tell customers' from the firm's own.
+
+    For each schema and domain it counts the hits, the different addresses regardless of case, and
+    the columns that hold any.
+    """
     hits = email_addresses(Estate(spark, data_dir)).where("contains(hit_text, '@')")
     domain = F.substring_index("address", "@", -1).alias("email_domain")
     return hits.groupBy("table_catalog", "table_schema", domain).agg(
@@ -49,7 +57,11 @@ def email_domain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each member, the personal data that has spilled into receipts, notes and web logs."""
+    """For each member, the personal data that has spilled into receipts, notes and web logs.
+
+    A row for each member and entity type says in how many values it was found, in which columns,
+    and when the last of them was loaded. Rows that were delivered twice count once.
+    """
     estate = Estate(spark, data_dir)
     feeds = [table for table in estate.catalog.tables(CRM_TABLES) if table.name in MEMBER_FEEDS]
     values = values_to_scan(spark, feeds, ["member_id", "loaded_at"]).where("member_id IS NOT NULL")
@@ -102,7 +114,11 @@ def row_entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_drift(
     spark: SparkSession, data_dir: str, *, present_above: float = PATTERN_BAND.lower
 ) -> DataFrame:
-    """The columns of the member data mart in which personal data appears or vanishes over time."""
+    """The columns of the member data mart in which personal data appears or vanishes over time.
+
+    Each finding gets a row for every snapshot date, with a score of 0 where it is absent.
+    ``movement`` says whether the score has crossed ``present_above`` since the date before.
+    """
     estate = Estate(spark, data_dir)
     members = estate.catalog.table(MEMBER_TABLE)
     values = values_to_scan(spark, [members], carry=["snapshot_date"])
@@ -131,7 +147,11 @@ def snapshot_drift(
 def nonprod_copy_leaks(
     spark: SparkSession, data_dir: str, *, production: str = "prod"
 ) -> DataFrame:
-    """Columns outside production that hold the same emails, phone numbers or cards as it does."""
+    """Columns outside production that hold the same emails, phone numbers or cards as it does.
+
+    Identifiers are compared without case, separators or country code. For each column and type,
+    ``leaked_count`` says how many of its different identifiers production has too.
+    """
     estate = Estate(spark, data_dir)
     normal_forms = {
         "EMAIL_ADDRESS": ascii_lower("hit_text"),

@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from colsieve.estate import CRM_TABLES, IS_STRING_COLUMN, Estate
 from colsieve.keys import COLUMN_KEY, TABLE_KEY
 from colsieve.operators.reshape import LONG_COLUMNS, melt, string_column_names
-from colsieve.operators.sampling import (
-    DEFAULT_SAMPLE_SIZE,
-    in_row_sample,
-    rank_rows,
-    sample_table,
-    with_sample_cutoffs,
-)
-from colsieve.sources.shared import materialize
+from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, first_by_digest, sample_table
 
 
 def distinct_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct values of the brand column, to weigh a finding or to feed a deny list."""
+    """The distinct values of the brand column, to weigh a finding or to feed a deny list.
+
+    Spellings are not unified, and null is a value of its own.
+    """
     return Estate(spark, data_dir).read("receipt_lines").select("brand_desc").distinct()
 
 
@@ -29,7 +25,10 @@ def snapshot_preview(spark: SparkSession, data_dir: str, *, rows: int = 20) -> D
 
 
 def long_values(spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES) -> DataFrame:
-    """All string columns of the tables as one long table that records each value's origin."""
+    """All string columns of the tables as one long table that records each value's origin.
+
+    Nothing is dropped or changed: nulls and repeated rows are there too.
+    """
     selected = Estate(spark, data_dir).catalog.tables(tables)
     return melt(spark, selected).select(*LONG_COLUMNS)
 
@@ -53,7 +52,11 @@ def sample_column_counts(
 
 
 def string_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every table of the catalog, the columns a scan would read, or that it is skipped."""
+    """For every table of the catalog, the columns a scan would read, or that it is skipped.
+
+    ``string_columns`` is in the table's column order. Arrays and structs are among the
+    ``other_columns``, even if they hold strings.
+    """
     listed = f"IF({IS_STRING_COLUMN}, struct(ordinal_position, column_id, column_name), NULL)"
     tables = Estate(spark, data_dir).read("catalog_columns").groupBy(*TABLE_KEY)
     return tables.agg(
@@ -66,17 +69,23 @@ def string_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_sample(
     spark: SparkSession, data_dir: str, *, sample_size: int = DEFAULT_SAMPLE_SIZE
 ) -> DataFrame:
-    """A repeatable sample of whole rows from each table of the estate, with capture counts."""
+    """A repeatable sample of whole rows from each table of the estate, with capture counts.
+
+    ``sample_rank`` is a row's place by the digest of its ``row_id``, and ``capture_count`` the
+    number of different captures of its cells.
+    """
     cells = Estate(spark, data_dir).read("cell_values")
-    ranked = materialize(rank_rows(cells, sample_size))
-    sampled = with_sample_cutoffs(cells, [sample_size], ranked).where(in_row_sample(sample_size))
-    row_key = [*TABLE_KEY, "row_id"]
-    captures = sampled.groupBy(*row_key).agg(F.count_distinct("cell_id").alias("capture_count"))
-    return ranked.join(captures, row_key)
+    captures = "count(DISTINCT cell_id) AS capture_count"
+    sample = first_by_digest(cells, TABLE_KEY, "row_id", sample_size, captures)
+    return sample.select(*TABLE_KEY, "row_id", "sample_rank", "capture_count")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column: the counts behind a scan's scores, blanks, distinct values and lengths."""
+    """Per column: the counts behind a scan's scores, blanks, distinct values and lengths.
+
+    ``sampled_rows_count`` is the number of non-null values, which a scan divides by. Distinct
+    values are counted exactly, and lengths are in code points.
+    """
     cells = Estate(spark, data_dir).read("cell_values")
     # Long values are told apart by their SHA-256 digest, which keeps them out of the shuffle.
     values = cells.selectExpr(
@@ -98,7 +107,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_coverage(spark: SparkSession, data_dir: str, *, stale_after_days: int = 90) -> DataFrame:
-    """Reconcile the catalog with the extracts, so an unscanned column isn't taken for clean."""
+    """Reconcile the catalog with the extracts, so an unscanned column isn't taken for clean.
+
+    A column's ``status`` is 'not_listed' if only the extracts know it as a string column,
+    'not_extracted' if only the catalog does, 'all_null', 'stale' if its last capture lags the
+    estate's by more than ``stale_after_days``, or else 'covered'.
+    """
     estate = Estate(spark, data_dir)
     cells = estate.read("cell_values")
     extracted = cells.groupBy(*COLUMN_KEY).agg(

@@ -15,7 +15,11 @@ from colsieve.sources.shared import materialize
 
 
 def lineage_label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry stewards' sensitive labels down chains of copied columns, however long."""
+    """Carry stewards' sensitive labels down chains of copied columns, however long.
+
+    Each column gets the label of its nearest sensitive source, ``hops`` copies away; columns
+    without one are left out. It is ``contradicted`` if a steward called the copy harmless.
+    """
     columns = Estate(spark, data_dir).read("catalog_columns")
     reached = nearest_origins(
         columns.selectExpr(

@@ -25,7 +25,10 @@ TAGGING_BAND = Band(upper=float("inf"))
 def current_cells_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the latest capture of every cell in a stored table, one quarter's load at a time."""
+    """Keep the latest capture of every cell in a stored table, one quarter's load at a time.
+
+    Returns the stored table. An erased cell keeps its row, with a null value.
+    """
     cells = Estate(spark, data_dir).read("cell_values")
     current = CurrentCells(spark, job_folder(spark, "cells", output_dir))
     for quarter in _quarters(cells):
@@ -40,7 +43,11 @@ def report_upsert(
     rescan_from: str = "2024-07-01",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save a report of the earlier loads, then merge a rescan of the later ones into it."""
+    """Save a report of the earlier loads, then merge a rescan of the later ones into it.
+
+    A table that the rescan covers ends up with the rescan's findings only, be they none. Returns
+    the stored report, in which ``scan_no`` tells the two scans apart.
+    """
     estate = Estate(spark, data_dir)
     cells, detector = estate.read_for_scan("cell_values"), estate.patterns()
     earlier = F.col("loaded_at") < F.lit(rescan_from).cast("timestamp_ntz")
@@ -53,7 +60,11 @@ def report_upsert(
 def incremental_scan(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Scan each quarter's load on its own and keep a history of the cumulative report."""
+    """Scan each quarter's load on its own and keep a history of the cumulative report.
+
+    Returns that history: for each ``load_quarter``, the findings so far of the columns that
+    received rows in it.
+    """
     estate = Estate(spark, data_dir)
     cells = estate.read_for_scan("cell_values")
     history = ReportHistory(spark, job_folder(spark, "history", output_dir), estate.patterns())
@@ -69,20 +80,29 @@ def resumable_scan(
     first_tables: str = "prod.*.*",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Scan the most urgent tables, stop, and restart until the ledger shows that none is left."""
+    """Scan the most urgent tables, stop, and restart until the ledger shows that none is left.
+
+    Returns the ledger: for each table, the run that finished it, its number of non-null values and
+    its number of stored detections.
+    """
     estate = Estate(spark, data_dir)
     cells, detector = estate.read_for_scan("cell_values"), estate.patterns()
     folder = job_folder(spark, "ledger", output_dir)
-    ScanLedger(spark, folder).run(cells, detector, first_tables)
-    while ScanLedger(spark, folder).run(cells, detector):
-        pass
+    ScanLedger(spark, folder).run(1, cells, detector, first_tables)
+    run_no = 2
+    while ScanLedger(spark, folder).run(run_no, cells, detector):
+        run_no += 1
     return ScanLedger(spark, folder).read()
 
 
 def column_tag_merge(
     spark: SparkSession, data_dir: str, *, band: Band = TAGGING_BAND, output_dir: str | None = None
 ) -> DataFrame:
-    """Tag each string column with its main entity type, without overruling a steward's label."""
+    """Tag each string column with its main entity type, without overruling a steward's label.
+
+    ``proposed_tag`` is the column's best finding inside ``band``. ``tag_source`` says whose word
+    became the ``tag``, and ``disputed`` that scan and steward name different things.
+    """
     estate = Estate(spark, data_dir)
     columns = estate.read("catalog_columns").where(IS_STRING_COLUMN)
     tags = ColumnTags(spark, job_folder(spark, "tags", output_dir))

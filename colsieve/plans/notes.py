@@ -23,14 +23,22 @@ from colsieve.sources.stored import SnapshotTable
 
 
 def note_detection_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each note with the list of entity types found in it."""
+    """Each note with the list of entity types found in it.
+
+    ``detections`` holds each type once with its best score, sorted by type. It may be empty but is
+    never null.
+    """
     estate = Estate(spark, data_dir)
     scanned = estate.patterns().detect(estate.read_for_scan("service_notes"), F.col("body"))
     return scanned.select("note_id", "detections").distinct()
 
 
 def recognizer_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where exactly each recognizer hits in each note."""
+    """Where exactly each recognizer hits in each note.
+
+    There is a row for each hit, also where hits of different recognizers overlap. Positions count
+    code points from 0, and ``end_pos`` is exclusive.
+    """
     estate = Estate(spark, data_dir)
     notes = estate.read_for_scan("service_notes")
     hits = estate.patterns().locate(notes, F.col("body"), ["note_id"])
@@ -40,14 +48,22 @@ def recognizer_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_span_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge overlapping hits of different recognizers into findings with one entity type each."""
+    """Merge overlapping hits of different recognizers into findings with one entity type each.
+
+    A finding covers all ``hit_count`` hits that are linked by shared characters, and takes type and
+    score from the best of them.
+    """
     return merge_overlapping_hits(recognizer_spans(spark, data_dir), ["note_id"])
 
 
 def model_raw_spans(
     spark: SparkSession, data_dir: str, *, model: NameModel | None = None
 ) -> DataFrame:
-    """The name model's spans in each note, with its own labels and confidences."""
+    """The name model's spans in each note, with its own labels and confidences.
+
+    Nothing is filtered or rounded, so that the model itself can be inspected. ``span_no`` counts a
+    note's spans from left to right.
+    """
     estate = Estate(spark, data_dir)
     tagged = estate.names(model).model.tag(estate.read_for_scan("service_notes"), F.col("body"))
     spans = unnest(tagged, "spans", number="span_no").select(
@@ -63,7 +79,11 @@ def model_span_results(
     entities: Sequence[str] = (),
     model: NameModel | None = None,
 ) -> DataFrame:
-    """The name model's findings in each note: typed, ordered and explained."""
+    """The name model's findings in each note: typed, ordered and explained.
+
+    ``result_no`` counts a note's findings type by type, in the order of ``entities``. Without any,
+    these are places, persons and organizations.
+    """
     estate = Estate(spark, data_dir)
     notes = estate.read_for_scan("service_notes")
     results = estate.names(model).explain(notes, F.col("body"), entities)
@@ -116,7 +136,12 @@ def model_language_routing(
 
 
 def known_name_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notes that mention a member's full name, and whether it is the note's own member."""
+    """The notes that mention a member's full name, and whether it is the note's own member.
+
+    The list of names grows with the membership, so it is joined to the notes rather than compiled
+    into a detector. Nested and overlapping names all count, and ``member_count`` says how many
+    members have borne each.
+    """
     estate = Estate(spark, data_dir)
     bearers = Lookup(
         estate.read("member_snapshots")

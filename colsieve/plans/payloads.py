@@ -15,7 +15,10 @@ from colsieve.sources.stored import SnapshotTable
 
 
 def url_parameter_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The query parameters of logged links that carry personal data once they are decoded."""
+    """The query parameters of logged links that carry personal data once they are decoded.
+
+    For each parameter name and entity type, it gives the number of visits and the best score.
+    """
     estate = Estate(spark, data_dir)
     parameters = (
         estate.read_for_scan("web_visits")
@@ -34,7 +37,11 @@ def url_parameter_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_payload_scan(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """A risk report per field of the web forms' JSON. Unreadable ones go to ``quarantine``."""
+    """A risk report per field of the web forms' JSON. Unreadable ones go to ``quarantine``.
+
+    Fields are discovered from the documents. Each ``json_path``, such as ``$.friends[].name``, is
+    reported like a column whose values are the strings found there.
+    """
     estate = Estate(spark, data_dir)
     forms = estate.read_for_scan("web_visits").where("form_json IS NOT NULL")
     values = forms.withColumn("read", json_strings("form_json")).selectExpr(

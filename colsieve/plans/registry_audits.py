@@ -24,12 +24,20 @@ def recognizer_listing(
     remove: Sequence[str] = (),
     add: Sequence[Recognizer] = (),
 ) -> DataFrame:
-    """The recognizers that are left in the registry after removals and custom additions."""
+    """The recognizers that are left in the registry after removals and custom additions.
+
+    ``kind`` is 'pattern', 'deny_list', or 'inert' for one with neither a regex nor a term. One that
+    does not reach the score threshold is listed but never reported.
+    """
     return Estate(spark, data_dir).registry.remove(*remove).add(*add).listing()
 
 
 def removed_recognizer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the removed recognizers would have found, and how much of it nothing else sees."""
+    """What the removed recognizers would have found, and how much of it nothing else sees.
+
+    For each column and removed recognizer, ``value_count`` is the number of values that it hits,
+    and ``unseen_count`` the number of those in which no active recognizer finds anything.
+    """
     estate = Estate(spark, data_dir)
     removed = estate.registry.detector(enabled=False)
     scanned = removed.attribute(estate.cell_values(), context_text())
@@ -55,7 +63,10 @@ def removed_recognizer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deny_list_hits(spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES) -> DataFrame:
-    """How often each listed term fires in each column, to find those that cause false alarms."""
+    """How often each listed term fires in each column, to find those that cause false alarms.
+
+    ``hit_count`` counts every occurrence of a term, ``value_count`` the values that have one.
+    """
     estate = Estate(spark, data_dir)
     lists = estate.patterns().where(lambda recognizer: recognizer.regex is None)
     matched = lists.match_lists(estate.table_values(tables), context_text())
@@ -69,7 +80,11 @@ def deny_list_hits(spark: SparkSession, data_dir: str, *, tables: str = CRM_TABL
 
 
 def checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell real card, licence and bank numbers from look-alikes by how many pass their check."""
+    """Tell real card, licence and bank numbers from look-alikes by how many pass their check.
+
+    Every recognizer with a check digit takes part, removed ones too. A column of real numbers has a
+    ``valid_share`` near 1, while random digits pass about one time in ten or less.
+    """
     estate = Estate(spark, data_dir)
     checked = PatternDetector(r for r in estate.registry.recognizers if r.is_checked)
     audits = checked.audit(estate.cell_values(), F.col("string_value"))
@@ -82,7 +97,11 @@ def checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undetected_value_shapes(spark: SparkSession, data_dir: str, *, shapes: int = 3) -> DataFrame:
-    """Each column's most common formats of undetected values with digits: leads for new rules."""
+    """Each column's most common formats of undetected values with digits: leads for new rules.
+
+    A shape such as 'AA-9999' has 'A', 'a' or '9' in place of each ASCII letter and digit.
+    ``value_share`` is its part of all non-null values of the column.
+    """
     estate = Estate(spark, data_dir)
     values = estate.cell_values().withColumn(
         "code", F.expr("IF(string_value RLIKE '[0-9]', string_value, NULL)")
@@ -117,7 +136,11 @@ def most_tagged_names(
     terms: int = 10,
     model: NameModel | None = None,
 ) -> DataFrame:
-    """The names the model reports most often in each column, to spot brands taken for people."""
+    """The names the model reports most often in each column, to spot brands taken for people.
+
+    Per column and entity type, the first ``terms`` names are ranked by the number of values that
+    hold them.
+    """
     estate = Estate(spark, data_dir)
     names = estate.names(model).distinct_names(estate.table_values(tables), F.col("string_value"))
     group = ["table_name", "column_name", "entity_type"]

@@ -18,7 +18,7 @@ from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_KEY, TABLE_KEY
 from colsieve.models.tagger import NameModel
 from colsieve.operators.report import REPORT_COLUMNS, add_up, findings, tally
-from colsieve.operators.sampling import in_row_sample, rank_rows, with_sample_cutoffs
+from colsieve.operators.sampling import in_row_sample, with_sample_cutoffs
 from colsieve.sources.settings import read_settings
 from colsieve.sources.shared import job_folder
 from colsieve.sources.stored import SnapshotTable
@@ -72,13 +72,21 @@ class ScanRequest:
 
 
 def table_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables of the catalog that each request's wildcard pattern selects."""
+    """The tables of the catalog that each request's wildcard pattern selects.
+
+    There is a row for each request and table, with the table's number of columns. A malformed
+    pattern selects nothing.
+    """
     estate = Estate(spark, data_dir)
     return _selected_tables(estate, _read_requests(estate))
 
 
 def scan_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every request's parameters against the catalog before any data is read."""
+    """Check every request's parameters against the catalog before any data is read.
+
+    ``status`` names a request's first problem, or is 'no_tables' if its pattern selects none, or
+    'ok'.
+    """
     estate = Estate(spark, data_dir)
     requests = _read_requests(estate)
     counts = _selected_tables(estate, requests).groupBy("request_id").count()
@@ -96,7 +104,11 @@ def scan_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_scans(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Run all valid requests and save a report for each; the others are listed in ``rejected``."""
+    """Run all valid requests and save a report for each; the others are listed in ``rejected``.
+
+    The requests share one pass over the cells, and each gets the report that a scan of its own
+    sample, types and threshold would give. The reports are stored split by ``request_id``.
+    """
     estate = Estate(spark, data_dir)
     folder = job_folder(spark, "requests", output_dir)
     requests = _read_requests(estate)
@@ -112,7 +124,7 @@ def requested_scans(
     if sampling:
         sizes = sorted({request.sample_size for request in sampling})
         rows = estate.read("cell_values").where(sql.any_of(r.selects_table() for r in sampling))
-        cells = with_sample_cutoffs(cells, sizes, rank_rows(rows, sizes[-1]))
+        cells = with_sample_cutoffs(cells, sizes, rows)
     detector = estate.registry.detector(min((request.threshold for request in valid), default=1))
     reports = _scan_for_all(cells, valid, detector)
     return SnapshotTable(spark, f"{folder}/reports").replace(reports, partition_by=["request_id"])
@@ -121,7 +133,11 @@ def requested_scans(
 def entity_request_resolution(
     spark: SparkSession, data_dir: str, *, model: NameModel | None = None
 ) -> DataFrame:
-    """For each request, the wanted types that the name model supports and their yield in notes."""
+    """For each request, the wanted types that the name model supports and their yield in notes.
+
+    Unsupported types are skipped, and a request that names no type gets all. ``entity_no`` keeps
+    the order in which they were asked for.
+    """
     estate = Estate(spark, data_dir)
     detector = estate.names(model)
     spans = detector.extract(estate.read_for_scan("service_notes"), F.col("body"))

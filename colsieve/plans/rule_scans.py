@@ -23,17 +23,28 @@ RETAIL_RULES = (
 
 
 def rule_listing(spark: SparkSession, data_dir: str, *, add: Sequence[Rule] = ()) -> DataFrame:
-    """The default column rules followed by the custom ones."""
+    """The default column rules followed by the custom ones.
+
+    No rule replaces another; ``name_repeated`` points out those that share a name.
+    """
     return _rules(Estate(spark, data_dir), add).listing()
 
 
 def rule_self_check(spark: SparkSession, data_dir: str, *, add: Sequence[Rule] = ()) -> DataFrame:
-    """Try each rule on its own examples before it is used in a scan."""
+    """Try each rule on its own examples before it is used in a scan.
+
+    ``status`` is 'invalid' for a definition that is no regex, 'untested' without examples, 'failed'
+    if a rule misses an example or matches a counter-example, and otherwise 'passed'.
+    """
     return _rules(Estate(spark, data_dir), add).self_check()
 
 
 def rule_scan(spark: SparkSession, data_dir: str, *, add: Sequence[Rule] = ()) -> DataFrame:
-    """Which rules match which columns of the estate how often. Invalid rules are logged."""
+    """Which rules match which columns of the estate how often. Invalid rules are logged.
+
+    Rules see the bare value, without the column's name. ``frequency`` is the share of the column's
+    non-null values in which the rule is found.
+    """
     estate = Estate(spark, data_dir)
     matched = _rules(estate, add).match(estate.cell_values())
     tallies = tally(matched, items="rules", by=["rule_id", "rule_name"], measures=[])
@@ -57,7 +68,11 @@ def custom_rule_scan(
     tables: str = CRM_TABLES,
     rules: Sequence[Rule] = RETAIL_RULES,
 ) -> DataFrame:
-    """How well a few custom rules fit every string column, also where they match nothing."""
+    """How well a few custom rules fit every string column, also where they match nothing.
+
+    There is a row for each column and rule. Its ``frequency`` is the share of the non-null values
+    that match, and null if there are none.
+    """
     selected = Estate(spark, data_dir).catalog.tables(tables)
     counts = ", ".join(
         f"""struct({sql.string(rule.rule_name)} AS rule_name,

@@ -38,7 +38,11 @@ def pattern_scan_report(
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Sample every table, look for patterns and listed terms, and save a risk report per column."""
+    """Sample every table, look for patterns and listed terms, and save a risk report per column.
+
+    Returns the saved report, sorted: a row for each column and entity type found. ``max_score`` is
+    the best score of any sampled value, and ``score`` the mean over all that are not null.
+    """
     estate = Estate(spark, data_dir)
     report = _scan_and_save(estate, tables, estate.patterns(), sample_size, output_dir)
     return report.select(*REPORT_COLUMNS)
@@ -53,7 +57,11 @@ def pattern_scan_flagged(
     band: Band = PATTERN_BAND,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The sampled pattern scan's findings inside the review band. The full report is saved."""
+    """The sampled pattern scan's findings inside the review band. The full report is saved.
+
+    The band keeps the columns that need a human look: those with sure hits in a good part of their
+    values, but not in nearly all.
+    """
     report = pattern_scan_report(
         spark, data_dir, tables=tables, sample_size=sample_size, output_dir=output_dir
     )
@@ -63,7 +71,10 @@ def pattern_scan_flagged(
 def pattern_scan_all_rows(
     spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES, output_dir: str | None = None
 ) -> DataFrame:
-    """The pattern scan over every row, which also finds what is too rare for a sample."""
+    """The pattern scan over every row, which also finds what is too rare for a sample.
+
+    The saved report also has ``value_count``, the number of values that hold the type.
+    """
     estate = Estate(spark, data_dir)
     report = _scan_and_save(estate, tables, estate.patterns(), None, output_dir)
     return report.select(*COUNTED_REPORT_COLUMNS)
@@ -122,7 +133,11 @@ def model_scan_report(
     model: NameModel | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Sample every table, tag persons, places and organizations, and save a report per column."""
+    """Sample every table, tag persons, places and organizations, and save a report per column.
+
+    A value scores the model's best confidence for the type, to two decimals. Without a ``model``,
+    names are looked up in the folder's lexicon.
+    """
     estate = Estate(spark, data_dir)
     report = _scan_and_save(estate, tables, estate.names(model), sample_size, output_dir)
     return report.select(*REPORT_COLUMNS)
@@ -154,7 +169,10 @@ def model_scan_all_rows(
     model: NameModel | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The name scan over every row."""
+    """The name scan over every row.
+
+    The saved report also has ``value_count``, the number of values that hold the type.
+    """
     estate = Estate(spark, data_dir)
     report = _scan_and_save(estate, tables, estate.names(model), None, output_dir)
     return report.select(*COUNTED_REPORT_COLUMNS)
@@ -179,7 +197,11 @@ def pretrained_model_scan(
 def nested_field_scan(
     spark: SparkSession, data_dir: str, *, table: str = MEMBER_TABLE
 ) -> DataFrame:
-    """Scan the strings inside one table's struct, array and map columns."""
+    """Scan the strings inside one table's struct, array and map columns.
+
+    A scan of plain string columns misses these. Each path, such as ``alt_contact.phone`` or
+    ``interests[]``, is reported like a column of its own.
+    """
     estate = Estate(spark, data_dir)
     scan = scan_values(melt_nested(estate.catalog.table(table)), estate.patterns())
     return findings(scan.tallies).select(

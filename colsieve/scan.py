@@ -30,6 +30,7 @@ class Scan:
     """The tallies of a scan, from which all its reports are derived."""
 
     tallies: DataFrame
+    can_fail: bool = True
 
     def report(self, band: Band | None = None) -> DataFrame:
         """A row per column and entity type, sorted; with a ``band``, only the rows inside it.
@@ -46,17 +47,25 @@ class Scan:
         return failed.select(*COLUMN_KEY, "error_count")
 
     def materialized(self) -> Scan:
-        """Run the detector now, so that any number of reports can follow without running it again."""
-        return Scan(materialize(self.tallies))
+        """Run the detector now, so that no later report has to run it again."""
+        return Scan(materialize(self.tallies), self.can_fail)
 
     def save(self, folder: str, table_name: str | None = None) -> DataFrame:
-        """Store the full report in ``folder/report`` and return it as read back, sorted."""
-        return save_report(findings(self.tallies), f"{folder}/report", table_name)
+        """Store the full report in ``folder/report`` and return it as read back, sorted.
+
+        For a detector that can fail on a value, the ``failures`` are stored beside it.
+        """
+        scan = self
+        if self.can_fail:
+            scan = self.materialized()
+            SnapshotTable(scan.tallies.sparkSession, f"{folder}/failures").replace(scan.failures())
+        return save_report(findings(scan.tallies), f"{folder}/report", table_name)
 
 
 def scan_values(values: DataFrame, detector: Detector) -> Scan:
     """Scan values in long form, each behind the name of its table and column."""
-    return Scan(tally(detector.detect(values, context_text()), measures=_MEASURES))
+    scanned = detector.detect(values, context_text())
+    return Scan(tally(scanned, measures=_MEASURES), detector.can_fail)
 
 
 def scan_tables(
@@ -90,9 +99,10 @@ def scan_tables(
         return with_names(tallies, group).drop("column_no")
 
     if len(tables) <= tables_per_plan:
-        return Scan(scan_group(tables))
+        return Scan(scan_group(tables), detector.can_fail)
     groups = batched(tables, tables_per_plan)
-    return Scan(union_all(concurrently(spark, lambda g: materialize(scan_group(g)), groups)))
+    stored = concurrently(spark, lambda group: materialize(scan_group(group)), groups)
+    return Scan(union_all(stored), detector.can_fail)
 
 
 def save_report(report: DataFrame, path: str, table_name: str | None = None) -> DataFrame:

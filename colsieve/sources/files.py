@@ -38,6 +38,10 @@ class Files:
             if found == root or not _is_hidden(found.rpartition("/")[2]):
                 yield from self.data_files(found) if status.isDirectory() else [found]
 
+    def size(self, file: str) -> int:
+        system, location = self._resolve(file)
+        return system.getFileStatus(location).getLen()
+
     def row_groups(self, parquet_file: str) -> int:
         """The number of pieces of a Parquet file that separate tasks can read."""
         inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")

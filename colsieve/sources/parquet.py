@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from colsieve.sources.files import Files
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def is_coarse(spark: SparkSession, path: str) -> bool:
-    """Whether the table has so few row groups that reading it leaves half of the cores idle.
+    """Whether the table is read in so few pieces that half of the cores would stay idle.
 
     Only then does a shuffle pay for itself. Larger tables are scanned where they lie.
     """
     enough = spark.sparkContext.defaultParallelism // 2 + 1
     files = Files(spark)
     parts = list(islice(files.data_files(path), enough))
-    return len(parts) < enough and (not parts or len(parts) * files.row_groups(parts[0]) < enough)
+    if not 0 < len(parts) < enough:
+        return not parts
+    splits = math.ceil(files.size(parts[0]) / _SMALLEST_SPLIT_BYTES)
+    return len(parts) * splits < enough or len(parts) * files.row_groups(parts[0]) < enough
 
 
 def spread(frame: DataFrame, most_tasks: int | None = None) -> DataFrame:

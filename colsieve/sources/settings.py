@@ -1,8 +1,20 @@
-"""Reading settings tables, which are compiled into a job rather than joined to its data."""
+"""Settings tables, which are compiled into a job rather than joined to its data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from colsieve.functions import sql
+
+
+def settings_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """Settings given in Python as a table. It is a literal, so reading it starts no worker."""
+    listed = sql.string(json.dumps(rows, default=list))
+    parsed = f"from_json({listed}, 'array<struct<{schema}>>', map('mode', 'FAILFAST'))"
+    return spark.sql(f"SELECT inline({parsed})")
 
 
 def read_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:

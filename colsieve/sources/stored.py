@@ -67,9 +67,13 @@ class _ParquetTable(_Versions):
         super().__init__(spark, path)
         self._schema = StructType.fromDDL(schema) if schema else None
 
-    def _write(self, frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self, frame: DataFrame, label: str, partition_by: Sequence[str] = (), rows_per_file: int = 0
+    ) -> DataFrame:
         schema = self._schema or frame.schema
         writer = frame.select(schema.names).write.partitionBy(list(partition_by))
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         return self._read([self._commit(label, writer.parquet)], schema)
 
     def _read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
@@ -89,10 +93,14 @@ class SnapshotTable(_ParquetTable):
         return self._read([location] if location else [])
 
     def replace(
-        self, frame: DataFrame, label: str = "data", partition_by: Sequence[str] = ()
+        self,
+        frame: DataFrame,
+        label: str = "data",
+        partition_by: Sequence[str] = (),
+        rows_per_file: int = 0,
     ) -> DataFrame:
         """Make ``frame`` the table's content and return it as read back."""
-        return self._write(frame, label, partition_by)
+        return self._write(frame, label, partition_by, rows_per_file)
 
     def publish(self, table_name: str) -> None:
         """Point an external table of the session's catalog at the current content."""

@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY
 from colsieve.operators.ranking import top_per_group
-from colsieve.sources.stored import SnapshotTable
+from colsieve.sources.stored import AppendTable
 
+_CELL_KEY = ["row_id", *COLUMN_KEY]
 _SCHEMA = f"""
     {COLUMN_FIELDS}, row_id bigint, cell_id bigint, string_value string,
-    captured_at timestamp_ntz"""
+    captured_at timestamp_ntz, replaces bigint"""
 
 
 class CurrentCells:
     """Holds each cell's latest capture; of two at the same time, the one with the higher id.
 
     The winner depends only on the captures, so loads may be cut, ordered and replayed in any way.
+    This is the largest stored table, so a merge never rewrites it. It stores only the inserted and
+    updated cells, each update with the ``cell_id`` of the row that it ``replaces``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = SnapshotTable(spark, f"{folder}/cells", _SCHEMA)
+        self._table = AppendTable(spark, f"{folder}/cells", _SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """A row for each cell."""
+        rows = self._table.read()
+        replaced = rows.where("replaces IS NOT NULL").selectExpr("replaces AS replaced_id")
+        return rows.join(replaced, F.expr("cell_id = replaced_id"), "anti").drop("replaces")
 
     def merge(self, load: DataFrame) -> None:
-        """Upsert a load of new, edited, erased, late or repeated cells."""
-        stored = self.read()
-        captures = stored.unionByName(load.select(stored.columns))
+        """Insert new cells, update edited and erased ones, and ignore older and repeated rows."""
         newest_first = [F.desc("captured_at"), F.desc("cell_id")]
-        latest = top_per_group(captures, ["row_id", *COLUMN_KEY], newest_first, 1, "place")
-        self._table.replace(latest)
+        offered = top_per_group(load, _CELL_KEY, newest_first, 1, "place")
+        stored = self.read().selectExpr(*_CELL_KEY, "struct(captured_at, cell_id) AS stored")
+        changes = (
+            offered.join(stored, _CELL_KEY, "left")
+            .where("stored IS NULL OR struct(captured_at, cell_id) > stored")
+            .withColumn("replaces", F.col("stored.cell_id"))
+        )
+        self._table.append(changes, f"merge-{uuid4().hex}")

@@ -38,14 +38,13 @@ class ScanLedger:
         """The detections of the finished tables."""
         return self._detections.read(self._ledger.labels)
 
-    def run(self, cells: DataFrame, detector: Detector, tables: str = "*.*.*") -> int:
+    def run(self, run_no: int, cells: DataFrame, detector: Detector, tables: str = "*.*.*") -> int:
         """Scan those of the matching tables that are not finished, and say how many they were."""
         cells = cells.where(TablePattern.parse(tables).condition())
         sizes = cells.groupBy(*TABLE_KEY).agg(F.count("string_value").alias("scanned_values"))
         pending = Lookup(sizes.join(self.read(), list(TABLE_KEY), "anti"), TABLE_KEY)
         if pending.row_count == 0:
             return 0
-        run_no = len(self._ledger.labels) + 1
         label = f"run{run_no}-{uuid4().hex}"
         values = pending.attach(cells.where("string_value IS NOT NULL"), "semi")
         found = unnest(detector.detect(values, context_text()), "detections")

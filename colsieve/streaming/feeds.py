@@ -41,7 +41,8 @@ def replay_table(
     if count_files(path) < max(batches, 2):
         split = SnapshotTable(spark, f"{work_dir}/deliveries", schema)
         if split.location is None:
-            split.replace(spark.read.schema(schema).parquet(path).repartition(batches * cores))
+            rows = spark.read.schema(schema).parquet(path)
+            split.replace(rows, rows_per_file=math.ceil(rows.count() / (batches * cores)))
         path = split.location
     return watch_folder(spark, path, schema, max(1, math.ceil(count_files(path) / batches)))
 

@@ -27,7 +27,11 @@ def stream_scan_report(
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the column risk report current while cells stream in."""
+    """Keep the column risk report current while cells stream in.
+
+    Each cell counts once, however late or often it arrives. Returns the stored report after the
+    last batch.
+    """
     estate = Estate(spark, data_dir)
     monitor = LiveReport(spark, job_folder(spark, "stream", output_dir), estate.patterns())
     return _replay(estate, "cell_values", monitor, batches)
@@ -41,7 +45,10 @@ def stream_note_detections(
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Scan notes with patterns and the name model as they arrive, and store each detection once."""
+    """Scan notes with patterns and the name model as they arrive, and store each detection once.
+
+    Returns the stored table: a row for each note and entity type, with its best score.
+    """
     estate = Estate(spark, data_dir)
     detector = estate.patterns_and_names(model)
     monitor = NoteDetections(spark, job_folder(spark, "stream", output_dir), detector)
@@ -55,7 +62,11 @@ def stream_daily_hits(
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Monitor, per day of the visit, how much personal data flows into the web log."""
+    """Monitor, per day of the visit, how much personal data flows into the web log.
+
+    A late visit updates the day on which it happened. ``hit_share`` is the part of a column's
+    non-null values of that day that hold the type.
+    """
     estate = Estate(spark, data_dir)
     monitor = DailyHits(spark, job_folder(spark, "stream", output_dir), estate.patterns())
     return _replay(estate, "web_visits", monitor, batches)
@@ -69,7 +80,11 @@ def stream_card_incidents(
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Group arriving card numbers into incidents, so that one burst of leaks opens one ticket."""
+    """Group arriving card numbers into incidents, so that one burst of leaks opens one ticket.
+
+    An incident lasts while a column's cells with a card follow each other within ``gap_hours`` of
+    capture time. A late cell can close a gap and so join two incidents.
+    """
     estate = Estate(spark, data_dir)
     cards = estate.patterns().of_types("CREDIT_CARD")
     monitor = Incidents(spark, job_folder(spark, "stream", output_dir), cards, gap_hours)
@@ -85,7 +100,11 @@ def stream_untagged_alerts(
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Alert when personal data keeps arriving in a column that isn't known to be sensitive."""
+    """Alert when personal data keeps arriving in a column that isn't known to be sensitive.
+
+    It takes ``min_cells`` cells with a hit of one type above ``strong_above``. The alert names the
+    cell that completed this number in order of capture, whatever the order of arrival.
+    """
     estate = Estate(spark, data_dir)
     strong = estate.patterns().where(lambda recognizer: recognizer.score > strong_above)
     known = estate.read("catalog_columns").where(f"steward_label != '{HARMLESS}'")

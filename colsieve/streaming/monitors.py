@@ -49,8 +49,14 @@ class Monitor(ABC):
         """The result as of the last finished batch."""
 
     def _detected(self, stream: DataFrame, text: str) -> DataFrame:
-        """Only the rows with ``detections``, so that only their keys have to be remembered."""
-        return where_computed(self._detector.detect(stream, F.col(text)), "size(detections) > 0")
+        """Only the rows with ``detections``, so that only their keys have to be remembered.
+
+        The values that the detector fails on are counted in the query's progress reports.
+        """
+        scanned = self._detector.detect(stream, F.col(text))
+        if self._detector.can_fail:
+            scanned = scanned.observe("detector", F.count("error").alias("failed_values"))
+        return where_computed(scanned, "size(detections) > 0")
 
 
 class NoteDetections(Monitor):

@@ -30,11 +30,13 @@ NAMES = [
 ]
 FRAGMENTS = [
     *(EMAIL, EMAIL.upper(), f"é{EMAIL}", "bo@a.b.c.example.1", "a@b", f"{KELVIN}im@post.example"),
-    *(CARD, "9999-5313-5726-6004", "9999 5313 5726 6005", f"號{CARD}", f"{CARD}_", "9999374932221008"),
+    *(CARD, "9999-5313-5726-6004", "9999 5313 5726 6005", f"號{CARD}", f"{CARD}_"),
+    "9999374932221008",
     *("192.0.2.7", "10.1.2.3.4.5.6.7", "999.1.1.1", "+1 (100) 555-0100", "100-555-0100", "１２３"),
     *("2024-01-31", "07/27", "1999", "ZB4660139", "ZB4660138", "ZZ45006507836929981461", "470"),
     *("https://shop.example/a/470", "www.shop.example", "Q+Z (Freight)", "A.b", "Axb", "${user}"),
-    *("Port Moss", "Port Moss Quay", "Moss", "Mossy", "Moss Bank", "Ski Day", "Nobody", "it's", "\\"),
+    *("Port Moss", "Port Moss Quay", "Moss", "Mossy", "Moss Bank", "Ski Day", "Nobody"),
+    *("it's", "\\"),
     *("call", "PHONE", "telephone", "one two three four", "xx", "id 12", "#7", "kim at post", "😀"),
     *("", " ", "n/a", "NULL", '"', '""', ",", "\x00", "\x0b", "\N{ZERO WIDTH NO-BREAK SPACE}"),
     *NAMES,
@@ -146,7 +148,9 @@ def _settings() -> dict[str, pa.Table]:
             | {"score": "float", "context_words": STRINGS},
             recognizers,
         ),
-        "tagger_lexicon": _table({"term": text, "ner_label": text, "confidence": "double"}, lexicon),
+        "tagger_lexicon": _table(
+            {"term": text, "ner_label": text, "confidence": "double"}, lexicon
+        ),
         "regex_rules": _table(
             {"rule_id": "int64", "origin": text, "rule_name": text, "description": text}
             | {"definition": text, "match_example": STRINGS, "nomatch_example": STRINGS},

@@ -300,9 +300,9 @@ def detector_quality(data):
 
 def learned_score_calibration(data):
     outcomes = [
-        (n.entity_type, round(n.score * 100), meets((n.entity_type, n.start, n.end), marks_in(text)))
-        for text in _marked_texts(data)
-        for n in data.names(text.body)
+        (n.entity_type, round(n.score * 100), meets((n.entity_type, n.start, n.end), marks_in(t)))
+        for t in _marked_texts(data)
+        for n in data.names(t.body)
     ]
 
     def rate(block):

@@ -59,7 +59,9 @@ def snapshot_drift(data):
         before = None
         for day, findings in reports.items():
             score = findings[key].score if key in findings else 0.0
-            move = "first" if before is None else movements.get((before > 0.1, score > 0.1), "steady")
+            move = "first"
+            if before is not None:
+                move = movements.get((before > 0.1, score > 0.1), "steady")
             yield *key[3:], day, score, before, move
             before = score
 

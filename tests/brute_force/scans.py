@@ -82,7 +82,7 @@ def single_mention_scan(data):
 
 def sample_column_counts(data):
     counts = Counter(value.column for value in _sample(data) if value.text is not None)
-    columns = (("retail", "crm", table, name) for table in CRM for name in data.string_columns(table))
+    columns = (("retail", "crm", t, name) for t in CRM for name in data.string_columns(t))
     return [(*column, counts[column]) for column in columns]
 
 
@@ -302,7 +302,8 @@ def incremental_scan(data):
     for quarter, load in sorted(grouped(data.cells(nulls=True), quarter_of).items()):
         so_far += load
         touched = {value.column for value in load}
-        yield from ((quarter, *r) for r in _counted(data.pattern_report(so_far)) if r[:4] in touched)
+        found = _counted(data.pattern_report(so_far))
+        yield from ((quarter, *row) for row in found if row[:4] in touched)
 
 
 def resumable_scan(data):
@@ -315,7 +316,8 @@ def resumable_scan(data):
 def column_tag_merge(data):
     findings = grouped(data.pattern_report(data.cells()).items(), lambda item: item[0][:4])
     for column in filter(_is_string, data.rows("catalog_columns")):
-        strong = [(-f.score, key[4]) for key, f in findings[four_names(column)] if in_band(f, 0.1, 9)]
+        found = findings[four_names(column)]
+        strong = [(-f.score, key[4]) for key, f in found if in_band(f, 0.1, 9)]
         proposed, label = min(strong)[1] if strong else None, column.steward_label
         if label is not None:
             yield column.column_id, proposed, label, "steward", proposed not in (None, label)

@@ -18,7 +18,7 @@ from colsieve import (
 )
 from colsieve.plans.rule_scans import RETAIL_RULES
 from colsieve.sources.settings import read_settings
-from tests.helpers import plain, text_frame
+from tests.helpers import assert_rows, plain, text_frame
 
 CODES = Recognizer("codes", "CODE", 0.5, regex=r"\b\d{3}\b")
 SURE_CODES = Recognizer("sure", "CODE", 1.0, deny_list=["470"])
@@ -62,8 +62,8 @@ def test_removed_recognizers_leave_the_listing_and_the_detector(spark):
 def test_an_added_recognizer_takes_the_place_of_its_namesake(spark):
     changed = Recognizer("names", "PERSON", deny_list=["Bo", "Bo", ""])
     registry = Registry.of(spark, CODES, NAMES).add(changed, Recognizer("idle", "PERSON"))
-    listed = registry.listing().select("recognizer_name", "kind", "term_count").collect()
-    assert sorted(listed) == [("codes", "pattern", 0), ("idle", "inert", 0), ("names", "deny_list", 1)]
+    listed = registry.listing().select("recognizer_name", "kind", "term_count")
+    assert_rows(listed, [("codes", "pattern", 0), ("idle", "inert", 0), ("names", "deny_list", 1)])
     assert detect(spark, registry.detector(), ["Ann", "Bo"]) == [{}, {"PERSON": 1.0}]
 
 

@@ -60,10 +60,12 @@ def test_scan_scores(spark, data):
     rows = {row[:5]: row for row in estimates.approx_scan_scores(spark, data.folder).collect()}
     assert rows.keys() <= exact.keys()
     for key, row in rows.items():
-        assert (row.total_values, row.sampled_values) == (sizes[key[:4]], min(sizes[key[:4]], 1_000))
+        assert row.total_values == sizes[key[:4]]
+        assert row.sampled_values == min(row.total_values, 1_000)
     for key, finding in exact.items():
         estimate = rows[key].score_estimate if key in rows else 0
-        assert estimate == pytest.approx(finding.score, abs=0.09 if sizes[key[:4]] > 1_000 else 1e-9)
+        error = 0.09 if sizes[key[:4]] > 1_000 else 1e-9
+        assert estimate == pytest.approx(finding.score, abs=error)
 
 
 def test_copies_are_sampled_one_by_one(spark):

@@ -108,10 +108,9 @@ def test_hit_filter(spark, medium, tmp_path):
     assert_rows((row[:4] for row in rows), marked_hits(medium))
     assert all(0 <= row.probability <= 1 for row in rows)
     held_out = grouped((row for row in rows if row.text_id % 5 == 0), lambda row: row.is_marked)
-    wins = [
-        (marked.probability > unmarked.probability) + (marked.probability == unmarked.probability) / 2
-        for marked, unmarked in product(held_out[True], held_out[False])
-    ]
+    pairs = product(held_out[True], held_out[False])
+    leads = (marked.probability - unmarked.probability for marked, unmarked in pairs)
+    wins = [(lead > 0) + (lead == 0) / 2 for lead in leads]
     assert sum(wins) / len(wins) >= 0.88
     reported = stored_quality(spark, tmp_path).area_under_roc
     assert reported == pytest.approx(sum(wins) / len(wins), abs=0.01)

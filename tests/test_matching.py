@@ -47,10 +47,14 @@ def assert_same_hits(spark, recognizers: list[Recognizer], texts: list[str]) ->
         for hit in hits_of(recognizer, text)
     ]
     located = detector.locate(frame, F.col("text"), ["id"])
-    assert_rows(located.select("id", "recognizer_name", "start_pos", "end_pos", "hit_text"), expected)
+    found = located.select("id", "recognizer_name", "start_pos", "end_pos", "hit_text")
+    assert_rows(found, expected)
+    fired = detector.attribute(frame, F.col("text"))
+    names = fired.selectExpr("id", "explode(fired.recognizer_name)")
+    assert_rows(names, {hit[:2] for hit in expected})
 
 
-@pytest.mark.parametrize("seed, count", [(1, 60), (2, 60), (3, 30), *((n, 3) for n in range(4, 10))])
+@pytest.mark.parametrize("seed, count", list(enumerate([60, 60, 30, 3, 3, 3, 3, 3, 3], 1)))
 def test_random_regexes(spark, seed, count):
     rng = random.Random(seed)
     regexes = sorted({random_regex(rng) for _ in range(count)})
@@ -60,7 +64,8 @@ def test_random_regexes(spark, seed, count):
 
 def test_random_term_lists(spark):
     rng = random.Random(0)
-    lists = [Recognizer(f"{n}", "ANY", deny_list=random_texts(rng, n, 4)) for n in (1, 7, 40, 3_000)]
+    sizes = (1, 7, 40, 3_000)
+    lists = [Recognizer(f"{size}", "ANY", deny_list=random_texts(rng, size, 4)) for size in sizes]
     assert_same_hits(spark, lists, random_texts(rng, 300, 24))
 
 
@@ -72,7 +77,8 @@ def test_back_references_and_named_groups(spark):
 
 def test_a_group_may_repeat_any_number_of_times(spark):
     recognizer = Recognizer("host", "URL", regex=r"\ba(?:\.[a-z]+)*\.example\b")
-    assert_same_hits(spark, [recognizer], ["a" + ".b" * n + ".example" for n in (0, 63, 64, 99_999)])
+    texts = ["a" + ".b" * turns + ".example" for turns in (0, 63, 64, 99_999)]
+    assert_same_hits(spark, [recognizer], texts)
 
 
 @pytest.mark.parametrize("regex", ["(", "[z-a]", "a{2,1}", "*", r"\p{L}", "(?<=a+)b"])

@@ -42,11 +42,13 @@ def test_scores_are_rounded_by_their_binary_value(spark):
     assert [span.score for span in spans] == [f32(score) for score in (0.68, 0.12, 0.38, 0.84)]
 
 
-def test_a_failure_costs_only_its_own_value_and_is_counted(spark):
+def test_a_failure_costs_only_its_own_value_and_is_counted(spark, tmp_path):
     values = long_frame(spark, ["PER=1", "boom PER=1", "boom PER=1", "plain", None]).coalesce(1)
     scan = scan_values(values, NameDetector(scripted_model()))
-    assert_rows(scan.report().select("entity_type", "value_count", "score"), [("PERSON", 1, 0.25)])
-    assert_rows(scan.failures().select("column_name", "error_count"), [("c", 2)])
+    report = scan.save(str(tmp_path))
+    assert_rows(report.select("entity_type", "value_count", "score"), [("PERSON", 1, 0.25)])
+    failures = SnapshotTable(spark, f"{tmp_path}/failures").read()
+    assert_rows(failures.select("column_name", "error_count"), [("c", 2)])
 
 
 def test_a_failed_value_has_no_detections_from_any_source_and_is_not_quoted(spark):
@@ -74,7 +76,8 @@ def test_a_model_that_cannot_be_loaded_stops_the_job(spark):
 def test_results_come_type_by_type_in_the_order_asked_for(spark, requested, expected):
     frame = text_frame(spark, ["ORG=1 PER=1 MISC=1 ORGANIZATION=1 LOCATION=1 PERSON=1"])
     results = NameDetector(scripted_model()).explain(frame, F.col("text"), requested)
-    reasons = [row.explanation.textual_explanation for row in results.orderBy("result_no").collect()]
+    ordered = results.orderBy("result_no").collect()
+    reasons = [row.explanation.textual_explanation for row in ordered]
     assert reasons == [f"Identified as {label} by Scripted" for label in expected]
 
 

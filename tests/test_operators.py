@@ -55,7 +55,13 @@ def test_a_digest_sample_of_a_group_that_is_mostly_copies(spark, size):
     first = sorted(range(20_000), key=md5)[:size]
     rows = spark.range(40_000).selectExpr("'hot' AS name", f"IF(id < 20000, id, {first[0]}) AS key")
     expected = [("hot", key, rank) for rank, key in enumerate(first, 1)]
-    assert_rows(first_by_digest(rows, ["name"], "key", size), expected)
+    assert_rows(first_by_digest(rows, ["name"], "key", size).drop("digest"), expected)
+
+
+def test_a_digest_sample_of_keys_that_all_have_large_digests(spark):
+    rows = spark.range(20_000).where("md5(string(id)) > 'c'").selectExpr("'split' AS name", "id")
+    first = sorted((key for key in range(20_000) if md5(key) > "c"), key=md5)[:10]
+    assert_rows(first_by_digest(rows, ["name"], "id", 10).select("id"), zip(first))
 
 
 def test_jobs_work_in_the_folder_that_the_session_names(spark):

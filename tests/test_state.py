@@ -64,7 +64,9 @@ def test_cells_may_be_loaded_in_any_order_and_again(spark, awkward, tmp_path):
     assert_rows(CurrentCells(spark, str(tmp_path)).read(), scans.current_cells_merge(awkward))
 
 
-@pytest.mark.parametrize("name, last", [("resumable_scan", "ledger"), ("incremental_scan", "history")])
+@pytest.mark.parametrize(
+    "name, last", [("resumable_scan", "ledger"), ("incremental_scan", "history")]
+)
 def test_a_run_that_died_before_its_last_write_is_completed(
     spark, awkward, tmp_path, run, monkeypatch, name, last
 ):

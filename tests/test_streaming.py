@@ -45,9 +45,9 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(
 ):
     replace = SnapshotTable.replace
 
-    def crash_in_second_batch(table, frame, label="data"):
+    def crash_in_second_batch(table, frame, label="data", **layout):
         if stored_first or label != "batch1":
-            replace(table, frame, label)
+            replace(table, frame, label, **layout)
         if label == "batch1":
             raise OSError("power cut")
 

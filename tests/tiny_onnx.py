@@ -25,7 +25,8 @@ def write_model(folder: Path, tag_of_piece: dict[str, str]) -> None:
     (folder / "config.json").write_text(json.dumps({"id2label": dict(enumerate(TAGS))}))
 
     logits = LOGIT * np.eye(len(TAGS), dtype="<f4")[list(map(TAGS.index, tag_of_piece.values()))]
-    table = [*((1, size) for size in logits.shape), (2, _FLOAT), (8, "table"), (9, logits.tobytes())]
+    shape = [(1, size) for size in logits.shape]
+    table = [*shape, (2, _FLOAT), (8, "table"), (9, logits.tobytes())]
     node = [(1, "table"), (1, "input_ids"), (2, "logits"), (4, "Gather")]
     graph = [
         (1, node),
