@@ -20,6 +20,7 @@ from re import _constants as op
 from re import _parser as parser
 
 WORD_START = r"(?<![\w])"
+WORD_BOUNDARY = r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))"
 
 _WORD = frozenset(string.ascii_letters + string.digits + "_")
 _CATEGORIES = {
@@ -35,7 +36,7 @@ _POSITIONS = {
     op.AT_BEGINNING_STRING: r"\A",
     op.AT_END: "$",
     op.AT_END_STRING: r"\z",
-    op.AT_BOUNDARY: r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))",
+    op.AT_BOUNDARY: WORD_BOUNDARY,
     op.AT_NON_BOUNDARY: r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
 }
 _REPEAT_MODES = {op.MAX_REPEAT: "", op.MIN_REPEAT: "?", op.POSSESSIVE_REPEAT: "+"}
@@ -119,7 +120,7 @@ def _sequence(nodes, captures: bool) -> Piece:
 
 def _followed_by(head: Piece, tail: Piece) -> Piece:
     word_follows = tail.shortest > 0 and tail.first is not None and tail.first <= _WORD
-    if head.source == _POSITIONS[op.AT_BOUNDARY] and word_follows:
+    if head.source == WORD_BOUNDARY and word_follows:
         head = Piece(WORD_START)
     return Piece(
         head.source + tail.source,

@@ -15,7 +15,7 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame
 
 from colsieve.functions import jvm_regex, sql
-from colsieve.functions.jvm_regex import WORD_START, Piece
+from colsieve.functions.jvm_regex import WORD_BOUNDARY, WORD_START, Piece
 
 # The columns that ``screen`` adds.
 TEXT = "_text"
@@ -72,9 +72,10 @@ class Matcher:
 
     def _search(self) -> str:
         """A gap and the match behind it. The regex is tried only where a match can start."""
-        first = self.regex.first
+        first, source = self.regex.first, self.regex.source
         skip = f"(?>[^{_listed(first)}]*)" if first else ""
-        return rf"(?d)\G({skip}(?>(?s:.){skip})*?)({self.regex.source})"
+        step = r"(?s:\w+|.)" if source.startswith((WORD_START, WORD_BOUNDARY)) else "(?s:.)"
+        return rf"(?d)\G({skip}(?>{step}{skip})*?)({source})"
 
     def _byte_search(self, text: str) -> list[str]:
         rarity, literal, copies = max(

@@ -124,6 +124,7 @@ def snapshot_drift(
     values = values_to_scan(spark, [members], carry=["snapshot_date"])
     keys = ["column_name", "snapshot_date"]
     scores = findings(tally(estate.patterns().detect(values, context_text()), keys), keys)
+    # The calendar bounds the number of dates, and with it each finding's series.
     all_dates = members.rows.agg(F.collect_set("snapshot_date")).scalar()
     over_time = Window.partitionBy("column_name", "entity_type").orderBy("snapshot_date")
     now, before = (f"{score} > double('{present_above}')" for score in ("score", "previous_score"))

@@ -9,6 +9,7 @@ from colsieve.estate import HARMLESS, Estate
 from colsieve.keys import COLUMN_KEY
 from colsieve.operators.graph import connected_components, nearest_origins
 from colsieve.operators.joins import Lookup
+from colsieve.operators.overlaps import Overlaps
 from colsieve.operators.ranking import small_groups
 from colsieve.plans.exposure import email_addresses
 from colsieve.sources.shared import materialize
@@ -55,18 +56,11 @@ def linked_column_groups(
     numbered = estate.read("cell_values").groupBy(*COLUMN_KEY).agg(F.min("cell_id").alias("node"))
     columns = Lookup(numbered, COLUMN_KEY)
     holdings = columns.attach(email_addresses(estate)).select("address", "node").distinct()
-    # Copies hold the same addresses, so there are far fewer sets of holders than addresses.
     holders = small_groups(holdings, "address", "node", mailbox_above)
-    holders = materialize(holders.groupBy("members").agg(F.expr("count(*) AS addresses")))
-    sizes = Lookup(
-        holders.selectExpr("explode(members) AS node", "addresses")
-        .groupBy("node")
-        .agg(F.expr("sum(addresses) AS address_count")),
-        ["node"],
-    )
-    components = connected_components(_links(holders, sizes, min_shared, min_shared_percent))
+    overlaps = Overlaps(holders, min_shared, min_shared_percent)
+    components = connected_components(overlaps.spanning_links())
     grouped = materialize(
-        sizes.frame.join(components, "node", "left")
+        overlaps.sizes.join(components, "node", "left")
         .join(columns.frame, "node")
         .withColumn("group_id", F.coalesce("component", "node"))
     )
@@ -74,20 +68,5 @@ def linked_column_groups(
     return (
         Lookup(group_sizes, ["group_id"])
         .attach(grouped)
-        .select(*COLUMN_KEY, "group_id", "group_size", "address_count")
-    )
-
-
-def _links(holders: DataFrame, sizes: Lookup, min_shared: int, min_percent: int) -> DataFrame:
-    """The linked columns ``(a, b)``. No set of holders is larger than the mailbox limit."""
-    links = (
-        holders.selectExpr("*", "posexplode(members) AS (at, a)")
-        .selectExpr("a", "explode(slice(members, 1, at)) AS b", "addresses")
-        .groupBy("a", "b")
-        .agg(F.expr("sum(addresses) AS shared"))
-        .where(f"shared >= {min_shared}")
+        .select(*COLUMN_KEY, "group_id", "group_size", F.col("size").alias("address_count"))
     )
-    for end in ("a", "b"):
-        sized = sizes.attach(links.withColumn("node", F.col(end)))
-        links = sized.where(f"100 * shared >= {min_percent} * address_count").select(links.columns)
-    return links

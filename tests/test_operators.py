@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from colsieve.estate import CRM_TABLES, Estate
 from colsieve.jobs import all_jobs
 from colsieve.operators.graph import connected_components, nearest_origins
 from colsieve.operators.joins import BROADCAST_SETTING, Lookup
+from colsieve.operators.overlaps import Overlaps
 from colsieve.operators.sampling import first_by_digest
 from colsieve.scan import scan_tables
 from colsieve.sources import parquet
@@ -50,6 +53,22 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert_rows(connected_components(spark.createDataFrame(edges, "a long, b long")), expected)
 
 
+def test_spanning_links_connect_what_all_links_connect_with_far_fewer(spark):
+    rng = random.Random(0)
+    near_copies = [sorted(rng.sample(range(100, 160), 55)) for _ in range(200)]
+    holders = near_copies + [sorted(rng.sample(range(102), 4)) for _ in range(330)]
+    sizes = Counter(node for members in holders for node in members)
+    shared = Counter(pair for members in holders for pair in combinations(members, 2))
+    links = [(a, b) for (a, b), n in shared.items() if n >= 3 and 10 * n >= max(sizes[a], sizes[b])]
+
+    overlaps = Overlaps(spark.createDataFrame(zip(holders), "members array<long>"), 3, 10)
+    spanning = overlaps.spanning_links()
+    found = {tuple(sorted(link)) for link in spanning.collect()}
+    assert found <= set(links) and len(found) < len(links) / 5
+    expected = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert_rows(connected_components(spanning), expected)
+
+
 @pytest.mark.parametrize("size", [1, 50, 1_500])
 def test_a_digest_sample_of_a_group_that_is_mostly_copies(spark, size):
     first = sorted(range(20_000), key=md5)[:size]
