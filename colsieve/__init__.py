@@ -17,6 +17,7 @@ from colsieve.models.tagger import NameModel
 from colsieve.operators.report import MODEL_BAND, PATTERN_BAND, Band
 from colsieve.scan import Scan, save_report, scan_tables, scan_values
 from colsieve.sources.catalog import FolderCatalog, SessionCatalog
+from colsieve.sources.stored import SnapshotTable
 
 __all__ = [
     "MODEL_BAND",
@@ -37,6 +38,7 @@ __all__ = [
     "RuleSet",
     "Scan",
     "SessionCatalog",
+    "SnapshotTable",
     "lexicon_model",
     "onnx_model",
     "save_report",

@@ -14,6 +14,7 @@ from colsieve.detectors.base import DEFAULT_THRESHOLD, Combined, Detector, DropR
 from colsieve.detectors.names import NameDetector
 from colsieve.detectors.recognizer import Recognizer
 from colsieve.detectors.registry import Registry
+from colsieve.functions.table_pattern import TablePattern
 from colsieve.jobs import all_jobs
 from colsieve.models.lexicon import lexicon_model
 from colsieve.models.onnx import onnx_model
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     scan = commands.add_parser("scan", parents=[shared], help="scan the tables of a pattern")
     scan.set_defaults(command=_scan)
     option = scan.add_argument
-    option("tables", help="catalog.schema.table, with * for any run of characters")
+    option("tables", type=_pattern, help="catalog.schema.table, with * for any run of characters")
     option("--root", help="Parquet tables in ROOT/catalog/schema, in place of Spark's catalog")
     option("--sample-size", type=int, default=DEFAULT_SAMPLE_SIZE, help="rows per table")
     option("--all-rows", action="store_true", help="scan every row")
@@ -122,7 +123,12 @@ def _list_jobs(_args: argparse.Namespace) -> None:
 
 def _run_job(args: argparse.Namespace) -> None:
     options = {name: _literal(value) for name, value in args.set}
-    result = all_jobs()[args.job](_session(args), args.data_dir, **options)
+    job = all_jobs()[args.job]
+    try:
+        inspect.signature(job).bind(None, args.data_dir, **options)
+    except TypeError as error:
+        raise SystemExit(f"{args.job}: {error}") from error
+    result = job(_session(args), args.data_dir, **options)
     if args.write:
         result.write.parquet(args.write)
     else:
@@ -135,6 +141,12 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.builder.config(map=settings).getOrCreate()
 
 
+def _pattern(text: str) -> str:
+    if not TablePattern.is_well_formed(text):
+        raise argparse.ArgumentTypeError(f"expected catalog.schema.table, got {text!r}")
+    return text
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not (name and separator):

@@ -203,7 +203,10 @@ def _repeat(kind, low: int, high: int, nodes, captures: bool) -> Piece:
         source = f"{unit}{{{low}}}" if low else ""
         source += f"(?:{turn}{{4096}})*(?:{turn}{{64}}){{0,63}}{unit}{{0,64}}"
     else:
-        source = f"{unit}{{{low},{'' if endless else high}}}{_REPEAT_MODES[kind]}"
+        # The JVM leaves a repeat after an empty turn, even if further turns are required.
+        spelled_out = 0 if body.shortest or captures else low
+        most = "" if endless else high - spelled_out
+        source = unit * spelled_out + f"{unit}{{{low - spelled_out},{most}}}{_REPEAT_MODES[kind]}"
     literals = +Counter({text: low * copies for text, copies in body.literals.items()})
     return replace(body, source=source, shortest=low * body.shortest, literals=literals)
 

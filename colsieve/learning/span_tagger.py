@@ -17,15 +17,20 @@ from colsieve.detectors.names import NameDetector
 from colsieve.estate import CRM_TABLES, Estate
 from colsieve.keys import FINDING_KEY
 from colsieve.learning.training import fit, held_out, in_stable_order, save_model
-from colsieve.models.linear import ENTITY_TYPES, TAGS, TEMPLATES, LinearTagger, read_words
+from colsieve.models.linear import (
+    ENTITY_TYPES,
+    FEATURE_COUNT,
+    TAGS,
+    TEMPLATES,
+    LinearTagger,
+    read_words,
+)
 from colsieve.models.tagger import NameModel
 from colsieve.operators.intervals import marks_of
 from colsieve.scan import scan_tables
 from colsieve.sources.shared import job_folder
 from colsieve.sources.stored import ModelStore
 
-DEFAULT_BUCKETS = 2_048
-
 _SPAN = ["text_id", "start_pos", "end_pos", "entity_type"]
 
 
@@ -58,24 +63,20 @@ def learned_model_scan(
     return scan.save(folder).select(*FINDING_KEY, "scanned_values", "score", "max_score")
 
 
-def train_tagger(marked: DataFrame, buckets: int = DEFAULT_BUCKETS) -> LogisticRegressionModel:
+def train_tagger(marked: DataFrame) -> LogisticRegressionModel:
     """Fit the word classifier to texts with a ``body`` and marked ``spans``.
 
-    Words that look alike are counted and become one weighted example. The model's size is fixed
-    by ``buckets``, however many texts there are.
+    Words that look alike are counted and become one weighted example. The model has a fixed
+    size, however many texts there are.
     """
-    words = marked.select("body", "spans").mapInArrow(
-        partial(_tagged_words, buckets=buckets), "traits array<int>, label int"
-    )
+    words = marked.select("body", "spans").mapInArrow(_tagged_words, "traits array<int>, label int")
     # A featureless example of each tag keeps all tags in the model, and 'outside' ahead of them.
     priors = marked.sparkSession.range(-1, len(TAGS), numPartitions=1).selectExpr(
         "CAST(array() AS array<int>) AS traits", "int(greatest(id, 0)) AS label"
     )
     counted = words.unionByName(priors).groupBy("traits", "label").count()
-    examples = in_stable_order(counted, "traits", "label").mapInArrow(
-        partial(_as_vectors, size=buckets * len(TEMPLATES)),
-        StructType().add("features", VectorUDT()).add("label", "integer").add("count", "long"),
-    )
+    schema = StructType().add("features", VectorUDT()).add("label", "integer").add("count", "long")
+    examples = in_stable_order(counted, "traits", "label").mapInArrow(_as_vectors, schema)
     regression = LogisticRegression(
         family="multinomial", weightCol="count", maxIter=25, regParam=1e-5, standardization=False
     )
@@ -95,9 +96,9 @@ def load_detector(spark: SparkSession, output_dir: str) -> NameDetector:
     return as_detector(LogisticRegressionModel.load(location))
 
 
-def _tagged_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _tagged_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = read_words(batch["body"].to_pylist(), buckets)
+        words = read_words(batch["body"].to_pylist())
         labels = np.zeros(len(words.features), np.int32)
         bounds = np.searchsorted(words.text_no, np.arange(batch.num_rows + 1))
         for low, high, marks in zip(bounds, bounds[1:], batch["spans"].to_pylist()):
@@ -112,13 +113,13 @@ def _tagged_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
         yield pa.record_batch({"traits": traits, "label": labels})
 
 
-def _as_vectors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lists of ascending feature numbers as Spark ML's sparse vectors of ones."""
     for batch in batches:
         indices = batch["traits"]
         parts = {
             "type": np.zeros(batch.num_rows, np.int8),
-            "size": np.full(batch.num_rows, size, np.int32),
+            "size": np.full(batch.num_rows, FEATURE_COUNT, np.int32),
             "indices": indices,
             "values": pa.ListArray.from_arrays(indices.offsets, np.ones(len(indices.values))),
         }

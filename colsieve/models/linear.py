@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import accumulate, chain, groupby
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +28,10 @@ TEMPLATES = (
     (_LAST4, 0),
 )
 
+# How many numbers each trait is hashed into. Every template has a block of its own.
+_BUCKETS = {_WORD: 2_048, _SHAPE: 128, _LAST2: 256, _LAST3: 1_024, _LAST4: 2_048}
+*_BLOCK_STARTS, FEATURE_COUNT = accumulate((_BUCKETS[trait] for trait, _ in TEMPLATES), initial=0)
+
 _ACCENTS = r"\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}"
 _SPACED_WORD = re.compile(rf"\s*(?:[\w{_ACCENTS}]+|\S)")
 _ALL_DIGITS_ALIKE = str.maketrans("123456789", "0" * 9)
@@ -43,8 +47,8 @@ class Words:
     features: np.ndarray
 
 
-def read_words(texts: list[str], buckets: int) -> Words:
-    """Split texts into words. Each template has its own block of ``buckets`` feature numbers."""
+def read_words(texts: list[str]) -> Words:
+    """Split texts into words. The first number of a block stands for 'no word there'."""
     split = [_SPACED_WORD.findall(text.rstrip().translate(_ALL_DIGITS_ALIKE)) for text in texts]
     text_no = np.repeat(np.arange(len(texts)), [len(words) for words in split])
     encoded = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
@@ -52,6 +56,7 @@ def read_words(texts: list[str], buckets: int) -> Words:
     table = np.array(described, np.int64).reshape(-1, 7)
     codes = encoded.indices.to_numpy()
     advance, length = table[codes, 0], table[codes, 1]
+    buckets = np.array(list(_BUCKETS.values()))
     traits = (1 + table[:, 2:] % (buckets - 1)).astype(np.int32).T[:, codes]
     reached = np.cumsum(advance)
     end = reached - (reached - advance)[np.searchsorted(text_no, text_no)]
@@ -62,7 +67,7 @@ def read_words(texts: list[str], buckets: int) -> Words:
     features = np.empty((len(TEMPLATES), len(codes)), np.int32)
     for block, (trait, distance) in enumerate(TEMPLATES):
         there = slice(margin + distance, margin + distance + len(codes))
-        features[block] = block * buckets + traits[trait, there] * (owners[there] == text_no)
+        features[block] = _BLOCK_STARTS[block] + traits[trait, there] * (owners[there] == text_no)
     return Words(text_no, end - length, end, features.T)
 
 
@@ -85,7 +90,7 @@ class LinearTagger:
         self._intercepts = intercepts.astype(np.float32)
 
     def __call__(self, texts: list[str]) -> list[list[Span]]:
-        words = read_words(texts, len(self._weights) // len(TEMPLATES))
+        words = read_words(texts)
         logits = np.tile(self._intercepts, (len(words.features), 1))
         for feature in words.features.T:
             logits += self._weights.take(feature, axis=0)

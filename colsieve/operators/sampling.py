@@ -10,7 +10,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -32,14 +32,13 @@ def sample_table(table: Table, size: int, repeatable: bool = True) -> Table:
 
     With ``repeatable=False`` any rows will do, and the read stops as soon as it has enough.
     """
-    if not repeatable:
-        return replace(table, rows=table.rows.limit(size), coarse=True)
-    ordered = (
-        _candidate_rows(table, size)
-        .withColumn("_digest", digest(sql.name(table.key_column)))
-        .orderBy("_digest", *map(sql.name, table.string_columns))
-    )
-    return replace(table, rows=ordered.limit(size).drop("_digest"), coarse=True)
+    rows = table.rows
+    if repeatable:
+        digests = digest(sql.name(table.key_column))
+        rows = _candidate_rows(table, size).withColumn("_digest", digests)
+        rows = rows.orderBy("_digest", *map(sql.name, table.string_columns))
+    # Without a shuffle of these few rows, Spark would read a union of small tables in one task.
+    return replace(table, rows=rows.limit(size).drop("_digest").hint("rebalance"), coarse=True)
 
 
 def _candidate_rows(table: Table, size: int) -> DataFrame:
@@ -68,8 +67,8 @@ def first_by_digest(
     sample, and only the rows in it are shuffled. If that leaves a group short, its share is widened
     and the draw repeated, so the result is exact.
     """
-    distinct_keys = f"approx_count_distinct({key}, 0.1)"
-    shares = frame.groupBy(*group).agg(F.expr(f"{2 * size + 50} / {distinct_keys} AS _share"))
+    share = f"try_divide({2 * size + 50}, approx_count_distinct({key}, 0.1))"
+    shares = frame.groupBy(*group).agg(F.expr(f"{share} AS _share"))
     bound = "format_string('%015x', bigint(_share * pow(16, 15))) AS _bound"
     while True:
         bounds = Lookup(shares.where("_share < 1").selectExpr(*group, "_share", bound), group)
@@ -109,8 +108,15 @@ def random_per_group(frame: DataFrame, group: Sequence[str], size: int, seed: in
     retried task meets the rows in the same order. Only rows with small numbers are shuffled; the
     margin makes the chance that a group comes out short less than one in 10^20.
     """
-    populations = Lookup(frame.groupBy(*group).agg(F.count("*").alias("population")), group)
     expected = size + 10 * math.sqrt(size) + 100
-    drawn = populations.attach(frame.withColumn("_draw", F.rand(seed)))
-    near = drawn.where(f"_draw * population < {expected}")
-    return top_per_group(near, group, ["_draw"], size, "_place").drop("_draw", "_place")
+    counts = frame.groupBy(*group).agg(F.count("*").alias("population"))
+    large = Lookup(counts.where(f"population > {expected}"), group)
+    drawn = large.attach(frame.withColumn("_draw", F.rand(seed)), "left")
+    per_group = Window.partitionBy(*group)
+    return (
+        drawn.where(f"population IS NULL OR _draw * population < {expected}")
+        .withColumn("_place", F.row_number().over(per_group.orderBy("_draw")))
+        .withColumn("population", F.coalesce("population", F.count("*").over(per_group)))
+        .where(f"_place <= {size}")
+        .drop("_draw", "_place")
+    )

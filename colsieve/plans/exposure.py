@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,27 +85,20 @@ def row_entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     estate = Estate(spark, data_dir)
     detector = estate.patterns()
-    has = {sql.string(name): f"has{number}" for number, name in enumerate(detector.entity_types)}
     scanned = detector.detect(estate.read_for_scan("cell_values"), F.col("string_value"))
-    typed = scanned.withColumn("types", F.col("detections.entity_type"))
-    rows = typed.groupBy(*TABLE_KEY, "row_id").agg(
-        F.lit(1).alias("one"),
-        *(F.expr(f"bool_or(array_contains(types, {name})) AS {has[name]}") for name in has),
-    )
-    type_sets = rows.groupBy(*TABLE_KEY, *has.values()).agg(F.expr("sum(one) AS row_count"))
-    pairs = (
-        (f"{has[a]} AND {has[b]}", f"struct({a} AS entity_a, {b} AS entity_b)")
-        for a, b in combinations(has, 2)
-    )
-    listed = F.expr(sql.elements(pairs, "struct<entity_a: string, entity_b: string>"))
-    table_rows = F.sum("row_count").over(Window.partitionBy(*TABLE_KEY))
+    cells = scanned.withColumn("found", F.col("detections.entity_type"))
+    # One flag per type does the work of collect_set, in a hash aggregate that never has to sort.
+    names = map(sql.string, detector.entity_types)
+    types = sql.elements(((f"bool_or(array_contains(found, {n}))", n) for n in names), "string")
+    rows = cells.groupBy(*TABLE_KEY, "row_id").agg(F.expr(f"{types} AS types"))
     return (
-        unnest(type_sets.withColumn("table_rows", table_rows).withColumn("pairs", listed), "pairs")
+        rows.groupBy(*TABLE_KEY, "types")
+        .count()
+        .withColumn("table_rows", F.sum("count").over(Window.partitionBy(*TABLE_KEY)))
+        .withColumn("entity_a", F.explode("types"))
+        .withColumn("entity_b", F.expr("explode(filter(types, other -> other > entity_a))"))
         .groupBy(*TABLE_KEY, "entity_a", "entity_b")
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(row_count) / max(table_rows) AS row_share"),
-        )
+        .agg(F.expr("sum(count) AS row_count"), F.expr("sum(count) / max(table_rows) AS row_share"))
     )
 
 
@@ -165,11 +156,11 @@ def nonprod_copy_leaks(
     hits = hits.withColumn("identifier", F.coalesce(*normal))
     in_production = F.col("table_catalog") == production
     key = ["entity_type", "identifier"]
-    # Both sides are made distinct first, so the commonest identifier has one row per column.
     originals = hits.where(in_production).select(*key).distinct().withColumn("leaked", F.lit(True))
     copies = hits.where(~in_production).select(*COLUMN_KEY, *key).distinct()
     return (
-        copies.join(originals, key, "left")
+        Lookup(originals, key)
+        .attach(copies, "left")
         .groupBy(*FINDING_KEY)
         .agg(
             F.expr("count(*) AS identifier_count"),

@@ -92,7 +92,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         *COLUMN_KEY,
         "length(string_value) AS length",
         r"btrim(string_value, ' \t\r\n') = '' AS blank",
-        "IF(length(string_value) > 64, sha2(string_value, 256), string_value) AS identity",
+        "IF(length(string_value) >= 64, sha2(string_value, 256), string_value) AS identity",
     )
     distinct = values.groupBy(*values.columns).agg(F.expr("count(*) AS copies"))
     filled = "sum(IF(length IS NULL, 0, copies))"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from colsieve.keys import COLUMN_KEY, TABLE_KEY
 from colsieve.models.tagger import NameModel
 from colsieve.operators.report import REPORT_COLUMNS, add_up, findings, tally
 from colsieve.operators.sampling import in_row_sample, with_sample_cutoffs
-from colsieve.sources.settings import read_settings
+from colsieve.sources.schemas import SCHEMAS
+from colsieve.sources.settings import read_settings, settings_table
 from colsieve.sources.shared import job_folder
 from colsieve.sources.stored import SnapshotTable
 
@@ -207,6 +208,5 @@ def _selected_tables(estate: Estate, requests: Sequence[ScanRequest]) -> DataFra
 
 
 def _with_problems(estate: Estate, requests: Sequence[ScanRequest]) -> DataFrame:
-    entries = ", ".join(f"{r.request_id}L, '{r.problem}'" for r in requests if r.problem)
-    problem = F.expr(f"CAST(map({entries}) AS map<bigint, string>)[request_id]")
-    return estate.read("scan_requests").withColumn("problem", problem)
+    rows = [asdict(request) | {"problem": request.problem} for request in requests]
+    return settings_table(estate.spark, rows, f"{SCHEMAS['scan_requests']}, problem string")

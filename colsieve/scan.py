@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ TABLES_PER_PLAN = 50
 
 _MEASURES = (*SCORE_MEASURES, "count(error) AS error_count")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -87,6 +90,8 @@ def scan_tables(
         raise ValueError(f"the sample size must be at least 1, got {sample_size}")
     spark = catalog.spark
     tables = [table for table in catalog.tables(pattern) if table.string_columns]
+    if not tables:
+        _log.warning("nothing is scanned: no table with a string column matches %s", pattern)
 
     def scan_group(group: Sequence[Table]) -> DataFrame:
         tasks = None

@@ -22,7 +22,8 @@ class CurrentCells:
 
     The winner depends only on the captures, so loads may be cut, ordered and replayed in any way.
     This is the largest stored table, so a merge never rewrites it. It stores only the inserted and
-    updated cells, each update with the ``cell_id`` of the row that it ``replaces``.
+    updated cells, each update with the ``cell_id`` of the row that it ``replaces``. To leave the
+    replaced rows behind, merge ``read()`` into a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from colsieve.sources.shared import is_local
 from colsieve.sources.stored import SnapshotTable
 
 # State lives in RocksDB rather than on the heap, and each batch uploads only its changes.
@@ -18,6 +19,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The state keeps its number of partitions for good, while a cluster may start small and grow.
+_FEWEST_CLUSTER_PARTITIONS = 200
+
 
 def fold_into(
     stream: DataFrame,
@@ -58,10 +62,9 @@ def _start(
     A query copies the session's settings when it starts, so defaults are set just for that moment.
     """
     spark = stream.sparkSession
-    defaults = {
-        **_STATE_SETTINGS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS)
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     try:

@@ -22,6 +22,7 @@ JOBS_WITH_LOOKUPS = [
     "known_name_mentions",
     "lineage_label_propagation",
     "linked_column_groups",
+    "nonprod_copy_leaks",
     "progressive_sample_scan",
     "requested_scans",
     "resumable_scan",

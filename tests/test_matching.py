@@ -75,6 +75,10 @@ def test_back_references_and_named_groups(spark):
     assert_same_hits(spark, recognizers, ["1-1 1-2", "x aa ab", "1a", "a\nbb\r\nb"])
 
 
+def test_a_required_turn_may_follow_an_empty_one(spark):
+    assert_same_hits(spark, [Recognizer("pair", "ANY", regex=r"(?:\b|-){2}")], ["_-", "a--b"])
+
+
 def test_a_group_may_repeat_any_number_of_times(spark):
     recognizer = Recognizer("host", "URL", regex=r"\ba(?:\.[a-z]+)*\.example\b")
     texts = ["a" + ".b" * turns + ".example" for turns in (0, 63, 64, 99_999)]

@@ -53,8 +53,9 @@ def scanned_tables(scan) -> list[str]:
         ("prod.crm.ids", []),
     ],
 )
-def test_a_pattern_selects_the_tables_with_string_columns(spark, root, pattern, expected):
+def test_a_pattern_selects_the_tables_with_string_columns(spark, root, caplog, pattern, expected):
     assert scanned_tables(scan_tables(FolderCatalog(spark, root), pattern, EMAILS)) == expected
+    assert ("nothing is scanned" in caplog.text) == (not expected)
 
 
 @pytest.mark.parametrize("pattern, size", [("prod.*", 1), ("prod..people", 1), ("*.*.*", 0)])
@@ -129,6 +130,14 @@ def test_the_command_line_scans_and_saves(spark, root, awkward, tmp_path, capsys
     assert "SHOP" in printed and "LOCATION" not in printed
 
 
+@pytest.mark.parametrize(
+    "command", ["scan prod.*", "run snapshot_preview . --set rowz=1", "run pretrained_model_scan ."]
+)
+def test_the_command_line_rejects_bad_arguments(command):
+    with pytest.raises(SystemExit):
+        main(command.split())
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward, tmp_path, capsys):
     main(["jobs"])
     assert "snapshot_preview(rows)" in capsys.readouterr().out

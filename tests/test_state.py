@@ -61,7 +61,11 @@ def test_cells_may_be_loaded_in_any_order_and_again(spark, awkward, tmp_path):
     cells = Estate(spark, awkward.folder).read("cell_values")
     for third in (2, 0, 1, 0):
         CurrentCells(spark, str(tmp_path)).merge(cells.where(f"pmod(cell_id, 3) = {third}"))
-    assert_rows(CurrentCells(spark, str(tmp_path)).read(), scans.current_cells_merge(awkward))
+    current = CurrentCells(spark, str(tmp_path)).read()
+    assert_rows(current, scans.current_cells_merge(awkward))
+    compacted = CurrentCells(spark, f"{tmp_path}/compacted")
+    compacted.merge(current)
+    assert_rows(compacted.read(), current)
 
 
 @pytest.mark.parametrize(
