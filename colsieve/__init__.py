@@ -15,7 +15,7 @@ from colsieve.models.lexicon import lexicon_model
 from colsieve.models.onnx import onnx_model
 from colsieve.models.tagger import NameModel
 from colsieve.operators.report import MODEL_BAND, PATTERN_BAND, Band
-from colsieve.scan import Scan, save_report, scan_tables, scan_values
+from colsieve.scan import Scan, detect_values, read_values, save_report, scan_tables, scan_values
 from colsieve.sources.catalog import FolderCatalog, SessionCatalog
 from colsieve.sources.stored import SnapshotTable
 
@@ -39,8 +39,10 @@ __all__ = [
     "Scan",
     "SessionCatalog",
     "SnapshotTable",
+    "detect_values",
     "lexicon_model",
     "onnx_model",
+    "read_values",
     "save_report",
     "scan_tables",
     "scan_values",

@@ -1,4 +1,4 @@
-"""The command line: scan tables, list the ready-made jobs, or run one of them."""
+"""The command line: scan tables, or list and run the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -38,10 +38,17 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
     shared.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
 
+    registry = argparse.ArgumentParser(add_help=False, parents=[shared])
+    option = registry.add_argument
+    option("--registry", help="a Parquet table of recognizers, in place of the built-in ones")
+    option("--remove", action="append", default=[], metavar="NAME", help="leave out a recognizer")
+    option("--deny", metavar="TYPE=TERM", help="report a term as this entity type", **pairs)
+    option("--threshold", type=float, default=DEFAULT_THRESHOLD, help="lowest score that counts")
+
     parser = argparse.ArgumentParser(prog="colsieve", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    scan = commands.add_parser("scan", parents=[shared], help="scan the tables of a pattern")
+    scan = commands.add_parser("scan", parents=[registry], help="scan the tables of a pattern")
     scan.set_defaults(command=_scan)
     option = scan.add_argument
     option("tables", type=_pattern, help="catalog.schema.table, with * for any run of characters")
@@ -49,10 +56,6 @@ def _parser() -> argparse.ArgumentParser:
     option("--sample-size", type=int, default=DEFAULT_SAMPLE_SIZE, help="rows per table")
     option("--all-rows", action="store_true", help="scan every row")
     option("--any-rows", action="store_true", help="sample the rows that are quickest to read")
-    option("--registry", help="a Parquet table of recognizers, in place of the built-in ones")
-    option("--remove", action="append", default=[], metavar="NAME", help="leave out a recognizer")
-    option("--deny", metavar="TYPE=TERM", help="report a term as this entity type", **pairs)
-    option("--threshold", type=float, default=DEFAULT_THRESHOLD, help="lowest score that counts")
     models = scan.add_mutually_exclusive_group()
     models.add_argument("--lexicon", help="also tag the names in this Parquet table")
     models.add_argument("--model-dir", help="also tag names with this ONNX model")
@@ -62,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--output-dir", help="save the full report in this folder")
     option("--save-as", metavar="TABLE", help="save the full report as a table of Spark's catalog")
 
+    listing = commands.add_parser("recognizers", parents=[registry], help="list what a scan uses")
+    listing.set_defaults(command=_list_recognizers)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", parents=[shared], help="run a ready-made job")
@@ -115,6 +121,10 @@ def _registry(spark: SparkSession, args: argparse.Namespace) -> Registry:
     return registry.remove(*args.remove).add(*lists)
 
 
+def _list_recognizers(args: argparse.Namespace) -> None:
+    _registry(_session(args), args).listing(args.threshold).show(args.show, truncate=False)
+
+
 def _list_jobs(_args: argparse.Namespace) -> None:
     for name, job in sorted(all_jobs().items()):
         options = list(inspect.signature(job).parameters)[2:]

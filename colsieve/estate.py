@@ -12,6 +12,7 @@ from colsieve.detectors.patterns import PatternDetector
 from colsieve.detectors.registry import Registry
 from colsieve.models.lexicon import lexicon_model
 from colsieve.models.tagger import NameModel
+from colsieve.operators.intervals import marks_of
 from colsieve.operators.reshape import values_to_scan
 from colsieve.sources import parquet
 from colsieve.sources.catalog import FolderCatalog
@@ -80,6 +81,14 @@ class Estate:
         """The non-null values of the matching tables in long form, ready to be scanned."""
         return values_to_scan(self.spark, self.catalog.tables(pattern))
 
+    def marked_texts(self) -> DataFrame:
+        """The ``text_id`` and ``body`` of the texts that someone has checked for personal data."""
+        return self.read_for_scan("labeled_texts").where("spans IS NOT NULL").drop("spans")
+
+    def marks(self) -> DataFrame:
+        """What they marked there: a row for each span."""
+        return marks_of(self.read("labeled_texts"))
+
     @cached_property
     def catalog(self) -> FolderCatalog:
         return FolderCatalog(self.spark, self.data_dir, LAYOUT)

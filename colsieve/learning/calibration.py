@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colsieve.estate import Estate
 from colsieve.models.tagger import NameModel
-from colsieve.operators.intervals import marks_of, match_spans
+from colsieve.operators.intervals import match_spans
 
 
 def learned_score_calibration(
@@ -19,10 +19,9 @@ def learned_score_calibration(
     with the scores of other detectors.
     """
     estate = Estate(spark, data_dir)
-    texts = estate.read_for_scan("labeled_texts").where("spans IS NOT NULL").drop("spans")
-    finds = estate.names(model).extract(texts, F.col("body"))
+    finds = estate.names(model).extract(estate.marked_texts(), F.col("body"))
     counts = (
-        match_spans(finds, marks_of(estate.read("labeled_texts")), ["text_id", "entity_type"])
+        match_spans(finds, estate.marks(), ["text_id", "entity_type"])
         .where("NOT is_mark")
         .groupBy("entity_type", F.expr("int(round(score * 100)) AS score_pct"))
         .agg(F.expr("count(*) AS span_count"), F.expr("count_if(agrees) AS correct_count"))

@@ -13,7 +13,7 @@ from colsieve.detectors.patterns import PatternDetector
 from colsieve.estate import Estate
 from colsieve.functions.text import ascii_lower, shape
 from colsieve.learning.training import fit, held_out, in_stable_order, save_model
-from colsieve.operators.intervals import marks_of, match_spans
+from colsieve.operators.intervals import match_spans
 from colsieve.sources.shared import job_folder, materialize
 
 _SURROUNDINGS = 48
@@ -33,7 +33,7 @@ def learned_hit_filter(
     hits = describe_hits(
         texts.selectExpr("text_id", "body", "spans IS NOT NULL AS checked"), estate.patterns()
     )
-    compared = match_spans(hits, marks_of(estate.read("labeled_texts")), ["text_id", "entity_type"])
+    compared = match_spans(hits, estate.marks(), ["text_id", "entity_type"])
     hits = materialize(
         compared.where("NOT is_mark").selectExpr(
             "text_id",

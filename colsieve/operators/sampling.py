@@ -10,7 +10,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -21,12 +21,22 @@ from colsieve.operators.joins import Lookup
 from colsieve.operators.ranking import top_per_group
 from colsieve.sources.catalog import Table
 from colsieve.sources.shared import materialize
+from colsieve.threads import concurrently
 
 DEFAULT_SAMPLE_SIZE = 100
 
 _MAX_LOOKED_UP_KEYS = 1_000
 
 
+def sample_tables(
+    spark: SparkSession, tables: Sequence[Table], size: int, repeatable: bool = True
+) -> list[Table]:
+    """``sample_table`` for many tables side by side."""
+    if size < 1:
+        raise ValueError(f"the sample size must be at least 1, got {size}")
+    return concurrently(spark, lambda table: sample_table(table, size, repeatable), tables)
+
+
 def sample_table(table: Table, size: int, repeatable: bool = True) -> Table:
     """``size`` rows of a table, by the digest of its key; equal keys are ordered by their texts.
 

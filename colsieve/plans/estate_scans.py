@@ -23,7 +23,7 @@ from colsieve.operators.report import (
     with_scores,
 )
 from colsieve.operators.reshape import LONG_COLUMNS, unnest
-from colsieve.scan import scan_values
+from colsieve.scan import detect_values, scan_values
 from colsieve.sources.shared import job_folder
 from colsieve.sources.stored import SnapshotTable
 
@@ -79,10 +79,8 @@ def value_detections(
     the same ``output_dir`` replaces the earlier rows.
     """
     estate = Estate(spark, data_dir)
-    scanned = estate.patterns().detect(estate.cell_values(), context_text())
-    detections = unnest(scanned, "detections").select(
-        "cell_id", "entity_type", *LONG_COLUMNS, "score"
-    )
+    found = detect_values(estate.cell_values(), estate.patterns())
+    detections = found.select("cell_id", "entity_type", *LONG_COLUMNS, "score")
     stored = SnapshotTable(spark, f"{job_folder(spark, 'detections', output_dir)}/detections")
     return stored.replace(detections.distinct(), partition_by=["entity_type"])
 

@@ -95,6 +95,56 @@ VALUE_DETECTIONS = f"""{_ESTATE_REPORT}
     SELECT DISTINCT cell_id, entity_type, {_COLUMN}, string_value, score
     FROM scanned JOIN best USING (text)"""
 
+RISK_ROLLUP = f"""{_ESTATE_REPORT},
+    per_column AS (
+        SELECT {_COLUMN}, ({_COLUMN}) IN (SELECT ({_COLUMN}) FROM flagged) AS is_flagged,
+            count(string_value) AS filled,
+            count(*) FILTER (text IN (SELECT text FROM best)) AS detected
+        FROM scanned GROUP BY {_COLUMN})
+    SELECT ['table', 'schema', 'catalog', 'all'][1 + bit_count(grouping({_TABLE}))] AS rollup_level,
+        {_TABLE}, count(*) AS column_count, count(*) FILTER (is_flagged) AS flagged_columns,
+        sum(filled)::bigint AS value_count, sum(detected)::bigint AS detected_values
+    FROM per_column GROUP BY ROLLUP ({_TABLE})"""
+
+COLUMN_TAG_MERGE = f"""{_ESTATE_REPORT},
+    proposals AS (
+        SELECT {_COLUMN}, first(entity_type ORDER BY score DESC, entity_type) AS proposed_tag
+        FROM report WHERE max_score > 0.5 AND score > 0.1 GROUP BY ALL)
+    SELECT column_id, proposed_tag, coalesce(steward_label, proposed_tag) AS tag,
+        CASE WHEN steward_label IS NOT NULL THEN 'steward'
+            WHEN proposed_tag IS NOT NULL THEN 'scan' ELSE 'none' END AS tag_source,
+        coalesce(steward_label != proposed_tag, false) AS disputed
+    FROM catalog_columns LEFT JOIN proposals USING ({_COLUMN}) WHERE lower(data_type) = 'string'"""
+
+RESUMABLE_SCAN = f"""{_ESTATE_REPORT}
+    SELECT {_TABLE}, IF(table_catalog = 'prod', 1, 2) AS run_no,
+        count(string_value) AS scanned_values, coalesce(sum(found), 0)::bigint AS detection_count
+    FROM scanned LEFT JOIN (SELECT text, count(*) AS found FROM best GROUP BY text) USING (text)
+    GROUP BY ALL"""
+
+ROW_ENTITY_PAIRS = f"""{_with_hits("FROM cell_values", "string_value")},
+    typed AS (SELECT DISTINCT {_TABLE}, row_id, entity_type FROM scanned JOIN best USING (text)),
+    sizes AS (SELECT {_TABLE}, count(DISTINCT row_id) AS size FROM scanned GROUP BY ALL)
+    SELECT {_TABLE}, a.entity_type AS entity_a, b.entity_type AS entity_b, count(*) AS row_count,
+        count(*) / max(size) AS row_share
+    FROM typed AS a JOIN typed AS b USING ({_TABLE}, row_id) JOIN sizes USING ({_TABLE})
+    WHERE a.entity_type < b.entity_type GROUP BY ALL"""
+
+NONPROD_COPY_LEAKS = f"""{_with_hits("FROM cell_values", "string_value")},
+    held AS (
+        SELECT DISTINCT {_COLUMN}, entity_type,
+            CASE entity_type WHEN 'EMAIL_ADDRESS' THEN lower(hit)
+                WHEN 'CREDIT_CARD' THEN array_to_string(digits, '')
+                WHEN 'PHONE_NUMBER' THEN array_to_string(digits[-10:], '') END AS identifier
+        FROM scanned JOIN hits USING (text) WHERE identifier IS NOT NULL),
+    judged AS (
+        SELECT *,
+            bool_or(table_catalog = 'prod') OVER (PARTITION BY entity_type, identifier) AS leaked
+        FROM held)
+    SELECT {_COLUMN}, entity_type, count(*) AS identifier_count,
+        count(*) FILTER (leaked) AS leaked_count, leaked_count / identifier_count AS leaked_share
+    FROM judged WHERE table_catalog != 'prod' GROUP BY {_COLUMN}, entity_type"""
+
 FINDING_EVIDENCE = f"""{_ESTATE_REPORT}
     SELECT {_COLUMN}, entity_type,
         row_number() OVER (PARTITION BY {_COLUMN}, entity_type
@@ -192,6 +242,17 @@ CURRENT_CELLS_MERGE = f"""
     QUALIFY row_number() OVER (
         PARTITION BY {_COLUMN}, row_id ORDER BY captured_at DESC, cell_id DESC) = 1"""
 
+LINEAGE_LABEL_PROPAGATION = """WITH RECURSIVE reached AS (
+        SELECT column_id, column_id AS origin_column_id, steward_label AS inherited_label,
+            0 AS hops, false AS contradicted
+        FROM catalog_columns WHERE steward_label != 'NONE'
+        UNION ALL
+        SELECT below.column_id, origin_column_id, inherited_label, hops + 1,
+            below.steward_label IS NOT NULL
+        FROM reached JOIN catalog_columns AS below ON below.source_column_id = reached.column_id
+        WHERE coalesce(below.steward_label, 'NONE') = 'NONE')
+    SELECT * FROM reached"""
+
 TABLE_SELECTION = rf"""WITH
     patterns AS (
         SELECT request_id, string_split(from_tables, '.') AS pieces,

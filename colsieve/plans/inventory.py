@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from colsieve.estate import CRM_TABLES, IS_STRING_COLUMN, Estate
 from colsieve.keys import COLUMN_KEY, TABLE_KEY
-from colsieve.operators.reshape import LONG_COLUMNS, melt, string_column_names
-from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, first_by_digest, sample_table
+from colsieve.operators.reshape import melt, string_column_names
+from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, first_by_digest, sample_tables
+from colsieve.scan import read_values
 
 
 def distinct_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +30,7 @@ def long_values(spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES)
 
     Nothing is dropped or changed: nulls and repeated rows are there too.
     """
-    selected = Estate(spark, data_dir).catalog.tables(tables)
-    return melt(spark, selected).select(*LONG_COLUMNS)
+    return read_values(Estate(spark, data_dir).catalog, tables)
 
 
 def sample_column_counts(
@@ -42,7 +42,7 @@ def sample_column_counts(
 ) -> DataFrame:
     """How many values of each column a sampled scan gets to see. With none, it says nothing."""
     selected = Estate(spark, data_dir).catalog.tables(tables)
-    samples = [sample_table(table, sample_size) for table in selected if table.string_columns]
+    samples = sample_tables(spark, [t for t in selected if t.string_columns], sample_size)
     return (
         melt(spark, samples)
         .unionByName(string_column_names(spark, selected), allowMissingColumns=True)

@@ -14,8 +14,15 @@ from colsieve.detectors.base import Detector
 from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_KEY
 from colsieve.operators.report import REPORT_ORDER, SCORE_MEASURES, Band, findings, tally
-from colsieve.operators.reshape import union_all, values_to_scan, with_names
-from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, sample_table
+from colsieve.operators.reshape import (
+    LONG_COLUMNS,
+    melt,
+    union_all,
+    unnest,
+    values_to_scan,
+    with_names,
+)
+from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, sample_tables
 from colsieve.sources.catalog import Catalog, Table
 from colsieve.sources.shared import materialize
 from colsieve.sources.stored import SnapshotTable
@@ -65,6 +72,19 @@ class Scan:
         return save_report(findings(scan.tallies), f"{folder}/report", table_name)
 
 
+def read_values(catalog: Catalog, pattern: str, sample_size: int | None = None) -> DataFrame:
+    """What a scan of the tables gets to see, in long form: the four names and ``string_value``."""
+    tables = _tables_to_scan(catalog, pattern)
+    if sample_size is not None:
+        tables = sample_tables(catalog.spark, tables, sample_size)
+    return melt(catalog.spark, tables).select(*LONG_COLUMNS)
+
+
+def detect_values(values: DataFrame, detector: Detector) -> DataFrame:
+    """Values in long form, once for each ``entity_type`` found in them, with its ``score``."""
+    return unnest(detector.detect(values, context_text()).drop("error"), "detections")
+
+
 def scan_values(values: DataFrame, detector: Detector) -> Scan:
     """Scan values in long form, each behind the name of its table and column."""
     scanned = detector.detect(values, context_text())
@@ -86,17 +106,12 @@ def scan_tables(
     scanned in the same pass, so both always rest on the same sample. Many tables are scanned in
     groups whose tallies are stored, which keeps each query plan small.
     """
-    if sample_size is not None and sample_size < 1:
-        raise ValueError(f"the sample size must be at least 1, got {sample_size}")
-    spark = catalog.spark
-    tables = [table for table in catalog.tables(pattern) if table.string_columns]
-    if not tables:
-        _log.warning("nothing is scanned: no table with a string column matches %s", pattern)
+    spark, tables = catalog.spark, _tables_to_scan(catalog, pattern)
 
     def scan_group(group: Sequence[Table]) -> DataFrame:
         tasks = None
         if sample_size is not None:
-            group = concurrently(spark, lambda t: sample_table(t, sample_size, repeatable), group)
+            group = sample_tables(spark, group, sample_size, repeatable)
             texts = sample_size * sum(len(table.string_columns) for table in group)
             tasks = math.ceil(texts / detector.texts_per_task)
         scanned = detector.detect(values_to_scan(spark, group, most_tasks=tasks), context_text())
@@ -120,3 +135,10 @@ def save_report(report: DataFrame, path: str, table_name: str | None = None) ->
     if table_name:
         table.publish(table_name)
     return saved.orderBy(*REPORT_ORDER)
+
+
+def _tables_to_scan(catalog: Catalog, pattern: str) -> list[Table]:
+    tables = [table for table in catalog.tables(pattern) if table.string_columns]
+    if not tables:
+        _log.warning("nothing is scanned: no table with a string column matches %s", pattern)
+    return tables

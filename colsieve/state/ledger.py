@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from colsieve.detectors.base import Detector
 from colsieve.functions.table_pattern import TablePattern
-from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_FIELDS, TABLE_FIELDS, TABLE_KEY
 from colsieve.operators.joins import Lookup
-from colsieve.operators.reshape import unnest
+from colsieve.scan import detect_values
 from colsieve.sources.stored import AppendTable
 
 _LEDGER = f"{TABLE_FIELDS}, run_no int, scanned_values bigint, detection_count bigint"
@@ -47,8 +46,7 @@ class ScanLedger:
             return 0
         label = f"run{run_no}-{uuid4().hex}"
         values = pending.attach(cells.where("string_value IS NOT NULL"), "semi")
-        found = unnest(detector.detect(values, context_text()), "detections")
-        stored = self._detections.append(found, label)
+        stored = self._detections.append(detect_values(values, detector), label)
         counts = stored.groupBy(*TABLE_KEY).agg(F.count("*").alias("detection_count"))
         entries = pending.frame.join(counts, list(TABLE_KEY), "left").fillna(0)
         self._ledger.append(entries.withColumn("run_no", F.lit(run_no)), label)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from colsieve.estate import HARMLESS, Estate
 from colsieve.models.tagger import NameModel
@@ -114,6 +115,8 @@ def stream_untagged_alerts(
 
 
 def _replay(estate: Estate, table: str, monitor: Monitor, batches: int) -> DataFrame:
-    stream = replay_table(estate.spark, estate.path(table), SCHEMAS[table], monitor.folder, batches)
+    declared = StructType.fromDDL(SCHEMAS[table])
+    schema = StructType([declared[name] for name in monitor.reads]).toDDL()
+    stream = replay_table(estate.spark, estate.path(table), schema, monitor.folder, batches)
     monitor.start(stream).awaitTermination()
     return monitor.read()

@@ -31,8 +31,12 @@ from colsieve.streaming.sinks import append_to, fold_into
 
 
 class Monitor(ABC):
-    """Its result does not depend on how the stream is cut, ordered, repeated or interrupted."""
+    """Its result does not depend on how the stream is cut, ordered, repeated or interrupted.
 
+    ``reads`` names the columns that it needs of the stream, ``schema`` those that it stores.
+    """
+
+    reads: tuple[str, ...] = ("cell_id", *COLUMN_KEY, "string_value", "captured_at")
     schema: str
 
     def __init__(self, spark: SparkSession, folder: str, detector: Detector):
@@ -62,6 +66,7 @@ class Monitor(ABC):
 class NoteDetections(Monitor):
     """Appends the entity types found in each service note."""
 
+    reads = ("note_id", "member_id", "written_at", "body")
     schema = """
         note_id bigint, entity_type string, member_id bigint, written_at timestamp_ntz,
         score float"""
@@ -99,6 +104,7 @@ class _FoldingMonitor(Monitor):
 class LiveReport(_FoldingMonitor):
     """The risk report over a stream of cells."""
 
+    reads = ("cell_id", *COLUMN_KEY, "string_value")
     schema = f"{COLUMN_FIELDS}, {TALLY_FIELDS}, score double"
 
     def read(self) -> DataFrame:
@@ -115,6 +121,7 @@ class LiveReport(_FoldingMonitor):
 class DailyHits(_FoldingMonitor):
     """Per day of the visit, the share of the web log's values that hold each entity type."""
 
+    reads = ("visit_id", "visited_at", "client_ip", "page_url", "user_agent", "form_json")
     schema = f"visit_day date, column_name string, {TALLY_FIELDS}, scanned_values bigint"
 
     def read(self) -> DataFrame:

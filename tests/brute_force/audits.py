@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import product
 
@@ -282,6 +282,22 @@ def _marked_texts(data):
     return [text for text in data.rows("labeled_texts") if text.spans is not None]
 
 
+def allow_list_impact(data):
+    verdicts = defaultdict(list)
+    for text in _marked_texts(data):
+        for hit in data.hits(text.body):
+            span = hit.entity_type, hit.start, hit.end
+            verdicts[hit.entity_type, hit.text].append(meets(span, marks_in(text)))
+    harmless = {hit for hit, marked in verdicts.items() if len(marked) >= 3 and not any(marked)}
+    findings = defaultdict(list)
+    for value in data.cells(once=True):
+        for kind, hits in grouped(data.hits(value.text), lambda hit: hit.entity_type).items():
+            findings[*value.column, kind].append([(kind, hit.text) in harmless for hit in hits])
+    for key, cells in findings.items():
+        if any(map(any, cells)):
+            yield *key, len(cells), sum(map(any, cells)), sum(not all(cell) for cell in cells)
+
+
 def detector_quality(data):
     for detector, find in (("pattern", data.hits), ("model", data.names)):
         found, correct, marked, recalled = Counter(), Counter(), Counter(), Counter()

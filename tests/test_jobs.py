@@ -17,6 +17,7 @@ EXPECTED = {
     if hasattr(module, name)
 }
 JOBS_WITH_LOOKUPS = [
+    "allow_list_impact",
     "band_tuning",
     "finding_evidence",
     "known_name_mentions",

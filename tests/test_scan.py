@@ -13,6 +13,8 @@ from colsieve import (
     PatternDetector,
     Recognizer,
     SessionCatalog,
+    detect_values,
+    read_values,
     scan_tables,
     scan_values,
 )
@@ -72,6 +74,13 @@ def test_tables_scanned_in_groups_give_one_report(spark, root, size, repeatable)
     assert scan.report().collect() == sorted(expected, key=lambda finding: finding[2])
 
 
+def test_the_values_and_detections_behind_a_report_can_be_seen(spark, root):
+    values = read_values(FolderCatalog(spark, root), "dev.*.*", sample_size=5)
+    assert_rows(values.select("string_value"), zip([EMAIL, "Moss", "", None, "Moss Moss"]))
+    expected = ("dev", "crm", "people", "note", EMAIL, "EMAIL_ADDRESS", 1.0)
+    assert_rows(detect_values(values, EMAILS), [expected])
+
+
 def test_tables_of_the_session_are_scanned_and_the_report_becomes_one(spark, tmp_path):
     spark.sql("CREATE DATABASE shop")
     spark.sql("CREATE TABLE shop.people (id int, mail varchar(40)) USING parquet")
@@ -138,6 +147,12 @@ def test_the_command_line_rejects_bad_arguments(command):
         main(command.split())
 
 
+def test_the_command_line_lists_the_recognizers_a_scan_would_use(spark, capsys):
+    main("recognizers --remove iban --deny SHOP=Moss".split())
+    printed = capsys.readouterr().out
+    assert "payment_card" in printed and "denied_SHOP" in printed and "iban" not in printed
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward, tmp_path, capsys):
     main(["jobs"])
     assert "snapshot_preview(rows)" in capsys.readouterr().out
