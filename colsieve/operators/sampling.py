@@ -61,9 +61,9 @@ def _candidate_rows(table: Table, size: int) -> DataFrame:
     if table.coarse or not plain_key or size > _MAX_LOOKED_UP_KEYS:
         return table.rows
     key = sql.name(table.key_column)
-    digests = table.rows.select(digest(key).alias("digest"), F.expr(f"hex(string({key})) AS bytes"))
-    first = {row.bytes for row in digests.orderBy("digest").take(size)}
-    values = ("NULL" if found is None else f"string(X'{found}')" for found in first)
+    keys = table.rows.selectExpr(f"binary(string({key})) AS key").withColumn("md5", F.md5("key"))
+    first = [row.key for row in keys.orderBy("md5").take(size)]
+    values = {"NULL" if found is None else f"string(X'{found.hex()}')" for found in first}
     return table.rows.where(sql.any_of(f"{key} <=> {value}" for value in sorted(values)))
 
 

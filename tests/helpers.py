@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from colsieve import NameModel
 from colsieve.keys import COLUMN_FIELDS
 
 
@@ -40,6 +42,18 @@ def text_frame(spark: SparkSession, texts: Iterable) -> DataFrame:
     return spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").coalesce(1)
 
 
+def scripted_model() -> NameModel:
+    """Tags every ``LABEL=confidence`` in a text, and fails on a batch that holds 'boom'."""
+
+    def tag(texts):
+        if any("boom" in text for text in texts):
+            raise ValueError(f"cannot read {texts}")
+        found = (re.finditer(r"([A-Z]+)=([\d.]+)", text) for text in texts)
+        return [[(*match.span(), match[1], float(match[2])) for match in each] for each in found]
+
+    return NameModel("Scripted", lambda: tag)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

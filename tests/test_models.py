@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -14,22 +12,10 @@ from colsieve.plans.notes import model_language_routing
 from colsieve.plans.schema_scans import pretrained_model_scan
 from colsieve.sources.stored import SnapshotTable
 from tests.brute_force.data import f32
-from tests.helpers import assert_rows, long_frame, text_frame
+from tests.helpers import assert_rows, long_frame, scripted_model, text_frame
 from tests.tiny_onnx import CONFIDENCE, write_model
 
 
-def scripted_model() -> NameModel:
-    """Tags every ``LABEL=confidence`` in a text, and fails on a batch that holds 'boom'."""
-
-    def tag(texts):
-        if any("boom" in text for text in texts):
-            raise ValueError(f"cannot read {texts}")
-        found = (re.finditer(r"([A-Z]+)=([\d.]+)", text) for text in texts)
-        return [[(*match.span(), match[1], float(match[2])) for match in each] for each in found]
-
-    return NameModel("Scripted", lambda: tag)
-
-
 @pytest.fixture
 def model_dir(tmp_path) -> str:
     write_model(tmp_path, {"Ann": "B-PER", "Lee": "I-PER", "Moss": "B-LOC", "##y": "B-MISC"})

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,13 @@ def test_jobs_work_in_the_folder_that_the_session_names(spark):
     assert job_folder(spark, "scan").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        job_folder(cluster, "scan")
+
+
 @pytest.mark.parametrize("kind, python_steps", [("patterns", 0), ("patterns_and_names", 1)])
 def test_a_full_scan_reads_once_and_shuffles_only_tallies(
     spark, small, monkeypatch, kind, python_steps

@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from colsieve import NameDetector
 from colsieve.jobs import all_jobs
 from colsieve.sources.stored import SnapshotTable
+from colsieve.streaming.feeds import watch_folder
 from colsieve.streaming.jobs import stream_scan_report
+from colsieve.streaming.monitors import NoteDetections
 from tests.brute_force import scans
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, scripted_model
 
 FEEDS = {
     "stream_scan_report": "cell_values",
@@ -58,6 +61,17 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(
     assert_rows(resumed, scans.stream_scan_report(awkward))
 
 
+def test_a_failing_value_is_counted_and_does_not_stop_the_stream(spark, tmp_path):
+    schema = "note_id bigint, member_id bigint, written_at timestamp_ntz, body string"
+    notes = spark.createDataFrame([(1, 5, None, "boom PER=1"), (2, 5, None, "PER=1")], schema)
+    notes.coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    monitor = NoteDetections(spark, f"{tmp_path}/out", NameDetector(scripted_model()))
+    query = monitor.start(watch_folder(spark, f"{tmp_path}/inbox", schema, files_per_batch=1))
+    query.awaitTermination()
+    assert_rows(monitor.read(), [(2, "PERSON", 5, None, 1.0)])
+    assert query.recentProgress[0].observedMetrics["detector"].failed_values == 1
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, awkward):
     before = spark.conf.getAll
     stream_scan_report(spark, awkward.folder, batches=1)
