@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colsieve.operators.joins import Lookup
+from colsieve.operators.joins import Lookup, join_skewed
 from colsieve.operators.reshape import union_all
 from colsieve.sources.shared import materialize
 
@@ -43,40 +43,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``, the smallest one it is connected to.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). It ends when every component is a star around its smallest node.
+    Beyond" (2014). It ends when every component is a star around its smallest node, that is, when
+    every node with a smaller neighbour has no other neighbour.
     """
     downward = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     links = materialize(downward.distinct())
-    while not _is_stars(links):
-        links = _small_star(_large_star(links))
-    members = links.selectExpr("explode(array(node, other)) AS node", "other AS component")
-    return members.distinct()
+    while True:
+        both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        nodes = _neighbourhoods(both_ways)
+        if not nodes.where("count > 1 AND lowest < node").count():
+            return nodes.selectExpr("node", "lowest AS component")
+        links = _small_star(_large_star(links, nodes))
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's ``count`` of links, and the ``lowest`` among itself and their other ends."""
+    lowest = F.expr("least(node, min(other)) AS lowest")
+    return materialize(links.groupBy("node").agg(lowest, F.expr("count(*) AS count")))
 
 
-def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("node").agg(F.expr("least(node, min(other)) AS lowest"))
-    return Lookup(lowest, ["node"]).attach(links)
+def _with_lowest(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    return join_skewed(links, nodes.drop("count"), ["node"], counts=nodes)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its lowest one."""
-    upward = _with_lowest_neighbour(_both_ways(links)).where("other > node")
-    return materialize(upward.selectExpr("other AS node", "lowest AS other").distinct())
+    upward = _with_lowest(links.selectExpr("other AS node", "node AS other"), nodes)
+    return materialize(upward.selectExpr("other AS node", "lowest AS other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the lowest of them."""
-    moved = _with_lowest_neighbour(links).selectExpr(
+    moved = _with_lowest(links, _neighbourhoods(links)).selectExpr(
         "IF(other = lowest, node, other) AS node", "lowest AS other"
     )
     return materialize(moved.distinct())
-
-
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    tangled = F.expr("count(*) > 1 AND min(other) < node AS tangled")
-    return _both_ways(links).groupBy("node").agg(tangled).where("tangled").isEmpty()

@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colsieve.limits import BROADCAST_BYTES, ROWS_PER_KEY
 from colsieve.sources.shared import materialize
 
-BROADCAST_SETTING = "spark.colsieve.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS = 32
 
-_FEWEST_SALTS = 4
-_COPIED_BYTES_PER_CORE = 32 << 20
+_MOST_HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -27,6 +25,40 @@ def salt(salts: int = SALTS) -> Column:
     return F.expr(f"pmod(spark_partition_id(), {salts})")
 
 
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti shuffle join in which no task gets all rows of a hot key.
+
+    Only keys measured as hot are salted, so only their lookup rows are repeated. A caller who
+    already knows the ``count`` of rows for each key passes these ``counts`` and saves a pass.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    per_task = ROWS_PER_KEY.value(spark)
+    counts = rows.groupBy(keys).count() if counts is None else counts
+    key = F.struct(*keys)
+    crowded = counts.where(f"count > {per_task}").select(
+        key.alias("_hot"), F.expr(f"ceil(count / {per_task}) AS _salts")
+    )
+    # Any key beyond the hottest ten thousand holds less than a ten thousandth of the rows.
+    hottest = crowded.orderBy(F.desc("_salts")).take(_MOST_HOT_KEYS)
+    if not hottest:
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(spark.createDataFrame(hottest, crowded.schema))
+
+    def salted(frame: DataFrame, salts: str) -> DataFrame:
+        marked = frame.join(hot, key == F.col("_hot"), "left").fillna({"_salts": 1})
+        return marked.withColumn("_salt", F.expr(salts)).drop("_hot", "_salts")
+
+    copies = salted(lookup, "explode(sequence(0L, _salts - 1))")
+    dealt = salted(rows, "pmod(spark_partition_id(), _salts)")
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A frame that has been computed once and measured, ready to be joined to much larger ones."""
 
@@ -41,14 +73,11 @@ class Lookup:
         """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 
         A lookup within the broadcast limit is sent to the rows, which then need no shuffle. A
-        larger one is repeated for each salt, so that no single task gets all rows of a hot key.
-        The larger it is, the fewer salts it gets, and the more is left to Spark's skew splitting.
+        larger one is shuffled with them, hot keys salted. A stream cannot be measured ahead, but
+        its batches are bounded, so it gets a plain join.
         """
-        spark = rows.sparkSession
-        if self._bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        if self._bytes <= BROADCAST_BYTES.value(rows.sparkSession):
             return rows.join(F.broadcast(self.frame), self._keys, how)
-        budget = spark.sparkContext.defaultParallelism * _COPIED_BYTES_PER_CORE
-        salts = min(max(budget // max(self._bytes, 1), _FEWEST_SALTS), SALTS)
-        copies = self.frame.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-        salted = rows.withColumn("_salt", salt(salts))
-        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        if rows.isStreaming:
+            return rows.join(self.frame, self._keys, how)
+        return join_skewed(rows, self.frame, self._keys, how)

@@ -33,7 +33,14 @@ def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) ->
     return output_dir or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, in a way that outlives lost executors."""
+def materialize(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute a frame once and cut its lineage, in a way that outlives lost executors.
+
+    Spark keeps the shuffle files that led to it until some later garbage collection. Where they
+    are as large as the input, ``release_shuffles`` gives their space back at once.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if release_shuffles:
+        frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored

@@ -61,6 +61,17 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_made(frame: DataFrame, operator: str) -> int:
+    """The rows that an operator put out when the frame was collected without adaptive execution."""
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == operator:
+            total += node.metrics().apply("numOutputRows").value()
+    return total
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Session settings that hold only inside the block."""

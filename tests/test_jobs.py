@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from colsieve.jobs import all_jobs
-from colsieve.operators.joins import BROADCAST_SETTING
+from colsieve.limits import BROADCAST_BYTES, ROWS_PER_KEY
 from tests.brute_force import audits, leaks, scans
 from tests.helpers import assert_rows, settings
 
@@ -54,7 +54,8 @@ def test_job_on_tables_without_rows(spark, empty, name):
 @pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)
 def test_job_when_nothing_is_small_enough_to_broadcast(spark, awkward, name):
     never = {
-        BROADCAST_SETTING: "-1",
+        BROADCAST_BYTES.setting: "-1",
+        ROWS_PER_KEY.setting: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.optimizer.windowGroupLimitThreshold": "-1",

@@ -13,15 +13,23 @@ from pyspark.sql import functions as F
 
 from colsieve.estate import CRM_TABLES, Estate
 from colsieve.jobs import all_jobs
+from colsieve.limits import BROADCAST_BYTES, ROWS_PER_KEY
 from colsieve.operators.graph import connected_components, nearest_origins
-from colsieve.operators.joins import BROADCAST_SETTING, Lookup
+from colsieve.operators.joins import Lookup, join_skewed
 from colsieve.operators.overlaps import Overlaps
 from colsieve.operators.sampling import first_by_digest
 from colsieve.scan import scan_tables
 from colsieve.sources import parquet
 from colsieve.sources.shared import job_folder
 from tests.brute_force.data import md5
-from tests.helpers import assert_rows, plan_of, settings
+from tests.helpers import assert_rows, plan_of, rows_made, settings
+
+SHUFFLED_JOINS = {
+    BROADCAST_BYTES.setting: "100",
+    ROWS_PER_KEY.setting: "1000",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def operators_of(frame) -> list[str]:
@@ -32,14 +40,23 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_otherwise_splits_hot_ke
     lookup = Lookup(spark.range(10).toDF("key"), ["key"])
     rows = spark.range(32_000, numPartitions=32).selectExpr("IF(id % 10 = 0, id, 7) AS key")
     assert "BroadcastHashJoin" in operators_of(lookup.attach(rows))
-    with settings(spark, {BROADCAST_SETTING: "100", "spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, SHUFFLED_JOINS):
         joined = lookup.attach(rows)
-        assert "BroadcastExchange" not in operators_of(joined)
+        assert "SortMergeJoin" in operators_of(joined)
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 28_801
     assert max(sizes) < 28_801 / 3
 
 
+def test_only_the_lookup_rows_of_hot_keys_are_repeated(spark):
+    rows = spark.range(10_000).selectExpr("CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    lookup = spark.range(5_000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, SHUFFLED_JOINS):
+        joined = join_skewed(rows, lookup, ["key"], "left")
+        assert_rows(joined, rows.join(lookup, "key", "left"))
+    assert rows_made(joined, "Generate") == 5_000 + 2
+
+
 def test_a_long_chain_and_a_cycle(spark):
     chain = spark.range(1_100).selectExpr(
         "id AS node", "IF(id = 1000, 1099, id - 1) AS parent", "IF(id = 0, 'X', NULL) AS label"
