@@ -102,12 +102,17 @@ class SignatureMatcher:
             priority = self._signatures[match.rule].priority
             return -priority, match.first_word - match.end_word, match.rule, match.first_word
 
-        claimed, reported = np.zeros(n_words, bool), []
+        def labelled_words(match: _Match) -> set[tuple[str | None, int]]:
+            label = self._signatures[match.rule].label
+            return {(label, word) for word in range(match.first_word, match.end_word)}
+
+        reported = [match for match in matches if self._signatures[match.rule].pinned]
+        told, claimed = set().union(*map(labelled_words, reported)), np.zeros(n_words, bool)
         for match in sorted(matches, key=precedence):
-            signature, words = self._signatures[match.rule], claimed[match.first_word : match.end_word]
-            if signature.pinned or not words.any():
+            words = claimed[match.first_word : match.end_word]
+            if not words.any():
                 words[:] = True
-                if signature.label:
+                if self._signatures[match.rule].label and told.isdisjoint(labelled_words(match)):
                     reported.append(match)
         return sorted(reported)
 
