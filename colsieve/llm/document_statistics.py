@@ -1,4 +1,4 @@
-"""Numbers that describe the look of a whole text, in any language that puts spaces between words."""
+"""Numbers that describe the look of a whole text, in any language with spaces between words."""
 
 from __future__ import annotations
 
@@ -22,7 +22,9 @@ _BYTE_KINDS = {
     "symbols": "#*$%&^~@+=\\",
     "markup": "|<>{}[]_/",
 }
-_KIND_OF_BYTE = np.array([[chr(b) in kind for kind in _BYTE_KINDS.values()] for b in range(256)], float)
+_KIND_OF_BYTE = np.array(
+    [[chr(byte) in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float
+)
 
 STATISTICS = (
     "log_words",
@@ -49,7 +51,8 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
         if len(own_words):
             shares = np.bincount(data, minlength=256) / len(data)
             used = shares[shares > 0]
-            row[:3] = np.log1p(len(own_words)), np.log(len(data) / len(own_words)), -used @ np.log2(used)
+            row[:2] = np.log([1 + len(own_words), len(data) / len(own_words)])
+            row[2] = -used @ np.log2(used)
             row[3:] = np.sqrt([*shares @ _KIND_OF_BYTE, *_repetition(data, own_words, trigrams)])
     return table
 

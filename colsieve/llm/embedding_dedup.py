@@ -33,6 +33,7 @@ _SHARE_PER_SIDE = 0.62
 _QUERIES_AT_ONCE = 128
 _SPACE = ("label", "dimension")
 _CELL = (*_SPACE, "cell")
+_TILE = (*_CELL, "cuts", "low_slice", "high_slice")
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def near_duplicate_vectors(
         return summarize_tile(tile, _links(tile, plan))
 
     tiles = _in_tiles(_in_cells(classes, plan, cell_size), 2 * cell_size)
-    summaries = tiles.groupBy(*_CELL, "low_slice", "high_slice").applyInArrow(summarize, TILE_SUMMARY)
+    summaries = tiles.groupBy(*_TILE).applyInArrow(summarize, TILE_SUMMARY)
     return assign_groups(rows.select("id", "digest"), classes, summaries).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"
     )
@@ -176,7 +177,7 @@ def _cells(units: np.ndarray, plan: CollisionPlan, cuts: int) -> tuple[np.ndarra
 
 def _links(tile: pa.Table, plan: CollisionPlan) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Verify the candidates of a tile, and keep the pairs whose midpoint lies in its cell."""
-    cell, cuts, low, high = (tile[c][0].as_py() for c in ("cell", "cuts", "low_slice", "high_slice"))
+    *_, cell, cuts, low, high = (tile[name][0].as_py() for name in _TILE)
     units = _units(tile["embedding"].combine_chunks())
     counting, cutting = plan.project(units, cuts)
     border = None if low == high else int(tile["slice"].to_numpy().searchsorted(high))

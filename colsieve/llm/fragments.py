@@ -26,7 +26,7 @@ _PROBE = "".join(
         "".join,
         product(
             ["ab", "É", "7", ".", "'", "語"],
-            [" ", "  ", "\n", "\r\n", " \n ", "\t", "  ", *string.punctuation],
+            [" ", "  ", "\n", "\r\n", " \n ", "\t", " \u00a0", *string.punctuation],
             ["s", "é", "7", "."],
         ),
     )

@@ -113,7 +113,8 @@ class JaccardJoin:
         """The documents with all their columns, but of each group only one with the smallest id."""
         documents = self._documents
         linked = self.groups().where("n_links > 0").groupBy("doc_id")
-        verdicts = linked.agg(F.expr("min(component_id) = doc_id AS stays"), F.expr("count(*) AS n"))
+        stays = F.expr("min(component_id) = doc_id AS stays")
+        verdicts = linked.agg(stays, F.expr("count(*) AS n"))
         removed = Lookup(verdicts.where("NOT stays OR n > 1").drop("n"), ["doc_id"])
         kept = removed.attach(documents, "anti")
 

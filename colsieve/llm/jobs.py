@@ -109,7 +109,7 @@ def bpe_round_trip(
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, and the verdict of the base rules and of those learned from labels."""
+    """Each document's counts, and the verdict of the base rules and the learned ones."""
     documents = read_documents(spark, data_dir)
     rules = learn_quality_rules(documents, training_labels(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -123,7 +123,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     known = [each.kind for each in FORMATS]
     scanned = SecretScanner().scan(read_documents(spark, data_dir))

@@ -42,13 +42,13 @@ def scan_licenses(
     """Add each text's ``n_words`` and its ``licenses``, from left to right.
 
     A detection has a ``label``, its ``first_word`` (from 0), its ``start`` and exclusive ``end`` in
-    code points, a ``confidence`` and whether its signature is ``pinned``. Of overlapping matches the
-    one with the highest priority stays; at equal priority the longest, so that a match suppresses
-    those it contains; and then that of the earlier signature. Pinned ones always stay.
+    code points, a ``confidence`` and whether its signature is ``pinned``. Of overlapping matches
+    the one with the highest priority stays; at equal priority the longest, so that a match
+    suppresses those it contains; and then that of the earlier signature. Pinned ones always stay.
 
     Texts of any length are read whole, and a null or empty one has no words and no licenses. Rows
-    are scanned alone, so repeated rows and nulls in other columns change nothing, and an empty table
-    stays empty. Columns with the names of the results are replaced.
+    are scanned alone, so repeated rows and nulls in other columns change nothing, and an empty
+    table stays empty. Columns with the names of the results are replaced.
     """
     matcher = once_per_worker(documents.sparkSession, partial(SignatureMatcher, signatures))
 
@@ -81,7 +81,8 @@ class SignatureMatcher:
         """The number of words in a UTF-8 text, and its detections."""
         spaced = text.translate(_WORD_BYTES)
         words = spaced.split()
-        rules = {rule for word in self._keywords.intersection(words) for rule in self._rules_of[word]}
+        keywords = self._keywords.intersection(words)
+        rules = {rule for keyword in keywords for rule in self._rules_of[keyword]}
         if not rules:
             return len(words), []
         reported = self._resolve(self._matches(words, rules), len(words))

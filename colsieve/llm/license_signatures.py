@@ -1,8 +1,8 @@
 """Hand-written signatures of licenses and terms of use.
 
 A pattern is matched against whole words of a text that has been reduced to its words, in lower case
-and one space apart: "GPL-2.0+" reads "gpl 2 0". Each line gives a label, the keywords of which every
-match must hold at least one, and the pattern. The tiers come in order of priority.
+and one space apart: "GPL-2.0+" reads "gpl 2 0". Each entry gives a label, the keywords of which
+every match must hold at least one, and the pattern. The tiers come in order of priority.
 """
 
 from __future__ import annotations
@@ -34,7 +34,10 @@ def _tier(priority: int, *rules: tuple[str | None, str, str], pinned: bool = Fal
 
 _LICENSE = "licen[sc]e"
 _V = "(?:version |ver |v |v)?"
-_GRANT = "(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the terms of )?(?:the |an? )?"
+_GRANT = (
+    "(?:licen[sc]ed|released|distributed|published|available|provided) under "
+    "(?:the terms of )?(?:the |an? )?"
+)
 _BY_FSF = f"{_LICENSE} as published by the free software foundation (?:either )?version"
 _CC = "creative commons attribution"
 _CC_VERSION = "(?: [1-4] [05])?"
@@ -55,21 +58,38 @@ _LOOK_ALIKES = _tier(
 # Sentences from the text of a license, or from the notice that it prescribes.
 _WORDING = _tier(
     95,
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "hereby",
+     "permission is hereby granted free of charge to any person obtaining a copy of "
+     "this software"),
+    ("mit", "substantial",
+     "this permission notice shall be included in all copies or substantial portions "
+     "of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "hereby", "with or without fee is hereby granted provided that the above copyright notice"),
+    ("isc", "hereby",
+     "with or without fee is hereby granted provided that the above copyright notice"),
     ("0bsd", "hereby", "with or without fee is hereby granted the software is provided as is"),
-    ("hpnd", "supporting", "both that copyright notice and this permission notice appear in supporting documentation"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("bsd-3-clause", "endorse", "may (?:not )?be used to endorse or promote products derived from this software"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
-    ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted by this license"),
+    ("hpnd", "supporting",
+     "both that copyright notice and this permission notice appear in supporting "
+     "documentation"),
+    ("bsd", "redistribution",
+     "redistribution and use in source and binary forms with or without modification "
+     "are permitted"),
+    ("bsd-3-clause", "endorse",
+     "may (?:not )?be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising",
+     "all advertising materials mentioning features or use of this software"),
+    ("bsd-3-clause-clear", "patent",
+     "no express or implied licenses to any party s patent rights are granted by this "
+     "license"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
-    ("boost-1", "hereby", "hereby granted free of charge to any person or organization obtaining a copy of the software"),
-    ("apache-2", "asf", "licensed to the apache software foundation asf under one or more contributor license agreements"),
+    ("boost-1", "hereby",
+     "hereby granted free of charge to any person or organization obtaining a copy of "
+     "the software"),
+    ("apache-2", "asf",
+     "licensed to the apache software foundation asf under one or more contributor "
+     "license agreements"),
     ("apache-2", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("apache-1.1", "apache", "products derived from this software may not be called apache"),
     ("gpl-1", "gnu", f"gnu general public {_BY_FSF} 1"),
@@ -82,14 +102,18 @@ _WORDING = _tier(
     ("agpl-3", "affero", f"gnu affero general public {_BY_FSF} 3"),
     ("agpl-3", "remotely", "all users interacting with it remotely through a computer network"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
-    ("fsf-all-permissive", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
-    ("fsf-unlimited", "unlimited", "the free software foundation gives unlimited permission to copy"),
+    ("fsf-all-permissive", "royalty",
+     "are permitted in any medium without royalty provided the copyright notice"),
+    ("fsf-unlimited", "unlimited",
+     "the free software foundation gives unlimited permission to copy"),
     ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("cddl", "cddl", "cddl header (?:start|end)"),
     ("artistic", "semblance", "maintains some semblance of artistic control"),
-    ("perl", "perl", "under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
+    ("perl", "perl",
+     "under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
     ("python-2", "psf", "this license agreement is between the python software foundation psf"),
-    ("openssl", "openssl", "includes software developed by the openssl project for use in the openssl toolkit"),
+    ("openssl", "openssl",
+     "includes software developed by the openssl project for use in the openssl toolkit"),
     ("php-3", "php", "this product includes php software freely available from"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("ofl-1.1", "font", "free of charge to any person obtaining a copy of the font software"),
@@ -99,10 +123,13 @@ _WORDING = _tier(
     ("beerware", "beer", "you can buy me a beer in return"),
     ("wtfpl", "fuck", f"do what the fuck you want to public {_LICENSE}"),
     ("cc0", "waived", "(?:has|have) waived all copyright and related or neighbou?ring rights"),
-    ("public-domain", "restrictions", "identified as being free of known restrictions under copyright law"),
+    ("public-domain", "restrictions",
+     "identified as being free of known restrictions under copyright law"),
     ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
-    ("elastic-2", "hosted", "you may not provide the software to third parties as a hosted or managed service"),
-    ("ogl-uk", "sector", "contains public sector information licensed under the open government licence"),
+    ("elastic-2", "hosted",
+     "you may not provide the software to third parties as a hosted or managed service"),
+    ("ogl-uk", "sector",
+     "contains public sector information licensed under the open government licence"),
 )
 
 # Addresses of license texts.
@@ -115,7 +142,8 @@ _LINKS = _tier(
     ("cc-by-nc-sa", "creativecommons", "creativecommons org licenses by nc sa"),
     ("cc-by-nc-nd", "creativecommons", "creativecommons org licenses by (?:nc nd|nd nc)"),
     ("cc0", "creativecommons", "creativecommons org publicdomain zero"),
-    ("public-domain", "creativecommons", "creativecommons org (?:publicdomain mark|licenses publicdomain)"),
+    ("public-domain", "creativecommons",
+     "creativecommons org (?:publicdomain mark|licenses publicdomain)"),
     ("apache-2", "apache", "apache org licenses license 2 0"),
     ("apache-1.1", "apache", "apache org licenses license 1 1"),
     ("mit", "opensource", "opensource org licenses? mit"),
@@ -164,7 +192,8 @@ _EXACT_NAMES = _tier(
     ("mit-0", "mit", f"mit no attribution|mit 0 {_LICENSE}|identifier mit 0"),
     ("isc", "isc", f"(?:spdx license identifier |{_GRANT})isc"),
     ("apache-2", "apache", f"apache (?:software )?{_LICENSE} {_V}2"),
-    ("apache-2", "apache", f"(?:{_LICENSE} (?:identifier )?|{_GRANT})apache {_V}2|apache {_V}2(?: 0)? {_LICENSE}"),
+    ("apache-2", "apache",
+     f"(?:{_LICENSE} (?:identifier )?|{_GRANT})apache {_V}2|apache {_V}2(?: 0)? {_LICENSE}"),
     ("apache-2", "asl alv2", "asl 2 0|alv2"),
     ("apache-1.1", "apache", f"apache (?:software )?{_LICENSE} {_V}1 1|identifier apache 1 1"),
     ("0bsd", "0bsd bsd", "0bsd|zero clause bsd|bsd zero clause"),
@@ -237,13 +266,17 @@ _EXACT_NAMES = _tier(
     ("cc-by-nc-nd", "cc", "cc by nc nd"),
     ("cc-by-nc-nd", "attribution", f"(?:creative commons )?attribution {_NC} {_ND}"),
     ("cc-by", "commons", "creative commons (?:namensnennung|reconocimiento|atribución|paternité)"),
-    ("cc-by-sa", "namensnennung", "(?:creative commons )?namensnennung weitergabe unter gleichen bedingungen"),
+    ("cc-by-sa", "namensnennung",
+     "(?:creative commons )?namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by-nc", "namensnennung", "(?:creative commons )?namensnennung nicht ?kommerziell"),
     ("cc-by-nd", "namensnennung", "(?:creative commons )?namensnennung keine ?bearbeitung(?:en)?"),
     ("cc-by-sa", "partage", "(?:creative commons )?attribution partage dans les mêmes conditions"),
-    ("cc-by-nc", "commerciale", "(?:creative commons )?attribution pas d[ ’]utilisation commerciale"),
-    ("cc-by-sa", "reconocimiento atribución", "(?:creative commons )?(?:reconocimiento|atribución) compartir ?igual"),
-    ("cc-by-nc", "reconocimiento atribución", "(?:creative commons )?(?:reconocimiento|atribución) no ?comercial"),
+    ("cc-by-nc", "commerciale",
+     "(?:creative commons )?attribution pas d[ ’]utilisation commerciale"),
+    ("cc-by-sa", "reconocimiento atribución",
+     "(?:creative commons )?(?:reconocimiento|atribución) compartir ?igual"),
+    ("cc-by-nc", "reconocimiento atribución",
+     "(?:creative commons )?(?:reconocimiento|atribución) no ?comercial"),
     ("cc0", "cc0 commons", "cc0|creative commons zero"),
     ("odbl-1", "database odbl", f"open database {_LICENSE}|odbl"),
     ("odc-by-1", "commons odc", f"open data commons attribution {_LICENSE}|odc by"),
@@ -313,9 +346,12 @@ _FAMILY_NAMES = _tier(
     ("free-art", "art", f"free art {_LICENSE}|licence art libre"),
     ("open-publication", "publication", f"open publication {_LICENSE}"),
     ("open-game", "game gaming", f"open gam(?:e|ing) {_LICENSE}"),
-    ("creative-commons", "commons", f"creative commons (?:{_LICENSE}|lizenz)|licen(?:ce|cia) creative commons"),
-    ("public-domain", "domain", "(?:dedicated|released|placed|is|are) (?:to|into|in) the public domain"),
-    ("us-government-work", "government", "work of the (?:u s|us|united states) (?:federal )?government"),
+    ("creative-commons", "commons",
+     f"creative commons (?:{_LICENSE}|lizenz)|licen(?:ce|cia) creative commons"),
+    ("public-domain", "domain",
+     "(?:dedicated|released|placed|is|are) (?:to|into|in) the public domain"),
+    ("us-government-work", "government",
+     "work of the (?:u s|us|united states) (?:federal )?government"),
 )
 
 # Statements that keep rights back without naming a license.
@@ -324,19 +360,25 @@ _RESERVATIONS = _tier(
     ("all-rights-reserved", "reserved", "all rights reserved"),
     ("all-rights-reserved", "vorbehalten", "alle rechte vorbehalten"),
     ("all-rights-reserved", "droits", "tous droits r[éÉe]serv[éÉe]s"),
-    ("all-rights-reserved", "derechos", "todos los derechos reservados|reservados todos los derechos"),
+    ("all-rights-reserved", "derechos",
+     "todos los derechos reservados|reservados todos los derechos"),
     ("all-rights-reserved", "direitos", "todos os direitos reservados"),
     ("all-rights-reserved", "diritti", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
-    ("no-reproduction", "reproduced", "no part of this (?:publication|book|work|document|website) may be reproduced"),
+    ("no-reproduction", "reproduced",
+     "no part of this (?:publication|book|work|document|website) may be reproduced"),
     ("no-reproduction", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("no-reproduction", "prohibited", "unauthori[sz]ed (?:copying|reproduction|distribution)(?: [a-z]+){0,8} prohibited"),
+    ("no-reproduction", "prohibited",
+     "unauthori[sz]ed (?:copying|reproduction|distribution)(?: [a-z]+){0,8} prohibited"),
     ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
-    ("non-commercial", "commercial noncommercial", f"for (?:personal (?:and )?)?{_NC} (?:use|purposes) only"),
-    ("non-commercial", "commercial", "not for commercial use|commercial use is (?:strictly )?prohibited"),
+    ("non-commercial", "commercial noncommercial",
+     f"for (?:personal (?:and )?)?{_NC} (?:use|purposes) only"),
+    ("non-commercial", "commercial",
+     "not for commercial use|commercial use is (?:strictly )?prohibited"),
     ("research-only", "research academic", "for (?:academic|research) (?:use|purposes) only"),
-    ("no-training", "train training", "(?:may|must) not be used (?:to train|for training)(?: [a-z]+){0,3} models?"),
+    ("no-training", "train training",
+     "(?:may|must) not be used (?:to train|for training)(?: [a-z]+){0,3} models?"),
     ("no-training", "mining", "(?:including those for|rights? (?:to|for)) text and data mining"),
 )
 

@@ -67,7 +67,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """A row per ``sequence_id``: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each ``sequence_id`` with its ``token_ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     members = F.expr("sort_array(collect_list(struct(offset, doc_id, token_ids))) AS members")
     return (
         pieces.groupBy("sequence_id")

@@ -90,7 +90,7 @@ class _Plan:
         self._keep(*runs)
 
     def best_fit(self, length: int) -> None:
-        """Put each remaining piece of a length into the sequence with the least room that will do."""
+        """Put each remaining piece of a length into the fullest sequence that has room."""
         while waiting := self._histogram[length] - self._placed[length]:
             at = bisect_left(self._runs, (length,))
             if at == len(self._runs):

@@ -106,7 +106,8 @@ def fit_quality_model(
     ``bandwidth`` is the kernel's, in standard deviations per statistic. Texts without words teach
     nothing. With labels of one kind every text with words scores that; with none it scores 0.5.
     """
-    labelled = described.select("doc_id", "statistics").join(labels.select("doc_id", "label"), "doc_id")
+    known = labels.select("doc_id", "label")
+    labelled = described.select("doc_id", "statistics").join(known, "doc_id")
     usable = labelled.where("label IN (0, 1) AND array_max(statistics) > 0")
     examples = materialize(usable.select("statistics", F.col("label").cast("double")))
 
@@ -148,7 +149,7 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 def _normal_equations(
     examples: DataFrame, features: FourierFeatures, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Z'Z and Z'y, for labels centred on the prior. A partition sends one triangle of [Z y]'[Z y]."""
+    """Z'Z and Z'y, for labels centred on the prior. A partition sends half of [Z y]'[Z y]."""
     size = len(features.phases) + 1
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +169,7 @@ def _normal_equations(
 
 
 def _isotonic(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators over narrow bins of the score. Returns each pool's score and chance."""
+    """Pool adjacent violators over narrow bins of scores. Returns each pool's score and chance."""
     bin_no = F.expr(f"width_bucket(score, -1, 1, {_CALIBRATION_BINS})")
     bins = scored.groupBy(bin_no).agg(F.count("*"), F.sum("score"), F.sum("label"))
     pools: list[np.ndarray] = []

@@ -85,7 +85,8 @@ def learn_quality_rules(
     order = (F.xxhash64("doc_id"), "doc_id", "label")
     present = usable.join(documents.select("doc_id"), "doc_id", "semi")
     sample = F.broadcast(present.orderBy(*order).limit(sample_size))
-    counted = QualityRules(base=base).apply(documents.select("doc_id", "text").join(sample, "doc_id"))
+    sampled = documents.select("doc_id", "text").join(sample, "doc_id")
+    counted = QualityRules(base=base).apply(sampled)
     measures = measures_of(F.col)
     examples = counted.where("kept").withColumns(measures).select("doc_id", "label", *measures)
     # Repeated ids could have made more rows of the sample.
@@ -142,7 +143,7 @@ def measures_of(count: Callable[[str], Column]) -> dict[str, Column]:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together: all by a hash first, then the few twins by their text."""
+    """Sorting brings equal windows together: first by a hash, then the few twins by text."""
 
     def window(start: Column) -> list[Column]:
         return [F.get(words, start + step) for step in range(_WINDOW)]

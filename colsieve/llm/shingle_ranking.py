@@ -31,6 +31,8 @@ _LEVELS = np.r_[1 : _EXACT_COUNTS + 1, (_EXACT_COUNTS + 1) * 1.25 ** np.arange(9
 _HASH_BITS = 56
 _ROW_OVERHEAD_BYTES = 64
 
+_COUNTS = "bucket long, block long, counters binary, counts binary"
+_ANSWERS = "bucket long, block long, levels binary"
 _RANKED = pa.schema(
     {
         "id": pa.int64(),
@@ -62,10 +64,8 @@ def rank_shingles(texts: DataFrame, width: int, bounds: Jaccard, block_bytes: in
     ranker = _Ranker(width, bounds, bucket_bits=(n_blocks // 2).bit_length())
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), n_blocks)).groupBy("block")
-    counts = blocks.applyInArrow(
-        lambda block: ranker.count(block), "bucket long, block long, counters binary, counts binary"
-    )
-    levels = counts.groupBy("bucket").applyInArrow(_add_up, "bucket long, block long, levels binary")
+    counts = blocks.applyInArrow(lambda block: ranker.count(block), _COUNTS)
+    levels = counts.groupBy("bucket").applyInArrow(_add_up, _ANSWERS)
     return blocks.cogroup(levels.groupBy("block")).applyInArrow(
         lambda block, answers: ranker.rank(block, answers), from_arrow_schema(_RANKED)
     )
@@ -114,7 +114,8 @@ class _Ranker:
             return row
         hashes = shingles.view(np.int64) & ((1 << _HASH_BITS) - 1)
         ranked = np.sort(levels.astype(np.int64) << _HASH_BITS | hashes)
-        counts, (lowest, median) = _LEVELS[levels], _LEVELS[ranked[[0, len(ranked) // 2]] >> _HASH_BITS]
+        counts = _LEVELS[levels]
+        lowest, median = _LEVELS[ranked[[0, len(ranked) // 2]] >> _HASH_BITS]
         # Shingles of about the median count are neither a copy's own edits nor boilerplate.
         typical = (2 * counts >= median) & (counts <= 2 * median) & (counts > 1)
         return row | {

@@ -52,7 +52,7 @@ class ArrayMerger:
         _require_plain_byte_level(definition)
         vocabulary = definition["model"]["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
-        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+        merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
         _require_parts_first(left, right, self._merged, max(vocabulary.values()) + 1)
 
@@ -129,7 +129,7 @@ def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
 
 
 def _byte_symbols() -> list[str]:
-    """How vocabularies spell each byte: as itself if visible, else as a character from U+0100 on."""
+    """How vocabularies spell each byte: as itself if visible, else as one from U+0100 on."""
     spare = iter(range(256, 512))
     return [chr(b if b != 32 and chr(b).isprintable() else next(spare)) for b in range(256)]
 

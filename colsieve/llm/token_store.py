@@ -36,11 +36,11 @@ def write_token_store(
     stripe_bytes: int = 16 << 20,
     index_stride: int = 1000,
 ) -> None:
-    """Encode the ``text`` of each ``doc_id``, close it with ``end_id`` and store it in a new folder.
+    """Encode each ``doc_id``'s ``text``, close it with ``end_id`` and store it in a new folder.
 
     Texts of any length are encoded whole, and a null or empty one is just the end id. Null ids come
-    first. Every row is stored, and rows with the same id follow a hash of their texts. Other columns
-    are ignored. An empty table gives an empty store. An existing store is never overwritten.
+    first. Every row is stored, and rows with the same id follow a hash of their texts. Other
+    columns are ignored. An empty table gives an empty store. A store is never overwritten.
 
     Without a number of ``shards``, Spark sizes them as it does any shuffle partition.
     """
@@ -66,7 +66,7 @@ def write_token_store(
     # Texts are smaller than their ids, so they are sorted first and encoded where they land.
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
     layout = {
         "compression": "zstd",
         "orc.write.format": "0.12",

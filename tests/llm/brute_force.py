@@ -83,7 +83,9 @@ def plain_notices(text: str | None) -> tuple[int, list[tuple[int, str]]]:
 
 def formatted_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    kinds = [
+        ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds
@@ -101,7 +103,9 @@ def library_encoder(name: str) -> Callable[[str | None], list[int]]:
         return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in lines}
-    codec = tiktoken.Encoding(name, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = tiktoken.Encoding(
+        name, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: codec.encode_ordinary(text or "")
 
 

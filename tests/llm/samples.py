@@ -17,10 +17,10 @@ ODD_TEXTS = [
     "one",
     "  Two  words ",
     "it's they'll I'M 'd''s a'b",
-    "tab\tbreak\r\nno-break space  em 　wide\x85next \x1c\x00",
-    "é İstanbul ΣΟΦΟΣ 號碼 😀😀 ３４ 12345.678,9 ﻿mark",
+    "tab\tbreak\r\nno-break space  em \u3000wide\x85next \x1c\x00",
+    "é İstanbul ΣΟΦΟΣ 號碼 😀😀 ３４ 12345.678,9 \ufeffmark",
     "a  <|endoftext|> b<|endoftext|><|startoftext|>.<|endoftext",
-    "new\U00010940letters\U00016ff4 ࢏",
+    "new\U00010940letters\U00016ff4 \u088f",
     "trailing spaces   \n\n\n",
     "o" * 3_001,
     "ab " * 700,

@@ -37,7 +37,9 @@ def digest(text: str) -> str:
 
 def test_near_duplicate_documents(spark, small):
     rows = [(row.doc_id, row.text) for row in small.rows("documents")]
-    assert_rows(jobs.near_duplicate_documents(spark, small.folder), brute_force.jaccard_groups(rows))
+    assert_rows(
+        jobs.near_duplicate_documents(spark, small.folder), brute_force.jaccard_groups(rows)
+    )
 
 
 def test_near_duplicate_embeddings(spark, small):
@@ -55,7 +57,8 @@ def test_license_report(spark, medium, rows):
         n_words, found = brute_force.plain_notices(text)
         places, labels = [at for at, _ in found] or [None], sorted({label for _, label in found})
         assert row[:6] == (doc_id, n_words, len(found), places[0], places[-1], ",".join(labels))
-        assert set(labels) <= set(row.labels.split(",")) and (0 < row.score <= 1) == bool(row.labels)
+        assert set(labels) <= set(row.labels.split(","))
+        assert (0 < row.score <= 1) == bool(row.labels)
         assert ("gpl-3" in row.labels) >= ("GNU General Public License, version 3" in text)
 
 
@@ -95,7 +98,8 @@ def test_token_store_report(spark, medium, rows):
     ids = [[*library_encoder("byte_bpe_50k.json")(text), 0] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     expected = [
-        (row[0], start, len(own), brute_force.crc32(own)) for row, start, own in zip(rows, starts, ids)
+        (row[0], start, len(own), brute_force.crc32(own))
+        for row, start, own in zip(rows, starts, ids)
     ]
     assert_rows(jobs.token_store_report(spark, medium.folder), expected)
 

@@ -37,7 +37,9 @@ def test_groups_equal_those_of_all_pairs(spark, cell_size):
 
     scaled = (vectors * rng.choice([1, 1, 7], (len(vectors), 1))).tolist()
     frame = spark.createDataFrame(zip(ids, scaled, labels), SCHEMA)
-    found = near_duplicate_vectors(frame.selectExpr("*", "1 AS id", "2 AS cell"), cell_size=cell_size)
+    found = near_duplicate_vectors(
+        frame.selectExpr("*", "1 AS id", "2 AS cell"), cell_size=cell_size
+    )
     assert_rows(found, [(i, links, root, i == root) for i, (root, links) in zip(ids, expected)])
 
 

@@ -84,7 +84,9 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_filters_lose_no_pair(percent):
     rng = random.Random(percent)
     cores = [rng.sample(range(60), rng.randint(1, 40)) for _ in range(6)]
-    sets = [sorted({*rng.choice(cores)[rng.randint(0, 3) :], rng.randrange(60)}) for _ in range(200)]
+    sets = [
+        sorted({*rng.choice(cores)[rng.randint(0, 3) :], rng.randrange(60)}) for _ in range(200)
+    ]
     sized = sorted((len(shared) + rng.choice([0, 0, 2]), shared) for shared in sets)
     sizes, sets = zip(*sized)
     index = PrefixIndex(

@@ -20,9 +20,8 @@ NOTICES = {
     "Dual licensed: GPLv2 or BSD-3-Clause": ["gpl-2", "bsd-3-clause"],
     "licensed under the GNU General Public License, version 3.": ["gpl-3"],
     "under the GNU Lesser General Public License": ["lgpl"],
-    "GNU General Public License as published by\n * the Free Software Foundation; either version 2": [
-        "gpl-2"
-    ],
+    "GNU General Public License as published by\n"
+    " * the Free Software Foundation; either version 2": ["gpl-2"],
     "subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
     "https://creativecommons.org/licenses/by-nc-nd/4.0/": ["cc-by-nc-nd"],
     "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa"],

@@ -81,7 +81,9 @@ def test_the_first_rule_that_covers_a_document_rejects_it_and_ties_pass(spark):
     def text(fresh: int, repeated: int) -> str:
         return " ".join([*map(str, range(fresh)), *["a"] * repeated])
 
-    rules = QualityRules([Rule((Condition("n_words", ">", 70), Condition("digit_share", ">", 0.5)))])
+    rules = QualityRules(
+        [Rule((Condition("n_words", ">", 70), Condition("digit_share", ">", 0.5)))]
+    )
     frame = documents(spark, enumerate([text(49, 0), text(25, 25), text(40, 41), text(80, 0)]))
     expected = [
         (True, False, "n_words < 50"),

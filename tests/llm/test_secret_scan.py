@@ -25,7 +25,8 @@ def spans_of(spark, texts, scanner=SecretScanner()) -> list[list[tuple]]:
 
 def test_known_formats_are_found_as_python_finds_them(spark):
     rng = random.Random(0)
-    parts = ["token", "PassWd", "api_key", "ſecret", "=", " : ", "'", " ", "😀", "AKIA", "ZQ7W3R", "0f3a9c1e77b"]
+    parts = ["token", "PassWd", "api_key", "ſecret", "=", " : ", "'", " ", "😀"]
+    parts += ["AKIA", "ZQ7W3R", "0f3a9c1e77b"]
     rows = [
         *ODD_ROWS,
         *((n, "".join(rng.choices(parts, [*[1] * 11, 6], k=40))) for n in range(100, 400)),
@@ -45,7 +46,9 @@ def test_incremental_entropy_equals_a_recount_of_every_window(spark):
 
     rng = random.Random(0)
     texts = ["ab" + "".join(rng.choices("abcdef"[: 1 + n % 6], k=6 + n)) for n in range(60)]
-    peaks = documents(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), "abcdef", 8))
+    peaks = documents(spark, enumerate(texts)).select(
+        "text", peak_entropy(F.col("text"), "abcdef", 8)
+    )
     expected = [(t, max(entropy(t[at : at + 8]) for at in range(len(t) - 7))) for t in texts]
     assert_rows(peaks, expected)
 
@@ -84,12 +87,14 @@ def test_the_allow_list_clears_look_alikes_but_no_known_format(spark):
 
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     changed = {
-        f"😀 token={HEX_KEY}﻿ and {RANDOM_KEY}": "😀 #﻿ and #",
+        f"😀 token={HEX_KEY}\ufeff and {RANDOM_KEY}": "😀 #\ufeff and #",
         f"{HEX_KEY}AKIAQ7W3R9T2Y8U4 end": "# end",
         f"{HEX_KEY} é " * 20_000: "# é " * 20_000,
     }
     rows = [*ODD_ROWS, *((99, text) for text in changed)]
     frame = documents(spark, rows).withColumn("n", F.lit(-1))
     redacted = SecretScanner().redact(frame, mark="#", length="n")
-    expected = [*((*row, -1) for row in ODD_ROWS), *((99, new, len(new)) for new in changed.values())]
+    expected = [
+        *((*row, -1) for row in ODD_ROWS), *((99, new, len(new)) for new in changed.values())
+    ]
     assert_rows(redacted, expected)

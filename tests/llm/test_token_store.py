@@ -19,7 +19,8 @@ NAME = "byte_bpe_50k.json"
 
 def test_odd_rows_form_one_gapless_stream_in_the_order_of_their_ids(spark, tmp_path):
     rng = random.Random(0)
-    rows = [*ODD_ROWS, *((n, prose(rng, n)) for n in rng.sample(range(20, 200), 90)), (1, "é " * 99_999)]
+    shuffled = ((n, prose(rng, n)) for n in rng.sample(range(20, 200), 90))
+    rows = [*ODD_ROWS, *shuffled, (1, "é " * 99_999)]
     frame = documents(spark, rows, "shard", "start")
     write_token_store(frame, tokenizer_file(NAME), str(tmp_path), end_id=50_256, shards=5)
     stored = sorted(read_token_store(spark, str(tmp_path)).collect(), key=lambda row: row.start)
@@ -51,7 +52,9 @@ def test_stripes_are_read_in_parallel_and_skipped_by_index_and_bloom_filter(spar
         chosen.collect()
         return rows_made(chosen, "Scan orc ")
 
-    small_splits = {"spark.sql.files.maxPartitionBytes": "256k", "spark.sql.adaptive.enabled": "false"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "256k", "spark.sql.adaptive.enabled": "false"
+    }
     with settings(spark, small_splits):
         tasks = read_token_store(spark, str(tmp_path)).selectExpr("spark_partition_id()").distinct()
         assert tasks.count() > 1

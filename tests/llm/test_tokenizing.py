@@ -8,7 +8,6 @@ import sys
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from colsieve.llm.byte_bpe import ByteBpe, Vocabulary
@@ -27,7 +26,9 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 
 def awkward_rows() -> list[tuple]:
     rng = random.Random(0)
-    parts = [*"aaetsAZ019   \n\t'.,!=<|_", *"éàß×©語😀̸́  　\x85", "'ll", "<|endoftext|>"]
+    parts = [
+        *"aaetsAZ019   \n\t'.,!=<|_", *"éàß×©語😀\u0338\u0301  \u3000\x85", "'ll", "<|endoftext|>"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(3_000)]
     texts += [prose(rng, 40_000), prose(rng, 3_000).replace(" ", ""), "=" * 999, " " * 500 + "x"]
     return [*ODD_ROWS, *enumerate(texts, 100)]
@@ -44,7 +45,9 @@ def definition(name: str) -> dict:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_fragments_give_the_ids_of_whole_texts(name):
     tokenizer, texts = load_tokenizer(json.dumps(definition(name))), pa.array(TEXTS)
-    ids = [*tokenizer.encode(texts[:1_500]).to_pylist(), *tokenizer.encode(texts[1_500:]).to_pylist()]
+    ids = [
+        *tokenizer.encode(texts[:1_500]).to_pylist(), *tokenizer.encode(texts[1_500:]).to_pylist()
+    ]
     assert ids == [*map(library_encoder(name), TEXTS)]
 
 
@@ -106,11 +109,13 @@ def test_broken_input_has_a_defined_result(spark):
     assert [row[0] for row in decoded.collect()] == [b"!!", b"", None, None, None, None]
     # Deliberately invalid UTF-8, made up for the test.
     invalid = spark.sql("SELECT string(X'61FF') AS text")
-    assert codec.round_trip(invalid).first().decoded == "a�".encode()
+    assert codec.round_trip(invalid).first().decoded == "a\ufffd".encode()
 
 
 def test_a_whole_pre_token_wins_over_merges_that_cannot_reach_it():
-    vocabulary = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"xyz": 300, b"aa": 256})
+    vocabulary = Vocabulary(
+        {bytes([byte]): byte for byte in range(256)} | {b"xyz": 300, b"aa": 256}
+    )
     assert vocabulary.encode(b"xyz") == [300]
     assert vocabulary.encode(b"xyzaaa") == [*b"xyz", 256, *b"a"]
 
