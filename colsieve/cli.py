@@ -21,7 +21,7 @@ from colsieve.models.onnx import onnx_model
 from colsieve.operators.report import MODEL_BAND, PATTERN_BAND
 from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE
 from colsieve.scan import scan_tables
-from colsieve.sources.catalog import FolderCatalog, SessionCatalog
+from colsieve.sources.catalog import Catalog, FolderCatalog, SessionCatalog
 from colsieve.sources.shared import job_folder
 
 
@@ -56,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--sample-size", type=int, default=DEFAULT_SAMPLE_SIZE, help="rows per table")
     option("--all-rows", action="store_true", help="scan every row")
     option("--any-rows", action="store_true", help="sample the rows that are quickest to read")
+    option("--key-column", help="sample by this column, in the tables that have it")
+    option("--seed", type=int, help="draw a random sample with this seed, whatever the keys")
     models = scan.add_mutually_exclusive_group()
     models.add_argument("--lexicon", help="also tag the names in this Parquet table")
     models.add_argument("--model-dir", help="also tag names with this ONNX model")
@@ -75,17 +77,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see 'colsieve jobs'")
     run.add_argument("data_dir", help="the folder with the <table>.parquet inputs")
     run.add_argument("--set", metavar="NAME=VALUE", help="a keyword argument of the job", **pairs)
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--root", help="scan the Parquet tables in ROOT/catalog/schema instead")
+    source.add_argument("--spark-catalog", action="store_true", help="scan Spark's tables instead")
     run.add_argument("--write", metavar="FOLDER", help="write the result to a new Parquet folder")
     return parser
 
 
 def _scan(args: argparse.Namespace) -> None:
     spark = _session(args)
-    catalog = FolderCatalog(spark, args.root) if args.root else SessionCatalog(spark)
+    catalog = _catalog(spark, args)
     sample_size = None if args.all_rows else args.sample_size
-    scan = scan_tables(
-        catalog, args.tables, _detector(spark, args), sample_size, repeatable=not args.any_rows
-    ).materialized()
+    sampling = {"key_column": args.key_column, "seed": args.seed, "repeatable": not args.any_rows}
+    scan = scan_tables(catalog, args.tables, _detector(spark, args), sample_size, **sampling)
     if args.output_dir or args.save_as:
         scan.save(job_folder(spark, "scan", args.output_dir), args.save_as)
     band = MODEL_BAND if args.names_only else PATTERN_BAND
@@ -93,6 +97,13 @@ def _scan(args: argparse.Namespace) -> None:
     if not scan.failures().isEmpty():
         print("The detector failed on values of these columns:")
         scan.failures().show(args.show, truncate=False)
+    if not scan.unreadable().isEmpty():
+        print("These tables could not be read:")
+        scan.unreadable().show(args.show, truncate=False)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
+    return FolderCatalog(spark, args.root) if args.root else SessionCatalog(spark)
 
 
 def _detector(spark: SparkSession, args: argparse.Namespace) -> Detector:
@@ -133,6 +144,8 @@ def _list_jobs(_args: argparse.Namespace) -> None:
 
 def _run_job(args: argparse.Namespace) -> None:
     options = {name: _literal(value) for name, value in args.set}
+    if args.root or args.spark_catalog:
+        options["catalog"] = _catalog(_session(args), args)
     job = all_jobs()[args.job]
     try:
         inspect.signature(job).bind(None, args.data_dir, **options)

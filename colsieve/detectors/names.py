@@ -31,7 +31,11 @@ LabelGroups = Sequence[tuple[Collection[str], Collection[str]]]
 
 @dataclass(frozen=True)
 class NameDetector(Detector):
-    """Keeps the spans whose label a supported entity accepts and whose score is high enough."""
+    """Keeps the spans whose label a supported entity accepts and whose score is high enough.
+
+    Where a method gives a row per span, a text that the model failed on has one row with only its
+    ``error``.
+    """
 
     model: NameModel
     supported_entities: Sequence[str] = SUPPORTED_ENTITIES
@@ -49,17 +53,26 @@ class NameDetector(Detector):
         found = F.expr(f"IF(size(spans) > 0, {hits}, {sql.empty(DETECTION)})")
         return self.model.tag(frame, text).withColumn("hits", found).drop("spans")
 
+    def locate(self, frame: DataFrame, text: Column) -> DataFrame:
+        """Add ``error`` and ``names``: the type, score and position of each kept span."""
+        entity_type = self._entity_type("s.ner_label")
+        name = f"struct({entity_type} AS entity_type, s.score, s.start_pos, s.end_pos)"
+        names = F.expr(f"transform({self._accepted(self.supported_entities)}, s -> {name})")
+        return self.model.tag(frame, text).withColumn("names", names).drop("spans")
+
     def extract(self, frame: DataFrame, text: Column) -> DataFrame:
         """One row per kept span: the span's fields and its ``entity_type``."""
-        spans = unnest(self.model.tag(frame, text).drop("error"), "spans")
-        kept = spans.where(self._accepts(self.supported_entities, "ner_label", "score"))
-        return kept.withColumn("entity_type", F.expr(self._entity_type("ner_label")))
+        accepted = F.expr(self._accepted(self.supported_entities))
+        tagged = self.model.tag(frame, text).withColumn("spans", accepted)
+        spans = unnest(tagged, "spans", keep_failed=True)
+        return spans.withColumn("entity_type", F.expr(self._entity_type("ner_label")))
 
     def distinct_names(self, frame: DataFrame, text: Column) -> DataFrame:
         """One row for each different ``term`` and ``entity_type`` among a text's kept spans."""
         name = f"struct({self._entity_type('s.ner_label')} AS entity_type, s.span_text AS term)"
         names = f"array_distinct(transform({self._accepted(self.supported_entities)}, s -> {name}))"
-        return unnest(self.model.tag(frame, text).withColumn("spans", F.expr(names)), "spans")
+        tagged = self.model.tag(frame, text).withColumn("spans", F.expr(names))
+        return unnest(tagged, "spans", keep_failed=True)
 
     def explain(
         self, frame: DataFrame, text: Column, entities: Sequence[str] | None = None
@@ -71,9 +84,9 @@ class NameDetector(Detector):
         supported = self.supported_entities
         served = [entity for entity in entities or supported if entity in supported]
         ordered = F.expr(sql.concat((self._accepted([entity]) for entity in served), SPAN))
-        tagged = self.model.tag(frame, text).drop("error").withColumn("spans", ordered)
+        tagged = self.model.tag(frame, text).withColumn("spans", ordered)
         name = sql.string(self.model.name)
-        return unnest(tagged, "spans", number="result_no").selectExpr(
+        return unnest(tagged, "spans", number="result_no", keep_failed=True).selectExpr(
             "*",
             f"{self._entity_type('ner_label')} AS entity_type",
             f"""struct(

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from colsieve.detectors.base import DETECTION, Detector, as_float32
 from colsieve.detectors.recognizer import Recognizer
 from colsieve.functions import sql
-from colsieve.functions.matching import TEXT, may_match, screen
+from colsieve.functions.matching import TEXT, failure, may_match, screen
 from colsieve.operators.reshape import unnest, where_computed
 
 CONTEXT_BOOST = 0.35
 CONTEXT_WORD_COUNT = 5
 
 _SOURCE = "recognizer_name: string, entity_type: string, score: float"
-_NO_ERROR = "string(NULL)"
 
 _Sql = Callable[[Recognizer], str]
 
@@ -25,15 +24,16 @@ _Sql = Callable[[Recognizer], str]
 class PatternDetector(Detector):
     """Finds the hits of regexes and deny lists. Every recognizer works alone.
 
-    The expressions cannot fail on a value: check digits are total, broken UTF-8 is read with
-    replacement characters, and repeats are safe at any length. ``error`` is therefore always null.
+    Regexes run in the JVM, where nothing can fail on a value, if they are safe there at any length.
+    The others, such as open-ended repeats of ambiguous groups, run in Python, where a search can
+    time out. ``detect`` and ``find`` report that as the value's ``error``; the other methods have
+    no such column and raise it.
     """
 
-    can_fail = False
-
     def __init__(self, recognizers: Iterable[Recognizer]):
         self.recognizers = [recognizer for recognizer in recognizers if recognizer.matcher]
         self._matchers = [recognizer.matcher for recognizer in self.recognizers]
+        self.can_fail = failure(self._matchers) is not None
 
     @property
     def entity_types(self) -> list[str]:
@@ -56,7 +56,7 @@ class PatternDetector(Detector):
             gate = [f"array_contains({wanted}, {sql.string(entity_type)})"] if wanted else []
             cases = [(sql.all_of([*gate, r.fires()]), _detection(r)) for r in recognizers]
             found.append(sql.first_element(cases, DETECTION))
-        return self._add(frame, text, detections=self._gather(found, DETECTION), error=_NO_ERROR)
+        return self._add_or_fail(frame, text, "detections", found)
 
     def find(self, frame: DataFrame, text: Column) -> DataFrame:
         in_order = sorted(self.recognizers, key=lambda r: (r.entity_type, r.score))
@@ -64,7 +64,7 @@ class PatternDetector(Detector):
             f"array_repeat({_detection(r)}, IF({r.occurs()}, size({r.hits()}), 0))"
             for r in in_order
         )
-        return self._add(frame, text, hits=self._gather(repeats, DETECTION), error=_NO_ERROR)
+        return self._add_or_fail(frame, text, "hits", repeats)
 
     def detect_in_context(
         self,
@@ -179,6 +179,15 @@ class PatternDetector(Detector):
         added = (f"{expression} AS {name}" for name, expression in columns.items())
         return screen(frame, text, self._matchers).selectExpr(*kept, *added)
 
+    def _add_or_fail(
+        self, frame: DataFrame, text: Column, name: str, arrays: Iterable[str]
+    ) -> DataFrame:
+        """Add ``error``, and as ``name`` the arrays of detections of the texts that have none."""
+        found, error = self._gather(arrays, DETECTION), failure(self._matchers)
+        if error:
+            found = f"IF({error} IS NULL, {found}, {sql.empty(DETECTION)})"
+        return self._add(frame, text, **{name: found}, error=error or "string(NULL)")
+
     def _gather(self, arrays: Iterable[str], element: str) -> str:
         """SQL: the arrays in one. None is computed for a text that the screen has cleared."""
         joined = sql.concat(arrays, element)

@@ -12,8 +12,6 @@ from colsieve.functions import checksums, sql
 from colsieve.functions.jvm_regex import InvalidRegex
 from colsieve.functions.matching import TEXT, Matcher
 
-MAX_TERMS = 100_000
-
 _log = logging.getLogger(__name__)
 
 
@@ -21,8 +19,8 @@ _log = logging.getLogger(__name__)
 class Recognizer:
     """Finds one entity type, by a regex with an optional check digit or by a list of terms.
 
-    The terms become part of the query. For longer lists than ``MAX_TERMS``, use the join in
-    ``operators.mentions``.
+    The terms become part of the query. A list that grows with the data is better joined to the
+    texts, by ``operators.mentions.term_matches``.
     """
 
     recognizer_name: str
@@ -41,8 +39,6 @@ class Recognizer:
         """``None`` if nothing can match: the regex is invalid, or there is no regex and no term."""
         if self.regex is None:
             terms = [term for term in self.deny_list or () if term]
-            if len(terms) > MAX_TERMS:
-                raise ValueError(f"a deny list can hold at most {MAX_TERMS:,} terms")
             return Matcher.of_terms(terms) if terms else None
         try:
             return Matcher.of_regex(self.regex)

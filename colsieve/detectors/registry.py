@@ -13,11 +13,10 @@ from colsieve.detectors.patterns import PatternDetector
 from colsieve.detectors.predefined import PREDEFINED
 from colsieve.detectors.recognizer import Recognizer
 from colsieve.functions import sql
+from colsieve.limits import DENY_TERMS, RECOGNIZERS
 from colsieve.sources.schemas import SCHEMAS
 from colsieve.sources.settings import read_settings, settings_table
 
-MAX_RECOGNIZERS = 2_000
-
 
 class Registry:
     """An immutable set of recognizers with unique names."""
@@ -50,7 +49,9 @@ class Registry:
 
     @cached_property
     def recognizers(self) -> list[Recognizer]:
-        rows = read_settings(self.table, MAX_RECOGNIZERS, "recognizers")
+        rows = read_settings(self.table, RECOGNIZERS)
+        longest_list = max((len(row.deny_list or ()) for row in rows), default=0)
+        DENY_TERMS.enforce(self.table.sparkSession, longest_list)
         return [Recognizer(**row.asDict()) for row in sorted(rows, key=lambda r: r.recognizer_name)]
 
     def detector(

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from colsieve.functions import sql
 from colsieve.functions.jvm_regex import InvalidRegex
-from colsieve.functions.matching import SCREENED, TEXT, Matcher, may_match, screen
+from colsieve.functions.matching import SCREENED, SEARCHED, TEXT, Matcher, may_match, screen
+from colsieve.limits import RULES
 from colsieve.sources.schemas import SCHEMAS
 from colsieve.sources.settings import read_settings, settings_table
 
-MAX_RULES = 2_000
-
 _log = logging.getLogger(__name__)
 
 
@@ -99,22 +98,20 @@ class RuleSet:
 
     def self_check(self) -> DataFrame:
         """Try every rule on its own examples, with the very expressions that a scan would use."""
+        matchers = self._compiled[0]
         matches = sql.any_of(
-            f"(rule_id = {rule_id} AND {matcher.occurs('example')})"
-            for rule_id, matcher in self._compiled[0].items()
+            f"(rule_id = {n} AND {m.occurs(m.subject)})" for n, m in matchers.items()
         )
         invalid = sql.any_of(f"rule_id = {rule_id}" for rule_id in self.invalid)
-        examples = self.table.selectExpr(
-            "rule_id",
-            f"{invalid} AS invalid",
-            "array_compact(coalesce(match_example, array())) AS wanted",
-            "array_compact(coalesce(nomatch_example, array())) AS unwanted",
+        lists = "stack(2, true, match_example, false, nomatch_example) AS (wanted, examples)"
+        examples = self.table.selectExpr("rule_id", lists).select("*", F.explode_outer("examples"))
+        tried = screen(examples, F.col("col"), matchers.values()).selectExpr(
+            "rule_id", "wanted", f"IF({TEXT} IS NULL, NULL, {matches}) AS matched"
         )
-        counted = examples.selectExpr(
-            "rule_id",
-            "size(wanted) + size(unwanted) AS example_count",
-            f"IF(invalid, NULL, size(filter(wanted, example -> NOT {matches}))) AS missed_count",
-            f"IF(invalid, NULL, size(filter(unwanted, example -> {matches}))) AS false_match_count",
+        counted = tried.groupBy("rule_id").agg(
+            F.expr("int(count(matched)) AS example_count"),
+            F.expr(f"IF({invalid}, NULL, int(count_if(wanted > matched))) AS missed_count"),
+            F.expr(f"IF({invalid}, NULL, int(count_if(matched > wanted))) AS false_match_count"),
         )
         status = """CASE
             WHEN missed_count IS NULL THEN 'invalid'
@@ -135,12 +132,12 @@ class RuleSet:
         matched = sql.elements(cases, element)
         rules = F.expr(f"IF({may_match(matchers.values())}, {matched}, {sql.empty(element)})")
         screened = screen(values, F.col(sql.name(text)), matchers.values())
-        return screened.withColumn("rules", rules).drop(TEXT, SCREENED)
+        return screened.withColumn("rules", rules).drop(TEXT, SCREENED, SEARCHED)
 
     @cached_property
     def _rules(self) -> list[Row]:
         definitions = self.table.select("rule_id", "origin", "rule_name", "definition")
-        return read_settings(definitions, MAX_RULES, "rules")
+        return read_settings(definitions, RULES)
 
     @cached_property
     def _compiled(self) -> tuple[dict[int, Matcher], dict[int, str]]:

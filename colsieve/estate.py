@@ -15,7 +15,8 @@ from colsieve.models.tagger import NameModel
 from colsieve.operators.intervals import marks_of
 from colsieve.operators.reshape import values_to_scan
 from colsieve.sources import parquet
-from colsieve.sources.catalog import FolderCatalog
+from colsieve.sources.catalog import Catalog, FolderCatalog
+from colsieve.sources.files import Files
 from colsieve.sources.schemas import SCHEMAS
 
 CRM_TABLES = "retail.crm.*"
@@ -25,7 +26,8 @@ MEMBER_TABLE = "retail.crm.member_snapshots"
 IS_STRING_COLUMN = r"(data_type RLIKE r'(?i)\Astring\z')"
 HARMLESS = "NONE"
 
-# The catalog and schema that each table of the folder belongs to.
+# The catalog and schema that each table of the folder belongs to, and those of any further ones.
+OTHER_TABLES = ("folder", "other")
 LAYOUT = {
     ("retail", "crm"): (
         "member_snapshots",
@@ -54,11 +56,15 @@ LAYOUT = {
 
 
 class Estate:
-    """One folder of ``<table>.parquet``: tables to scan, extracts in long form, and settings."""
+    """One folder of ``<table>.parquet``: tables to scan, extracts in long form, and settings.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With a ``catalog``, the tables to scan are taken from there instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, catalog: Catalog | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._catalog = catalog
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -90,8 +96,13 @@ class Estate:
         return marks_of(self.read("labeled_texts"))
 
     @cached_property
-    def catalog(self) -> FolderCatalog:
-        return FolderCatalog(self.spark, self.data_dir, LAYOUT)
+    def catalog(self) -> Catalog:
+        if self._catalog is not None:
+            return self._catalog
+        files = (name.rpartition(".") for name in Files(self.spark).children(self.data_dir))
+        others = {name for name, _, kind in files if kind == "parquet"}
+        layout = LAYOUT | {OTHER_TABLES: others.difference(SCHEMAS, *LAYOUT.values())}
+        return FolderCatalog(self.spark, self.data_dir, layout)
 
     @cached_property
     def registry(self) -> Registry:

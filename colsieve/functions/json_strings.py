@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 
 
 def json_strings(document: Column | str) -> Column:
@@ -38,12 +39,43 @@ def _read(decoder: json.JSONDecoder, text: str | None) -> tuple[list, str | None
     if text is None:
         return [], None
     try:
-        document = decoder.decode(text)
-    except (ValueError, RecursionError):
+        document = _decode(decoder, text)
+    except ValueError:
         return [], "not valid JSON"
     return (list(_walk(document)), None) if isinstance(document, dict) else ([], "not an object")
 
 
+def _decode(decoder: json.JSONDecoder, text: str):
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _decode_inside_out(decoder, text)
+
+
+def _decode_inside_out(decoder: json.JSONDecoder, text: str):
+    """Decode each object or array on its own as it closes, with ``[n]`` for the n-th one so far."""
+    decoded, open_texts, position = [], [[]], 0
+
+    def resolved(value):
+        return decoded[int(value[0])] if isinstance(value, list) else value
+
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in "[{":
+            open_texts[-1].append(text[position : token.start()])
+            open_texts.append([])
+            position = token.start()
+        elif token[0] in "]}" and len(open_texts) > 1:
+            node = decoder.decode("".join([*open_texts.pop(), text[position : token.end()]]))
+            for place in list(node) if isinstance(node, dict) else range(len(node)):
+                node[place] = resolved(node[place])
+            open_texts[-1].append(f"[{len(decoded)}]")
+            decoded.append(node)
+            position = token.end()
+    if len(open_texts) > 1:
+        raise ValueError("a bracket is never closed")
+    return resolved(decoder.decode("".join([*open_texts[0], text[position:]])))
+
+
 def _walk(document: dict) -> Iterator[tuple[str, str]]:
     pending = [("$", document)]
     while pending:

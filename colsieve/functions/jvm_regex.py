@@ -2,12 +2,14 @@ r"""Restate a Python regex for the JVM engine behind Spark's regex functions.
 
 Recognizers and rules are written in Python's syntax with ASCII classes. Passed to Spark unchanged
 they would misbehave: the JVM's ``\b`` takes accented and Chinese letters for word characters, and
-a group that repeats a few thousand times overflows the executor's stack. The translation also
-notes what every match must contain, which lets a scan skip most texts cheaply.
+a group that repeats a few thousand times overflows the executor's stack. The translation notes
+how deep a match can take the stack, so that unsafe regexes can be left to Python, and what every
+match must contain, which lets a scan skip most texts cheaply.
 """
 
 from __future__ import annotations
 
+import math
 import operator
 import re
 import string
@@ -43,6 +45,9 @@ _REPEAT_MODES = {op.MAX_REPEAT: "", op.MIN_REPEAT: "?", op.POSSESSIVE_REPEAT: "+
 _FLAGS = {"i": re.IGNORECASE, "m": re.MULTILINE, "s": re.DOTALL}
 _WIDEST_LISTED_RANGE = 256
 _LAST_SINGLE_UNIT = 0xFFFF
+_ONE_CHARACTER = (op.LITERAL, op.NOT_LITERAL, op.IN, op.ANY)
+_FRAMES_PER_GROUP = 3
+_SAFE_FRAMES = 2_000
 
 
 class InvalidRegex(ValueError):
@@ -56,6 +61,7 @@ class Piece:
     ``first`` holds the characters a non-empty match can start with (``None``: unknown), and
     ``literals`` the strings that every match contains, with how often. ``spaced`` says that a match
     may hold a space, ``looks_back`` that it depends on more than a word boundary before it.
+    ``frames`` bounds the stack that the JVM needs for a match.
     """
 
     source: str
@@ -64,6 +70,12 @@ class Piece:
     literals: Counter[str] = field(default_factory=Counter)
     spaced: bool = False
     looks_back: bool = False
+    frames: float = 1
+
+    @property
+    def is_safe(self) -> bool:
+        """Whether the JVM finds the exact matches in a text of any length."""
+        return self.frames <= _SAFE_FRAMES
 
 
 def translate(regex: str) -> tuple[Piece, list[Piece]]:
@@ -111,7 +123,8 @@ def _pieces(nodes, captures: bool) -> list[Piece]:
 
 
 def _joined(pieces: list[Piece]) -> Piece:
-    return reduce(lambda tail, head: _followed_by(head, tail), reversed(pieces), Piece(""))
+    nothing = Piece("", frames=0)
+    return reduce(lambda tail, head: _followed_by(head, tail), reversed(pieces), nothing)
 
 
 def _sequence(nodes, captures: bool) -> Piece:
@@ -129,6 +142,7 @@ def _followed_by(head: Piece, tail: Piece) -> Piece:
         head.literals + tail.literals,
         head.spaced or tail.spaced,
         head.looks_back or tail.looks_back,
+        head.frames + tail.frames,
     )
 
 
@@ -151,14 +165,16 @@ def _node(kind, value, captures: bool) -> Piece:
             number, flags_on, flags_off, nodes = value
             body = _with_flags(_sequence(nodes, captures), flags_on, flags_off)
             opening = f"(?<g{number}>" if captures and number else "(?:"
-            return replace(body, source=f"{opening}{body.source})")
+            frames = body.frames + _FRAMES_PER_GROUP
+            return replace(body, source=f"{opening}{body.source})", frames=frames)
         case op.ATOMIC_GROUP:
             body = _sequence(value, captures)
             return replace(body, source=f"(?>{body.source})")
         case op.ASSERT | op.ASSERT_NOT:
             behind, body = value[0] < 0, _sequence(value[1], captures)
             source = f"(?{'<' if behind else ''}{'=' if kind is op.ASSERT else '!'}{body.source})"
-            return Piece(source, looks_back=body.looks_back or (behind and source != WORD_START))
+            looks_back = body.looks_back or (behind and source != WORD_START)
+            return Piece(source, looks_back=looks_back, frames=body.frames + _FRAMES_PER_GROUP)
         case op.GROUPREF:
             return Piece(rf"\k<g{value}>", first=None, spaced=True)
     raise InvalidRegex(f"unsupported construct: {kind}")
@@ -188,27 +204,61 @@ def _alternatives(options: list[Piece]) -> Piece:
         reduce(operator.and_, (option.literals for option in options)),
         any(option.spaced for option in options),
         any(option.looks_back for option in options),
+        max(option.frames for option in options) + _FRAMES_PER_GROUP,
     )
 
 
 def _repeat(kind, low: int, high: int, nodes, captures: bool) -> Piece:
     body = _sequence(nodes, captures)
-    one_character = len(nodes) == 1 and nodes[0][0] in (op.LITERAL, op.NOT_LITERAL, op.IN, op.ANY)
+    one_character = len(nodes) == 1 and nodes[0][0] in _ONE_CHARACTER
     unit = body.source if one_character else f"(?:{body.source})"
     endless = high is op.MAXREPEAT
-    if endless and kind is op.MAX_REPEAT and body.shortest and not (one_character or captures):
+    may_be_blocked = endless and kind is op.MAX_REPEAT and not (one_character or captures)
+    if may_be_blocked and body.shortest and _has_one_reading(nodes):
         # The JVM keeps stack frames for every turn of a group. Taking the turns in blocks leaves
-        # one set of frames per block, and the last 64 turns can still be taken back one by one.
-        turn = f"(?>{body.source})"
+        # one set of frames per block. Only the last turn can end early, and it is not in a block.
+        turn, turns = f"(?>{body.source})", low + 128
         source = f"{unit}{{{low}}}" if low else ""
-        source += f"(?:{turn}{{4096}})*(?:{turn}{{64}}){{0,63}}{unit}{{0,64}}"
+        source += f"(?:{turn}{{262144}})*(?:{turn}{{4096}}){{0,63}}(?:{turn}{{64}}){{0,63}}"
+        source += f"{unit}{{0,64}}"
     else:
         # The JVM leaves a repeat after an empty turn, even if further turns are required.
         spelled_out = 0 if body.shortest or captures else low
         most = "" if endless else high - spelled_out
         source = unit * spelled_out + f"{unit}{{{low - spelled_out},{most}}}{_REPEAT_MODES[kind]}"
+        turns = high if not endless else 1 if one_character else math.inf
     literals = +Counter({text: low * copies for text, copies in body.literals.items()})
-    return replace(body, source=source, shortest=low * body.shortest, literals=literals)
+    frames = max(turns, 1) * (body.frames + (0 if one_character else _FRAMES_PER_GROUP))
+    return replace(
+        body, source=source, shortest=low * body.shortest, literals=literals, frames=frames
+    )
+
+
+def _has_one_reading(nodes) -> bool:
+    """Whether a turn that another one follows can only end where its first match does.
+
+    That is so if all turns are equally long, or if the turn is a row of greedy runs none of which
+    could leave a character to what follows it.
+    """
+    shortest, longest = nodes.getwidth()
+    if shortest == longest:
+        return True
+    if len(nodes) == 1 and nodes[0][0] is op.SUBPATTERN:
+        return _has_one_reading(nodes[0][1][-1])
+    runs = []
+    for kind, value in nodes:
+        low, high, inner = value if kind is op.MAX_REPEAT else (1, 1, [(kind, value)])
+        chars = len(inner) == 1 and inner[0][0] in _ONE_CHARACTER and _sequence(inner, False).first
+        if not chars:
+            return False
+        runs.append((low, high, {char.lower() for char in chars}))
+    for at, (low, high, chars) in enumerate(runs):
+        for required, _, following in (runs[at + 1 :] + runs) if low < high else ():
+            if chars & following:
+                return False
+            if required:
+                break
+    return True
 
 
 def _with_flags(piece: Piece, flags_on: int, flags_off: int = 0) -> Piece:

@@ -7,19 +7,23 @@ therefore makes one pass for all matchers together, and each of them then reads
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from colsieve.functions import jvm_regex, sql
 from colsieve.functions.jvm_regex import WORD_BOUNDARY, WORD_START, Piece
+from colsieve.functions.python_regex import DEFAULT_SECONDS, SECONDS_SETTING, search_in_python
 
 # The columns that ``screen`` adds.
 TEXT = "_text"
 SCREENED = "_screened"
+SEARCHED = "_searched"
 
 _FLAT_ALTERNATIVES = 8
 _USEFUL_RARITY = 2
@@ -41,6 +45,8 @@ class Matcher:
     def of_regex(cls, regex: str) -> Matcher:
         """Match a Python regex with ASCII classes; raises ``InvalidRegex`` if it is none."""
         whole, endings = jvm_regex.translate(regex)
+        if not whole.is_safe:
+            return PythonMatcher(whole, None, regex)
         return cls(whole, min(endings, key=_commonness, default=None))
 
     @classmethod
@@ -91,7 +97,44 @@ class Matcher:
         return tests
 
 
-def screen(frame: DataFrame, text: Column, matchers: Iterable[Matcher]) -> DataFrame:
+@dataclass(frozen=True)
+class PythonMatcher(Matcher):
+    """A regex that could overflow the JVM's stack. It reads what ``screen`` has found in Python.
+
+    Where that search has a ``failure``, these expressions raise it rather than report no match.
+    """
+
+    pattern: str
+
+    @property
+    def name(self) -> str:
+        return f"regex_{sha256(self.pattern.encode()).hexdigest()[:16]}"
+
+    def could_occur(self, text: str) -> str:
+        """Whether the text has the literals that every match has."""
+        return sql.all_of(self._byte_search(text))
+
+    def occurs(self, text: str) -> str:
+        return f"(size({self.matches(text)}) > 0)"
+
+    def matches(self, text: str) -> str:
+        return self._found("matches")
+
+    def gaps(self, text: str) -> str:
+        return self._found("gaps")
+
+    def _found(self, field: str) -> str:
+        found = f"coalesce({SEARCHED}.{self.name}.{field}, {sql.empty('string')})"
+        raised = f"raise_error(concat('a regex search failed: ', {SEARCHED}.error))"
+        return f"IF({SEARCHED}.error IS NULL, {found}, {raised})"
+
+
+def failure(matchers: Iterable[Matcher]) -> str | None:
+    """SQL: why the search of a screened text failed, or null. ``None`` if it never can."""
+    return f"{SEARCHED}.error" if any(isinstance(m, PythonMatcher) for m in matchers) else None
+
+
+def screen(frame: DataFrame, text: Column, matchers: Collection[Matcher]) -> DataFrame:
     """Add the text as ``TEXT``, and as ``SCREENED`` without the words before the first cue.
 
     No match starts in those words, so a matcher with a cue finds the same in both columns. Most
@@ -104,7 +147,13 @@ def screen(frame: DataFrame, text: Column, matchers: Iterable[Matcher]) -> DataF
     word_start = f"_cue - octet_length(substring_index({before}, ' ', -1))"
     rest = f"IF(_cue > 0, string(substr(binary({TEXT}), {word_start})), '')"
     located = frame.withColumn(TEXT, text).selectExpr("*", f"{first_cue} AS _cue")
-    return located.selectExpr("* EXCEPT (_cue)", f"{rest} AS {SCREENED}")
+    screened = located.selectExpr("* EXCEPT (_cue)", f"{rest} AS {SCREENED}")
+    if not (unsafe := [matcher for matcher in matchers if isinstance(matcher, PythonMatcher)]):
+        return screened
+    worth_it = F.expr(f"IF({sql.any_of(m.could_occur(TEXT) for m in unsafe)}, {TEXT}, NULL)")
+    seconds = float(frame.sparkSession.conf.get(SECONDS_SETTING, str(DEFAULT_SECONDS)))
+    searched = search_in_python(worth_it, {m.name: m.pattern for m in unsafe}, seconds)
+    return screened.withColumn(SEARCHED, F.explode_outer(F.array(searched)))
 
 
 def may_match(matchers: Iterable[Matcher]) -> str:

@@ -6,3 +6,8 @@ FINDING_KEY = (*COLUMN_KEY, "entity_type")
 
 TABLE_FIELDS = ", ".join(f"{name} string" for name in TABLE_KEY)
 COLUMN_FIELDS = ", ".join(f"{name} string" for name in COLUMN_KEY)
+
+
+def shown_names(pattern: str) -> tuple[str, ...]:
+    """The names that tell apart the columns of a pattern's tables: two in one schema, else four."""
+    return COLUMN_KEY if "*" in pattern.rpartition(".")[0] else COLUMN_KEY[2:]

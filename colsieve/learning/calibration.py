@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colsieve.estate import Estate
+from colsieve.failures import set_failures_aside
 from colsieve.models.tagger import NameModel
 from colsieve.operators.intervals import match_spans
 
 
 def learned_score_calibration(
-    spark: SparkSession, data_dir: str, *, model: NameModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: NameModel | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Per entity type and score, how often the model's spans meet a mark, smoothed to never fall.
 
@@ -19,7 +24,8 @@ def learned_score_calibration(
     with the scores of other detectors.
     """
     estate = Estate(spark, data_dir)
-    finds = estate.names(model).extract(estate.marked_texts(), F.col("body"))
+    finds = estate.names(model).extract(estate.marked_texts(), F.col("body")).drop("body")
+    finds = set_failures_aside(finds, ["text_id"], output_dir)
     counts = (
         match_spans(finds, estate.marks(), ["text_id", "entity_type"])
         .where("NOT is_mark")

@@ -14,11 +14,10 @@ from colsieve.estate import Estate
 from colsieve.functions.text import ascii_lower, outline
 from colsieve.keys import COLUMN_KEY
 from colsieve.learning.training import fit, held_out, in_stable_order, save_model
+from colsieve.limits import LABELS
 from colsieve.sources.settings import read_settings
 from colsieve.sources.shared import job_folder, materialize
 
-MAX_LABELS = 500
-
 _TRAIT_BUCKETS = 1 << 16
 _SHARE_LEVELS = (0.1, 0.25, 0.5, 0.75)
 
@@ -86,7 +85,7 @@ def describe_columns(values: DataFrame, detector: PatternDetector) -> DataFrame:
 
 def train_classifier(columns: DataFrame) -> PipelineModel | None:
     """Fit a classifier to described columns with a ``steward_label``; ``None`` if there is none."""
-    distinct = read_settings(columns.select("steward_label").distinct(), MAX_LABELS, "labels")
+    distinct = read_settings(columns.select("steward_label").distinct(), LABELS)
     labels = sorted(row.steward_label for row in distinct)
     if not labels:
         return None

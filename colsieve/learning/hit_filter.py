@@ -16,7 +16,7 @@ from colsieve.learning.training import fit, held_out, in_stable_order, save_mode
 from colsieve.operators.intervals import match_spans
 from colsieve.sources.shared import job_folder, materialize
 
-_SURROUNDINGS = 48
+_WORDS_BEFORE = 3
 _RANKING_STEPS = 1_000
 
 
@@ -53,12 +53,14 @@ def learned_hit_filter(
 def describe_hits(texts: DataFrame, detector: PatternDetector) -> DataFrame:
     """The hits in each ``body``, with hashed ``traits`` of their text and of the words nearby."""
     hits = detector.locate(texts, F.col("body"), ["text_id"]).join(texts, "text_id")
-    before = ascii_lower(F.expr(f"right(left(body, start_pos), {_SURROUNDINGS})"))
-    after = ascii_lower(F.expr(f"substr(body, end_pos + 1, {_SURROUNDINGS})"))
+    backwards = F.expr("reverse(left(body, start_pos))")
+    nearest = F.regexp_extract(backwards, f"(?:[^A-Za-z]*+[A-Za-z]++){{0,{_WORDS_BEFORE}}}", 0)
+    before = F.regexp_extract_all(ascii_lower(F.reverse(nearest)), F.lit("[a-z]+"), 0)
+    after = F.regexp_extract(F.expr("substr(body, end_pos + 1)"), "[A-Za-z]+", 0)
     described = hits.withColumns(
         {
-            "before": F.reverse(F.regexp_extract_all(before, F.lit("[a-z]+"), 0)),
-            "after": F.regexp_extract(after, "[a-z]+", 0),
+            "before": F.reverse(before),
+            "after": ascii_lower(after),
             "shape": shape("hit_text"),
         }
     )
@@ -69,7 +71,7 @@ def describe_hits(texts: DataFrame, detector: PatternDetector) -> DataFrame:
         *(f"left(hit_text, {length})" for length in (1, 2, 4, 7, 12)),
         "right(hit_text, 4)",
         "regexp_extract(hit_text, '(?:@|//)([^/]*)', 1)",
-        *(f"get(before, {distance})" for distance in range(3)),
+        *(f"get(before, {distance})" for distance in range(_WORDS_BEFORE)),
         "after",
     )
     hashed = ", ".join(f"hash(entity_type, {n}, {trait})" for n, trait in enumerate(traits))

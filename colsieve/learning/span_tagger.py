@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from colsieve.detectors.names import NameDetector
 from colsieve.estate import CRM_TABLES, Estate
+from colsieve.failures import set_failures_aside
 from colsieve.keys import FINDING_KEY
 from colsieve.learning.training import fit, held_out, in_stable_order, save_model
 from colsieve.models.linear import (
@@ -28,6 +29,7 @@ from colsieve.models.linear import (
 from colsieve.models.tagger import NameModel
 from colsieve.operators.intervals import marks_of
 from colsieve.scan import scan_tables
+from colsieve.sources.catalog import Catalog
 from colsieve.sources.shared import job_folder
 from colsieve.sources.stored import ModelStore
 
@@ -47,20 +49,29 @@ def learned_span_tagger(
     classifier = train_tagger(marked.where(f"NOT {held_out('text_id')}"))
     detector = as_detector(classifier)
     quality = _quality(detector, marked.where(held_out("text_id")))
-    save_model(classifier, quality, job_folder(spark, "tagger", output_dir))
-    return detector.extract(texts.drop("spans"), F.col("body")).select(*_SPAN, "score")
+    folder = job_folder(spark, "tagger", output_dir)
+    save_model(classifier, quality, folder)
+    spans = detector.extract(texts.drop("spans"), F.col("body")).select(*_SPAN, "score", "error")
+    return set_failures_aside(spans, ["text_id"], folder)
 
 
 def learned_model_scan(
-    spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: Catalog | None = None,
+    tables: str = CRM_TABLES,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_learned_model_scan",
 ) -> DataFrame:
     """Train a tagger on all marked texts and scan every row with it; save model and report."""
-    estate = Estate(spark, data_dir)
+    estate = Estate(spark, data_dir, catalog)
     folder = job_folder(spark, "tagger", output_dir)
     classifier = train_tagger(estate.read_for_scan("labeled_texts").where("spans IS NOT NULL"))
     ModelStore(spark, f"{folder}/model").save(classifier)
     scan = scan_tables(estate.catalog, tables, as_detector(classifier), sample_size=None)
-    return scan.save(folder).select(*FINDING_KEY, "scanned_values", "score", "max_score")
+    report = scan.save(folder, table_name)
+    return report.select(*FINDING_KEY, "scanned_values", "score", "max_score")
 
 
 def train_tagger(marked: DataFrame) -> LogisticRegressionModel:

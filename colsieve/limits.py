@@ -30,3 +30,9 @@ ROWS_PER_KEY = Limit("spark.colsieve.rowsPerKey", 200_000, "rows of one join key
 
 # Beyond the others, it is refused.
 RECIPE_BYTES = Limit("spark.colsieve.maxRecipeBytes", 256 << 20, "bytes of a model to broadcast")
+DENY_TERMS = Limit("spark.colsieve.maxDenyTerms", 100_000, "terms in one deny list")
+LEXICON_TERMS = Limit("spark.colsieve.maxLexiconTerms", 1_000_000, "lexicon terms")
+RECOGNIZERS = Limit("spark.colsieve.maxRecognizers", 2_000, "recognizers")
+RULES = Limit("spark.colsieve.maxRules", 2_000, "rules")
+REQUESTS = Limit("spark.colsieve.maxRequests", 1_000, "scan requests")
+LABELS = Limit("spark.colsieve.maxLabels", 500, "labels")

@@ -9,22 +9,21 @@ from string import ascii_letters, digits
 import ahocorasick
 from pyspark.sql import DataFrame
 
+from colsieve.limits import LEXICON_TERMS
 from colsieve.models.tagger import NameModel, Span
 from colsieve.sources.settings import read_settings
 
-MAX_TERMS = 1_000_000
-
 _WORD = frozenset(ascii_letters + digits + "_")
 
 
 def lexicon_model(lexicon: DataFrame) -> NameModel:
     """A model of the table's ``term``, ``ner_label`` and ``confidence``.
 
-    Every worker holds the whole lexicon. For longer lists than ``MAX_TERMS``, use the join in
-    ``operators.mentions``.
+    Every worker holds the whole lexicon. A list that grows with the data is better joined to the
+    texts, by ``operators.mentions.term_matches``.
     """
     entries = lexicon.where("term != ''").select("term", "ner_label", "confidence")
-    rows = [tuple(row) for row in read_settings(entries, MAX_TERMS, "lexicon terms")]
+    rows = [tuple(row) for row in read_settings(entries, LEXICON_TERMS)]
     return NameModel("LexiconTagger", partial(LexiconTagger, rows))
 
 

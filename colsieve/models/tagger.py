@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsieve.functions import sql
+from colsieve.workers import once_per_worker
 
 # Start, exclusive end (both in code points), label and confidence.
 Span = tuple[int, int, str, float]
@@ -24,9 +25,9 @@ Tagger = Callable[[list[str]], Sequence[Sequence[Span]]]
 SPAN = """struct<start_pos: int, end_pos: int, span_text: string, ner_label: string,
     confidence: double, score: float>"""
 SCORE_DECIMALS = 2
-MAX_RECIPE_BYTES = 256 << 20
 
 _PORTION_BYTES = 1 << 20
+_shipping = Lock()
 
 
 @dataclass(frozen=True)
@@ -42,26 +43,22 @@ class NameModel:
     name: str
     load: Callable[[], Tagger]
     texts_per_task: int | None = None
+    _shipped: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def tag(self, frame: DataFrame, text: Column) -> DataFrame:
         """Add the raw ``spans`` of each text and the ``error`` that the tagger met there, if any.
 
         A span's ``score`` is its ``confidence`` to two decimals.
         """
-        recipe = cloudpickle.dumps(self.load)
-        if len(recipe) > MAX_RECIPE_BYTES:
-            raise ValueError(f"{self.name} is too large to broadcast; load() should read its files")
-        slot = frame.sparkSession.sparkContext.broadcast({"load": recipe})
+        loaded = self._in_workers(frame.sparkSession)
 
         @F.arrow_udf(f"struct<spans: array<{SPAN}>, error: string>")
         def tag_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            kept = slot.value
-            if "tagger" not in kept:
-                kept["tagger"] = cloudpickle.loads(kept["load"])()
+            tagger = loaded()
             for batch in batches:
                 distinct = batch.dictionary_encode()
                 portions = _portions(distinct.dictionary)
-                outcomes = [_outcomes(kept["tagger"], portion) for portion in portions]
+                outcomes = [_outcomes(tagger, portion) for portion in portions]
                 yield pa.concat_arrays(outcomes).take(distinct.indices)
 
         # Non-deterministic only so that the optimizer never copies the call into a filter.
@@ -72,6 +69,14 @@ class NameModel:
             "_outcome.error AS error",
         )
 
+    def _in_workers(self, spark: SparkSession) -> Callable[[], Tagger]:
+        """All queries of an application share one broadcast, and so one tagger in each worker."""
+        application = spark.sparkContext.applicationId
+        with _shipping:
+            if application not in self._shipped:
+                self._shipped[application] = once_per_worker(spark, self.load)
+            return self._shipped[application]
+
 
 def _portions(texts: pa.Array) -> Iterator[list[str]]:
     """Whole texts in portions of limited total size, which bounds a tagger's working memory."""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsieve.operators.joins import Lookup
+from colsieve.sources.shared import materialize
 
 # Every space has one anchor: itself with the word characters directly before and after it.
 _ANCHOR = r"r'(?<!\w)(?=(\w*+ \w*+))'"
 
+# A term with no word character next to it is always a row of whole tokens.
+_TOKEN = r"r'(?s)\w++|.'"
+
 
 def candidate_mentions(texts: DataFrame, key: str, text: str, names: DataFrame) -> DataFrame:
     """The distinct stretches of each text that could be one of ``names``, as column ``name``.
@@ -56,3 +60,38 @@ def candidate_mentions(texts: DataFrame, key: str, text: str, names: DataFrame)
         .withColumn("name", F.explode(F.expr(stretches)))
         .drop(text, "_words", "_places")
     )
+
+
+def term_matches(texts: DataFrame, key: str, text: str, terms: DataFrame) -> DataFrame:
+    """Each ``key`` whose text holds any ``term``, with the positions of its ``matches``.
+
+    These are the hits that a deny list of all terms would have: from left to right, the longest
+    term with no word character directly before or after it. Rows with the same key must be copies.
+
+    Each token is joined to the lengths of the terms that start with it, and the stretches of these
+    lengths to the terms themselves.
+    """
+    terms = Lookup(terms.where("term != ''").select("term").distinct(), ["term"])
+    split = terms.frame.selectExpr(f"regexp_extract_all(term, {_TOKEN}, 0) AS tokens")
+    shapes = split.selectExpr("tokens[0] AS token", "size(tokens) AS size")
+    openings = Lookup(shapes.distinct(), ["token"])
+    texts = materialize(texts.select(key, text).distinct())
+    tokenized = texts.selectExpr(key, f"regexp_extract_all({text}, {_TOKEN}, 0) AS tokens")
+
+    so_far = F.sum(F.length("token")).over(Window.partitionBy(key).orderBy("at"))
+    tokens = tokenized.repartition(key).selectExpr(key, "posexplode(tokens) AS (at, token)")
+    opened = openings.attach(tokens.withColumn("start_pos", so_far - F.length("token")))
+    places = opened.groupBy(key).agg(F.expr("collect_list(struct(at, size, start_pos)) AS places"))
+    neighbours = "concat_ws('', get(tokens, p.at - 1), get(tokens, p.at + p.size))"
+    alone = rf"filter(places, p -> p.at + p.size <= size(tokens) AND NOT {neighbours} RLIKE r'\w')"
+    stretch = "concat_ws('', transform(sequence(p.at, p.at + p.size - 1), n -> tokens[n]))"
+    stretches = tokenized.join(places, key).selectExpr(
+        key, f"inline(transform({alone}, p -> struct(p.start_pos, {stretch} AS term)))"
+    )
+
+    longest = terms.attach(stretches, "semi").groupBy(key, "start_pos")
+    standing = longest.agg(F.expr("start_pos + max(length(term)) AS end_pos")).groupBy(key)
+    listed = standing.agg(F.expr("sort_array(collect_list(struct(start_pos, end_pos))) AS spans"))
+    step = "IF(span.start_pos < element_at(kept, -1).end_pos, kept, concat(kept, array(span)))"
+    apart = f"aggregate(spans, slice(spans, 1, 1), (kept, span) -> {step})"
+    return listed.selectExpr(key, f"{apart} AS matches")

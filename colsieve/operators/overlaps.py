@@ -34,21 +34,24 @@ class Overlaps:
 
         First each holder is paired only with the item's lowest one. That undercounts what two nodes
         share, so every link it finds is real, and it ties a family of copies to one *hub*. Only
-        holders with different hubs are then left to be compared.
+        holders with different hubs are then left to be compared, and of these only the ones whose
+        sizes allow a link: none too small, and no two too unequal.
         """
         with_lowest = self._sets.selectExpr("explode(members) AS a", "members[0] AS b", "items")
         sure = self._links(with_lowest.where("a != b"))
         hubs = Lookup(sure.groupBy(F.expr("a AS node")).agg(F.expr("min(b) AS hub")), ["node"])
         memberships = self._sets.selectExpr("set_id", "items", "explode(members) AS node")
+        large_enough = self._sizes.attach(memberships).where(f"size >= {self._min_shared}")
         by_hub = (
-            hubs.attach(memberships, "left")
+            hubs.attach(large_enough, "left")
             .withColumn("hub", F.coalesce("hub", "node"))
             .groupBy("set_id", "items")
-            .agg(F.expr("sort_array(collect_list(struct(hub, node))) AS members"))
+            .agg(F.expr("sort_array(collect_list(struct(hub, node, size))) AS members"))
         )
-        of_lower_hubs = "slice(members.node, 1, int(array_position(members.hub, hub)) - 1)"
+        of_lower_hubs = "slice(members, 1, int(array_position(members.hub, hub)) - 1)"
+        alike = f"100 * least(size, other.size) >= {self._min_percent} * greatest(size, other.size)"
         across = by_hub.selectExpr("*", "inline(members)").selectExpr(
-            "node AS a", f"explode({of_lower_hubs}) AS b", "items"
+            "node AS a", f"explode(filter({of_lower_hubs}, other -> {alike}).node) AS b", "items"
         )
         return self._links(across).unionByName(hubs.frame.selectExpr("node AS a", "hub AS b"))
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from colsieve.functions import sql
-from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY, TABLE_KEY
+from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY, TABLE_FIELDS, TABLE_KEY
 from colsieve.sources.catalog import STRING_TYPES, Table
 from colsieve.sources.parquet import spread
+from colsieve.sources.settings import settings_table
 
 LONG_COLUMNS = (*COLUMN_KEY, "string_value")
 
@@ -52,6 +53,20 @@ def string_column_names(spark: SparkSession, tables: Sequence[Table]) -> DataFra
     return spark.sql(f"SELECT inline({_column_names(tables)})")
 
 
+def rows_as_cells(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
+    """The rows of all tables in one shape: three names, ``row_key`` and the string ``cells``."""
+    fields = "row_key string, cells array<struct<column_name: string, string_value: string>>"
+    frames = [settings_table(spark, [], f"{TABLE_FIELDS}, {fields}")]
+    for table in tables:
+        cells = ", ".join(
+            f"struct({sql.string(name)} AS column_name, string({sql.name(name)}) AS string_value)"
+            for name in table.string_columns
+        )
+        row_key = f"string({sql.name(table.key_column)}) AS row_key"
+        frames.append(table.rows.selectExpr(*_origin(table), row_key, f"array({cells}) AS cells"))
+    return union_all(frames)
+
+
 def melt_nested(table: Table) -> DataFrame:
     """A row for each non-null string inside a struct, array or map column.
 
@@ -83,14 +98,19 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def unnest(frame: DataFrame, array: str, number: str | None = None) -> DataFrame:
+def unnest(
+    frame: DataFrame, array: str, number: str | None = None, keep_failed: bool = False
+) -> DataFrame:
     """A row for each struct of an array column, its fields as columns, numbered from 1 if wanted.
 
+    With ``keep_failed``, a row that has an ``error`` instead of structs stays, with null fields.
+
     For a plain ``explode`` Spark adds a "not empty" filter and pushes it below the projection that
     builds the array, which would run the detector twice. The outer form gets no such filter.
     """
     items = frame.select("*", F.posexplode_outer(array).alias("_position", "_item"))
-    return items.where("_position IS NOT NULL").selectExpr(
+    failed = "error IS NOT NULL" if keep_failed else "false"
+    return items.where(f"_position IS NOT NULL OR {failed}").selectExpr(
         f"* EXCEPT ({array}, _position, _item)",
         *([f"_position + 1 AS {number}"] if number else []),
         "_item.*",

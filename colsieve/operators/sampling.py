@@ -29,44 +29,68 @@ _MAX_LOOKED_UP_KEYS = 1_000
 
 
 def sample_tables(
-    spark: SparkSession, tables: Sequence[Table], size: int, repeatable: bool = True
+    spark: SparkSession, tables: Sequence[Table], size: int, **options
 ) -> list[Table]:
     """``sample_table`` for many tables side by side."""
     if size < 1:
         raise ValueError(f"the sample size must be at least 1, got {size}")
-    return concurrently(spark, lambda table: sample_table(table, size, repeatable), tables)
-
-
-def sample_table(table: Table, size: int, repeatable: bool = True) -> Table:
-    """``size`` rows of a table, by the digest of its key; equal keys are ordered by their texts.
-
-    With ``repeatable=False`` any rows will do, and the read stops as soon as it has enough.
+    return concurrently(spark, lambda table: sample_table(table, size, **options), tables)
+
+
+def sample_table(
+    table: Table,
+    size: int,
+    *,
+    key_column: str | None = None,
+    seed: int | None = None,
+    repeatable: bool = True,
+) -> Table:
+    """``size`` rows of a table, by the digest of its ``key_column`` or, without that, its first.
+
+    Rows with equal keys go by a hash of their texts. If the column turns out not to identify rows,
+    as with a tenant or a date, or if there is a ``seed``, every row draws a random number instead;
+    that sample is the same while the files are. With ``repeatable=False`` any rows will do, and the
+    read stops as soon as it has enough.
     """
-    rows = table.rows
+    rows, key = table.rows, key_column if key_column in table.rows.columns else table.key_column
     if repeatable:
-        digests = digest(sql.name(table.key_column))
-        rows = _candidate_rows(table, size).withColumn("_digest", digests)
-        rows = rows.orderBy("_digest", *map(sql.name, table.string_columns))
+        keyed = _candidate_rows(table, key, size) if seed is None else None
+        if keyed is None:
+            rows = rows.withColumn("_order", F.rand(seed or 0))
+        else:
+            content = F.xxhash64(F.lit(0), *map(sql.name, table.string_columns))
+            rows = keyed.withColumn("_order", F.struct(digest(sql.name(key)), content))
+        rows = rows.orderBy("_order")
     # Without a shuffle of these few rows, Spark would read a union of small tables in one task.
-    return replace(table, rows=rows.limit(size).drop("_digest").hint("rebalance"), coarse=True)
+    return replace(table, rows=rows.limit(size).drop("_order").hint("rebalance"), coarse=True)
 
 
-def _candidate_rows(table: Table, size: int) -> DataFrame:
-    """Of a large table, only the rows with the first ``size`` keys.
+def _candidate_rows(table: Table, column: str, size: int) -> DataFrame | None:
+    """Rows among which are those with the first ``size`` keys, or ``None`` if the column is no key.
 
-    These keys are found from the key column alone. As a filter of equalities they reach the file
-    scan, which skips the texts of all row groups and pages that hold none of them.
+    These keys are found from their column alone. As a filter of equalities they reach the file
+    scan of a large table, which skips the texts of all row groups and pages that hold none of them.
     """
-    plain_key = isinstance(table.rows.schema[0].dataType, (IntegralType, StringType))
-    if table.coarse or not plain_key or size > _MAX_LOOKED_UP_KEYS:
-        return table.rows
-    key = sql.name(table.key_column)
+    key, kind = sql.name(column), table.rows.schema[column].dataType
     keys = table.rows.selectExpr(f"binary(string({key})) AS key").withColumn("md5", F.md5("key"))
-    first = [row.key for row in keys.orderBy("md5").take(size)]
+    first = [row.key for row in keys.orderBy("md5").take(min(size, _MAX_LOOKED_UP_KEYS))]
     values = {"NULL" if found is None else f"string(X'{found.hex()}')" for found in first}
+    is_row_number = isinstance(kind, IntegralType) and "NULL" not in values
+    if 2 * len(values) < len(first) and not (is_row_number and _repeats_are_copies(table, key)):
+        return None
+    plain_key = isinstance(kind, (IntegralType, StringType))
+    if table.coarse or not plain_key or size > _MAX_LOOKED_UP_KEYS:
+        return table.rows
     return table.rows.where(sql.any_of(f"{key} <=> {value}" for value in sorted(values)))
 
 
+def _repeats_are_copies(table: Table, key: str) -> bool:
+    """Whether all rows with the same key have the same texts, as in a feed that delivers again."""
+    content = F.xxhash64(F.lit(0), *map(sql.name, table.string_columns))
+    differ = table.rows.groupBy(key).agg((F.min(content) < F.max(content)).alias("_differ"))
+    return differ.where("_differ").isEmpty()
+
+
 def first_by_digest(
     frame: DataFrame, group: Sequence[str], key: str, size: int, *measures: str
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from colsieve.detectors.names import LabelGroups
 from colsieve.estate import Estate
+from colsieve.failures import set_failures_aside
 from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_KEY, FINDING_KEY, TABLE_KEY
 from colsieve.models.tagger import NameModel
@@ -41,6 +42,7 @@ def combined_scan_report(
     *,
     model: NameModel | None = None,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_combined_scan_report",
 ) -> DataFrame:
     """Scan the estate with patterns, deny lists and the name model together; save the report.
 
@@ -49,7 +51,8 @@ def combined_scan_report(
     """
     estate = Estate(spark, data_dir)
     scan = scan_values(estate.cell_values(), estate.patterns_and_names(model))
-    return scan.save(job_folder(spark, "scan", output_dir)).select(*COUNTED_REPORT_COLUMNS)
+    report = scan.save(job_folder(spark, "scan", output_dir), table_name)
+    return report.select(*COUNTED_REPORT_COLUMNS)
 
 
 def model_label_group_override(
@@ -59,6 +62,7 @@ def model_label_group_override(
     supported_entities: Sequence[str] = ORGANIZATION_ENTITIES,
     label_groups: LabelGroups = WIDE_LABEL_GROUPS,
     model: NameModel | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The name scan of the estate with the caller's own entity types and label groups.
 
@@ -67,11 +71,17 @@ def model_label_group_override(
     """
     estate = Estate(spark, data_dir)
     detector = estate.names(model, supported_entities=supported_entities, label_groups=label_groups)
-    return findings(scan_values(estate.cell_values(), detector).tallies).select(*REPORT_COLUMNS)
+    folder = job_folder(spark, "scan", output_dir)
+    scan = scan_values(estate.cell_values(), detector).with_gaps_stored(folder)
+    return findings(scan.tallies).select(*REPORT_COLUMNS)
 
 
 def value_detections(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_value_detections",
 ) -> DataFrame:
     """Store every detection with its cell and value, split by entity type, to trace findings.
 
@@ -79,10 +89,13 @@ def value_detections(
     the same ``output_dir`` replaces the earlier rows.
     """
     estate = Estate(spark, data_dir)
-    found = detect_values(estate.cell_values(), estate.patterns())
-    detections = found.select("cell_id", "entity_type", *LONG_COLUMNS, "score")
-    stored = SnapshotTable(spark, f"{job_folder(spark, 'detections', output_dir)}/detections")
-    return stored.replace(detections.distinct(), partition_by=["entity_type"])
+    detector, folder = estate.patterns(), job_folder(spark, "detections", output_dir)
+    found = detect_values(estate.cell_values(), detector)
+    if detector.can_fail:
+        found = set_failures_aside(found, ["cell_id"], folder)
+    detections = found.select("cell_id", "entity_type", *LONG_COLUMNS, "score").distinct()
+    stored = SnapshotTable(spark, f"{folder}/detections")
+    return stored.replace(detections, partition_by=["entity_type"], table_name=table_name)
 
 
 def risk_rollup(spark: SparkSession, data_dir: str, *, band: Band = PATTERN_BAND) -> DataFrame:

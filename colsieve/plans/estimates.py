@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from colsieve.detectors.patterns import PatternDetector
 from colsieve.estate import Estate
+from colsieve.failures import set_failures_aside
 from colsieve.functions.text import ascii_lower, context_text
 from colsieve.keys import COLUMN_KEY, FINDING_KEY
 from colsieve.models.tagger import NameModel
@@ -45,18 +46,21 @@ def approx_distinct_identifiers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_confidence_quantiles(
-    spark: SparkSession, data_dir: str, *, model: NameModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: NameModel | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The spread of the name model's confidence per schema and label, to 0.1% in rank."""
     estate = Estate(spark, data_dir)
     tagged = estate.names(model).model.tag(estate.cell_values(), F.col("string_value"))
     quantiles = "percentile_approx(confidence, array(0.1, 0.5, 0.9), 1000)"
-    return (
-        unnest(tagged, "spans")
-        .groupBy("table_catalog", "table_schema", "ner_label")
-        .agg(F.expr("count(*) AS span_count"), F.expr(f"{quantiles} AS q"))
-        .selectExpr("* EXCEPT (q)", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
-    )
+    schema = ["table_catalog", "table_schema"]
+    spans = unnest(tagged, "spans", keep_failed=True).groupBy(*schema, "ner_label", "error")
+    spreads = spans.agg(F.expr("count(*) AS span_count"), F.expr(f"{quantiles} AS q"))
+    spreads = set_failures_aside(spreads, schema, output_dir, weight="span_count")
+    return spreads.selectExpr("* EXCEPT (q)", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
 
 
 def approx_frequent_hits(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:

@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 from colsieve.estate import CRM_TABLES, MEMBER_TABLE, Estate
 from colsieve.functions import sql
 from colsieve.functions.text import ascii_lower, context_text, digits
-from colsieve.keys import COLUMN_KEY, FINDING_KEY, TABLE_KEY
+from colsieve.keys import COLUMN_KEY, FINDING_KEY, TABLE_KEY, shown_names
 from colsieve.operators.joins import Lookup
 from colsieve.operators.ranking import small_groups
 from colsieve.operators.report import PATTERN_BAND, findings, tally
 from colsieve.operators.reshape import unnest, values_to_scan
+from colsieve.sources.catalog import Catalog
 
 MEMBER_FEEDS = ("receipt_lines", "service_notes", "web_visits")
 
 
 def card_number_locations(
-    spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES
+    spark: SparkSession, data_dir: str, *, catalog: Catalog | None = None, tables: str = CRM_TABLES
 ) -> DataFrame:
     """The rows and columns that hold valid card numbers, with only the last four digits of each.
 
     ``row_key`` is the first column of the source row. ``hit_count`` counts the numbers in the value
     and ``card_count`` the different ones, whatever their separators.
     """
-    estate = Estate(spark, data_dir)
+    estate = Estate(spark, data_dir, catalog)
     detector = estate.patterns().of_types("CREDIT_CARD")
     hits = detector.hit_lists(estate.table_values(tables), F.col("string_value"))
     cards = hits.withColumn("cards", F.transform("hit_texts", digits))
     return cards.selectExpr(
-        "table_name",
-        "column_name",
+        *shown_names(tables),
         "try_cast(row_key AS bigint) AS row_key",
         "size(cards) AS hit_count",
         "size(array_distinct(cards)) AS card_count",

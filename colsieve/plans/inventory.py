@@ -5,43 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsieve.estate import CRM_TABLES, IS_STRING_COLUMN, Estate
+from colsieve.estate import CRM_TABLES, IS_STRING_COLUMN, MEMBER_TABLE, Estate
+from colsieve.functions import sql
 from colsieve.keys import COLUMN_KEY, TABLE_KEY
 from colsieve.operators.reshape import melt, string_column_names
 from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, first_by_digest, sample_tables
 from colsieve.scan import read_values
+from colsieve.sources.catalog import Catalog
 
 
-def distinct_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct values of the brand column, to weigh a finding or to feed a deny list.
+def distinct_brands(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: Catalog | None = None,
+    table: str = "retail.crm.receipt_lines",
+    column: str = "brand_desc",
+) -> DataFrame:
+    """The distinct values of a column, by default the brands, to weigh a finding or feed a list.
 
     Spellings are not unified, and null is a value of its own.
     """
-    return Estate(spark, data_dir).read("receipt_lines").select("brand_desc").distinct()
+    rows = Estate(spark, data_dir, catalog).catalog.table(table).rows
+    return rows.select(sql.name(column)).distinct()
 
 
-def snapshot_preview(spark: SparkSession, data_dir: str, *, rows: int = 20) -> DataFrame:
-    """The same first rows of the member data mart on every run, for a look at the raw data."""
-    return Estate(spark, data_dir).read("member_snapshots").orderBy("snapshot_id").limit(rows)
+def snapshot_preview(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: Catalog | None = None,
+    table: str = MEMBER_TABLE,
+    rows: int = 20,
+) -> DataFrame:
+    """A table's rows with the smallest keys, by default the members', for a look at raw data."""
+    return Estate(spark, data_dir, catalog).catalog.table(table).first_rows(rows)
 
 
-def long_values(spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES) -> DataFrame:
+def long_values(
+    spark: SparkSession, data_dir: str, *, catalog: Catalog | None = None, tables: str = CRM_TABLES
+) -> DataFrame:
     """All string columns of the tables as one long table that records each value's origin.
 
     Nothing is dropped or changed: nulls and repeated rows are there too.
     """
-    return read_values(Estate(spark, data_dir).catalog, tables)
+    return read_values(Estate(spark, data_dir, catalog).catalog, tables)
 
 
 def sample_column_counts(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     sample_size: int = DEFAULT_SAMPLE_SIZE,
 ) -> DataFrame:
     """How many values of each column a sampled scan gets to see. With none, it says nothing."""
-    selected = Estate(spark, data_dir).catalog.tables(tables)
+    selected = Estate(spark, data_dir, catalog).catalog.tables(tables)
     samples = sample_tables(spark, [t for t in selected if t.string_columns], sample_size)
     return (
         melt(spark, samples)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from colsieve.estate import IS_STRING_COLUMN, Estate
 from colsieve.keys import COLUMN_KEY
 from colsieve.operators.ranking import top_per_group
-from colsieve.operators.report import Band, findings
+from colsieve.operators.report import COUNTED_REPORT_COLUMNS, Band, findings
 from colsieve.scan import scan_values
 from colsieve.sources.shared import job_folder
-from colsieve.state.cells import CurrentCells
+from colsieve.state.cells import CurrentCells, CurrentDetections
 from colsieve.state.history import ReportHistory
-from colsieve.state.ledger import ScanLedger
+from colsieve.state.ledger import ROWS_PER_COMMIT, ScanLedger
 from colsieve.state.saved_report import SavedReport
 from colsieve.state.tags import ColumnTags
 
@@ -36,12 +36,34 @@ def current_cells_merge(
     return current.read()
 
 
+def erasure_aware_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_erasure_aware_scan",
+) -> DataFrame:
+    """Follow edits and erasures load by load, so that removed data leaves detections and report.
+
+    Returns the stored report on the cells' current values. Nothing that is stored holds a value.
+    """
+    estate, folder = Estate(spark, data_dir), job_folder(spark, "erasures", output_dir)
+    cells = estate.read_for_scan("cell_values")
+    current = CurrentDetections(spark, folder, estate.patterns())
+    loads = [_loaded_in(cells, quarter) for quarter in _quarters(estate.read("cell_values"))]
+    for load in loads or [cells]:
+        current.merge(load)
+        report = current.scan().save(folder, table_name)
+    return report.select(*COUNTED_REPORT_COLUMNS)
+
+
 def report_upsert(
     spark: SparkSession,
     data_dir: str,
     *,
     rescan_from: str = "2024-07-01",
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_report_upsert",
 ) -> DataFrame:
     """Save a report of the earlier loads, then merge a rescan of the later ones into it.
 
@@ -54,6 +76,8 @@ def report_upsert(
     report = SavedReport(spark, job_folder(spark, "report", output_dir))
     report.merge(scan_values(cells.where(earlier), detector), scan_no=1)
     report.merge(scan_values(cells.where(~earlier), detector), scan_no=2)
+    if table_name:
+        report.publish(table_name)
     return report.read()
 
 
@@ -63,7 +87,7 @@ def incremental_scan(
     """Scan each quarter's load on its own and keep a history of the cumulative report.
 
     Returns that history: for each ``load_quarter``, the findings so far of the columns that
-    received rows in it.
+    received rows in it. A quarter that has grown since the last run is brought up to date.
     """
     estate = Estate(spark, data_dir)
     cells = estate.read_for_scan("cell_values")
@@ -77,26 +101,32 @@ def resumable_scan(
     spark: SparkSession,
     data_dir: str,
     *,
+    rows_per_commit: int = ROWS_PER_COMMIT,
     first_tables: str = "prod.*.*",
     output_dir: str | None = None,
 ) -> DataFrame:
     """Scan the most urgent tables, stop, and restart until the ledger shows that none is left.
 
     Returns the ledger: for each table, the run that finished it, its number of non-null values and
-    its number of stored detections.
+    its number of stored detections. A crash loses the work on about ``rows_per_commit`` rows.
     """
     estate = Estate(spark, data_dir)
     cells, detector = estate.read_for_scan("cell_values"), estate.patterns()
     folder = job_folder(spark, "ledger", output_dir)
-    ScanLedger(spark, folder).run(1, cells, detector, first_tables)
+    ScanLedger(spark, folder, rows_per_commit).run(1, cells, detector, first_tables)
     run_no = 2
-    while ScanLedger(spark, folder).run(run_no, cells, detector):
+    while ScanLedger(spark, folder, rows_per_commit).run(run_no, cells, detector):
         run_no += 1
-    return ScanLedger(spark, folder).read()
+    return ScanLedger(spark, folder).read().drop("error_count")
 
 
 def column_tag_merge(
-    spark: SparkSession, data_dir: str, *, band: Band = TAGGING_BAND, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    band: Band = TAGGING_BAND,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_column_tag_merge",
 ) -> DataFrame:
     """Tag each string column with its main entity type, without overruling a steward's label.
 
@@ -112,6 +142,8 @@ def column_tag_merge(
     best = top_per_group(found.where(band.holds()), COLUMN_KEY, order, 1, "place")
     proposals = columns.join(best, list(COLUMN_KEY))
     tags.merge_proposals(proposals.selectExpr("column_id", "entity_type AS proposed_tag"))
+    if table_name:
+        tags.publish(table_name)
     return tags.read()
 
 

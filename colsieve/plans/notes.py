@@ -1,7 +1,8 @@
 """Personal data inside free text: what stands where in each service note.
 
 Notes may be delivered more than once. Copies are removed after detection, from the narrow results,
-so that the bodies need not be shuffled.
+so that only the search for known names has to shuffle bodies. Jobs with a name model store the
+notes that it fails on in ``failures``.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from colsieve.detectors.base import DEFAULT_LANGUAGE
 from colsieve.estate import Estate
+from colsieve.failures import set_failures_aside, store_failures
 from colsieve.models.tagger import NameModel
 from colsieve.operators.intervals import merge_overlapping_hits
 from colsieve.operators.joins import Lookup
 from colsieve.operators.mentions import candidate_mentions
 from colsieve.operators.reshape import union_all, unnest
-from colsieve.sources.shared import job_folder
+from colsieve.sources.shared import job_folder, materialize
 from colsieve.sources.stored import SnapshotTable
 
 
@@ -57,7 +59,11 @@ def overlapping_span_resolution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def model_raw_spans(
-    spark: SparkSession, data_dir: str, *, model: NameModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: NameModel | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The name model's spans in each note, with its own labels and confidences.
 
@@ -66,10 +72,9 @@ def model_raw_spans(
     """
     estate = Estate(spark, data_dir)
     tagged = estate.names(model).model.tag(estate.read_for_scan("service_notes"), F.col("body"))
-    spans = unnest(tagged, "spans", number="span_no").select(
-        "note_id", "span_no", "start_pos", "end_pos", "span_text", "ner_label", "confidence"
-    )
-    return spans.distinct()
+    fields = ("span_no", "start_pos", "end_pos", "span_text", "ner_label", "confidence")
+    spans = unnest(tagged, "spans", "span_no", keep_failed=True).select("note_id", *fields, "error")
+    return set_failures_aside(spans.distinct(), ["note_id"], output_dir)
 
 
 def model_span_results(
@@ -78,6 +83,7 @@ def model_span_results(
     *,
     entities: Sequence[str] = (),
     model: NameModel | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The name model's findings in each note: typed, ordered and explained.
 
@@ -87,7 +93,7 @@ def model_span_results(
     estate = Estate(spark, data_dir)
     notes = estate.read_for_scan("service_notes")
     results = estate.names(model).explain(notes, F.col("body"), entities)
-    return results.select(
+    results = results.select(
         "note_id",
         "result_no",
         "entity_type",
@@ -97,7 +103,9 @@ def model_span_results(
         "explanation.original_score",
         "explanation.recognizer",
         "explanation.textual_explanation",
-    ).distinct()
+        "error",
+    )
+    return set_failures_aside(results.distinct(), ["note_id"], output_dir)
 
 
 def model_language_routing(
@@ -109,24 +117,33 @@ def model_language_routing(
 ) -> DataFrame:
     """Send each note to the model for its language, and account for those that no model can read.
 
-    The latter are stored in ``unread`` with the reason.
+    The latter are stored in ``unread`` with the reason. Notes that their model fails on are
+    counted under the ``status`` 'failed'.
     """
     estate = Estate(spark, data_dir)
     if models is None:
         models = {DEFAULT_LANGUAGE: estate.names().model}
     notes = estate.read_for_scan("service_notes").fillna({"lang": DEFAULT_LANGUAGE})
     unread = notes.where(~F.col("lang").isin(list(models))).distinct()
-    unread = SnapshotTable(spark, f"{job_folder(spark, 'routing', output_dir)}/unread").replace(
+    folder = job_folder(spark, "routing", output_dir)
+    unread = SnapshotTable(spark, f"{folder}/unread").replace(
         unread.withColumn("reason", F.format_string("no model for language '%s'", "lang"))
     )
-    routes = [unread.selectExpr("lang", "note_id", "'no_model' AS status", "int(NULL) AS spans")]
+    no_model = ("'no_model' AS status", "int(NULL) AS spans", "string(NULL) AS error")
+    outcome = (
+        "IF(error IS NULL, 'scanned', 'failed') AS status",
+        "IF(error IS NULL, size(hits), NULL) AS spans",
+        "error",
+    )
+    routes = [unread.selectExpr("lang", "note_id", *no_model)]
     for lang, model in models.items():
         tagged = estate.names(model).find(notes.where(F.col("lang") == lang), F.col("body"))
-        counted = tagged.selectExpr("lang", "note_id", "'scanned' AS status", "size(hits) AS spans")
-        routes.append(counted.distinct())
+        routes.append(tagged.selectExpr("lang", "note_id", *outcome).distinct())
+    routed = materialize(union_all(routes))
+    failed = routed.where("error IS NOT NULL")
+    store_failures(failed.selectExpr("note_id", "error AS reason", "1L AS error_count"), folder)
     return (
-        union_all(routes)
-        .groupBy("lang", "status")
+        routed.groupBy("lang", "status")
         .agg(
             F.expr("count(*) AS note_count"),
             F.expr("sum(int(spans > 0)) AS detected_notes"),

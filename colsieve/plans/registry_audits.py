@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from colsieve.detectors.patterns import PatternDetector
 from colsieve.detectors.recognizer import Recognizer
 from colsieve.estate import CRM_TABLES, Estate
+from colsieve.failures import set_failures_aside
 from colsieve.functions.text import context_text, shape
-from colsieve.keys import COLUMN_KEY
+from colsieve.keys import COLUMN_KEY, shown_names
 from colsieve.models.tagger import NameModel
 from colsieve.operators.ranking import top_per_group
 from colsieve.operators.report import tally, with_totals
+from colsieve.sources.catalog import Catalog
 
 
 def recognizer_listing(
@@ -62,19 +64,21 @@ def removed_recognizer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deny_list_hits(spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES) -> DataFrame:
+def deny_list_hits(
+    spark: SparkSession, data_dir: str, *, catalog: Catalog | None = None, tables: str = CRM_TABLES
+) -> DataFrame:
     """How often each listed term fires in each column, to find those that cause false alarms.
 
     ``hit_count`` counts every occurrence of a term, ``value_count`` the values that have one.
     """
-    estate = Estate(spark, data_dir)
+    estate = Estate(spark, data_dir, catalog)
     lists = estate.patterns().where(lambda recognizer: recognizer.regex is None)
     matched = lists.match_lists(estate.table_values(tables), context_text())
     # All of a value's hits followed by its distinct ones, so that one pass counts both.
     terms = matched.withColumn("hits", F.size("matches")).selectExpr(
         "* EXCEPT (matches)", "posexplode(concat(matches, array_distinct(matches))) AS (at, term)"
     )
-    return terms.groupBy("table_name", "column_name", "recognizer_name", "term").agg(
+    return terms.groupBy(*shown_names(tables), "recognizer_name", "term").agg(
         F.expr("count_if(at < hits) AS hit_count"), F.expr("count_if(at >= hits) AS value_count")
     )
 
@@ -132,18 +136,21 @@ def most_tagged_names(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     terms: int = 10,
     model: NameModel | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The names the model reports most often in each column, to spot brands taken for people.
 
     Per column and entity type, the first ``terms`` names are ranked by the number of values that
     hold them.
     """
-    estate = Estate(spark, data_dir)
+    estate = Estate(spark, data_dir, catalog)
     names = estate.names(model).distinct_names(estate.table_values(tables), F.col("string_value"))
-    group = ["table_name", "column_name", "entity_type"]
-    counted = names.groupBy(*group, "term").agg(F.expr("count(*) AS value_count"))
+    group = [*shown_names(tables), "entity_type"]
+    counted = names.groupBy(*group, "term", "error").agg(F.expr("count(*) AS value_count"))
+    counted = set_failures_aside(counted, shown_names(tables), output_dir, weight="value_count")
     top = top_per_group(counted, group, [F.desc("value_count"), "term"], terms, "term_rank")
     return top.select(*group, "term_rank", "term", "value_count")

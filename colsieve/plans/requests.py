@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from colsieve.detectors.base import DEFAULT_LANGUAGE, DEFAULT_THRESHOLD
 from colsieve.detectors.patterns import PatternDetector
 from colsieve.estate import Estate
+from colsieve.failures import set_failures_aside
 from colsieve.functions import sql
 from colsieve.functions.table_pattern import TablePattern
 from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_KEY, TABLE_KEY
+from colsieve.limits import REQUESTS
 from colsieve.models.tagger import NameModel
 from colsieve.operators.report import REPORT_COLUMNS, add_up, findings, tally
+from colsieve.operators.reshape import where_computed
 from colsieve.operators.sampling import in_row_sample, with_sample_cutoffs
 from colsieve.sources.schemas import SCHEMAS
 from colsieve.sources.settings import read_settings, settings_table
 from colsieve.sources.shared import job_folder
 from colsieve.sources.stored import SnapshotTable
 
-MAX_REQUESTS = 1_000
-
 _log = logging.getLogger(__name__)
 
 
@@ -103,7 +104,11 @@ def scan_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_scans(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_requested_scans",
 ) -> DataFrame:
     """Run all valid requests and save a report for each; the others are listed in ``rejected``.
 
@@ -128,11 +133,16 @@ def requested_scans(
         cells = with_sample_cutoffs(cells, sizes, rows)
     detector = estate.registry.detector(min((request.threshold for request in valid), default=1))
     reports = _scan_for_all(cells, valid, detector)
-    return SnapshotTable(spark, f"{folder}/reports").replace(reports, partition_by=["request_id"])
+    stored = SnapshotTable(spark, f"{folder}/reports")
+    return stored.replace(reports, partition_by=["request_id"], table_name=table_name)
 
 
 def entity_request_resolution(
-    spark: SparkSession, data_dir: str, *, model: NameModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: NameModel | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """For each request, the wanted types that the name model supports and their yield in notes.
 
@@ -142,9 +152,10 @@ def entity_request_resolution(
     estate = Estate(spark, data_dir)
     detector = estate.names(model)
     spans = detector.extract(estate.read_for_scan("service_notes"), F.col("body"))
+    by_note = spans.groupBy("entity_type", "note_id", "error")
+    counted = by_note.agg(F.expr("count(DISTINCT start_pos) AS spans"))
     yields = (
-        spans.groupBy("entity_type", "note_id")
-        .agg(F.expr("count(DISTINCT start_pos) AS spans"))
+        set_failures_aside(counted, ["note_id"], output_dir)
         .groupBy("entity_type")
         .agg(F.expr("sum(spans) AS span_count"), F.expr("count(*) AS note_count"))
     )
@@ -175,6 +186,7 @@ def _scan_for_all(
         for name, askers in asked.items()
     ]
     cells = cells.withColumn("requests", _request_ids(requests, ScanRequest.selects_cell))
+    cells = where_computed(cells, "size(requests) > 0")
     cells = cells.withColumn("wanted", F.expr(sql.elements(wanted, "string")))
     scanned = detector.detect(cells, context_text(), wanted="wanted")
     shared = tally(scanned, [*COLUMN_KEY, "requests"], by=["entity_type", "score"])
@@ -192,7 +204,7 @@ def _scan_for_all(
 
 
 def _read_requests(estate: Estate) -> list[ScanRequest]:
-    rows = read_settings(estate.read("scan_requests"), MAX_REQUESTS, "scan requests")
+    rows = read_settings(estate.read("scan_requests"), REQUESTS)
     return [ScanRequest(**row.asDict()) for row in rows]
 
 

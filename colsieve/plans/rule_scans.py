@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from colsieve.detectors.rules import Rule, RuleSet
 from colsieve.estate import CRM_TABLES, Estate
 from colsieve.functions import sql
-from colsieve.functions.matching import Matcher
-from colsieve.keys import COLUMN_KEY
+from colsieve.functions.matching import Matcher, screen
+from colsieve.keys import COLUMN_KEY, shown_names
 from colsieve.operators.report import tally, with_totals
 from colsieve.operators.reshape import string_column_names, values_to_scan
+from colsieve.sources.catalog import Catalog
 
 # The two rules that recognize a retailer's brand names and category codes.
 RETAIL_RULES = (
@@ -65,6 +66,7 @@ def custom_rule_scan(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     rules: Sequence[Rule] = RETAIL_RULES,
 ) -> DataFrame:
@@ -73,21 +75,21 @@ def custom_rule_scan(
     There is a row for each column and rule. Its ``frequency`` is the share of the non-null values
     that match, and null if there are none.
     """
-    selected = Estate(spark, data_dir).catalog.tables(tables)
+    selected = Estate(spark, data_dir, catalog).catalog.tables(tables)
+    matchers = [Matcher.of_regex(rule.definition) for rule in rules]
     counts = ", ".join(
         f"""struct({sql.string(rule.rule_name)} AS rule_name,
-            count_if({Matcher.of_regex(rule.definition).occurs("string_value")}) AS matched)"""
-        for rule in rules
+            count_if({matcher.occurs(matcher.subject)}) AS matched)"""
+        for rule, matcher in zip(rules, matchers)
     )
     return (
-        values_to_scan(spark, selected)
+        screen(values_to_scan(spark, selected), F.col("string_value"), matchers)
         .unionByName(string_column_names(spark, selected), allowMissingColumns=True)
-        .groupBy("table_name", "column_name")
+        .groupBy(*shown_names(tables))
         .agg(F.expr("count(string_value) AS value_count"), F.expr(f"array({counts}) AS rules"))
         .selectExpr("*", "inline(rules)")
         .selectExpr(
-            "table_name",
-            "column_name",
+            *shown_names(tables),
             "rule_name",
             "value_count",
             "matched AS matched_count",

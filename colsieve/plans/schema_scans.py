@@ -1,4 +1,8 @@
-"""Scans of a schema's tables, which are found and read at run time."""
+"""Scans of a schema's tables, which are found and read at run time.
+
+The tables are those of the data folder, or of any other ``catalog``. A job that saves its report
+puts it into ``output_dir`` and makes it the ordinary table ``table_name``, replacing the last one.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from colsieve.detectors.recognizer import Recognizer
 from colsieve.detectors.registry import Registry
 from colsieve.estate import CRM_TABLES, MEMBER_TABLE, Estate
 from colsieve.functions.text import context_text
+from colsieve.keys import FINDING_KEY, TABLE_KEY, shown_names
 from colsieve.models.onnx import onnx_model
 from colsieve.models.tagger import NameModel
 from colsieve.operators.report import (
@@ -26,6 +31,7 @@ from colsieve.operators.report import (
 from colsieve.operators.reshape import melt_nested, string_column_names, values_to_scan
 from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE
 from colsieve.scan import save_report, scan_tables, scan_values
+from colsieve.sources.catalog import Catalog, SessionCatalog
 from colsieve.sources.shared import job_folder, materialize
 from colsieve.sources.stored import SnapshotTable
 
@@ -34,17 +40,19 @@ def pattern_scan_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_pattern_scan_report",
 ) -> DataFrame:
     """Sample every table, look for patterns and listed terms, and save a risk report per column.
 
     Returns the saved report, sorted: a row for each column and entity type found. ``max_score`` is
     the best score of any sampled value, and ``score`` the mean over all that are not null.
     """
-    estate = Estate(spark, data_dir)
-    report = _scan_and_save(estate, tables, estate.patterns(), sample_size, output_dir)
+    estate = Estate(spark, data_dir, catalog)
+    report = _scan_and_save(estate, tables, estate.patterns(), sample_size, output_dir, table_name)
     return report.select(*REPORT_COLUMNS)
 
 
@@ -52,31 +60,38 @@ def pattern_scan_flagged(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     band: Band = PATTERN_BAND,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_pattern_scan_flagged",
 ) -> DataFrame:
     """The sampled pattern scan's findings inside the review band. The full report is saved.
 
     The band keeps the columns that need a human look: those with sure hits in a good part of their
     values, but not in nearly all.
     """
-    report = pattern_scan_report(
-        spark, data_dir, tables=tables, sample_size=sample_size, output_dir=output_dir
-    )
-    return report.where(band.holds())
+    estate = Estate(spark, data_dir, catalog)
+    report = _scan_and_save(estate, tables, estate.patterns(), sample_size, output_dir, table_name)
+    return report.where(band.holds()).select(*REPORT_COLUMNS)
 
 
 def pattern_scan_all_rows(
-    spark: SparkSession, data_dir: str, *, tables: str = CRM_TABLES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: Catalog | None = None,
+    tables: str = CRM_TABLES,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_pattern_scan_all_rows",
 ) -> DataFrame:
     """The pattern scan over every row, which also finds what is too rare for a sample.
 
     The saved report also has ``value_count``, the number of values that hold the type.
     """
-    estate = Estate(spark, data_dir)
-    report = _scan_and_save(estate, tables, estate.patterns(), None, output_dir)
+    estate = Estate(spark, data_dir, catalog)
+    report = _scan_and_save(estate, tables, estate.patterns(), None, output_dir, table_name)
     return report.select(*COUNTED_REPORT_COLUMNS)
 
 
@@ -84,25 +99,31 @@ def warehouse_scan(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = "testdata.*.*",
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_warehouse_scan",
 ) -> DataFrame:
     """The full pattern scan of a whole catalog of unfamiliar tables, long documents included."""
-    return pattern_scan_all_rows(spark, data_dir, tables=tables, output_dir=output_dir)
+    outputs = {"output_dir": output_dir, "table_name": table_name}
+    return pattern_scan_all_rows(spark, data_dir, catalog=catalog, tables=tables, **outputs)
 
 
 def builtin_recognizer_scan(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     remove: Sequence[str] = NATIONAL_RECOGNIZERS,
     add: Sequence[Recognizer] = (),
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_builtin_recognizer_scan",
 ) -> DataFrame:
     """A first full scan for a team without a registry table, with the library's own recognizers."""
     detector = Registry.predefined(spark).remove(*remove).add(*add).detector()
-    report = _scan_and_save(Estate(spark, data_dir), tables, detector, None, output_dir)
+    estate = Estate(spark, data_dir, catalog)
+    report = _scan_and_save(estate, tables, detector, None, output_dir, table_name)
     return report.select(*COUNTED_REPORT_COLUMNS)
 
 
@@ -110,17 +131,19 @@ def single_mention_scan(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     model: NameModel | None = None,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_single_mention_scan",
 ) -> DataFrame:
     """Scan with patterns and names, counting only values in which no entity type hits twice.
 
     Pasted threads and lists drop out, which leaves the columns that are meant to hold one item.
     """
-    estate = Estate(spark, data_dir)
+    estate = Estate(spark, data_dir, catalog)
     detector = DropRepeats(estate.patterns_and_names(model))
-    report = _scan_and_save(estate, tables, detector, None, output_dir)
+    report = _scan_and_save(estate, tables, detector, None, output_dir, table_name)
     return report.select(*COUNTED_REPORT_COLUMNS)
 
 
@@ -128,18 +151,21 @@ def model_scan_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     model: NameModel | None = None,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_model_scan_report",
 ) -> DataFrame:
     """Sample every table, tag persons, places and organizations, and save a report per column.
 
     A value scores the model's best confidence for the type, to two decimals. Without a ``model``,
     names are looked up in the folder's lexicon.
     """
-    estate = Estate(spark, data_dir)
-    report = _scan_and_save(estate, tables, estate.names(model), sample_size, output_dir)
+    estate = Estate(spark, data_dir, catalog)
+    detector = estate.names(model)
+    report = _scan_and_save(estate, tables, detector, sample_size, output_dir, table_name)
     return report.select(*REPORT_COLUMNS)
 
 
@@ -147,34 +173,38 @@ def model_scan_flagged(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     model: NameModel | None = None,
     band: Band = MODEL_BAND,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_model_scan_flagged",
 ) -> DataFrame:
     """The sampled name scan's findings inside its review band, saved beside the full report."""
     folder = job_folder(spark, "scan", output_dir)
-    report = model_scan_report(
-        spark, data_dir, tables=tables, sample_size=sample_size, model=model, output_dir=folder
-    )
-    return save_report(report.where(band.holds()), f"{folder}/flagged")
+    estate = Estate(spark, data_dir, catalog)
+    report = _scan_and_save(estate, tables, estate.names(model), sample_size, folder, None)
+    flagged = report.where(band.holds()).select(*REPORT_COLUMNS)
+    return save_report(flagged, f"{folder}/flagged", table_name)
 
 
 def model_scan_all_rows(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     model: NameModel | None = None,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_model_scan_all_rows",
 ) -> DataFrame:
     """The name scan over every row.
 
     The saved report also has ``value_count``, the number of values that hold the type.
     """
-    estate = Estate(spark, data_dir)
-    report = _scan_and_save(estate, tables, estate.names(model), None, output_dir)
+    estate = Estate(spark, data_dir, catalog)
+    report = _scan_and_save(estate, tables, estate.names(model), None, output_dir, table_name)
     return report.select(*COUNTED_REPORT_COLUMNS)
 
 
@@ -182,27 +212,81 @@ def pretrained_model_scan(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     model_dir: str,
     tables: str = CRM_TABLES,
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_pretrained_model_scan",
 ) -> DataFrame:
     """The sampled name scan with a neural tagger that every worker loads from ``model_dir``."""
-    model = onnx_model(model_dir)
-    return model_scan_report(
-        spark, data_dir, tables=tables, sample_size=sample_size, model=model, output_dir=output_dir
-    )
+    estate = Estate(spark, data_dir, catalog)
+    detector = estate.names(onnx_model(model_dir))
+    report = _scan_and_save(estate, tables, detector, sample_size, output_dir, table_name)
+    return report.select(*REPORT_COLUMNS)
+
+
+def sampled_combined_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: Catalog | None = None,
+    tables: str = CRM_TABLES,
+    sample_size: int | None = DEFAULT_SAMPLE_SIZE,
+    model: NameModel | None = None,
+    band: Band = PATTERN_BAND,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_sampled_combined_scan",
+) -> DataFrame:
+    """Sample every table, detect by patterns, deny lists and the name model, and save two reports.
+
+    A value keeps the best score that either detector gives a type. The full report is returned and
+    says of each finding whether it is ``flagged``, that is, inside the review band. The flagged
+    ones are also saved alone, in ``flagged`` and as the table ``<table_name>_flagged``.
+    """
+    estate, folder = Estate(spark, data_dir, catalog), job_folder(spark, "scan", output_dir)
+    scan = scan_tables(estate.catalog, tables, estate.patterns_and_names(model), sample_size)
+    found = findings(scan.with_gaps_stored(folder).tallies)
+    marked = found.select(*REPORT_COLUMNS, band.holds().alias("flagged"))
+    report = save_report(marked, f"{folder}/report", table_name)
+    flagged_name = f"{table_name}_flagged" if table_name else None
+    save_report(report.where("flagged"), f"{folder}/flagged", flagged_name)
+    return report
+
+
+def own_catalog_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: Catalog | None = None,
+    tables: str = "*.*.*",
+    sample_size: int | None = None,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_own_catalog_scan",
+) -> DataFrame:
+    """Scan the session's own tables with the folder's registry, and account for every one of them.
+
+    Findings have the ``status`` 'found'. Any other selected table has one row that says it is
+    'clean', has 'no_strings' or is 'unreadable'; the reason for that is stored in ``unreadable``.
+    """
+    detector, folder = Estate(spark, data_dir).patterns(), job_folder(spark, "scan", output_dir)
+    scan = scan_tables(catalog or SessionCatalog(spark), tables, detector, sample_size)
+    found = findings(scan.with_gaps_stored(folder).tallies)
+    status = "IF(status = 'scanned', IF(entity_type IS NULL, 'clean', 'found'), status) AS status"
+    listed = scan.tables().join(found, list(TABLE_KEY), "left")
+    report = listed.selectExpr(*FINDING_KEY, status, "score", "max_score")
+    return save_report(report, f"{folder}/report", table_name)
 
 
 def nested_field_scan(
-    spark: SparkSession, data_dir: str, *, table: str = MEMBER_TABLE
+    spark: SparkSession, data_dir: str, *, catalog: Catalog | None = None, table: str = MEMBER_TABLE
 ) -> DataFrame:
     """Scan the strings inside one table's struct, array and map columns.
 
     A scan of plain string columns misses these. Each path, such as ``alt_contact.phone`` or
     ``interests[]``, is reported like a column of its own.
     """
-    estate = Estate(spark, data_dir)
+    estate = Estate(spark, data_dir, catalog)
     scan = scan_values(melt_nested(estate.catalog.table(table)), estate.patterns())
     return findings(scan.tallies).select(
         "column_name", "entity_type", "value_count", "score", "max_score"
@@ -213,6 +297,7 @@ def detector_error_counts(
     spark: SparkSession,
     data_dir: str,
     *,
+    catalog: Catalog | None = None,
     tables: str = CRM_TABLES,
     max_length: int = 10_000,
     output_dir: str | None = None,
@@ -221,24 +306,24 @@ def detector_error_counts(
 
     Table, column, row key and reason of the failures are stored in ``failures``.
     """
-    estate = Estate(spark, data_dir)
+    estate = Estate(spark, data_dir, catalog)
     selected = estate.catalog.tables(tables)
     values = values_to_scan(spark, selected)
     scanned = RefuseLongTexts(estate.patterns(), max_length).detect(values, context_text())
     # Failed values keep their row key and all others collapse, so one pass serves both outputs.
     outcomes = materialize(
         scanned.withColumn("row_key", F.expr("IF(error IS NULL, NULL, row_key)"))
-        .groupBy("table_name", "column_name", "row_key", "error")
+        .groupBy(*shown_names(tables), "row_key", "error")
         .agg(F.expr("count(*) AS copies"), F.expr("count_if(size(detections) > 0) AS detected"))
     )
     failures = outcomes.where("error IS NOT NULL").selectExpr(
-        "table_name", "column_name", "row_key", "error AS reason", "copies"
+        *shown_names(tables), "row_key", "error AS reason", "copies"
     )
     SnapshotTable(spark, f"{job_folder(spark, 'errors', output_dir)}/failures").replace(failures)
     return (
         outcomes.unionByName(string_column_names(spark, selected), allowMissingColumns=True)
         .fillna(0)
-        .groupBy("table_name", "column_name")
+        .groupBy(*shown_names(tables))
         .agg(
             F.expr("sum(copies) AS value_count"),
             F.expr("sum(IF(error IS NULL, 0, copies)) AS error_count"),
@@ -248,7 +333,12 @@ def detector_error_counts(
 
 
 def _scan_and_save(
-    estate: Estate, tables: str, detector: Detector, sample_size: int | None, output_dir: str | None
+    estate: Estate,
+    tables: str,
+    detector: Detector,
+    sample_size: int | None,
+    output_dir: str | None,
+    table_name: str | None,
 ) -> DataFrame:
     scan = scan_tables(estate.catalog, tables, detector, sample_size)
-    return scan.save(job_folder(estate.spark, "scan", output_dir))
+    return scan.save(job_folder(estate.spark, "scan", output_dir), table_name)

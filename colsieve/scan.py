@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import batched
+from dataclasses import asdict, dataclass, replace
+from itertools import batched, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from colsieve.detectors.base import Detector
+from colsieve.failures import store_failures
 from colsieve.functions.text import context_text
-from colsieve.keys import COLUMN_KEY
+from colsieve.keys import COLUMN_KEY, TABLE_FIELDS, TABLE_KEY
 from colsieve.operators.report import REPORT_ORDER, SCORE_MEASURES, Band, findings, tally
 from colsieve.operators.reshape import (
     LONG_COLUMNS,
@@ -23,24 +24,43 @@ from colsieve.operators.reshape import (
     with_names,
 )
 from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, sample_tables
-from colsieve.sources.catalog import Catalog, Table
+from colsieve.sources.catalog import READ_ERRORS, Catalog, Table, Unreadable
+from colsieve.sources.settings import settings_table
 from colsieve.sources.shared import materialize
 from colsieve.sources.stored import SnapshotTable
 from colsieve.threads import concurrently
 
 TABLES_PER_PLAN = 50
-
-_MEASURES = (*SCORE_MEASURES, "count(error) AS error_count")
+SCAN_MEASURES = (*SCORE_MEASURES, "count(error) AS error_count")
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class TableStatus:
+    """Whether a selected table was 'scanned', has 'no_strings' or is 'unreadable', and why."""
+
+    table_catalog: str
+    table_schema: str
+    table_name: str
+    status: str
+    reason: str | None = None
+
+    @classmethod
+    def of(cls, table: Table | Unreadable) -> TableStatus:
+        if isinstance(table, Unreadable):
+            return cls(*table.names, "unreadable", table.reason)
+        return cls(*table.names, "scanned" if table.string_columns else "no_strings")
+
+
 @dataclass(frozen=True)
 class Scan:
     """The tallies of a scan, from which all its reports are derived."""
 
     tallies: DataFrame
     can_fail: bool = True
+    statuses: Sequence[TableStatus] = ()
+    is_materialized: bool = False
 
     def report(self, band: Band | None = None) -> DataFrame:
         """A row per column and entity type, sorted; with a ``band``, only the rows inside it.
@@ -56,39 +76,59 @@ class Scan:
         failed = self.tallies.where("error_count > 0")
         return failed.select(*COLUMN_KEY, "error_count")
 
+    def tables(self) -> DataFrame:
+        """Each selected table with its ``status`` and, if it is unreadable, the ``reason``."""
+        schema = f"{TABLE_FIELDS}, status string, reason string"
+        return settings_table(self.tallies.sparkSession, [*map(asdict, self.statuses)], schema)
+
+    def unreadable(self) -> DataFrame:
+        """The tables that were left out, which must not pass as clean either."""
+        return self.tables().where("status = 'unreadable'").select(*TABLE_KEY, "reason")
+
     def materialized(self) -> Scan:
         """Run the detector now, so that no later report has to run it again."""
-        return Scan(materialize(self.tallies), self.can_fail)
+        if self.is_materialized:
+            return self
+        return replace(self, tallies=materialize(self.tallies), is_materialized=True)
+
+    def with_gaps_stored(self, folder: str) -> Scan:
+        """The same scan, after storing what it missed in ``failures`` and ``unreadable``."""
+        unreadable = SnapshotTable(self.tallies.sparkSession, f"{folder}/unreadable")
+        if any(table.reason for table in self.statuses) or unreadable.location:
+            unreadable.replace(self.unreadable())
+        if not self.can_fail:
+            return self
+        scan = self.materialized()
+        store_failures(scan.failures(), folder)
+        return scan
 
     def save(self, folder: str, table_name: str | None = None) -> DataFrame:
-        """Store the full report in ``folder/report`` and return it as read back, sorted.
-
-        For a detector that can fail on a value, the ``failures`` are stored beside it.
-        """
-        scan = self
-        if self.can_fail:
-            scan = self.materialized()
-            SnapshotTable(scan.tallies.sparkSession, f"{folder}/failures").replace(scan.failures())
-        return save_report(findings(scan.tallies), f"{folder}/report", table_name)
+        """Store the gaps and, in ``folder/report``, the full report. Returns it as read back."""
+        report = findings(self.with_gaps_stored(folder).tallies)
+        return save_report(report, f"{folder}/report", table_name)
 
 
 def read_values(catalog: Catalog, pattern: str, sample_size: int | None = None) -> DataFrame:
     """What a scan of the tables gets to see, in long form: the four names and ``string_value``."""
-    tables = _tables_to_scan(catalog, pattern)
+    tables = _with_strings(catalog.tables(pattern), pattern)
     if sample_size is not None:
         tables = sample_tables(catalog.spark, tables, sample_size)
     return melt(catalog.spark, tables).select(*LONG_COLUMNS)
 
 
 def detect_values(values: DataFrame, detector: Detector) -> DataFrame:
-    """Values in long form, once for each ``entity_type`` found in them, with its ``score``."""
-    return unnest(detector.detect(values, context_text()).drop("error"), "detections")
+    """Values in long form, once for each ``entity_type`` found in them, with its ``score``.
+
+    A detector that can fail adds ``error``; a value that it failed on has a row without a type.
+    """
+    found = unnest(detector.detect(values, context_text()), "detections", keep_failed=True)
+    return found if detector.can_fail else found.drop("error")
 
 
 def scan_values(values: DataFrame, detector: Detector) -> Scan:
     """Scan values in long form, each behind the name of its table and column."""
     scanned = detector.detect(values, context_text())
-    return Scan(tally(scanned, measures=_MEASURES), detector.can_fail)
+    return Scan(tally(scanned, measures=SCAN_MEASURES), detector.can_fail)
 
 
 def scan_tables(
@@ -97,32 +137,51 @@ def scan_tables(
     detector: Detector,
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     *,
-    repeatable: bool = True,
     tables_per_plan: int = TABLES_PER_PLAN,
+    **sampling,
 ) -> Scan:
-    """Scan the string columns of all tables that match ``catalog.schema.table``.
+    """Scan the string columns of all tables that match ``catalog.schema.table``, right away.
 
-    ``sample_size`` is the number of rows per table; ``None`` reads them all. Values are counted and
-    scanned in the same pass, so both always rest on the same sample. Many tables are scanned in
-    groups whose tallies are stored, which keeps each query plan small.
+    ``sample_size`` is the number of rows per table, drawn with the ``sampling`` options of
+    ``sample_table``; ``None`` reads them all. Values are counted and scanned in the same pass, so
+    both always rest on the same sample. Tables are scanned in groups, which keeps each query plan
+    small. One that cannot be opened or read is logged and listed, and the others are scanned.
     """
-    spark, tables = catalog.spark, _tables_to_scan(catalog, pattern)
-
-    def scan_group(group: Sequence[Table]) -> DataFrame:
-        tasks = None
-        if sample_size is not None:
-            group = sample_tables(spark, group, sample_size, repeatable)
-            texts = sample_size * sum(len(table.string_columns) for table in group)
-            tasks = math.ceil(texts / detector.texts_per_task)
-        scanned = detector.detect(values_to_scan(spark, group, most_tasks=tasks), context_text())
-        tallies = tally(scanned, ["column_no"], measures=_MEASURES, present="true")
-        return with_names(tallies, group).drop("column_no")
-
-    if len(tables) <= tables_per_plan:
-        return Scan(scan_group(tables), detector.can_fail)
-    groups = batched(tables, tables_per_plan)
-    stored = concurrently(spark, lambda group: materialize(scan_group(group)), groups)
-    return Scan(union_all(stored), detector.can_fail)
+    spark, opened = catalog.spark, catalog.open(pattern)
+
+    def scan_group(group: Sequence[Table]) -> tuple[DataFrame, list[Unreadable]]:
+        try:
+            return materialize(tally_tables(spark, group, detector, sample_size, **sampling)), []
+        except READ_ERRORS:
+            problems = concurrently(spark, Table.check, group)
+            if not any(problems):
+                raise
+        tallies, more = scan_group([table for table, bad in zip(group, problems) if not bad])
+        return tallies, [*filter(None, problems), *more]
+
+    tables = _with_strings([table for table in opened if isinstance(table, Table)], pattern)
+    groups = list(batched(tables, tables_per_plan)) or [()]
+    tallies, broken = zip(*concurrently(spark, scan_group, groups))
+    statuses = {table.names: TableStatus.of(table) for table in chain(opened, *broken)}
+    return Scan(union_all(tallies), detector.can_fail, [*statuses.values()], is_materialized=True)
+
+
+def tally_tables(
+    spark: SparkSession,
+    tables: Sequence[Table],
+    detector: Detector,
+    sample_size: int | None = None,
+    **sampling,
+) -> DataFrame:
+    """The one query that scans a group of tables."""
+    tasks = None
+    if sample_size is not None:
+        tables = sample_tables(spark, tables, sample_size, **sampling)
+        texts = sample_size * sum(len(table.string_columns) for table in tables)
+        tasks = math.ceil(texts / detector.texts_per_task)
+    scanned = detector.detect(values_to_scan(spark, tables, most_tasks=tasks), context_text())
+    tallies = tally(scanned, ["column_no"], measures=SCAN_MEASURES, present="true")
+    return with_names(tallies, tables).drop("column_no")
 
 
 def save_report(report: DataFrame, path: str, table_name: str | None = None) -> DataFrame:
@@ -130,15 +189,12 @@ def save_report(report: DataFrame, path: str, table_name: str | None = None) ->
 
     With a ``table_name`` it also becomes a table of the session's catalog.
     """
-    table = SnapshotTable(report.sparkSession, path)
-    saved = table.replace(report)
-    if table_name:
-        table.publish(table_name)
+    saved = SnapshotTable(report.sparkSession, path).replace(report, table_name=table_name)
     return saved.orderBy(*REPORT_ORDER)
 
 
-def _tables_to_scan(catalog: Catalog, pattern: str) -> list[Table]:
-    tables = [table for table in catalog.tables(pattern) if table.string_columns]
+def _with_strings(tables: Sequence[Table], pattern: str) -> list[Table]:
+    tables = [table for table in tables if table.string_columns]
     if not tables:
         _log.warning("nothing is scanned: no table with a string column matches %s", pattern)
     return tables

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import CharType, StringType, VarcharType
 
@@ -16,8 +19,28 @@ from colsieve.sources.files import Files
 from colsieve.threads import concurrently
 
 STRING_TYPES = (StringType, CharType, VarcharType)
+READ_ERRORS = (PySparkException, Py4JJavaError)
+
 _SUFFIX = ".parquet"
 
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Unreadable:
+    """A table that is listed in its catalog but cannot be opened or read."""
+
+    names: tuple[str, str, str]
+    reason: str
+
+    @classmethod
+    def logged(cls, names: tuple[str, str, str], error: Exception) -> Unreadable:
+        """Only the first line of the error is kept, since the others might quote the data."""
+        message = str(error.java_exception if isinstance(error, Py4JJavaError) else error)
+        reason = message.strip().partition("\n")[0] or type(error).__name__
+        _log.warning("%s is not scanned: %s", ".".join(names), reason)
+        return cls(names, reason)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -29,6 +52,10 @@ class Table:
     rows: DataFrame
     coarse: bool = False
 
+    @property
+    def names(self) -> tuple[str, str, str]:
+        return self.catalog, self.schema, self.name
+
     @property
     def string_columns(self) -> list[str]:
         """The top-level columns that hold text."""
@@ -39,6 +66,19 @@ class Table:
         """The column that identifies a row: by convention, the first."""
         return self.rows.columns[0]
 
+    def first_rows(self, count: int) -> DataFrame:
+        """The whole rows with the smallest keys."""
+        return self.rows.orderBy(sql.name(self.key_column)).limit(count)
+
+    def check(self) -> Unreadable | None:
+        """Read all that a scan would, and say what goes wrong, if anything."""
+        read = self.rows.select(*map(sql.name, {self.key_column, *self.string_columns}))
+        try:
+            read.write.format("noop").mode("append").save()
+        except READ_ERRORS as error:
+            return Unreadable.logged(self.names, error)
+        return None
+
 
 class Catalog(ABC):
     """A three-level namespace of tables."""
@@ -47,7 +87,18 @@ class Catalog(ABC):
         self.spark = spark
 
     def tables(self, pattern: str) -> list[Table]:
+        """The matching tables that can be opened. The others are logged."""
+        return [table for table in self.open(pattern) if isinstance(table, Table)]
+
+    def open(self, pattern: str) -> list[Table | Unreadable]:
         """The tables that match ``catalog.schema.table``, with their schemas read concurrently."""
+
+        def attempt(names: tuple[str, str, str]) -> Table | Unreadable:
+            try:
+                return self.read(*names)
+            except READ_ERRORS as error:
+                return Unreadable.logged(names, error)
+
         wanted = TablePattern.parse(pattern)
         names = [
             (catalog, schema, table)
@@ -55,7 +106,7 @@ class Catalog(ABC):
             for schema in self._matching(wanted.schema, catalog)
             for table in self._matching(wanted.table, catalog, schema)
         ]
-        return concurrently(self.spark, lambda name: self._open(*name), names)
+        return concurrently(self.spark, attempt, names)
 
     def table(self, name: str) -> Table:
         """The one table called ``catalog.schema.table``."""
@@ -64,6 +115,10 @@ class Catalog(ABC):
             raise LookupError(f"{name!r} names {len(found)} tables instead of one")
         return found[0]
 
+    @abstractmethod
+    def read(self, catalog: str, schema: str, name: str) -> Table:
+        """The table with exactly these names."""
+
     def _matching(self, piece: str, *parents: str) -> list[str]:
         return sorted(name for name in set(self._list(*parents)) if piece_matches(piece, name))
 
@@ -71,9 +126,6 @@ class Catalog(ABC):
     def _list(self, *parents: str) -> Iterable[str]:
         """The catalogs, the schemas of a catalog or the tables of a schema."""
 
-    @abstractmethod
-    def _open(self, catalog: str, schema: str, name: str) -> Table: ...
-
 
 class SessionCatalog(Catalog):
     """The tables and views of the Spark session's own catalogs."""
@@ -90,7 +142,7 @@ class SessionCatalog(Catalog):
         shown = self.spark.sql(f"SHOW TABLES IN {parent}").collect()
         return (row.tableName for row in shown if not row.isTemporary)
 
-    def _open(self, catalog: str, schema: str, name: str) -> Table:
+    def read(self, catalog: str, schema: str, name: str) -> Table:
         rows = self.spark.table(".".join(map(sql.name, (catalog, schema, name))))
         return Table(catalog, schema, name, rows)
 
@@ -120,7 +172,7 @@ class FolderCatalog(Catalog):
         found = {name.removesuffix(_SUFFIX) for name in self._files.children(self._folder(parents))}
         return found if self._layout is None else found.intersection(self._layout[parents])
 
-    def _open(self, catalog: str, schema: str, name: str) -> Table:
+    def read(self, catalog: str, schema: str, name: str) -> Table:
         path = f"{self._folder((catalog, schema))}/{name}"
         if self._files.exists(path + _SUFFIX):
             path += _SUFFIX

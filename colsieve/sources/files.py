@@ -19,6 +19,15 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.isDirectory(location)
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if there is no such folder."""
         system, location = self._resolve(folder)
@@ -42,6 +51,12 @@ class Files:
         system, location = self._resolve(file)
         return system.getFileStatus(location).getLen()
 
+    def stamp(self, file: str) -> str:
+        """A word that changes when the file is written again."""
+        system, location = self._resolve(file)
+        status = system.getFileStatus(location)
+        return f"{status.getLen()}_{status.getModificationTime()}"
+
     def row_groups(self, parquet_file: str) -> int:
         """The number of pieces of a Parquet file that separate tasks can read."""
         inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
@@ -56,6 +71,11 @@ class Files:
         system, location = self._resolve(path)
         system.create(location, False).close()
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder. This is only for folders that the running application has made."""
+        system, location = self._resolve(folder)
+        system.delete(location, True)
+
     def _resolve(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._conf), location

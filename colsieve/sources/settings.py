@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from colsieve.functions import sql
+from colsieve.limits import Limit
 
 
 def settings_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
@@ -17,9 +18,8 @@ def settings_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     return spark.sql(f"SELECT inline({parsed})")
 
 
-def read_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """All rows of a settings table. More than ``max_rows`` is an error, never a silent cut."""
-    rows = table.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"a job can hold at most {max_rows:,} {what}")
+def read_settings(table: DataFrame, limit: Limit) -> list[Row]:
+    """All rows of a settings table. More than the limit allows is an error, never a silent cut."""
+    rows = table.take(limit.value(table.sparkSession) + 1)
+    limit.enforce(table.sparkSession, len(rows))
     return rows

@@ -1,70 +1,122 @@
 """Result tables that can be rewritten and resumed safely.
 
 Every write goes to a new Parquet folder and counts only once a marker has been put into it. A job
-that dies half way therefore leaves the table as it was, a table can be computed from its own
-previous content, and nothing is ever overwritten or deleted.
+that dies half way therefore leaves the table as it was, and a table can be computed from its own
+previous content.
+
+Old versions may hold personal data that has since been erased. A running application removes those
+that it wrote itself as soon as they are replaced. It never removes anything else: versions left by
+earlier applications are logged and listed by ``superseded``, for their owner to remove.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from colsieve.sources.files import Files
 
 _MARKER = "_COMMITTED"
-_PART = re.compile(r"(?P<number>\d{8})-[0-9a-f]{8}-(?P<label>[\w-]+)")
+_NAME = re.compile(r"(\d{8})-[0-9a-f]{8}-([\w-]+)(?:\.(\w+))?")
+_RESULT_PROPERTY = "colsieve.result"
+
+# The version folders that this application has made, and the one behind each name it has published.
+_made_here: set[str] = set()
+_published: dict[str, str] = {}
+
+_log = logging.getLogger(__name__)
+
+
+class _Version(NamedTuple):
+    folder: str
+    number: int
+    label: str
+    revision: str | None
 
 
 class _Versions:
-    """A folder of numbered writes, each with a label that says which load it came from."""
+    """A folder of numbered writes, each with a label that says which load it came from.
+
+    For the sake of readers that are under way, the ``keep`` states before the current one stay.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int = 0):
         self.path = path
         self._spark = spark
+        self._keep = keep
         self._files = Files(spark)
 
     @property
     def label(self) -> str | None:
         """The label of the last finished write, by which a job can tell that it is up to date."""
-        return next((label for label, _ in self._committed()), None)
+        return next((version.label for version in self._committed()), None)
 
     @property
     def location(self) -> str | None:
         """The folder of the last finished write."""
-        return next((folder for _, folder in self._committed()), None)
-
-    def _attempts(self) -> list[re.Match]:
-        return [part for part in map(_PART.fullmatch, self._files.children(self.path)) if part]
-
-    def _committed(self) -> Iterator[tuple[str, str]]:
-        """Label and folder of the finished writes, newest first."""
-        for part in reversed(self._attempts()):
-            folder = f"{self.path}/{part[0]}"
-            if self._files.exists(f"{folder}/{_MARKER}"):
-                yield part["label"], folder
+        return next((version.folder for version in self._committed()), None)
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced and unfinished writes that are still there."""
+        states = (islice(self._committed(), back, None) for back in range(self._keep + 1))
+        needed = set(_published.values()).union(*map(self._content, states))
+        holders, unused = {folder.rpartition("/")[0] for folder in needed}, []
+        for folder, *_ in self._attempts():
+            parts = [folder]
+            if folder in holders:
+                parts = [f"{folder}/{name}" for name in self._files.children(folder)]
+            unused += [part for part in parts if part not in needed]
+        return unused
+
+    def _content(self, versions: Iterator[_Version]) -> Collection[str]:
+        """The folders that make up the table, given its finished writes from the newest back."""
+        return [version.folder for version in islice(versions, 1)]
+
+    def _attempts(self) -> list[_Version]:
+        names = filter(None, map(_NAME.fullmatch, self._files.children(self.path)))
+        return [_Version(f"{self.path}/{n[0]}", int(n[1]), n[2], n[3]) for n in names]
+
+    def _committed(self) -> Iterator[_Version]:
+        """The finished writes, newest first."""
+        newest_first = reversed(self._attempts())
+        return (each for each in newest_first if self._files.exists(f"{each.folder}/{_MARKER}"))
 
     def _commit(self, label: str, write: Callable[[str], None]) -> str:
-        number = max((int(part["number"]) for part in self._attempts()), default=0) + 1
+        number = max((version.number for version in self._attempts()), default=0) + 1
         name = f"{number:08d}-{uuid4().hex[:8]}-{label}"
-        if not _PART.fullmatch(name):
+        if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         folder = f"{self.path}/{name}"
+        _made_here.add(folder)
         write(folder)
         self._files.touch(f"{folder}/{_MARKER}")
         return folder
 
+    def _prune(self) -> None:
+        left = 0
+        for folder in self.superseded():
+            if folder in _made_here or folder.rpartition("/")[0] in _made_here:
+                self._files.remove(folder)
+            else:
+                left += 1
+        if left:
+            _log.warning("%s holds %s superseded folders of earlier runs", self.path, left)
+
 
 class _ParquetTable(_Versions):
     """With a declared ``schema``, only its columns are stored and a new table reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, keep: int = 0):
+        super().__init__(spark, path, keep)
         self._schema = StructType.fromDDL(schema) if schema else None
 
     def _write(
@@ -76,7 +128,7 @@ class _ParquetTable(_Versions):
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         return self._read([self._commit(label, writer.parquet)], schema)
 
-    def _read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+    def _read(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema
         if schema:
             return self._spark.read.schema(schema).parquet(*folders).select(schema.names)
@@ -89,45 +141,149 @@ class SnapshotTable(_ParquetTable):
     """A table whose content is replaced as a whole: readers see the last finished write."""
 
     def read(self) -> DataFrame:
-        location = self.location
-        return self._read([location] if location else [])
+        return self._read(self._content(self._committed()))
 
     def replace(
         self,
         frame: DataFrame,
         label: str = "data",
         partition_by: Sequence[str] = (),
-        rows_per_file: int = 0,
+        table_name: str | None = None,
     ) -> DataFrame:
-        """Make ``frame`` the table's content and return it as read back."""
-        return self._write(frame, label, partition_by, rows_per_file)
+        """Make ``frame`` the table's content and return it as read back.
+
+        With a ``table_name``, the content also becomes an ordinary external table of the session's
+        catalog. That takes the place of an earlier result of this name, but of no other table.
+        """
+        if table_name:
+            self._require_free(table_name)
+        stored = self._write(frame, label, partition_by)
+        if table_name:
+            self._publish(table_name, stored.schema, partition_by)
+        self._prune()
+        return stored
 
     def publish(self, table_name: str) -> None:
-        """Point an external table of the session's catalog at the current content."""
+        """Give the present content a name in the catalog, as ``replace`` does."""
+        self._require_free(table_name)
+        self._publish(table_name, self.read().schema, ())
+        self._prune()
+
+    def _require_free(self, table_name: str) -> None:
         if self._spark.catalog.tableExists(table_name):
-            location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-            self._spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION '{location}'", [table_name])
-        else:
-            self._spark.catalog.createTable(table_name, self.location, "parquet")
+            properties = self._spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table_name])
+            if _RESULT_PROPERTY not in dict(properties.collect()):
+                raise ValueError(f"{table_name} exists and is not a saved result")
+
+    def _publish(self, table_name: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        folder = self.location
+        location = self._files.qualified(folder).replace("\\", "\\\\").replace("'", "\\'")
+        split = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table_name])
+        self._spark.sql(
+            f"""CREATE TABLE IDENTIFIER(?) ({schema.toDDL()}) USING parquet {split}
+            LOCATION '{location}' TBLPROPERTIES ('{_RESULT_PROPERTY}' = 'true')""",
+            [table_name],
+        )
+        if partition_by:
+            self._spark.catalog.recoverPartitions(table_name)
+        _published[table_name] = folder
 
 
 class AppendTable(_ParquetTable):
-    """A table that grows by labelled loads, each of which is stored at most once."""
+    """A table that grows by labelled loads. A new revision of a load replaces the one before."""
+
+    @property
+    def revisions(self) -> dict[str, str | None]:
+        """The stored revision of each load, oldest write first."""
+        latest = self._latest(self._committed())
+        return {label: version.revision for label, version in reversed(latest.items())}
 
     @property
     def labels(self) -> list[str]:
-        """The labels of the stored loads, oldest first."""
-        return [label for label, _ in self._committed()][::-1]
+        return list(self.revisions)
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all."""
-        folders = dict(self._committed())
-        wanted = folders if labels is None else [label for label in labels if label in folders]
-        return self._read([folders[label] for label in wanted])
+        latest = self._latest(self._committed())
+        wanted = latest if labels is None else [label for label in labels if label in latest]
+        return self._read([latest[label].folder for label in wanted])
+
+    def append(
+        self, frame: DataFrame, label: str, revision: str | None = None, rows_per_file: int = 0
+    ) -> DataFrame:
+        """Store a load unless this revision of it is stored already, and return it as read back."""
+        if (label, revision) in self.revisions.items():
+            return self.read([label])
+        stored = self._write(frame, f"{label}.{revision}" if revision else label, (), rows_per_file)
+        self._prune()
+        return stored
+
+    def _content(self, versions: Iterator[_Version]) -> Collection[str]:
+        return [version.folder for version in self._latest(versions).values()]
+
+    @staticmethod
+    def _latest(versions: Iterator[_Version]) -> dict[str, _Version]:
+        latest = {}
+        for version in versions:
+            latest.setdefault(version.label, version)
+        return latest
+
 
-    def append(self, frame: DataFrame, label: str) -> DataFrame:
-        """Store a load unless its label is stored already, and return the load as read back."""
-        return self.read([label]) if label in self.labels else self._write(frame, label)
+class BucketedTable(_ParquetTable):
+    """A table split by a hash of the SQL expressions ``key``, of which a merge rewrites only part.
+
+    The first write fixes the number of ``buckets``, by default at two for each core.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        buckets: int | None = None,
+        keep: int = 0,
+    ):
+        super().__init__(spark, path, schema, keep)
+        self._key = key
+        self._buckets = buckets or 2 * spark.sparkContext.defaultParallelism
+
+    def read(self) -> DataFrame:
+        return self._read(self._folders(self._committed()).values())
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "merge"
+    ) -> None:
+        """Replace the buckets that ``changes`` touch by ``combine`` of their rows and the changes.
+
+        The changes are read twice, the first time only for their keys. ``combine`` must leave every
+        key at least one row.
+        """
+        buckets = next((int(version.revision) for version in self._committed()), self._buckets)
+        bucket = F.expr(f"pmod(xxhash64({', '.join(self._key)}), {buckets})").alias("bucket")
+        touched = {row.bucket for row in changes.select(bucket).distinct().collect()}
+        folders = self._folders(self._committed())
+        stored = self._read([folders[number] for number in touched & folders.keys()])
+        merged = combine(stored.unionByName(changes, allowMissingColumns=True))
+        dealt = merged.select(*self._schema.names, bucket).hint("rebalance", "bucket")
+        self._commit(f"{label}.{buckets}", dealt.write.partitionBy("bucket").parquet)
+        self._prune()
+
+    def _content(self, versions: Iterator[_Version]) -> Collection[str]:
+        """The newest write stays for its label, even if it touched no bucket."""
+        versions = list(versions)
+        return [*super()._content(iter(versions)), *self._folders(versions).values()]
+
+    def _folders(self, versions: Iterable[_Version]) -> dict[int, str]:
+        """Where each bucket was last written."""
+        folders = {}
+        for version in versions:
+            for name in self._files.children(version.folder):
+                folders.setdefault(int(name.removeprefix("bucket=")), f"{version.folder}/{name}")
+            if len(folders) == int(version.revision):
+                break
+        return folders
 
 
 class ModelStore(_Versions):

@@ -1,48 +1,79 @@
-"""The current value of every cell."""
+"""What is current in every cell: its value, or only what a detector has found in it."""
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY
+from colsieve.detectors.base import DETECTION, Detector
+from colsieve.functions.text import context_text
+from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY, TABLE_KEY
 from colsieve.operators.ranking import top_per_group
-from colsieve.sources.stored import AppendTable
+from colsieve.operators.report import tally
+from colsieve.operators.reshape import unnest
+from colsieve.scan import SCAN_MEASURES, Scan
+from colsieve.sources.stored import BucketedTable
 
 _CELL_KEY = ["row_id", *COLUMN_KEY]
-_SCHEMA = f"""
-    {COLUMN_FIELDS}, row_id bigint, cell_id bigint, string_value string,
-    captured_at timestamp_ntz, replaces bigint"""
+_CAPTURE = f"{COLUMN_FIELDS}, row_id bigint, cell_id bigint"
+
+# Neighbouring rows of a table share a bucket, while a large table is spread over all of them.
+_BUCKET_KEY = [*TABLE_KEY, "row_id DIV 65536"]
 
 
 class CurrentCells:
     """Holds each cell's latest capture; of two at the same time, the one with the higher id.
 
     The winner depends only on the captures, so loads may be cut, ordered and replayed in any way.
-    This is the largest stored table, so a merge never rewrites it. It stores only the inserted and
-    updated cells, each update with the ``cell_id`` of the row that it ``replaces``. To leave the
-    replaced rows behind, merge ``read()`` into a new folder.
+    A merge reads and rewrites only the buckets that its load touches, and leaves no replaced rows
+    in them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = AppendTable(spark, f"{folder}/cells", _SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        schema = f"{_CAPTURE}, string_value string, captured_at timestamp_ntz"
+        self._table = BucketedTable(spark, f"{folder}/cells", schema, _BUCKET_KEY, buckets)
 
     def read(self) -> DataFrame:
         """A row for each cell."""
-        rows = self._table.read()
-        replaced = rows.where("replaces IS NOT NULL").selectExpr("replaces AS replaced_id")
-        return rows.join(replaced, F.expr("cell_id = replaced_id"), "anti").drop("replaces")
+        return self._table.read()
 
     def merge(self, load: DataFrame) -> None:
         """Insert new cells, update edited and erased ones, and ignore older and repeated rows."""
-        newest_first = [F.desc("captured_at"), F.desc("cell_id")]
-        offered = top_per_group(load, _CELL_KEY, newest_first, 1, "place")
-        stored = self.read().selectExpr(*_CELL_KEY, "struct(captured_at, cell_id) AS stored")
-        changes = (
-            offered.join(stored, _CELL_KEY, "left")
-            .where("stored IS NULL OR struct(captured_at, cell_id) > stored")
-            .withColumn("replaces", F.col("stored.cell_id"))
-        )
-        self._table.append(changes, f"merge-{uuid4().hex}")
+        self._table.merge(load, _latest)
+
+
+class CurrentDetections:
+    """The detections in each cell's latest capture, which is chosen as by ``CurrentCells``.
+
+    No value is ever stored, so none outlives its erasure at the source. A cell without detections
+    keeps its row: that holds off older captures which arrive late, and counts toward the scores.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, detector: Detector, buckets: int | None = None
+    ):
+        schema = f"""
+            {_CAPTURE}, captured_at timestamp_ntz, has_value boolean,
+            detections array<{DETECTION}>, error string"""
+        self._table = BucketedTable(spark, f"{folder}/detections", schema, _BUCKET_KEY, buckets)
+        self._detector = detector
+
+    def read(self) -> DataFrame:
+        """A row for each cell and entity type."""
+        return unnest(self._table.read().drop("has_value", "error"), "detections")
+
+    def scan(self) -> Scan:
+        """What a scan of all current values would give, without running the detector."""
+        tallies = tally(self._table.read(), measures=SCAN_MEASURES, present="has_value")
+        return Scan(tallies, self._detector.can_fail)
+
+    def merge(self, load: DataFrame) -> None:
+        """Scan a load, and let each newer capture in it withdraw what the older one held."""
+        scanned = self._detector.detect(load, context_text())
+        known = scanned.withColumn("has_value", F.isnotnull("string_value")).drop("string_value")
+        self._table.merge(known, _latest)
+
+
+def _latest(captures: DataFrame) -> DataFrame:
+    newest_first = [F.desc("captured_at"), F.desc("cell_id")]
+    return top_per_group(captures, _CELL_KEY, newest_first, 1, "place")

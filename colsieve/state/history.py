@@ -3,60 +3,80 @@
 from __future__ import annotations
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colsieve.detectors.base import Detector
+from colsieve.failures import warn_of_failures
 from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY
 from colsieve.operators.report import TALLY_FIELDS, add_up, with_scores
 from colsieve.scan import scan_values
-from colsieve.sources.stored import AppendTable, SnapshotTable
+from colsieve.sources.stored import AppendTable
 
-_TOTALS = f"{COLUMN_FIELDS}, {TALLY_FIELDS}, load_date date, score double"
+_LOADS = f"{COLUMN_FIELDS}, {TALLY_FIELDS}, error_count bigint"
+_TOTALS = f"{COLUMN_FIELDS}, {TALLY_FIELDS}, score double, touched boolean"
 _HISTORY = f"""
     load_date date, {COLUMN_FIELDS}, entity_type string, value_count bigint, score double,
     max_score float"""
+_ARRIVAL = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', loaded_at)"
 
 
 class ReportHistory:
     """Scans only new values, and reports on everything loaded so far.
 
-    ``totals`` has the tallies of all loads and the last load that touched each column.
-    ``history`` has, for each load, the cumulative findings of the columns that it touched.
+    For each load, ``loads`` has its own tallies and ``totals`` those of all loads up to it, and
+    ``history`` has the cumulative findings of the columns that it touched.
     """
 
     def __init__(self, spark: SparkSession, folder: str, detector: Detector):
         self._detector = detector
-        self._totals = SnapshotTable(spark, f"{folder}/totals", _TOTALS)
+        self._loads = AppendTable(spark, f"{folder}/loads", _LOADS)
+        self._totals = AppendTable(spark, f"{folder}/totals", _TOTALS)
         self._history = AppendTable(spark, f"{folder}/history", _HISTORY)
 
     def read(self) -> DataFrame:
         return self._history.read()
 
     def add_load(self, values: DataFrame, load_date: date) -> None:
-        """Take in a load, which is known by its date. Loads come oldest first; replays are skipped.
+        """Take in all rows so far of the load that is known by this date. It may grow later.
 
-        The totals are labelled with their last load, so a run that died between the two writes is
-        completed without counting that load again.
+        A load's revision says how many rows were read, and up to which ``loaded_at``. If just as
+        many still lie before that mark, only the later ones are scanned; if not, the whole load is.
         """
-        label, counted = load_date.isoformat(), self._totals.label
-        if counted is not None:
-            self._record(counted)
-        if label in self._history.labels:
-            return
-        if counted is not None and label < counted:
-            raise ValueError(f"the load of {label} comes after that of {counted}")
-        fresh = scan_values(values, self._detector).tallies
-        both = self._totals.read().unionByName(
-            fresh.withColumn("load_date", F.lit(load_date)), allowMissingColumns=True
-        )
-        totals = with_scores(add_up(both, COLUMN_KEY, "max(load_date) AS load_date"))
-        last_load = F.max("load_date").over(Window.partitionBy(*COLUMN_KEY))
-        self._totals.replace(totals.withColumn("load_date", last_load), label)
-        self._record(label)
-
-    def _record(self, label: str) -> None:
-        if label not in self._history.labels:
-            touched = self._totals.read().where(f"load_date = DATE '{label}' AND value_count > 0")
-            self._history.append(touched, label)
+        label = load_date.isoformat()
+        counted = self._loads.revisions.get(label, "0_0")
+        known_rows, mark = map(int, counted.split("_"))
+        rows, last, before_mark = values.selectExpr(
+            "count(*)", f"coalesce(max({_ARRIVAL}), 0)", f"count_if({_ARRIVAL} <= {mark})"
+        ).first()
+        if (revision := f"{rows}_{last}") != counted:
+            has_grown = before_mark == known_rows
+            unread = values.where(f"{_ARRIVAL} > {mark}") if has_grown else values
+            fresh = scan_values(unread, self._detector).tallies
+            both = self._loads.read([label] if has_grown else []).unionByName(fresh)
+            tallies = add_up(both, COLUMN_KEY, "sum(error_count) AS error_count")
+            stored = self._loads.append(tallies, label, revision)
+            if self._detector.can_fail:
+                warn_of_failures(stored, self._loads.path)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Renew totals and history from the first load that changed, also after a crash.
+
+        Their revision is a digest of those of all loads so far, and no value is read again.
+        """
+        revision, previous, recorded = "", [], self._history.revisions
+        for label, read in sorted(self._loads.revisions.items()):
+            revision = sha256(f"{revision}{label}{read}".encode()).hexdigest()[:16]
+            if recorded.get(label) != revision:
+                load = self._loads.read([label]).withColumn("is_new", F.lit(True))
+                both = self._totals.read(previous).unionByName(load, allowMissingColumns=True)
+                totals = with_scores(add_up(both, COLUMN_KEY, "any(is_new) AS is_new"))
+                touched = F.max("is_new").over(Window.partitionBy(*COLUMN_KEY))
+                totals = self._totals.append(totals.withColumn("touched", touched), label, revision)
+                report = totals.where("touched AND value_count > 0")
+                dated = report.withColumn("load_date", F.lit(label).cast("date"))
+                self._history.append(dated, label, revision)
+            previous = [label]

@@ -8,26 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsieve.detectors.base import Detector
+from colsieve.failures import warn_of_failures
 from colsieve.functions.table_pattern import TablePattern
-from colsieve.keys import COLUMN_FIELDS, TABLE_FIELDS, TABLE_KEY
+from colsieve.functions.text import context_text
+from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY, TABLE_FIELDS, TABLE_KEY
 from colsieve.operators.joins import Lookup
-from colsieve.scan import detect_values
+from colsieve.sources.shared import materialize
 from colsieve.sources.stored import AppendTable
 
-_LEDGER = f"{TABLE_FIELDS}, run_no int, scanned_values bigint, detection_count bigint"
+ROWS_PER_COMMIT = 1_000_000
+
+_MOST_COMMITS = 32
+_LEDGER = f"""
+    {TABLE_FIELDS}, run_no int, scanned_values bigint, detection_count bigint, error_count bigint"""
 _DETECTIONS = f"{COLUMN_FIELDS}, cell_id bigint, entity_type string, score float"
 
 
 class ScanLedger:
     """Stored detections, and a ledger of the tables whose detections are complete.
 
-    A run stores its detections first and its ledger entries after them, under one label. Detections
-    count only if their label is in the ledger, so those of a run that died are never doubled.
+    A run goes through the tables in groups. It stores a group's detections first and its ledger
+    entries after them, under one label. Detections count only if their label is in the ledger, so a
+    run that dies loses one group's work and doubles nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rows_per_commit: int = ROWS_PER_COMMIT):
         self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER)
         self._detections = AppendTable(spark, f"{folder}/detections", _DETECTIONS)
+        self._rows_per_commit = rows_per_commit
 
     def read(self) -> DataFrame:
         """A row for each finished table."""
@@ -40,14 +48,45 @@ class ScanLedger:
     def run(self, run_no: int, cells: DataFrame, detector: Detector, tables: str = "*.*.*") -> int:
         """Scan those of the matching tables that are not finished, and say how many they were."""
         cells = cells.where(TablePattern.parse(tables).condition())
-        sizes = cells.groupBy(*TABLE_KEY).agg(F.count("string_value").alias("scanned_values"))
-        pending = Lookup(sizes.join(self.read(), list(TABLE_KEY), "anti"), TABLE_KEY)
-        if pending.row_count == 0:
-            return 0
+        pending = self._pending(cells)
+        ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in TABLE_KEY)
+        groups = sorted(pending.groupBy("group_no").agg(F.count("*").alias("n"), *ranges).collect())
+        for group in groups:
+            near = cells
+            for name in TABLE_KEY:
+                near = near.where(F.col(name).between(*group[name]))
+            members = pending.where(f"group_no = {group.group_no}").select(*TABLE_KEY)
+            self._finish(run_no, Lookup(members, TABLE_KEY).attach(near, "semi"), detector)
+        return sum(group.n for group in groups)
+
+    def _pending(self, cells: DataFrame) -> DataFrame:
+        """The unfinished tables, found without reading a value, each with its ``group_no``.
+
+        A group is a range of names, so that files which are ordered by table are read only once.
+        Others are read for every group, which is why a large estate gets larger groups, not more.
+        """
+        sizes = cells.groupBy(*TABLE_KEY).count().join(self.read(), list(TABLE_KEY), "anti")
+        before = f"sum(count) OVER (ORDER BY {', '.join(TABLE_KEY)}) - count"
+        budget = f"greatest({self._rows_per_commit}, ceil(sum(count) OVER () / {_MOST_COMMITS}))"
+        return materialize(sizes.selectExpr(*TABLE_KEY, f"({before}) DIV {budget} AS group_no"))
+
+    def _finish(self, run_no: int, cells: DataFrame, detector: Detector) -> None:
+        # Cells without detections collapse, so one pass yields both the detections and the counts.
+        outcomes = materialize(
+            detector.detect(cells, context_text())
+            .withColumn("cell_id", F.expr("IF(size(detections) > 0, cell_id, NULL)"))
+            .groupBy(*COLUMN_KEY, "cell_id", "detections")
+            .agg(F.expr("count(string_value) AS copies"), F.expr("count(error) AS errors"))
+        )
         label = f"run{run_no}-{uuid4().hex}"
-        values = pending.attach(cells.where("string_value IS NOT NULL"), "semi")
-        stored = self._detections.append(detect_values(values, detector), label)
-        counts = stored.groupBy(*TABLE_KEY).agg(F.count("*").alias("detection_count"))
-        entries = pending.frame.join(counts, list(TABLE_KEY), "left").fillna(0)
-        self._ledger.append(entries.withColumn("run_no", F.lit(run_no)), label)
-        return pending.row_count
+        each_copy = F.expr("inline(flatten(array_repeat(detections, int(copies))))")
+        detected = outcomes.where("size(detections) > 0")
+        self._detections.append(detected.select("*", each_copy), label)
+        entries = outcomes.groupBy(*TABLE_KEY).agg(
+            F.expr("sum(copies) AS scanned_values"),
+            F.expr("sum(copies * size(detections)) AS detection_count"),
+            F.expr("sum(errors) AS error_count"),
+        )
+        entries = self._ledger.append(entries.withColumn("run_no", F.lit(run_no)), label)
+        if detector.can_fail:
+            warn_of_failures(entries, self._ledger.path)

@@ -22,6 +22,9 @@ class SavedReport:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def publish(self, table_name: str) -> None:
+        self._table.publish(table_name)
+
     def merge(self, scan: Scan, scan_no: int) -> None:
         """Insert, update and delete the findings of the scanned tables and leave the others alone.
 

@@ -18,6 +18,9 @@ class ColumnTags:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def publish(self, table_name: str) -> None:
+        self._table.publish(table_name)
+
     def merge_labels(self, columns: DataFrame) -> None:
         """Take the set of columns and their ``steward_label`` from the catalog; keep proposals."""
         self._store(columns, self.read())

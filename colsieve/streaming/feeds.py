@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from hashlib import sha256
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colsieve.sources.files import Files
-from colsieve.sources.stored import SnapshotTable
+from colsieve.sources.stored import AppendTable
 
 DEFAULT_BATCHES = 3
 
@@ -27,37 +28,43 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch:
 def replay_table(
     spark: SparkSession, path: str, schema: str, work_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """A table at rest as a stream of several batches, for backfills.
+    """A table at rest as a stream of several batches, for backfills. Each row comes at least once.
 
-    A table of many files is streamed from where it lies, a few files per core at a time. One with
-    too few files to make ``batches`` of them is first split into ``work_dir``, once.
+    The stream always watches both the table and ``work_dir/deliveries``. A file is read where it
+    lies unless this very run has found it split up in the latter, so none can fall between the two.
+    Splitting is for tables with fewer files than ``batches``; a large table is never copied.
     """
-    cores = spark.sparkContext.defaultParallelism
-    files = Files(spark)
-
-    def count_files(folder: str) -> int:
-        return sum(1 for _ in islice(files.data_files(folder), batches * cores * _FILES_PER_CORE))
-
-    if count_files(path) < max(batches, 2):
-        split = SnapshotTable(spark, f"{work_dir}/deliveries", schema)
-        if split.location is None:
-            rows = spark.read.schema(schema).parquet(path)
-            split.replace(rows, rows_per_file=math.ceil(rows.count() / (batches * cores)))
-        path = split.location
-    return watch_folder(spark, path, schema, max(1, math.ceil(count_files(path) / batches)))
-
-
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    files, cores = Files(spark), spark.sparkContext.defaultParallelism
+    found = list(islice(files.data_files(path), batches * cores * _FILES_PER_CORE))
+    deliveries, split = AppendTable(spark, f"{work_dir}/deliveries", schema), []
+    for file in found if len(found) < batches else ():
+        rows = spark.read.schema(schema).parquet(file)
+        rows_per_file = math.ceil(rows.count() / (batches * cores))
+        deliveries.append(rows, sha256(file.encode()).hexdigest(), files.stamp(file), rows_per_file)
+        split += rows.select("_metadata.file_path").take(1)
+
+    # A stream takes a single file only in the form of a pattern.
+    folder, _, name = path.rpartition("/")
+    source = path if files.is_folder(path) else f"{folder}/{{{name}}}"
+    in_place = watch_folder(spark, source, schema, max(1, math.ceil(len(found) / batches)))
+    in_place = in_place.where(~F.col("_metadata.file_path").isin([row[0] for row in split]))
+    return in_place.unionByName(watch_folder(spark, f"{deliveries.path}/*", schema, cores))
+
+
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     """Drop the rows whose ``key`` has been seen before.
 
     Feeds promise no bound on lateness, so there is no watermark and the keys stay in the state
     store. That store gets all copies of a key in one task and combines nothing beforehand, which
-    is why copies within an Arrow batch are dropped ahead of the shuffle.
+    is why copies within an Arrow batch are dropped ahead of the shuffle. Only the keys leave the
+    JVM for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch.column(key).to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        rows = pa.Table.from_struct_array(keys).append_column("row", [np.arange(len(keys))])
+        firsts = rows.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
+        return pa.array(np.isin(rows["row"], firsts))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    thinned = stream.where(is_first_in_batch.asNondeterministic()(F.struct(*key)))
+    return thinned.dropDuplicates(list(key))

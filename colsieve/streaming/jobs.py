@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from colsieve.estate import HARMLESS, Estate
+from colsieve.failures import warn_of_failures
 from colsieve.models.tagger import NameModel
 from colsieve.operators.report import PATTERN_BAND
 from colsieve.sources.schemas import SCHEMAS
@@ -53,7 +54,9 @@ def stream_note_detections(
     estate = Estate(spark, data_dir)
     detector = estate.patterns_and_names(model)
     monitor = NoteDetections(spark, job_folder(spark, "stream", output_dir), detector)
-    return _replay(estate, "service_notes", monitor, batches)
+    detections = _replay(estate, "service_notes", monitor, batches)
+    warn_of_failures(monitor.failures(), f"{monitor.folder}/result")
+    return detections
 
 
 def stream_daily_hits(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ from colsieve.operators.report import (
 from colsieve.operators.reshape import melt, unnest, where_computed
 from colsieve.sources.catalog import Table
 from colsieve.sources.shared import materialize
-from colsieve.sources.stored import SnapshotTable
+from colsieve.sources.stored import BucketedTable
 from colsieve.streaming.feeds import first_deliveries
 from colsieve.streaming.sinks import append_to, fold_into
 
@@ -52,15 +52,17 @@ class Monitor(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def _detected(self, stream: DataFrame, text: str) -> DataFrame:
-        """Only the rows with ``detections``, so that only their keys have to be remembered.
-
-        The values that the detector fails on are counted in the query's progress reports.
-        """
-        scanned = self._detector.detect(stream, F.col(text))
+    def _scanned(self, stream: DataFrame, text: Column) -> DataFrame:
+        """The values that the detector fails on are counted in the query's progress reports."""
+        scanned = self._detector.detect(stream, text)
         if self._detector.can_fail:
             scanned = scanned.observe("detector", F.count("error").alias("failed_values"))
-        return where_computed(scanned, "size(detections) > 0")
+        return scanned
+
+    def _detected(self, stream: DataFrame, text: str) -> DataFrame:
+        """Only the rows with ``detections`` or an ``error``, so that few keys are remembered."""
+        scanned = self._scanned(stream, F.col(text))
+        return where_computed(scanned, "size(detections) > 0 OR error IS NOT NULL")
 
 
 class NoteDetections(Monitor):
@@ -69,36 +71,54 @@ class NoteDetections(Monitor):
     reads = ("note_id", "member_id", "written_at", "body")
     schema = """
         note_id bigint, entity_type string, member_id bigint, written_at timestamp_ntz,
-        score float"""
+        score float, error string"""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         notes = self._detected(stream, "body")
-        narrow = notes.select("note_id", "member_id", "written_at", "detections")
-        found = unnest(first_deliveries(narrow, "note_id"), "detections")
+        narrow = notes.select("note_id", "member_id", "written_at", "detections", "error")
+        found = unnest(first_deliveries(narrow, "note_id"), "detections", keep_failed=True)
         return append_to(found, f"{self.folder}/result", f"{self.folder}/checkpoint", interval)
 
     def read(self) -> DataFrame:
+        return self._stored().where("error IS NULL").drop("error")
+
+    def failures(self) -> DataFrame:
+        """The notes that the detector failed on, which are stored with the reason."""
+        failed = self._stored().where("error IS NOT NULL")
+        return failed.selectExpr("note_id", "error AS reason", "1L AS error_count")
+
+    def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/result")
 
 
 class _FoldingMonitor(Monitor):
-    """A monitor whose result is a summary that every batch is merged into."""
+    """A monitor whose result is a summary that every batch is merged into.
+
+    Rows with the same ``group`` are combined with each other only, so a batch rewrites just the
+    buckets of its own groups. The state before the last batch stays for readers under way.
+    """
+
+    group: tuple[str, ...] = COLUMN_KEY
 
     @property
-    def _table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.folder}/result", self.schema)
+    def _table(self) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.folder}/result", self.schema, self.group, keep=1)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        checkpoint = f"{self.folder}/checkpoint"
-        return fold_into(self._new_rows(stream), self._table, self._merge, checkpoint, interval)
+        rows, checkpoint = self._new_rows(stream), f"{self.folder}/checkpoint"
+        return fold_into(rows, self._table, self._summarize, self._combine, checkpoint, interval)
 
     @abstractmethod
     def _new_rows(self, stream: DataFrame) -> DataFrame:
         """The streaming part: what the merge needs of each row that has not been seen before."""
 
     @abstractmethod
-    def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The stored summary with a batch of those rows worked in."""
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        """A batch of those rows as a summary of its own."""
+
+    @abstractmethod
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        """The rows of several summaries as one."""
 
 
 class LiveReport(_FoldingMonitor):
@@ -111,11 +131,14 @@ class LiveReport(_FoldingMonitor):
         return self._table.read().where("value_count > 0").select(*COUNTED_REPORT_COLUMNS)
 
     def _new_rows(self, stream: DataFrame) -> DataFrame:
-        scanned = self._detector.detect(stream.where("string_value IS NOT NULL"), context_text())
+        scanned = self._scanned(stream.where("string_value IS NOT NULL"), context_text())
         return first_deliveries(scanned.select("cell_id", *COLUMN_KEY, "detections"), "cell_id")
 
-    def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return with_scores(add_up(stored.drop("score").unionByName(tally(batch, present="true"))))
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        return tally(batch, present="true")
+
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        return with_scores(add_up(summaries))
 
 
 class DailyHits(_FoldingMonitor):
@@ -123,6 +146,7 @@ class DailyHits(_FoldingMonitor):
 
     reads = ("visit_id", "visited_at", "client_ip", "page_url", "user_agent", "form_json")
     schema = f"visit_day date, column_name string, {TALLY_FIELDS}, scanned_values bigint"
+    group = ("visit_day", "column_name")
 
     def read(self) -> DataFrame:
         found = self._table.read().where("value_count > 0")
@@ -130,14 +154,17 @@ class DailyHits(_FoldingMonitor):
         return found.selectExpr("visit_day", "column_name", "entity_type", "value_count", share)
 
     def _new_rows(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream, "visit_id")
+        visits = Table("retail", "crm", "web_visits", stream)
+        values = melt(self.spark, [visits], carry=["visit_id", "date(visited_at) AS visit_day"])
+        scanned = self._scanned(values.where("string_value IS NOT NULL"), context_text())
+        narrow = scanned.select("visit_id", "column_no", *self.group, "detections")
+        return first_deliveries(narrow, "visit_id", "column_no")
 
-    def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        keys = ["visit_day", "column_name"]
-        visits = Table("retail", "crm", "web_visits", batch)
-        values = melt(batch.sparkSession, [visits], carry=["date(visited_at) AS visit_day"])
-        fresh = tally(self._detector.detect(values, context_text()), keys)
-        return with_totals(add_up(stored.drop("scanned_values").unionByName(fresh), keys), keys)
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        return tally(batch, self.group, present="true")
+
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        return with_totals(add_up(summaries, self.group), self.group)
 
 
 class Incidents(_FoldingMonitor):
@@ -156,19 +183,20 @@ class Incidents(_FoldingMonitor):
         cells = self._detected(stream, "string_value")
         return first_deliveries(cells.select("cell_id", *COLUMN_KEY, "captured_at"), "cell_id")
 
-    def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def _summarize(self, batch: DataFrame) -> DataFrame:
         # Cells in the same gap-long period always belong together. Summing them up first leaves a
         # hot column with one row per period for the sweep.
         hours = "timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', captured_at)"
-        bursts = batch.groupBy(*COLUMN_KEY, F.expr(f"{hours} DIV {self._gap_hours} AS period")).agg(
+        return batch.groupBy(*COLUMN_KEY, F.expr(f"{hours} DIV {self._gap_hours} AS period")).agg(
             F.expr("min(captured_at) AS started_at"),
             F.expr("max(captured_at) AS ended_at"),
             F.expr("count(*) AS cell_count"),
         )
-        pieces = stored.unionByName(bursts.drop("period"))
+
+    def _combine(self, summaries: DataFrame) -> DataFrame:
         continues = f"started_at <= reach + INTERVAL {self._gap_hours} HOURS"
         return (
-            number_clusters(pieces, COLUMN_KEY, "started_at", "ended_at", continues)
+            number_clusters(summaries, COLUMN_KEY, "started_at", "ended_at", continues)
             .groupBy(*COLUMN_KEY, "cluster_no")
             .agg(
                 F.expr("min(started_at) AS started_at"),
@@ -211,17 +239,17 @@ class UntaggedAlerts(_FoldingMonitor):
         narrow = cells.select("cell_id", *COLUMN_KEY, "captured_at", "detections")
         return unnest(first_deliveries(narrow, "cell_id"), "detections")
 
-    def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def _summarize(self, batch: DataFrame) -> DataFrame:
         batch = materialize(batch)
         order = ["captured_at", "cell_id"]
         counts = batch.groupBy(*FINDING_KEY).agg(F.expr("count(*) AS strong_count"))
         firsts = top_per_group(batch, FINDING_KEY, order, self._min_cells, "place").selectExpr(
             *FINDING_KEY, "array(struct(captured_at, cell_id)) AS earliest"
         )
+        return counts.unionByName(firsts, allowMissingColumns=True)
+
+    def _combine(self, summaries: DataFrame) -> DataFrame:
         earliest = f"slice(sort_array(flatten(collect_list(earliest))), 1, {self._min_cells})"
-        return (
-            stored.unionByName(counts, allowMissingColumns=True)
-            .unionByName(firsts, allowMissingColumns=True)
-            .groupBy(*FINDING_KEY)
-            .agg(F.expr("sum(strong_count) AS strong_count"), F.expr(f"{earliest} AS earliest"))
+        return summaries.groupBy(*FINDING_KEY).agg(
+            F.expr("sum(strong_count) AS strong_count"), F.expr(f"{earliest} AS earliest")
         )

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from colsieve.sources.shared import is_local
-from colsieve.sources.stored import SnapshotTable
+from colsieve.sources.shared import is_local, materialize
+from colsieve.sources.stored import BucketedTable
 
 # State lives in RocksDB rather than on the heap, and each batch uploads only its changes.
 _STATE_SETTINGS = {
@@ -25,12 +25,13 @@ _FEWEST_CLUSTER_PARTITIONS = 200
 
 def fold_into(
     stream: DataFrame,
-    table: SnapshotTable,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    table: BucketedTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """After each batch, replace the table's content by ``merge(content, batch)``.
+    """Summarize each batch, and combine the summary with the buckets of the table it touches.
 
     The content is labelled with its batch, so a batch that is run again is not merged twice.
     """
@@ -41,7 +42,7 @@ def fold_into(
             # The rows must still be read, or the state store would not take this batch in.
             batch.write.format("noop").mode("append").save()
         else:
-            table.replace(merge(table.read(), batch), label)
+            table.merge(materialize(summarize(batch)), combine, label)
 
     return _start(stream, stream.writeStream.foreachBatch(apply), checkpoint, interval)
 

@@ -21,6 +21,7 @@ from tests.brute_force.data import (
     lower,
     md5,
     report,
+    term_spans,
 )
 
 WAREHOUSE = """region nation customer supplier part orders lineitem events documents embeddings
@@ -380,3 +381,49 @@ def stream_untagged_alerts(data):
     for key, cells in grouped(sorted(strong), lambda cell: cell[:5]).items():
         if len(cells) >= 3:
             yield *key, len(cells), cells[2][6], cells[2][5]
+
+
+def sampled_combined_scan(data):
+    findings = report(_sample(data), lambda value: data.hits_and_names(value.named))
+    return [(*key, f.score, f.max_score, in_band(f)) for key, f in findings.items()]
+
+
+def erasure_aware_scan(data):
+    current = (Value(row[:4], row[6], None) for row in current_cells_merge(data))
+    return _counted(data.pattern_report(current))
+
+
+def brand_aware_name_scan(data):
+    descriptions = (line.brand_desc or "" for line in data.rows("receipt_lines"))
+    brands = frozenset(re.sub(r"\A[0-9]+ - ", "", text.strip(" \t\r\n")) for text in descriptions)
+
+    def outside_brands(value):
+        names = data.names(value.named)
+        spans = term_spans(brands, value.named) if names else []
+        return [
+            name for name in names if not any(a <= name.start and name.end <= b for a, b in spans)
+        ]
+
+    kept = report(data.values(), outside_brands)
+    for key, tagged in _name_report(data, data.values()).items():
+        yield *key, tagged.value_count, *kept.get(key, (0, 0.0))[:2]
+
+
+def _flagged_in_schema(data):
+    return [key for key, finding in data.pattern_report(data.values()).items() if in_band(finding)]
+
+
+def flagged_column_values(data):
+    flagged = {key[:4] for key in _flagged_in_schema(data)}
+    values = Counter(value._replace(row=None) for value in data.values() if value.column in flagged)
+    for value, occurrences in values.items():
+        yield *value.column[2:], value.text, occurrences, sorted(best(data.hits(value.named)))
+
+
+def flagged_row_preview(data):
+    for *_, table, column, entity_type in _flagged_in_schema(data):
+        values = (value for value in data.values([table]) if value.column[3] == column)
+        rows = {data.key(v.row): v.row for v in values if data.hits_of_type(v.named, entity_type)}
+        for key in sorted(rows)[:20]:
+            cells = [(name, getattr(rows[key], name)) for name in data.string_columns(table)]
+            yield table, column, entity_type, key, cells

@@ -33,14 +33,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _generated_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def small() -> Data:
-    return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return Data(_generated_tables() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> Data:
-    return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Data(_generated_tables() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

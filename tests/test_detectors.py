@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from colsieve import (
@@ -16,9 +17,11 @@ from colsieve import (
     Rule,
     RuleSet,
 )
+from colsieve.estate import Estate
+from colsieve.functions.python_regex import SECONDS_SETTING
+from colsieve.limits import DENY_TERMS, RECOGNIZERS
 from colsieve.plans.rule_scans import RETAIL_RULES
-from colsieve.sources.settings import read_settings
-from tests.helpers import assert_rows, plain, text_frame
+from tests.helpers import assert_rows, plain, settings, text_frame
 
 CODES = Recognizer("codes", "CODE", 0.5, regex=r"\b\d{3}\b")
 SURE_CODES = Recognizer("sure", "CODE", 1.0, deny_list=["470"])
@@ -116,7 +119,29 @@ def test_custom_rules_follow_the_default_ones_and_replace_none(spark):
     assert list(rules.invalid) == [listed[1].rule_id]
 
 
-def test_too_many_settings_are_an_error_rather_than_a_cut(spark):
-    assert len(read_settings(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="at most 3 things"):
-        read_settings(spark.range(4), 3, "things")
+@pytest.mark.parametrize("limit", [RECOGNIZERS, DENY_TERMS])
+def test_too_many_settings_are_an_error_that_a_session_setting_lifts(spark, limit):
+    recognizers = [CODES, NAMES, Recognizer("more", "PERSON", deny_list=["a", "b", "c"])]
+    with settings(spark, {limit.setting: "2"}), pytest.raises(ValueError, match=limit.setting):
+        Registry.of(spark, *recognizers).detector()
+    with settings(spark, {limit.setting: "3"}):
+        assert len(Registry.of(spark, *recognizers).detector().recognizers) == 3
+
+
+def test_ordinary_recognizers_stay_in_the_jvm(spark, small):
+    for registry in (Registry.predefined(spark), Estate(spark, small.folder).registry):
+        assert not PatternDetector(registry.recognizers).can_fail
+
+
+def test_a_search_that_never_ends_fails_for_its_value_alone(spark):
+    detector = PatternDetector([CODES, Recognizer("nested", "RUN", regex="(?:a+)+b")])
+    texts = ["b 111 " + "a" * 60, "111 aab"]
+    with settings(spark, {SECONDS_SETTING: "0.2"}):
+        assert detect(spark, detector, texts) == ["TimeoutError", {"CODE": 0.5, "RUN": 1.0}]
+        with pytest.raises(PySparkException, match="TimeoutError"):
+            detector.extract(text_frame(spark, texts), F.col("text")).collect()
+
+
+def test_a_rule_that_is_unsafe_in_the_jvm_is_checked_like_any_other(spark):
+    rule = Rule("dashes", None, r"A(?:\d*-?)+;", ["A" + "1-" * 20_000 + ";"], ["B;"])
+    assert RuleSet.of(spark, rule).self_check().first().status == "passed"

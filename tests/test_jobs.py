@@ -19,7 +19,9 @@ EXPECTED = {
 JOBS_WITH_LOOKUPS = [
     "allow_list_impact",
     "band_tuning",
+    "brand_aware_name_scan",
     "finding_evidence",
+    "flagged_row_preview",
     "known_name_mentions",
     "lineage_label_propagation",
     "linked_column_groups",
@@ -35,7 +37,8 @@ JOBS_WITH_LOOKUPS = [
 
 
 def test_only_estimates_and_models_lack_an_exact_result():
-    others = JOBS.keys() - EXPECTED.keys()
+    # The scan of the session's own tables reads none of these folders; see test_scan.py.
+    others = JOBS.keys() - EXPECTED.keys() - {"own_catalog_scan"}
     assert all(name.startswith(("approx_", "learned_", "pretrained_")) for name in others)
 
 

@@ -12,9 +12,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from colsieve import PatternDetector, Recognizer
 from colsieve.jobs import all_jobs
 from colsieve.learning.column_classifier import learned_column_classifier
-from colsieve.learning.hit_filter import learned_hit_filter
+from colsieve.learning.hit_filter import describe_hits, learned_hit_filter
 from colsieve.learning.rule_suggestions import learned_rule_suggestions
 from colsieve.learning.span_tagger import learned_model_scan, learned_span_tagger, load_detector
 from colsieve.models.linear import ENTITY_TYPES
@@ -153,3 +154,12 @@ def test_training_copes_with_odd_rows_and_with_none(spark, awkward, empty, name)
     assert on_odd_rows.count() == on_odd_rows.distinct().count()
     assert on_no_rows.dtypes == on_odd_rows.dtypes
     assert on_no_rows.isEmpty()
+
+
+def test_the_words_around_a_hit_count_whole_however_far_away(spark):
+    far, long = "." * 100, "w" * 100
+    bodies = ["my card 123 now", f"my{far}card{far}123{far}now", f"a{long} 123", f"b{long} 123"]
+    texts = spark.createDataFrame(list(enumerate(bodies)), "text_id long, body string")
+    hits = describe_hits(texts, PatternDetector([Recognizer("code", "CODE", regex=r"\d+")]))
+    near, spread, first, second = (row.traits for row in hits.orderBy("text_id").collect())
+    assert near == spread and first != second

@@ -85,6 +85,35 @@ def test_a_group_may_repeat_any_number_of_times(spark):
     assert_same_hits(spark, [recognizer], texts)
 
 
+def test_earlier_turns_of_an_ambiguous_group_can_be_taken_back(spark):
+    recognizer = Recognizer("id", "ANY", regex=r"ID(?:-\d|-\d\d)+;")
+    assert_same_hits(spark, [recognizer], [f"ID{'-12' * turns};" for turns in (1, 65, 66, 5_000)])
+
+
+def test_no_long_value_overflows_the_stack(spark):
+    regexes = [
+        r"A(?:\d*-?)+", r"A(?:1|-)+?;", r"A(\d-){2,30000}", r"(A)(?:1|-|\1)*", r"A(?:\d-?)+1-;"
+    ]
+    recognizers = [Recognizer(regex, "ANY", regex=regex) for regex in [*regexes, "A.{0,50000}"]]
+    assert_same_hits(spark, recognizers, [f"A{'1-' * 20_000};", "A" + "a😀" * 20_000])
+
+
+def test_groups_that_stay_in_the_jvm_match_exactly_over_many_turns(spark):
+    rng = random.Random(0)
+    runs = [
+        atom + times for atom in ("a", "b", "-", "[ab]") for times in ("", "", "?", "+", "{1,2}")
+    ]
+    bodies = {"".join(rng.choices(runs, k=rng.randint(2, 3))) for _ in range(150)}
+    regexes = (f"x(?:{body})+{rng.choice(runs)};" for body in sorted(bodies))
+    recognizers = [Recognizer(regex, "ANY", regex=regex) for regex in regexes]
+    safe = [recognizer for recognizer in recognizers if recognizer.matcher.regex.is_safe]
+    turns = {"".join(rng.choices("ab-", k=rng.randint(1, 4))) for _ in range(150)}
+    assert 30 < len(safe) < len(recognizers)
+    assert_same_hits(
+        spark, safe, [f"x{turn * 130}{end};" for turn in turns for end in ("", "a", "-")]
+    )
+
+
 @pytest.mark.parametrize("regex", ["(", "[z-a]", "a{2,1}", "*", r"\p{L}", "(?<=a+)b"])
 def test_invalid_regexes_are_rejected(regex):
     with pytest.raises(InvalidRegex):

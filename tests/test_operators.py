@@ -16,13 +16,14 @@ from colsieve.jobs import all_jobs
 from colsieve.limits import BROADCAST_BYTES, ROWS_PER_KEY
 from colsieve.operators.graph import connected_components, nearest_origins
 from colsieve.operators.joins import Lookup, join_skewed
+from colsieve.operators.mentions import term_matches
 from colsieve.operators.overlaps import Overlaps
 from colsieve.operators.sampling import first_by_digest
-from colsieve.scan import scan_tables
+from colsieve.scan import tally_tables
 from colsieve.sources import parquet
 from colsieve.sources.shared import job_folder
-from tests.brute_force.data import md5
-from tests.helpers import assert_rows, plan_of, rows_made, settings
+from tests.brute_force.data import md5, term_spans
+from tests.helpers import assert_rows, plan_of, rows_made, settings, text_frame
 
 SHUFFLED_JOINS = {
     BROADCAST_BYTES.setting: "100",
@@ -101,6 +102,27 @@ def test_a_digest_sample_of_keys_that_all_have_large_digests(spark):
     assert_rows(first_by_digest(rows, ["name"], "id", 10).select("id"), zip(first))
 
 
+def test_holders_that_cannot_be_linked_are_never_paired(spark):
+    # Each of 60 columns has one address, which they all share with one large column.
+    holders = [([*range(61)],), *[([60],)] * 500]
+    overlaps = Overlaps(spark.createDataFrame(holders, "members array<long>"), 3, 10)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        links = overlaps.spanning_links()
+        assert links.collect() == []
+    assert rows_made(links, "Generate") < 70
+
+
+def test_joined_terms_match_as_a_deny_list_does(spark):
+    rng = random.Random(0)
+    parts = [*"aab1_   -.\n", "é", "😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(300)]
+    terms = ["".join(rng.choices(parts, k=rng.randint(0, 5))) for _ in range(400)]
+    listed = spark.createDataFrame(zip([None, *terms]), "term string")
+    found = term_matches(text_frame(spark, [*texts, None]), "id", "text", listed)
+    spans = (term_spans(frozenset(terms), text) for text in texts)
+    assert_rows(found, [(number, each) for number, each in enumerate(spans) if each])
+
+
 def test_jobs_work_in_the_folder_that_the_session_names(spark):
     assert job_folder(spark, "scan").startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -118,7 +140,7 @@ def test_a_full_scan_reads_once_and_shuffles_only_tallies(
 ):
     monkeypatch.setattr(parquet, "is_coarse", lambda *_: False)
     estate = Estate(spark, small.folder)
-    tallies = scan_tables(estate.catalog, CRM_TABLES, getattr(estate, kind)(), None).tallies
+    tallies = tally_tables(spark, estate.catalog.tables(CRM_TABLES), getattr(estate, kind)())
     steps = operators_of(tallies)
     assert (steps.count("Scan"), steps.count("Exchange")) == (4, 1)
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"

@@ -13,12 +13,14 @@ from colsieve import (
     PatternDetector,
     Recognizer,
     SessionCatalog,
+    SnapshotTable,
     detect_values,
     read_values,
     scan_tables,
     scan_values,
 )
 from colsieve.cli import main
+from colsieve.jobs import all_jobs
 from colsieve.operators.reshape import melt_nested
 from colsieve.operators.sampling import sample_table
 from colsieve.sources.catalog import Table
@@ -95,10 +97,87 @@ def test_tables_of_the_session_are_scanned_and_the_report_becomes_one(spark, tmp
 @pytest.mark.parametrize("coarse", [True, False])
 @pytest.mark.parametrize("kind, key_of", [("int", int), ("string", "it's {}".format)])
 def test_a_sample_has_the_smallest_digests_in_any_row_order(spark, coarse, kind, key_of):
-    rows = [(None, "no key"), *((key_of(n % 150), f"text {n}") for n in range(400))]
-    expected = [rows[0], *sorted(rows[1:], key=lambda row: (md5(row[0]), row[1]))][:20]
+    rows = [(None, "no key"), *((key_of(n % 350), f"text {n % 350}") for n in range(400))]
+    expected = [rows[0], *sorted(rows[1:], key=lambda row: md5(row[0]))][:20]
     frame = spark.createDataFrame(rows[::-1], f"id {kind}, text string")
     assert_rows(sample_table(Table("c", "s", "t", frame, coarse), 20).rows, expected)
+    moved = Table("c", "s", "t", frame.selectExpr("0 AS tenant", "*"), coarse)
+    assert_rows(sample_table(moved, 20, key_column="id").rows.drop("tenant"), expected)
+
+
+def test_copies_of_a_numbered_row_count_separately_however_many_they_are(spark):
+    frame = spark.range(300).selectExpr("id % 3 AS id", "string(id % 3) AS text")
+    first = min(range(3), key=md5)
+    assert_rows(sample_table(Table("c", "s", "t", frame), 20).rows, [(first, str(first))] * 20)
+
+
+@pytest.mark.parametrize("first", ["id % 3", "string(id % 3)", "int(NULL)"])
+def test_a_first_column_that_is_no_key_does_not_bias_the_sample(spark, tmp_path, first):
+    email = "IF(id % 10 = 0, NULL, concat('user', id, '@post')) AS email"
+    spark.range(20_000).selectExpr(f"{first} AS tenant", email).write.parquet(f"{tmp_path}/c/s/t")
+    catalog = FolderCatalog(spark, str(tmp_path))
+    [finding] = scan_tables(catalog, "*.*.*", EMAILS).report().collect()
+    assert 80 <= finding.scanned_values <= 97 and finding.score == 1.0
+    draws = [sample_table(catalog.table("c.s.t"), 50, seed=n).rows.collect() for n in (1, 1, 99)]
+    assert {*draws[0]} == {*draws[1]} != {*draws[2]}
+
+
+def test_unreadable_tables_are_reported_and_the_others_scanned(spark, tmp_path, caplog):
+    schema = tmp_path / "lake/c/s"
+    for name in ("empty", "torn", "good"):
+        (schema / name).mkdir(parents=True)
+    for name in ("torn", "good"):
+        pq.write_table(pa.table({"id": [1], "mail": [EMAIL]}), schema / name / "0.parquet")
+    (schema / "torn/1.parquet").write_text("deliberately not Parquet")
+    scan = scan_tables(FolderCatalog(spark, f"{tmp_path}/lake"), "*.*.*", EMAILS)
+    assert [row.table_name for row in scan.save(f"{tmp_path}/out").collect()] == ["good"]
+    unreadable = SnapshotTable(spark, f"{tmp_path}/out/unreadable").read().collect()
+    assert {row.table_name for row in unreadable if row.reason} == {"empty", "torn"}
+    assert "c.s.empty is not scanned" in caplog.text and "c.s.torn is not scanned" in caplog.text
+
+
+def test_a_catalog_scan_accounts_for_every_selected_table(spark, small, tmp_path):
+    tables = {"found": {"mail": [EMAIL]}, "clean": {"note": ["hello"]}, "no_strings": {"id": [1]}}
+    (tmp_path / "c/s/unreadable").mkdir(parents=True)
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"c/s/{name}.parquet")
+    catalog = FolderCatalog(spark, str(tmp_path))
+    all_jobs()["own_catalog_scan"](spark, small.folder, catalog=catalog, table_name="everything")
+    saved = spark.table("everything").select("table_name", "status")
+    assert_rows(saved, [(name, name) for name in (*tables, "unreadable")])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["custom_rule_scan", "detector_error_counts", "most_tagged_names", "flagged_row_preview"],
+)
+def test_jobs_keep_namesakes_in_different_schemas_apart(spark, root, awkward, name):
+    job, catalog = all_jobs()[name], FolderCatalog(spark, root)
+    rows = job(spark, awkward.folder, catalog=catalog, tables="prod.*.people").collect()
+    alone = job(spark, awkward.folder, catalog=catalog, tables="prod.crm.people").collect()
+    assert alone
+    assert_rows(rows, [("prod", schema, *row) for schema in ("crm", "crm_eu") for row in alone])
+
+
+def test_any_column_and_table_can_be_looked_at(spark, root, awkward):
+    def run(name: str, **options):
+        return all_jobs()[name](
+            spark, awkward.folder, catalog=FolderCatalog(spark, root), **options
+        )
+
+    values = [EMAIL, "Moss", "", None, "Moss Moss"]
+    assert_rows(run("distinct_brands", table=TABLES[0], column="note"), zip(values))
+    listed = run("flagged_column_values", tables=TABLES[0], column="note")
+    assert_rows(listed.select("string_value"), zip(values))
+    for name in ("snapshot_preview", "flagged_row_preview"):
+        assert_rows(run(name, table=TABLES[0], rows=2), enumerate(values[:2]))
+
+
+def test_a_further_table_in_the_data_folder_is_scanned_too(spark, awkward, tmp_path):
+    pq.write_table(awkward.table("recognizers"), tmp_path / "recognizers.parquet")
+    pq.write_table(pa.table({"mail": [EMAIL]}), tmp_path / "leads.parquet")
+    report = all_jobs()["pattern_scan_report"](spark, str(tmp_path), tables="*.*.*")
+    assert {row[:4] for row in report.collect()} == {("folder", "other", "leads", "mail")}
 
 
 def test_the_sample_of_a_large_table_is_looked_up_by_key(spark, tmp_path):
@@ -155,6 +234,6 @@ def test_the_command_line_lists_the_recognizers_a_scan_would_use(spark, capsys):
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward, tmp_path, capsys):
     main(["jobs"])
-    assert "snapshot_preview(rows)" in capsys.readouterr().out
+    assert "snapshot_preview(catalog, table, rows)" in capsys.readouterr().out
     main(f"run snapshot_preview {awkward.folder} --set rows=3 --write {tmp_path}/out".split())
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3

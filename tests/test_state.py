@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from colsieve import PatternDetector
 from colsieve.estate import Estate
 from colsieve.jobs import all_jobs
 from colsieve.sources.stored import AppendTable, SnapshotTable
-from colsieve.state.cells import CurrentCells
-from colsieve.state.history import ReportHistory
+from colsieve.state.cells import CurrentCells, CurrentDetections
 from colsieve.state.ledger import ScanLedger
 from tests.brute_force import leaks, scans
+from tests.brute_force.data import four_names
 from tests.helpers import assert_rows
 
 JOBS = all_jobs()
@@ -32,6 +35,19 @@ def stored(spark, tmp_path):
     return lambda name: SnapshotTable(spark, f"{tmp_path}/{name}")
 
 
+@pytest.fixture
+def scanned(monkeypatch) -> list:
+    """The rows that reach a pattern detector."""
+    rows, detect = [], PatternDetector.detect
+
+    def recorded(detector, frame, text):
+        rows.extend(frame.collect())
+        return detect(detector, frame, text)
+
+    monkeypatch.setattr(PatternDetector, "detect", recorded)
+    return rows
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
     table = stored("numbers")
     table.replace(spark.range(2))
@@ -63,9 +79,61 @@ def test_cells_may_be_loaded_in_any_order_and_again(spark, awkward, tmp_path):
         CurrentCells(spark, str(tmp_path)).merge(cells.where(f"pmod(cell_id, 3) = {third}"))
     current = CurrentCells(spark, str(tmp_path)).read()
     assert_rows(current, scans.current_cells_merge(awkward))
-    compacted = CurrentCells(spark, f"{tmp_path}/compacted")
-    compacted.merge(current)
-    assert_rows(compacted.read(), current)
+    stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert stored == current.count()
+
+
+def test_a_small_load_rewrites_only_its_own_bucket(spark, medium, tmp_path):
+    cells = Estate(spark, medium.folder).read("cell_values")
+    current = CurrentCells(spark, str(tmp_path), buckets=8)
+    current.merge(cells)
+    before = set(tmp_path.glob("cells/*/bucket=*"))
+    CurrentCells(spark, str(tmp_path), buckets=3).merge(cells.orderBy("cell_id").limit(1))
+    after = set(tmp_path.glob("cells/*/bucket=*"))
+    assert (len(before), len(after), len(after - before)) == (8, 8, 1)
+    assert_rows(current.read(), scans.current_cells_merge(medium))
+
+
+def test_an_erasure_withdraws_detections_and_no_value_is_ever_stored(spark, awkward, tmp_path):
+    estate = Estate(spark, awkward.folder)
+    current = CurrentDetections(spark, str(tmp_path), estate.patterns())
+
+    def capture(cell_id: int, value: str | None):
+        row = (cell_id, "c", "s", "t", "mail", 1, value, datetime(2024, 1, cell_id), None)
+        current.merge(spark.createDataFrame([row], estate.read("cell_values").schema))
+        return [found.entity_type for found in current.read().collect()]
+
+    # The address is made up for the test.
+    assert "EMAIL_ADDRESS" in capture(2, "kim@post.example")
+    assert not any("kim@" in str(pq.read_table(file)) for file in tmp_path.rglob("*.parquet"))
+    assert capture(3, None) == capture(1, "kim@post.example") == []
+    assert current.scan().report().isEmpty()
+
+
+def test_a_rerun_leaves_one_copy_that_plain_spark_reads(spark, tmp_path, run):
+    run("value_detections")
+    detections = run("value_detections")
+    stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert stored == detections.count()
+    assert_rows(spark.table("colsieve_value_detections").select(detections.columns), detections)
+
+
+def test_what_an_earlier_application_wrote_is_listed_but_never_removed(spark, tmp_path, caplog):
+    earlier = tmp_path / "00000001-0123abcd-data"
+    spark.range(1).write.parquet(str(earlier))
+    (earlier / "_COMMITTED").touch()
+    table = SnapshotTable(spark, str(tmp_path), keep=1)
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    assert table.superseded() == [str(earlier)] and len([*tmp_path.iterdir()]) == 3
+    assert "1 superseded folders of earlier runs" in caplog.text
+
+
+def test_a_result_never_takes_the_name_of_another_table(spark, stored):
+    spark.range(3).write.saveAsTable("orders_of_the_firm")
+    with pytest.raises(ValueError, match="not a saved result"):
+        stored("numbers").replace(spark.range(1), table_name="orders_of_the_firm")
+    assert spark.table("orders_of_the_firm").count() == 3
 
 
 @pytest.mark.parametrize(
@@ -76,10 +144,10 @@ def test_a_run_that_died_before_its_last_write_is_completed(
 ):
     append = AppendTable.append
 
-    def crash(table, frame, label):
+    def crash(table, *load):
         if table.path.endswith(last) and table.labels:
             raise OSError("power cut")
-        return append(table, frame, label)
+        return append(table, *load)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(AppendTable, "append", crash)
@@ -91,12 +159,43 @@ def test_a_run_that_died_before_its_last_write_is_completed(
         assert detections.count() == sum(entry[-1] for entry in expected)
 
 
-def test_history_refuses_a_load_that_comes_out_of_order(spark, awkward, tmp_path):
-    estate = Estate(spark, awkward.folder)
-    history = ReportHistory(spark, str(tmp_path), estate.patterns())
-    history.add_load(estate.cell_values(), date(2024, 4, 1))
-    with pytest.raises(ValueError, match="2024-01-01"):
-        history.add_load(estate.cell_values(), date(2024, 1, 1))
+def test_a_crash_inside_a_run_keeps_the_finished_groups(
+    spark, awkward, tmp_path, monkeypatch, scanned
+):
+    options = {"output_dir": str(tmp_path), "first_tables": "*.*.*"}
+    options["rows_per_commit"] = len(awkward.rows("cell_values")) // 3
+    append = AppendTable.append
+
+    def crash(table, *load):
+        if table.path.endswith("detections") and table.labels:
+            raise OSError("power cut")
+        return append(table, *load)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AppendTable, "append", crash)
+        JOBS["resumable_scan"](spark, awkward.folder, **options)
+    finished = {entry[:3] for entry in ScanLedger(spark, str(tmp_path)).read().collect()}
+    scanned.clear()
+    ledger = JOBS["resumable_scan"](spark, awkward.folder, **options)
+    assert finished and scanned and not finished & {four_names(row)[:3] for row in scanned}
+    assert_rows(ledger, [(*row[:3], 1, *row[4:]) for row in scans.resumable_scan(awkward)])
+
+
+def test_a_rerun_takes_in_the_rest_of_a_quarter_and_late_rows(spark, awkward, tmp_path, scanned):
+    pq.write_table(awkward.table("recognizers"), tmp_path / "recognizers.parquet")
+    cells = awkward.table("cell_values").sort_by("loaded_at")
+    middle = cells["loaded_at"][len(cells) * 3 // 8]
+
+    def run_on(rows):
+        scanned.clear()
+        pq.write_table(rows, tmp_path / "cell_values.parquet")
+        return JOBS["incremental_scan"](spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+
+    run_on(cells[1:].filter(pc.field("loaded_at") <= middle))
+    run_on(cells[1:])
+    assert len(scanned) == len(cells.filter(pc.field("loaded_at") > middle))
+    assert_rows(run_on(cells), scans.incremental_scan(awkward))
+    assert 0 < len(scanned) < len(cells) / 2
 
 
 def test_detections_are_split_by_entity_type(run, stored):

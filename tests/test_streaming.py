@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from colsieve import NameDetector
 from colsieve.jobs import all_jobs
-from colsieve.sources.stored import SnapshotTable
-from colsieve.streaming.feeds import watch_folder
+from colsieve.sources.stored import BucketedTable
+from colsieve.streaming.feeds import first_deliveries, watch_folder
 from colsieve.streaming.jobs import stream_scan_report
 from colsieve.streaming.monitors import NoteDetections
 from tests.brute_force import scans
-from tests.helpers import assert_rows, scripted_model
+from tests.brute_force.data import Data
+from tests.helpers import assert_rows, plan_of, scripted_model
 
 FEEDS = {
     "stream_scan_report": "cell_values",
@@ -35,10 +38,10 @@ def test_a_restart_takes_in_late_and_repeated_deliveries(spark, awkward, tmp_pat
         for quarter in quarters:
             delivery = rows.take(list(range(quarter, len(rows), 4)))
             pq.write_table(delivery, inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        return all_jobs()[name](spark, str(tmp_path), batches=2, output_dir=f"{tmp_path}/out")
+        return all_jobs()[name](spark, str(tmp_path), output_dir=f"{tmp_path}/out")
 
-    deliver_and_run(3, 1)
-    assert_rows(deliver_and_run(0, 3, 2), getattr(scans, name)(awkward))
+    for quarters in ([3], [1], [0], [3, 2]):
+        assert_rows(deliver_and_run(*quarters), getattr(scans, name)(Data(tmp_path)))
     assert_rows(deliver_and_run(), getattr(scans, name)(awkward))
 
 
@@ -46,16 +49,16 @@ def test_a_restart_takes_in_late_and_repeated_deliveries(spark, awkward, tmp_pat
 def test_a_crash_inside_a_batch_loses_and_doubles_nothing(
     spark, awkward, tmp_path, monkeypatch, stored_first
 ):
-    replace = SnapshotTable.replace
+    merge = BucketedTable.merge
 
-    def crash_in_second_batch(table, frame, label="data", **layout):
+    def crash_in_second_batch(table, changes, combine, label):
         if stored_first or label != "batch1":
-            replace(table, frame, label, **layout)
+            merge(table, changes, combine, label)
         if label == "batch1":
             raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(SnapshotTable, "replace", crash_in_second_batch)
+        patch.setattr(BucketedTable, "merge", crash_in_second_batch)
         stream_scan_report(spark, awkward.folder, output_dir=str(tmp_path))
     resumed = stream_scan_report(spark, awkward.folder, output_dir=str(tmp_path))
     assert_rows(resumed, scans.stream_scan_report(awkward))
@@ -69,9 +72,26 @@ def test_a_failing_value_is_counted_and_does_not_stop_the_stream(spark, tmp_path
     query = monitor.start(watch_folder(spark, f"{tmp_path}/inbox", schema, files_per_batch=1))
     query.awaitTermination()
     assert_rows(monitor.read(), [(2, "PERSON", 5, None, 1.0)])
+    assert_rows(monitor.failures(), [(1, "ValueError", 1)])
     assert query.recentProgress[0].observedMetrics["detector"].failed_values == 1
 
 
+def test_a_single_file_that_is_written_again_is_read_again(spark, awkward, tmp_path):
+    pq.write_table(awkward.table("recognizers"), tmp_path / "recognizers.parquet")
+    for rows in (awkward.table("cell_values")[:50], awkward.table("cell_values")):
+        pq.write_table(rows, tmp_path / "cell_values.parquet")
+        report = stream_scan_report(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    assert_rows(report, scans.stream_scan_report(awkward))
+
+
+def test_only_keys_leave_the_jvm_to_drop_copies(spark):
+    rows = spark.range(6).selectExpr("id % 2 AS key", "string(id % 2) AS wide_text").checkpoint()
+    firsts = first_deliveries(rows, "key")
+    assert_rows(firsts, [(0, "0"), (1, "1")])
+    [call] = re.findall(r"is_first_in_batch\(.*", plan_of(firsts))[:1]
+    assert "wide_text" not in call
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, awkward):
     before = spark.conf.getAll
     stream_scan_report(spark, awkward.folder, batches=1)
