@@ -6,12 +6,13 @@ import zlib
 from hashlib import sha256
 from itertools import accumulate
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from colsieve.llm import jobs
+from colsieve.llm import in_plain_sql, jobs
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import library_encoder
@@ -35,20 +36,15 @@ def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
-def test_near_duplicate_documents(spark, small):
-    rows = [(row.doc_id, row.text) for row in small.rows("documents")]
-    assert_rows(
-        jobs.near_duplicate_documents(spark, small.folder), brute_force.jaccard_groups(rows)
-    )
-
-
-def test_near_duplicate_embeddings(spark, small):
-    ids, vectors, labels = small.table("embeddings").to_pydict().values()
-    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
-    close = units @ units.T >= 0.98
-    groups = brute_force.groups(ids, lambda a, b: labels[a] == labels[b] and close[a, b])
-    expected = [(i, links, root, i == root) for i, (root, links) in zip(ids, groups)]
-    assert_rows(jobs.near_duplicate_embeddings(spark, small.folder), expected)
+@pytest.mark.parametrize("table", ["documents", "embeddings"])
+def test_near_duplicates_equal_those_of_plain_sql(spark, medium, table):
+    name = f"near_duplicate_{table}"
+    with duckdb.connect() as database:
+        database.register(table, medium.table(table))
+        expected = database.sql(getattr(in_plain_sql, name.upper()))
+        actual = getattr(jobs, name)(spark, medium.folder)
+        assert actual.columns == expected.columns
+        assert_rows(actual, expected.fetchall())
 
 
 def test_license_report(spark, medium, rows):
