@@ -9,8 +9,9 @@ leave-one-out scores, which are as honest as those of unseen documents and cost
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -97,14 +98,15 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     n_features: int = 256,
-    bandwidth: float = 1.0,
+    bandwidths: Sequence[float] = (0.75, 1.5, 3.0),
     ridge: float = 0.1,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from all described documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
-    ``bandwidth`` is the kernel's, in standard deviations per statistic. Texts without words teach
-    nothing. With labels of one kind every text with words scores that; with none it scores 0.5.
+    Of the kernel's ``bandwidths``, in standard deviations per statistic, generalized
+    cross-validation picks one. Texts without words teach nothing. With labels of one kind every
+    text with words scores that; with none it scores 0.5.
     """
     known = labels.select("doc_id", "label")
     labelled = described.select("doc_id", "statistics").join(known, "doc_id")
@@ -119,18 +121,16 @@ def fit_quality_model(
         F.array(*(F.greatest(F.stddev_pop(column), F.lit(_SMALLEST_SPREAD)) for column in columns)),
     ).first()
     random = np.random.default_rng(seed)
-    widths = bandwidth * math.sqrt(len(STATISTICS)) * np.array(spread)
+    widths = math.sqrt(len(STATISTICS)) * np.array(spread)
     frequencies = random.standard_normal((len(STATISTICS), n_features)) / widths[:, None]
-    features = FourierFeatures(np.array(mean), frequencies, random.uniform(0, math.tau, n_features))
+    phases = random.uniform(0, math.tau, n_features)
+    kernels = [FourierFeatures(np.array(mean), frequencies / each, phases) for each in bandwidths]
     if not count:
-        return QualityModel(features, np.zeros(n_features), np.zeros(1), np.full(1, 0.5))
+        return QualityModel(kernels[0], np.zeros(n_features), np.zeros(1), np.full(1, 0.5))
 
     examples = examples.coalesce(math.ceil(count / _EXAMPLES_PER_TASK))
-    gram, moments = _normal_equations(examples, features, prior)
-    # Not ``inv`` or ``solve``: OpenBLAS's threaded LU can hang in a process that has forked a JVM.
-    variances, axes = np.linalg.eigh(gram)
-    inverse = axes / (variances + ridge) @ axes.T
-    weights = inverse @ moments
+    fits = [_solve(each, count, ridge) for each in _normal_equations(examples, kernels, prior)]
+    features, (_, inverse, weights) = min(zip(kernels, fits), key=lambda pair: pair[1].error)
 
     @F.arrow_udf("double")
     def left_out(statistics: pa.Array, label: pa.Array) -> pa.Array:
@@ -147,25 +147,42 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 
 def _normal_equations(
-    examples: DataFrame, features: FourierFeatures, prior: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Z'Z and Z'y, for labels centred on the prior. A partition sends half of [Z y]'[Z y]."""
-    size = len(features.phases) + 1
+    examples: DataFrame, kernels: Sequence[FourierFeatures], prior: float
+) -> np.ndarray:
+    """For each kernel [Z y]'[Z y], with labels centred on the prior. Partitions send one half."""
+    size = len(kernels[0].phases) + 1
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((size, size))
+        products = np.zeros((len(kernels), size, size))
         for batch in batches:
-            targets = batch["label"].to_numpy() - prior
-            rows = np.column_stack([features(_matrix(batch["statistics"])), targets])
-            products += rows.T @ rows
-        i, j = np.triu_indices(size)
-        yield pa.record_batch({"i": i, "j": j, "product": products[i, j]})
-
-    cells = examples.mapInArrow(summed, "i long, j long, product double").groupBy("i", "j")
-    i, j, totals = (column.to_numpy() for column in cells.sum("product").toArrow().columns)
-    products = np.zeros((size, size))
-    products[i, j] = products[j, i] = totals
-    return products[:-1, :-1], products[:-1, -1]
+            statistics, targets = _matrix(batch["statistics"]), batch["label"].to_numpy() - prior
+            for product, features in zip(products, kernels):
+                rows = np.column_stack([features(statistics), targets])
+                product += rows.T @ rows
+        cells = np.flatnonzero(np.triu(products))
+        yield pa.record_batch({"cell": cells, "product": products.flat[cells]})
+
+    partial_sums = examples.mapInArrow(summed, "cell long, product double")
+    cells, totals = partial_sums.groupBy("cell").sum("product").toArrow().columns
+    upper = np.zeros((len(kernels), size, size))
+    upper.flat[cells.to_numpy()] = totals.to_numpy()
+    return upper + np.triu(upper, 1).swapaxes(1, 2)
+
+
+class _Fit(NamedTuple):
+    error: float
+    inverse: np.ndarray
+    weights: np.ndarray
+
+
+def _solve(products: np.ndarray, count: int, ridge: float) -> _Fit:
+    """The ridge solution, with its generalized cross-validation error."""
+    # Not ``inv`` or ``solve``: OpenBLAS's threaded LU can hang in a process that has forked a JVM.
+    variances, axes = np.linalg.eigh(products[:-1, :-1])
+    inverse = axes / (variances + ridge) @ axes.T
+    weights = inverse @ products[:-1, -1]
+    to_residuals, freedom = np.append(-weights, 1), (variances / (variances + ridge)).sum()
+    return _Fit(to_residuals @ products @ to_residuals / (count - freedom) ** 2, inverse, weights)
 
 
 def _isotonic(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
