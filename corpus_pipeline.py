@@ -7,6 +7,8 @@ empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from colsieve.llm.corpus import read_documents, tokenizer_file, training_labels
@@ -19,7 +21,7 @@ from colsieve.sources.shared import job_folder
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects, null and empty texts too."""
+    """Drop what a classifier fitted to the labelled documents rejects, and wordless texts."""
     return fit_quality_model(describe(docs), training_labels(spark, sf_dir)).filter(docs)
 
 
@@ -60,3 +62,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    run(session, arguments.data_dir, arguments.output_dir)
