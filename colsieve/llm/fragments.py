@@ -109,6 +109,7 @@ def _kinds_to_cut_after() -> np.ndarray:
     """By the last two bytes before a place, the kinds of byte there that start a new fragment.
 
     White space does so behind anything but white space, and punctuation behind a letter or digit.
+    A letter that gains a combining mark in lower case, as the dotted capital I does, is left out.
     """
     kinds = np.full((256, 256), _SPACE, np.uint8)
     for character in map(chr, range(0x3001)):
@@ -116,6 +117,6 @@ def _kinds_to_cut_after() -> np.ndarray:
         ending = (before[-1] if before else slice(None), last)
         if character.isspace():
             kinds[ending] = _OTHER
-        elif character.isalnum() and len(before) < 2:
+        elif character.lower().isalnum() and len(before) < 2:
             kinds[ending] = _SPACE | _PUNCTUATION
     return kinds.ravel()
