@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from colsieve.operators.intervals import number_clusters
 from colsieve.operators.joins import Lookup
 from colsieve.sources.shared import materialize
 
@@ -90,8 +91,17 @@ def term_matches(texts: DataFrame, key: str, text: str, terms: DataFrame) -> Dat
     )
 
     longest = terms.attach(stretches, "semi").groupBy(key, "start_pos")
-    standing = longest.agg(F.expr("start_pos + max(length(term)) AS end_pos")).groupBy(key)
-    listed = standing.agg(F.expr("sort_array(collect_list(struct(start_pos, end_pos))) AS spans"))
+    return _leftmost(longest.agg(F.expr("start_pos + max(length(term)) AS end_pos")), key)
+
+
+def _leftmost(spans: DataFrame, key: str) -> DataFrame:
+    """Each key's ``matches``: the spans that do not start inside an earlier match.
+
+    Only spans that overlap in a chain depend on each other, so each chain is walked alone.
+    """
+    chains = number_clusters(spans, [key], "start_pos", "end_pos", "start_pos < reach")
+    in_order = F.expr("sort_array(collect_list(struct(start_pos, end_pos))) AS spans")
     step = "IF(span.start_pos < element_at(kept, -1).end_pos, kept, concat(kept, array(span)))"
     apart = f"aggregate(spans, slice(spans, 1, 1), (kept, span) -> {step})"
-    return listed.selectExpr(key, f"{apart} AS matches")
+    walked = chains.groupBy(key, "cluster_no").agg(in_order).groupBy(key)
+    return walked.agg(F.expr(f"sort_array(flatten(collect_list({apart}))) AS matches"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,31 +118,36 @@ def progressive_sample_scan(
     """Double each column's sample until its share of detected values stops moving.
 
     Drawing a sample reads the table, which costs more than scanning the sample. One draw therefore
-    serves several doublings, and only the columns that are still moving take part in the next.
+    serves several doublings. Most columns settle at the first, and only those that are still moving
+    have the rest of the draw scanned and take part in the next.
     """
     estate = Estate(spark, data_dir)
     detector = estate.patterns()
     values = estate.read("cell_values").where("string_value IS NOT NULL")
     moving = values = values.select("cell_id", *LONG_COLUMNS)
-    results = []
-    for doublings in count(_DOUBLINGS_PER_DRAW, _DOUBLINGS_PER_DRAW):
-        steps = _doubling_steps(moving, detector, first_size, doublings)
+    results, drawn = [], 0
+    for doublings in chain([1], count(_DOUBLINGS_PER_DRAW, _DOUBLINGS_PER_DRAW)):
+        if doublings > drawn:
+            drawn += _DOUBLINGS_PER_DRAW
+            value = "any_value(string_value) AS string_value"
+            size = (first_size << drawn) + 1
+            sample = first_by_digest(moving, COLUMN_KEY, "cell_id", size, value)
+        steps = _doubling_steps(sample, detector, first_size, doublings)
         outcomes = materialize(_first_stop(steps, settles_within_one_in))
         results.append(outcomes.where("stops").drop("stops"))
-        unsettled = outcomes.where("NOT stops").select(*COLUMN_KEY)
-        if unsettled.isEmpty():
+        unsettled = Lookup(outcomes.where("NOT stops").select(*COLUMN_KEY), COLUMN_KEY)
+        if not unsettled.row_count:
             return union_all(results)
-        moving = Lookup(unsettled, COLUMN_KEY).attach(values, "semi")
+        moving, sample = unsettled.attach(values, "semi"), unsettled.attach(sample, "semi")
 
 
 def _doubling_steps(
-    values: DataFrame, detector: PatternDetector, first_size: int, doublings: int
+    sample: DataFrame, detector: PatternDetector, first_size: int, doublings: int
 ) -> DataFrame:
     """Each column's counts for its first sample and for each doubling of it that adds values."""
     sizes = [first_size << doubling for doubling in range(doublings + 1)]
-    value = "any_value(string_value) AS string_value"
     # One value more than needed shows whether the last sample exhausts the column.
-    sample = first_by_digest(values, COLUMN_KEY, "cell_id", sizes[-1] + 1, value)
+    sample = sample.where(f"sample_rank <= {sizes[-1] + 1}")
     step = F.expr(" + ".join(["1", *(f"int(sample_rank > {size})" for size in sizes)]))
     in_order = Window.partitionBy(*COLUMN_KEY).orderBy("rounds")
     return (

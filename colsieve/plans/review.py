@@ -15,7 +15,7 @@ from colsieve.keys import COLUMN_KEY, FINDING_KEY, TABLE_KEY, shown_names
 from colsieve.operators.joins import Lookup
 from colsieve.operators.ranking import top_per_group
 from colsieve.operators.report import PATTERN_BAND, Band, findings
-from colsieve.operators.reshape import melt, rows_as_cells, unnest, values_to_scan
+from colsieve.operators.reshape import melt, rows_as_cells, unnest, values_to_scan, where_computed
 from colsieve.scan import scan_tables
 from colsieve.sources.catalog import Catalog, Table
 from colsieve.sources.shared import job_folder

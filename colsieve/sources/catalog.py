@@ -19,7 +19,7 @@ from colsieve.sources.files import Files
 from colsieve.threads import concurrently
 
 STRING_TYPES = (StringType, CharType, VarcharType)
-READ_ERRORS = (PySparkException, Py4JJavaError)
+READ_ERRORS = (PySparkException, Py4JJavaError, FileNotFoundError)
 
 _SUFFIX = ".parquet"
 
@@ -143,7 +143,13 @@ class SessionCatalog(Catalog):
         return (row.tableName for row in shown if not row.isTemporary)
 
     def read(self, catalog: str, schema: str, name: str) -> Table:
-        rows = self.spark.table(".".join(map(sql.name, (catalog, schema, name))))
+        quoted = ".".join(map(sql.name, (catalog, schema, name)))
+        # Spark would read a table whose folder has gone as an empty one, which looks clean.
+        details = [row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {quoted}").collect()]
+        rows = self.spark.table(quoted)
+        location = dict(details[len(rows.columns) :]).get("Location")
+        if location and not (Files(self.spark).exists(location) or rows.inputFiles()):
+            raise FileNotFoundError(f"{location} does not exist")
         return Table(catalog, schema, name, rows)
 
 

@@ -31,9 +31,10 @@ def test_a_job_stores_and_logs_the_failures_of_its_model(spark, small, tmp_path,
 
 def test_notes_that_their_model_fails_on_do_not_count_as_scanned(spark, small, caplog):
     routes = JOBS["model_language_routing"](spark, small.folder, models={"en": FAILING})
-    [english] = routes.where("lang = 'en'").collect()
-    assert (english.status, english.span_count) == ("failed", None)
-    assert f"failed on {english.note_count} values" in caplog.text
+    notes = small.once("service_notes")
+    failed = sum(note.lang in ("en", None) and note.body is not None for note in notes)
+    assert routes.where("status = 'failed'").collect() == [("en", "failed", failed, None, None)]
+    assert f"failed on {failed} values" in caplog.text
 
 
 def test_no_worker_loads_a_model_twice_for_many_groups_of_tables(spark, tmp_path):

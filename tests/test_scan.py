@@ -136,6 +136,13 @@ def test_unreadable_tables_are_reported_and_the_others_scanned(spark, tmp_path,
     assert "c.s.empty is not scanned" in caplog.text and "c.s.torn is not scanned" in caplog.text
 
 
+def test_a_table_whose_folder_has_gone_is_not_clean(spark, tmp_path):
+    spark.sql("CREATE DATABASE lost")
+    spark.sql(f"CREATE TABLE lost.people (mail string) USING parquet LOCATION '{tmp_path}/gone'")
+    [table] = scan_tables(SessionCatalog(spark), "*.lost.*", EMAILS).unreadable().collect()
+    assert table.reason.endswith("gone does not exist")
+
+
 def test_a_catalog_scan_accounts_for_every_selected_table(spark, small, tmp_path):
     tables = {"found": {"mail": [EMAIL]}, "clean": {"note": ["hello"]}, "no_strings": {"id": [1]}}
     (tmp_path / "c/s/unreadable").mkdir(parents=True)
