@@ -58,7 +58,8 @@ def assign_groups(rows: DataFrame, classes: DataFrame, summaries: DataFrame) ->
     summaries = materialize(summaries, release_shuffles=True)
     components = connected_components(summaries.selectExpr("node AS a", "root AS b"))
     partners = summaries.groupBy("digest").agg(F.sum("partners").alias("partners"))
-    groups = (
+    # Stored, so that both sides of the last join are plain shuffles, which Spark can split.
+    groups = materialize(
         classes.select("digest", "node", "copies")
         .join(partners, "digest", "left")
         .join(components, "node", "left")
