@@ -49,7 +49,8 @@ class CharacterClass:
 FORMATS = (
     Format(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        "([A-Za-z0-9+/_.=-]+)",
         r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}""",
         group=2,
         least_length=8,
@@ -77,7 +78,7 @@ ALLOW_LIST = (
 )
 
 _MATCHES = "array<struct<start: int, end: int, value: string>>"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ class SecretScanner:
     allow_list: Sequence[str] = ALLOW_LIST
 
     def scan(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """Add or replace ``secrets``: each ``kind``, ``start`` and ``end``, by start and then kind."""
+        """Add or replace ``secrets``: each ``kind``, ``start`` and ``end``, by start, then kind."""
         return with_fields(documents, struct_of(secrets=let(whole_text(text), self._spans)))
 
     def redact(
@@ -172,36 +173,39 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """The highest entropy, in bits per character, of any ``window`` in a string of ``alphabet``.
 
     With c for each character's count, the entropy is log2(window) - sum(c log2 c) / window. The
-    sum is carried along, and each step changes two of its terms.
+    sum is carried along, and each step changes two of its terms. The counts are the code points of
+    a string, in which one place can be changed without a loop over all the others.
     """
+    if not 0 < window < 256:
+        raise ValueError(f"a window must have between 1 and 255 characters: {window}")
     terms = [count * math.log2(count or 1) for count in range(window + 1)]
-    steps = F.lit([higher - lower for lower, higher in zip(terms, terms[1:])])
 
-    def slide(state: Column, move: Column) -> Column:
-        leaving, entering = move.leaving, move.entering
-        counts = F.transform(
-            state.counts,
-            lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int"),
+    def changed(tally: Column, symbol: Column, step: int) -> Column:
+        count, term = F.ascii(F.substring(tally.counts, symbol, 1)), F.lit(terms)
+        return struct_of(
+            counts=F.overlay(tally.counts, F.char(count + step), symbol),
+            total=tally.total + F.get(term, count + step) - F.get(term, count),
         )
-        lost = F.nvl(F.get(steps, F.get(state.counts, leaving) - 1), F.lit(0.0))
-        gained = F.get(steps, F.get(state.counts, entering) - (leaving == entering).cast("int"))
-        total = state.total - lost + gained
-        lowest = F.when(move.full, F.least(state.lowest, total)).otherwise(state.lowest)
-        return struct_of(counts=counts, total=total, lowest=lowest)
+
+    def slide(state: Column, move: Column) -> Column:
+        def recorded(tally: Column) -> Column:
+            lowest = F.least(state.lowest, F.when(move.full, tally.total))
+            return struct_of(tally=tally, lowest=lowest)
+
+        left = F.nvl2(move.leaving, changed(state.tally, move.leaving, -1), state.tally)
+        return let(let(left, lambda tally: changed(tally, move.entering, 1)), recorded)
 
     def moves(symbols: Column) -> Column:
         return F.transform(
             symbols,
             lambda symbol, at: struct_of(
-                entering=symbol,
-                leaving=F.nvl(F.get(symbols, at - window), F.lit(-1)),
-                full=at >= window - 1,
+                entering=symbol, leaving=F.get(symbols, at - window), full=at >= window - 1
             ),
         )
 
-    symbols = F.transform(F.split(candidate, ""), lambda c: F.position(c, F.lit(alphabet)) - 1)
-    nothing = F.array_repeat(F.lit(0), len(alphabet))
-    start = struct_of(counts=nothing, total=F.lit(0.0), lowest=F.lit(terms[window]))
+    symbols = F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(alphabet)))
+    nothing = struct_of(counts=F.repeat(F.char(F.lit(0)), len(alphabet)), total=F.lit(0.0))
+    start = struct_of(tally=nothing, lowest=F.lit(terms[window]))
     lowest = F.aggregate(let(symbols, moves), start, slide, lambda state: state.lowest)
     return math.log2(window) - lowest / window
 

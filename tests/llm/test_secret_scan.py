@@ -65,6 +65,11 @@ def test_each_class_finds_its_keys_and_no_span_is_told_twice(spark):
     assert spans_of(spark, found) == list(found.values())
 
 
+def test_very_long_runs_are_read_to_their_end(spark):
+    harmless, blob = "camelCase_" * 30_000, "1z" * 100_000 + RANDOM_KEY
+    assert spans_of(spark, [harmless, blob]) == [[], [("entropy_base64", 0, len(blob))]]
+
+
 def test_nearly_all_random_keys_are_found(spark):
     rng = random.Random(0)
     alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF"] * 100
