@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Callable
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from colsieve.llm.fragments import FragmentTokenizer
 from colsieve.llm.ragged import from_lists, id_lists, parts
 from colsieve.workers import once_per_worker
 
-_FRAGMENTS_AT_ONCE = 512
+_LATIN_END = 0x250
 
 # Takes texts, and returns all their ids and the offsets of each text's share.
 DocumentEncoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -31,7 +32,7 @@ def document_encoder(spark: SparkSession, tokenizer: str | Path, end_id: int) ->
     Nothing else is added, and nothing is truncated or padded. The file is read here and sent to
     the workers, so they need no copy of it.
     """
-    loaded = once_per_worker(spark, partial(load_tokenizer, Path(tokenizer).read_text("utf-8")))
+    loaded = once_per_worker(spark, partial(LibraryTokenizer, Path(tokenizer).read_text("utf-8")))
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets = from_lists(loaded().encode(texts))
@@ -40,31 +41,51 @@ def document_encoder(spark: SparkSession, tokenizer: str | Path, end_id: int) ->
     return encode
 
 
-def load_tokenizer(definition: str) -> FragmentTokenizer:
-    """The tokenizer that a JSON ``definition`` describes, on one thread."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class LibraryTokenizer(FragmentTokenizer):
+    """The tokenizer that a JSON ``definition`` describes, on one thread.
 
-    def encode(fragments: list[str]) -> pa.ListArray:
-        batches = (
-            tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            for batch in batched(fragments, _FRAGMENTS_AT_ONCE)
+    The library takes three times as long to prepare a word as to merge it. Where it would only
+    respell a word of Latin letters, letter by letter, the word goes straight to its model.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+        # A token that swallows the white space behind it must not be parted from it.
+        added = self._library.get_added_tokens_decoder().values()
+        special = [token.content + string.whitespace * token.rstrip for token in added]
+        super().__init__(self._encode_new, self._pre_tokenize, special)
+
+        could_be_in_a_word = any(content.strip().isalpha() for content in special)
+        self._spelling = {} if could_be_in_a_word else self._letter_spellings()
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._is_plain_word = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
+
+    def _pre_tokenize(self, text: str) -> list[str]:
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [unit for unit, _ in splitter.pre_tokenize_str(text)]
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the model gets for a leading space and each letter, if words are made of that."""
+        alone = {c: self._pre_tokenize(c) for c in filter(str.isalpha, map(chr, range(_LATIN_END)))}
+        letters = {ord(letter): units[0] for letter, units in alone.items() if len(units) == 1}
+        spelling = {ord(" "): "".join(self._pre_tokenize(" a"))[:-1], **letters}
+        word = " " + "".join(map(chr, letters)) * 2
+        return spelling if self._pre_tokenize(word) == [word.translate(spelling)] else {}
+
+    def _encode_new(self, fragments: list[str]) -> pa.ListArray:
+        merge, encode = self._library.model.tokenize, self._library.encode
+        return id_lists(
+            [
+                [token.id for token in merge(fragment.translate(self._spelling))]
+                if self._is_plain_word(fragment)
+                else encode(fragment, add_special_tokens=False).ids
+                for fragment in fragments
+            ]
         )
-        return pa.concat_arrays([id_lists([each.ids for each in batch]) for batch in batches])
-
-    def pre_tokenize(text: str) -> list[str]:
-        if tokenizer.normalizer is not None:
-            text = tokenizer.normalizer.normalize_str(text)
-        if tokenizer.pre_tokenizer is None:
-            return [text]
-        return [unit for unit, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    # A token that swallows the white space behind it must not be parted from it.
-    added = tokenizer.get_added_tokens_decoder().values()
-    special = (token.content + " \t\n\v\f\r" * token.rstrip for token in added)
-    return FragmentTokenizer(encode, pre_tokenize, special)
 
 
 def checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -16,7 +16,7 @@ from colsieve.llm.fragments import FragmentTokenizer
 from colsieve.llm.perfect_hash import PerfectHash
 from colsieve.llm.pre_tokens import PreTokenizer
 from colsieve.llm.token_counts import ArrayMerger, count_tokens
-from colsieve.llm.token_ids import load_tokenizer
+from colsieve.llm.token_ids import LibraryTokenizer
 from tests.helpers import assert_rows
 from tests.llm.brute_force import library_encoder
 from tests.llm.samples import ODD_ROWS, documents, prose
@@ -30,6 +30,9 @@ def awkward_rows() -> list[tuple]:
         *"aaetsAZ019   \n\t'.,!=<|_", *"éàß×©語😀\u0338\u0301  \u3000\x85", "'ll", "<|endoftext|>"
     ]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(3_000)]
+    latin = [*map(chr, range(0x41, 0x260)), *" " * 150]
+    texts += ["".join(rng.choices(latin, k=100)) for _ in range(300)]
+    texts += ["".join(f" {c}. a{c}'s {c}  {c}\n" for c in map(chr, range(0x3100)))]
     texts += [prose(rng, 40_000), prose(rng, 3_000).replace(" ", ""), "=" * 999, " " * 500 + "x"]
     return [*ODD_ROWS, *enumerate(texts, 100)]
 
@@ -44,7 +47,7 @@ def definition(name: str) -> dict:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_fragments_give_the_ids_of_whole_texts(name):
-    tokenizer, texts = load_tokenizer(json.dumps(definition(name))), pa.array(TEXTS)
+    tokenizer, texts = LibraryTokenizer(json.dumps(definition(name))), pa.array(TEXTS)
     ids = [
         *tokenizer.encode(texts[:1_500]).to_pylist(), *tokenizer.encode(texts[1_500:]).to_pylist()
     ]
@@ -55,7 +58,7 @@ def test_texts_stay_whole_for_a_tokenizer_that_fragments_would_mislead():
     prefixing = definition("byte_bpe_50k.json")
     prefixing["pre_tokenizer"]["add_prefix_space"] = True
     whole = Tokenizer.from_str(json.dumps(prefixing)).encode_batch(TEXTS[:200])
-    ids = load_tokenizer(json.dumps(prefixing)).encode(pa.array(TEXTS[:200]))
+    ids = LibraryTokenizer(json.dumps(prefixing)).encode(pa.array(TEXTS[:200]))
     assert ids.to_pylist() == [encoding.ids for encoding in whole]
 
 
