@@ -2,7 +2,8 @@
 
 1. Shingles are ordered rare-first, and documents that share too few of them drop out.
 2. Documents with equal sets are collapsed into one class.
-3. Classes are put into cells of bounded size, near copies together as far as they fit.
+3. Classes are put into cells of bounded size, near copies together as far as they fit. In a crowd
+   of near copies, those that a bound proves similar to each other are not compared at all.
 4. Cells are joined on the shingles of their prefixes. Two cells that meet form a tile, which gets
    only the classes whose prefixes met; each cell is also a tile by itself.
 5. A tile applies the prefix, length, positional and suffix filters and verifies what passes. Two
@@ -25,12 +26,11 @@ from colsieve.llm.columns import whole_text
 from colsieve.llm.linking import TILE_SUMMARY, assign_groups, collapse_copies, summarize_tile
 from colsieve.llm.prefix_filter import Jaccard, PrefixIndex
 from colsieve.llm.ragged import from_lists
+from colsieve.llm.seating import Seating, mark_cliques
 from colsieve.llm.shingle_ranking import rank_shingles
 from colsieve.operators.joins import Lookup
 from colsieve.sources.shared import materialize
 
-_SHINGLES_PER_SEAT = 4096
-
 
 class JaccardJoin:
     """Links the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -43,8 +43,8 @@ class JaccardJoin:
     nothing, and neither does a row with a null id. Repeated rows are copies of each other. A pair
     exactly at the threshold is linked. An empty table gives empty results.
 
-    ``block_bytes`` of text are shingled at a time, and a cell seats about ``cell_size`` classes, of
-    which long ones take several seats. Neither changes a result.
+    ``block_bytes`` of text are shingled at a time, and near copies get more than one cell once they
+    are over ``cell_size``. Neither changes a result.
     """
 
     def __init__(
@@ -72,7 +72,7 @@ class JaccardJoin:
         classes = collapse_copies(self._rows, *content)
         classes = classes.withColumn("shared", F.when(can_link, F.col("shared")))
         self._classes = materialize(classes, release_shuffles=True)
-        self._seated = _with_cells(self._classes.where("shared IS NOT NULL"), cell_size)
+        self._linkable, self._cell_size = self._classes.where("shared IS NOT NULL"), cell_size
 
     def groups(self) -> DataFrame:
         """A row for each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -86,7 +86,9 @@ class JaccardJoin:
             tile = tile.sort_by("n_shingles")
             return summarize_tile(tile, (pairs[:2] for pairs in _similar_pairs(tile, bounds)))
 
-        summaries = self._tiles().applyInArrow(summarize, TILE_SUMMARY)
+        seating = Seating(mark_cliques(self._linkable, bounds, self._cell_size), self._cell_size)
+        verified = _tiles(seating, bounds).applyInArrow(summarize, TILE_SUMMARY)
+        summaries = verified.unionByName(seating.clique_summaries())
         rows = self._rows.select("id", "n_shingles", "digest")
         grouped = assign_groups(rows, self._classes, summaries)
         return grouped.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links")
@@ -107,7 +109,9 @@ class JaccardJoin:
             similarity = overlap / (sizes[left] + sizes[right] - overlap)
             return pa.table({"doc_a": doc_a, "doc_b": doc_b, "similarity": similarity})
 
-        return self._tiles().applyInArrow(listed, "doc_a long, doc_b long, similarity double")
+        seating = Seating(self._linkable.withColumn("in_clique", F.lit(False)), self._cell_size)
+        tiles = _tiles(seating, bounds)
+        return tiles.applyInArrow(listed, "doc_a long, doc_b long, similarity double")
 
     def deduplicated(self) -> DataFrame:
         """The documents with all their columns, but of each group only one with the smallest id."""
@@ -126,61 +130,56 @@ class JaccardJoin:
             kept = kept.unionByName(one.select("row.*"))
         return documents.limit(0).unionByName(kept)
 
-    def _tiles(self) -> GroupedData:
-        members = self._seated.select("cell", "node", "digest", "copies", "n_shingles", "shared")
-        at_home = members.withColumn("other_cell", F.col("cell"))
-        visiting = members.join(_visits(self._seated, self._bounds), ["cell", "node"])
-        tiles = at_home.unionByName(visiting).selectExpr(
-            "least(cell, other_cell) AS low_cell",
-            "greatest(cell, other_cell) AS high_cell",
-            "* EXCEPT (other_cell)",
-        )
-        return tiles.groupBy("low_cell", "high_cell")
-
 
 def _of_size(share: Fraction) -> str:
     """SQL: this share of a set's size, rounded up."""
     return f"((n_shingles * {share.numerator} + {share.denominator - 1}) DIV {share.denominator})"
 
 
-def _with_cells(classes: DataFrame, cell_size: int) -> DataFrame:
-    """Classes with the same anchor share a ``cell``, unless they are too many or too long."""
-    seats = f"sum(ceil(size(shared) / {_SHINGLES_PER_SEAT}))"
-    needed = classes.groupBy("anchor").agg(F.expr(f"ceil({seats} / {cell_size}) AS cells"))
-    split = Lookup(needed.where("cells > 1"), ["anchor"]).attach(classes, "left")
-    cell = F.expr("xxhash64(anchor, pmod(xxhash64(digest), coalesce(cells, 1)))")
-    return split.withColumn("cell", cell)
+def _tiles(seating: Seating, bounds: Jaccard) -> GroupedData:
+    """Each class in the tile of its own cell, and in that with every other cell it meets."""
+    meetings = materialize(_meetings(seating.members, bounds), release_shuffles=True)
+    cells = seating.with_cells(meetings, "party", "cell")
+    visits = seating.with_cells(cells, "other_party", "other_cell")
+    visits = visits.selectExpr("cell", "other_cell", "explode(seats) AS seat")
+    at_home = seating.members.where("NOT in_clique").withColumn("other_cell", F.col("cell"))
+    tiles = at_home.unionByName(seating.members.join(visits, ["cell", "seat"])).selectExpr(
+        "least(cell, other_cell) AS low_cell",
+        "greatest(cell, other_cell) AS high_cell",
+        *("cell", "node", "digest", "copies", "n_shingles", "shared"),
+    )
+    return tiles.groupBy("low_cell", "high_cell")
 
 
-def _visits(seated: DataFrame, bounds: Jaccard) -> DataFrame:
-    """Each ``cell`` and ``node`` with every ``other_cell`` that its prefix meets.
+def _meetings(seated: DataFrame, bounds: Jaccard) -> DataFrame:
+    """Each ``party`` with every ``other_party`` that it meets, and the ``seats`` that do.
 
-    The postings are gathered per cell before the join, so it pairs cells and not documents.
+    The postings are gathered per party before the join, so a crowd does not multiply out.
     """
     prefix = f"slice(shared, 1, int(size(shared) - {_of_size(bounds.share)} + 1))"
     postings = seated.selectExpr(
-        "cell",
-        "node",
+        "party",
+        "seat",
         "n_shingles",
         f"size(shared) - {_of_size(2 * bounds.pair_share)} AS last_indexed",
         f"posexplode({prefix}) AS (position, shingle)",
     )
-    gathered = postings.groupBy("shingle", "cell").agg(
-        F.expr("sort_array(collect_list(node)) AS nodes"),
+    gathered = postings.groupBy("shingle", "party").agg(
+        F.expr("sort_array(collect_set(seat)) AS seats"),
         F.expr("max(n_shingles) AS largest"),
         F.expr(f"min({_of_size(bounds.share)}) AS smallest_partner"),
         F.expr("any(position <= last_indexed) AS indexed"),
     )
     can_hold_a_pair = F.expr(
-        """own.shingle = other.shingle AND own.cell != other.cell AND (own.indexed OR other.indexed)
+        """own.shingle = other.shingle AND own.party != other.party
+        AND (own.indexed OR other.indexed)
         AND own.largest >= other.smallest_partner AND other.largest >= own.smallest_partner"""
     )
     return (
         gathered.alias("own")
         .join(gathered.alias("other"), can_hold_a_pair)
-        .groupBy("own.cell", F.col("other.cell").alias("other_cell"))
-        .agg(F.expr("array_distinct(flatten(collect_set(own.nodes))) AS nodes"))
-        .selectExpr("cell", "other_cell", "explode(nodes) AS node")
+        .groupBy("own.party", F.col("other.party").alias("other_party"))
+        .agg(F.expr("array_distinct(flatten(collect_set(own.seats))) AS seats"))
     )
 
 

@@ -113,7 +113,8 @@ class _Ranker:
         if doc_id is None or n_shared < max(self.bounds.smallest_partner(len(shingles)), 1):
             return row
         hashes = shingles.view(np.int64) & ((1 << _HASH_BITS) - 1)
-        ranked = np.sort(levels.astype(np.int64) << _HASH_BITS | hashes)
+        keys = levels.astype(np.int64) << _HASH_BITS | hashes
+        ranked = np.sort(keys)
         counts = _LEVELS[levels]
         lowest, median = _LEVELS[ranked[[0, len(ranked) // 2]] >> _HASH_BITS]
         # Shingles of about the median count are neither a copy's own edits nor boilerplate.
@@ -121,7 +122,7 @@ class _Ranker:
         return row | {
             "digest": xxh3_128_digest(shingles),
             "shared": ranked[-n_shared:],
-            "anchor": hashes.min(where=typical, initial=hashes.max()),
+            "anchor": keys[np.where(typical, hashes, 1 << _HASH_BITS).argmin()],
             "lowest_count": lowest,
             "n_lowest": np.count_nonzero(counts == lowest) if lowest <= _EXACT_COUNTS else 0,
         }

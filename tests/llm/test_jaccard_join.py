@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from colsieve.limits import BROADCAST_BYTES, ROWS_PER_KEY
+from colsieve.llm import jaccard_join
 from colsieve.llm.jaccard_join import JaccardJoin
 from colsieve.llm.prefix_filter import Jaccard, PrefixIndex
 from colsieve.llm.ragged import offsets_of
@@ -49,6 +50,22 @@ def test_hot_groups_are_split_and_nothing_needs_a_broadcast(spark):
         assert_rows(JaccardJoin(documents(spark, rows), cell_size=8).groups(), jaccard_groups(rows))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rng, size = random.Random(0), 20_000
+    original = prose(rng, 150)
+    rows = [(n, f"{edited(rng, original, 1)} {n}") for n in range(size)]
+    compared, summarize = spark.sparkContext.accumulator(0), jaccard_join.summarize_tile
+
+    def counted(tile, links):
+        compared.add(len(tile))
+        return summarize(tile, links)
+
+    monkeypatch.setattr(jaccard_join, "summarize_tile", counted)
+    groups = JaccardJoin(documents(spark, rows)).groups()
+    assert_rows(groups.groupBy("component_id", "n_links").count(), [(0, size - 1, size)])
+    assert compared.value == 0
+
+
 def test_each_pair_of_different_sets_is_listed_once(spark):
     rows = sorted(families(), reverse=True)
     firsts = {frozenset(shingles(text)): doc_id for doc_id, text in rows}
