@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsieve.detectors.base import best_per_type
@@ -48,12 +48,8 @@ def brand_aware_name_scan(
 
     texts = tagged.where("text IS NOT NULL").select("text_id", "text")
     brands = Lookup(term_matches(texts, "text_id", "text", _brands(estate)), ["text_id"])
-    in_a_brand = "exists(matches, m -> m.start_pos <= name.start_pos AND name.end_pos <= m.end_pos)"
-    hit = f"struct(name.entity_type, IF({in_a_brand}, NULL, name.score) AS score)"
     # Null sorts first, so a type's best hit has no score only if all its names are in brands.
-    hits = brands.attach(tagged, "left").withColumn(
-        "hits", F.expr(f"sort_array(transform(names, name -> {hit}))")
-    )
+    hits = brands.attach(tagged, "left").withColumn("hits", F.sort_array(_hits_outside_brands()))
     tallies = (
         hits.select("*", F.posexplode_outer(best_per_type("hits")).alias("hit_no", "hit"))
         .groupBy(*COLUMN_KEY, "hit.entity_type")
@@ -69,6 +65,21 @@ def brand_aware_name_scan(
     return found.selectExpr(*FINDING_KEY, "tagged_count", "value_count", score)
 
 
+def _hits_outside_brands() -> Column:
+    """Type and score of each of the ``names``, with no score inside one of the ``matches``.
+
+    Both lists run from left to right. Where their starts are sorted together, a name's place less
+    its own number is the count of brands before it, and only the last of these can hold it.
+    """
+    starts = """sort_array(concat(
+        transform(coalesce(matches.start_pos, array()), at -> 2L * at),
+        transform(names.start_pos, at -> 2L * at + 1)))"""
+    places = f"array_compact(transform({starts}, (start, place) -> IF(start % 2 = 1, place, NULL)))"
+    ends = f"transform({places}, (place, number) -> get(matches, place - number - 1).end_pos)"
+    hit = "struct(name.entity_type, IF(name.end_pos <= brand_end, NULL, name.score) AS score)"
+    return F.expr(f"zip_with(names, {ends}, (name, brand_end) -> {hit})")
+
+
 def _brands(estate: Estate) -> DataFrame:
     """The brands as ``term``: their descriptions without outer white space and leading number."""
     term = r"regexp_replace(btrim(brand_desc, ' \t\r\n'), r'\A[0-9]+ - ', '') AS term"

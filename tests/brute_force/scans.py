@@ -400,9 +400,8 @@ def brand_aware_name_scan(data):
     def outside_brands(value):
         names = data.names(value.named)
         spans = term_spans(brands, value.named) if names else []
-        return [
-            name for name in names if not any(a <= name.start and name.end <= b for a, b in spans)
-        ]
+        brand_end = {at: end for start, end in spans for at in range(start, end)}
+        return [name for name in names if brand_end.get(name.start, 0) < name.end]
 
     kept = report(data.values(), outside_brands)
     for key, tagged in _name_report(data, data.values()).items():

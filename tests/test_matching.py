@@ -11,6 +11,7 @@ from colsieve import PatternDetector, Recognizer
 from colsieve.functions import checksums
 from colsieve.functions.jvm_regex import InvalidRegex
 from colsieve.functions.matching import SCREENED, Matcher, screen
+from colsieve.operators.reshape import unnest
 from tests.brute_force.data import hits_of, passes
 from tests.helpers import assert_rows, text_frame
 
@@ -50,7 +51,7 @@ def assert_same_hits(spark, recognizers: list[Recognizer], texts: list[str]) ->
     found = located.select("id", "recognizer_name", "start_pos", "end_pos", "hit_text")
     assert_rows(found, expected)
     fired = detector.attribute(frame, F.col("text"))
-    names = fired.selectExpr("id", "explode(fired.recognizer_name)")
+    names = unnest(fired, "fired").select("id", "recognizer_name")
     assert_rows(names, {hit[:2] for hit in expected})
 
 
