@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from colsieve.llm.prefix_filter import Jaccard
 from colsieve.operators.joins import Lookup
-from colsieve.operators.ranking import top_per_group
 
 _SHINGLES_PER_CELL = 1 << 19
-_VOTERS_PER_CORE = 16
+_VOTERS_PER_CORE = 24
 _GROUP = ("anchor", "in_clique")
 
 
@@ -82,8 +81,11 @@ def mark_cliques(classes: DataFrame, bounds: Jaccard, crowd_size: int) -> DataFr
 
 def _cores(members: DataFrame) -> DataFrame:
     """Each crowd's ``core``: the shingles held by most of a few members, picked by digest."""
-    voters = top_per_group(members, ["anchor"], ["digest"], _VOTERS_PER_CORE, "place")
+    voters = members.where(f"pmod(xxhash64(digest), crowd) < {_VOTERS_PER_CORE}")
     votes = voters.selectExpr("anchor", "crowd", "explode(shared) AS shingle")
     counted = votes.groupBy("anchor", "crowd", "shingle").count()
-    agreed = counted.where(f"2 * count > least(crowd, {_VOTERS_PER_CORE})")
-    return agreed.groupBy("anchor", "crowd").agg(F.collect_list("shingle").alias("core"))
+    tallies = counted.groupBy("anchor", "crowd").agg(
+        F.expr("collect_list(struct(shingle, count)) AS tally"), F.expr("max(count) AS most")
+    )
+    core = "filter(tally, votes -> 2 * votes.count > most).shingle AS core"
+    return tallies.selectExpr("anchor", "crowd", core)
