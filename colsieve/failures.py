@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colsieve.detectors.base import Detector
+from colsieve.keys import COLUMN_KEY
 from colsieve.sources.shared import job_folder, materialize
 from colsieve.sources.stored import SnapshotTable
 
@@ -33,8 +36,41 @@ def set_failures_aside(
 
     The detector runs once for both. A row stands for ``weight`` values.
     """
+    rows = _with_failures_stored(rows, key, output_dir, weight)
+    return rows.where("error IS NULL").drop("error")
+
+
+@dataclass(frozen=True)
+class ReportFailures(Detector):
+    """A detector for jobs whose result has no place for an ``error``.
+
+    Each call stores and logs the values that it fails on, counted by ``key`` and reason. For that
+    it runs right away, and only once. A detector that cannot fail keeps its plan as it is.
+    """
+
+    detector: Detector
+    key: Sequence[str] = COLUMN_KEY
+    output_dir: str | None = None
+
+    @property
+    def can_fail(self) -> bool:
+        return self.detector.can_fail
+
+    def find(self, frame: DataFrame, text: Column) -> DataFrame:
+        return self._reported(self.detector.find(frame, text))
+
+    def detect(self, frame: DataFrame, text: Column, **options) -> DataFrame:
+        return self._reported(self.detector.detect(frame, text, **options))
+
+    def _reported(self, rows: DataFrame) -> DataFrame:
+        return _with_failures_stored(rows, self.key, self.output_dir) if self.can_fail else rows
+
+
+def _with_failures_stored(
+    rows: DataFrame, key: Sequence[str], output_dir: str | None, weight: str = "1"
+) -> DataFrame:
     rows = materialize(rows)
     failed = rows.where("error IS NOT NULL").groupBy(*key, F.col("error").alias("reason"))
     counted = failed.agg(F.expr(f"sum({weight}) AS error_count"))
     store_failures(counted, job_folder(rows.sparkSession, "failures", output_dir))
-    return rows.where("error IS NULL").drop("error")
+    return rows

@@ -105,7 +105,8 @@ def risk_rollup(spark: SparkSession, data_dir: str, *, band: Band = PATTERN_BAND
     are listed too, and every level adds up to the next.
     """
     estate = Estate(spark, data_dir)
-    tallies = scan_values(estate.read_for_scan("cell_values"), estate.patterns()).tallies
+    scan = scan_values(estate.read_for_scan("cell_values"), estate.patterns())
+    tallies = scan.with_gaps_stored().tallies
     counts = {
         "column_count": F.lit(1),
         "flagged_columns": (F.count_if(band.holds()) > 0).cast("int"),
@@ -138,7 +139,8 @@ def finding_evidence(
     """
     estate = Estate(spark, data_dir)
     detector = estate.patterns()
-    flagged = findings(scan_values(estate.cell_values(), detector).tallies).where(band.holds())
+    scan = scan_values(estate.cell_values(), detector).with_gaps_stored()
+    flagged = findings(scan.tallies).where(band.holds())
     wanted = flagged.groupBy(*COLUMN_KEY).agg(F.collect_list("entity_type").alias("flagged_types"))
     values = Lookup(wanted, COLUMN_KEY).attach(estate.cell_values())
     evidence = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from colsieve.detectors.patterns import PatternDetector
 from colsieve.estate import Estate
-from colsieve.failures import set_failures_aside
+from colsieve.failures import ReportFailures, set_failures_aside
 from colsieve.functions.text import ascii_lower, context_text
 from colsieve.keys import COLUMN_KEY, FINDING_KEY
 from colsieve.models.tagger import NameModel
@@ -100,7 +100,8 @@ def approx_scan_scores(
     values = estate.read("cell_values").select(*LONG_COLUMNS).where("string_value IS NOT NULL")
     sample = random_per_group(values, COLUMN_KEY, values_per_column, seed)
     keys = [*COLUMN_KEY, "population"]
-    return findings(tally(estate.patterns().detect(sample, context_text()), keys), keys).selectExpr(
+    scanned = ReportFailures(estate.patterns()).detect(sample, context_text())
+    return findings(tally(scanned, keys), keys).selectExpr(
         *FINDING_KEY,
         "population AS total_values",
         "scanned_values AS sampled_values",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colsieve.estate import CRM_TABLES, MEMBER_TABLE, Estate
+from colsieve.failures import ReportFailures
 from colsieve.functions import sql
 from colsieve.functions.text import ascii_lower, context_text, digits
 from colsieve.keys import COLUMN_KEY, FINDING_KEY, TABLE_KEY, shown_names
@@ -63,7 +64,8 @@ def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     estate = Estate(spark, data_dir)
     feeds = [table for table in estate.catalog.tables(CRM_TABLES) if table.name in MEMBER_FEEDS]
     values = values_to_scan(spark, feeds, ["member_id", "loaded_at"]).where("member_id IS NOT NULL")
-    found = unnest(estate.patterns().detect(values, F.col("string_value")), "detections")
+    scanned = ReportFailures(estate.patterns()).detect(values, F.col("string_value"))
+    found = unnest(scanned, "detections")
     place = "concat(table_name, '.', column_name) AS place"
     return (
         found.selectExpr("member_id", "entity_type", place, "row_key", "loaded_at")
@@ -85,7 +87,8 @@ def row_entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     estate = Estate(spark, data_dir)
     detector = estate.patterns()
-    scanned = detector.detect(estate.read_for_scan("cell_values"), F.col("string_value"))
+    captures = estate.read_for_scan("cell_values")
+    scanned = ReportFailures(detector).detect(captures, F.col("string_value"))
     cells = scanned.withColumn("found", F.col("detections.entity_type"))
     # One flag per type does the work of collect_set, in a hash aggregate that never has to sort.
     names = map(sql.string, detector.entity_types)
@@ -114,7 +117,8 @@ def snapshot_drift(
     members = estate.catalog.table(MEMBER_TABLE)
     values = values_to_scan(spark, [members], carry=["snapshot_date"])
     keys = ["column_name", "snapshot_date"]
-    scores = findings(tally(estate.patterns().detect(values, context_text()), keys), keys)
+    scanned = ReportFailures(estate.patterns(), keys).detect(values, context_text())
+    scores = findings(tally(scanned, keys), keys)
     # The calendar bounds the number of dates, and with it each finding's series.
     all_dates = members.rows.agg(F.collect_set("snapshot_date")).scalar()
     over_time = Window.partitionBy("column_name", "entity_type").orderBy("snapshot_date")

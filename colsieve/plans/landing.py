@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsieve.detectors.base import Detector
+from colsieve.failures import ReportFailures
 from colsieve.functions.text import context_text
 from colsieve.operators.report import SCORE_MEASURES, findings, tally
 from colsieve.operators.reshape import melt, where_computed
@@ -62,7 +63,7 @@ def _scan_rows(rows: DataFrame, table_name: str, detector: Detector) -> tuple[Da
     table = Table("landing", "files", table_name, rows)
     if not table.string_columns:
         raise ValueError("the schema has no string column to scan")
-    scanned = detector.detect(melt(rows.sparkSession, [table]), context_text())
+    scanned = ReportFailures(detector).detect(melt(rows.sparkSession, [table]), context_text())
     tallies = materialize(
         tally(scanned, ["column_name"], measures=[*SCORE_MEASURES, "count_if(is_first) AS cells"])
     )

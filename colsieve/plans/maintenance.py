@@ -137,7 +137,8 @@ def column_tag_merge(
     columns = estate.read("catalog_columns").where(IS_STRING_COLUMN)
     tags = ColumnTags(spark, job_folder(spark, "tags", output_dir))
     tags.merge_labels(columns)
-    found = findings(scan_values(estate.cell_values(), estate.patterns()).tallies)
+    scan = scan_values(estate.cell_values(), estate.patterns()).with_gaps_stored()
+    found = findings(scan.tallies)
     order = [F.desc("score"), "entity_type"]
     best = top_per_group(found.where(band.holds()), COLUMN_KEY, order, 1, "place")
     proposals = columns.join(best, list(COLUMN_KEY))

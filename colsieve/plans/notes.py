@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from colsieve.detectors.base import DEFAULT_LANGUAGE
 from colsieve.estate import Estate
-from colsieve.failures import set_failures_aside, store_failures
+from colsieve.failures import ReportFailures, set_failures_aside, store_failures
 from colsieve.models.tagger import NameModel
 from colsieve.operators.intervals import merge_overlapping_hits
 from colsieve.operators.joins import Lookup
@@ -31,7 +31,8 @@ def note_detection_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     never null.
     """
     estate = Estate(spark, data_dir)
-    scanned = estate.patterns().detect(estate.read_for_scan("service_notes"), F.col("body"))
+    detector = ReportFailures(estate.patterns(), ["note_id"])
+    scanned = detector.detect(estate.read_for_scan("service_notes"), F.col("body"))
     return scanned.select("note_id", "detections").distinct()
 
 

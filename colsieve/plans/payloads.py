@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsieve.estate import Estate
+from colsieve.failures import ReportFailures
 from colsieve.functions.json_strings import json_strings
 from colsieve.functions.urls import percent_decoded, query_pieces
 from colsieve.operators.report import SCORE_MEASURES, findings, tally
@@ -27,8 +28,9 @@ def url_parameter_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("parameter_name", F.substring_index("piece", "=", 1))
     )
     value = percent_decoded(F.expr("substr(piece, instr(piece, '=') + 1)"))
+    detector = ReportFailures(estate.patterns(), ["parameter_name"])
     return (
-        unnest(estate.patterns().detect(parameters, value), "detections")
+        unnest(detector.detect(parameters, value), "detections")
         .groupBy("parameter_name", "entity_type")
         .agg(F.expr("count(DISTINCT visit_id) AS visit_count"), F.expr("max(score) AS max_score"))
     )
@@ -48,8 +50,9 @@ def json_payload_scan(
         "IF(read.problem IS NULL, NULL, struct(visit_id, form_json, read.problem)) AS unreadable",
         "inline_outer(read.strings)",
     )
+    detector = ReportFailures(estate.patterns(), ["json_path"], output_dir)
     # Unreadable documents pass through as groups of their own, so one pass serves both outputs.
-    scanned = estate.patterns().detect(values, F.col("string_value"))
+    scanned = detector.detect(values, F.col("string_value"))
     measures = [*SCORE_MEASURES, "count(*) AS copies"]
     tallies = materialize(tally(scanned, ["json_path", "unreadable"], measures=measures))
     quarantine = SnapshotTable(spark, f"{job_folder(spark, 'payloads', output_dir)}/quarantine")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from colsieve.detectors.base import DEFAULT_LANGUAGE, DEFAULT_THRESHOLD
 from colsieve.detectors.patterns import PatternDetector
 from colsieve.estate import Estate
-from colsieve.failures import set_failures_aside
+from colsieve.failures import ReportFailures, set_failures_aside
 from colsieve.functions import sql
 from colsieve.functions.table_pattern import TablePattern
 from colsieve.functions.text import context_text
@@ -188,7 +188,7 @@ def _scan_for_all(
     cells = cells.withColumn("requests", _request_ids(requests, ScanRequest.selects_cell))
     cells = where_computed(cells, "size(requests) > 0")
     cells = cells.withColumn("wanted", F.expr(sql.elements(wanted, "string")))
-    scanned = detector.detect(cells, context_text(), wanted="wanted")
+    scanned = ReportFailures(detector).detect(cells, context_text(), wanted="wanted")
     shared = tally(scanned, [*COLUMN_KEY, "requests"], by=["entity_type", "score"])
     kept = sql.any_of(
         f"""(entity_type = {sql.string(name)} AND request_id = {request.request_id}

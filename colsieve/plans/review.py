@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from colsieve.estate import CRM_TABLES, Estate
+from colsieve.failures import ReportFailures
 from colsieve.functions import sql
 from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_KEY, FINDING_KEY, TABLE_KEY, shown_names
@@ -45,7 +46,7 @@ def flagged_column_values(
         if not chosen:
             raise LookupError(f"no table of {tables!r} has a string column {column!r}")
     values = melt(spark, chosen).groupBy(*COLUMN_KEY, "string_value").count()
-    scanned = estate.patterns().detect(values, context_text())
+    scanned = ReportFailures(estate.patterns()).detect(values, context_text())
     types = "detections.entity_type AS entity_types"
     return scanned.selectExpr(*shown_names(tables), "string_value", "count AS occurrences", types)
 

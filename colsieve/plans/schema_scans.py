@@ -288,7 +288,7 @@ def nested_field_scan(
     """
     estate = Estate(spark, data_dir, catalog)
     scan = scan_values(melt_nested(estate.catalog.table(table)), estate.patterns())
-    return findings(scan.tallies).select(
+    return findings(scan.with_gaps_stored().tallies).select(
         "column_name", "entity_type", "value_count", "score", "max_score"
     )
 

@@ -26,7 +26,7 @@ from colsieve.operators.reshape import (
 from colsieve.operators.sampling import DEFAULT_SAMPLE_SIZE, sample_tables
 from colsieve.sources.catalog import READ_ERRORS, Catalog, Table, Unreadable
 from colsieve.sources.settings import settings_table
-from colsieve.sources.shared import materialize
+from colsieve.sources.shared import job_folder, materialize
 from colsieve.sources.stored import SnapshotTable
 from colsieve.threads import concurrently
 
@@ -91,8 +91,9 @@ class Scan:
             return self
         return replace(self, tallies=materialize(self.tallies), is_materialized=True)
 
-    def with_gaps_stored(self, folder: str) -> Scan:
+    def with_gaps_stored(self, folder: str | None = None) -> Scan:
         """The same scan, after storing what it missed in ``failures`` and ``unreadable``."""
+        folder = job_folder(self.tallies.sparkSession, "scan", folder)
         unreadable = SnapshotTable(self.tallies.sparkSession, f"{folder}/unreadable")
         if any(table.reason for table in self.statuses) or unreadable.location:
             unreadable.replace(self.unreadable())

@@ -17,6 +17,7 @@ class SavedReport:
     """Holds for every table the findings of the latest scan that covered it."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
         self._table = SnapshotTable(spark, f"{folder}/report", _SCHEMA)
 
     def read(self) -> DataFrame:
@@ -29,10 +30,12 @@ class SavedReport:
         """Insert, update and delete the findings of the scanned tables and leave the others alone.
 
         Scans must be numbered upwards; one that is not newer than the last merged is a replay.
+        What a scan has missed is stored in ``gaps/<scan_no>``.
         """
         merged_up_to = self._table.label
         if merged_up_to is not None and scan_no <= int(merged_up_to):
             return
+        scan = scan.with_gaps_stored(f"{self._folder}/gaps/{scan_no}")
         # Tallies without a finding take part too: they clear a table in which nothing is left.
         fresh = with_scores(scan.tallies).selectExpr(*REPORT_COLUMNS, f"{scan_no} AS scan_no")
         latest = F.max("scan_no").over(Window.partitionBy(*TABLE_KEY))

@@ -1,21 +1,82 @@
-"""A value that a model fails on is stored and logged by every job, and models load seldom."""
+"""A value that a detector fails on is stored and logged by every job, and models load seldom."""
 
 from __future__ import annotations
 
 import inspect
 import os
+import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from colsieve import FolderCatalog, NameDetector, NameModel, SnapshotTable, scan_tables
+from colsieve.functions.python_regex import SECONDS_SETTING
 from colsieve.jobs import all_jobs
+from tests.helpers import settings
 
 JOBS = all_jobs()
 MODEL_JOBS = [name for name, job in JOBS.items() if "model" in inspect.signature(job).parameters]
 FAILING = NameModel("Failing", lambda: lambda texts: 1 / 0)
+SUMMARY_JOBS = (
+    "approx_scan_scores",
+    "band_tuning",
+    "column_tag_merge",
+    "finding_evidence",
+    "json_payload_scan",
+    "member_exposure",
+    "name_prefix_effect",
+    "nested_field_scan",
+    "note_detection_lists",
+    "repeat_policy_comparison",
+    "report_upsert",
+    "requested_scans",
+    "risk_rollup",
+    "row_entity_pairs",
+    "sample_miss_audit",
+    "snapshot_drift",
+    "threshold_sweep",
+    "url_parameter_leaks",
+)
+
+
+@pytest.fixture(scope="module")
+def with_endless_searches(small, tmp_path_factory) -> str:
+    """The small tables with a regex, and with made-up values on which its search never ends."""
+    tables = {path.stem: pq.read_table(path) for path in Path(small.folder).glob("*.parquet")}
+    endless = '{"link": "/?q=b-' + "a" * 60 + '"}'
+    for name, column, value in (
+        ("cell_values", "string_value", endless),
+        ("service_notes", "body", endless),
+        ("web_visits", "page_url", endless),
+        ("web_visits", "form_json", endless),
+        ("member_snapshots", "staff_comment", endless),
+        ("member_snapshots", "interests", [endless]),
+    ):
+        table = tables[name]
+        chosen = [row % 100 == 0 for row in range(len(table))]
+        changed = pc.if_else(chosen, pa.scalar(value, table[column].type), table[column])
+        tables[name] = table.set_column(table.column_names.index(column), column, changed)
+    nested = {"recognizer_name": "nested", "origin": "custom", "entity_type": "RUN", "lang": "en"}
+    nested |= {"enabled": True, "regex": "(?:a+)+b", "score": 1.0}
+    registry = tables["recognizers"]
+    tables["recognizers"] = pa.Table.from_pylist([*registry.to_pylist(), nested], registry.schema)
+
+    folder = tmp_path_factory.mktemp("endless")
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", SUMMARY_JOBS)
+def test_a_summary_stores_and_logs_failed_searches(spark, with_endless_searches, caplog, name):
+    with settings(spark, {SECONDS_SETTING: "0.02"}):
+        assert JOBS[name](spark, with_endless_searches).collect()
+    logged, folder = re.findall(r"failed on (\d+) values; see (\S+)", caplog.text)[-1]
+    assert sum(row.error_count for row in spark.read.parquet(folder).collect()) == int(logged)
 
 
 @pytest.mark.parametrize("name", MODEL_JOBS)
