@@ -6,19 +6,33 @@ from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsieve.llm.ragged import portions
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 << 20
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as every operator reads it: null is empty, and invalid UTF-8 becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def keep_arrow_batches_small(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session names a size of its own.
+
+    Spark's default of 64 MB is held several times by every task, outside the heap, where it is
+    neither counted nor spilled. A text that is larger than a batch still goes whole.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """Apply ``compute`` to portions of whole texts. It returns one value for each text."""
+    keep_arrow_batches_small(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

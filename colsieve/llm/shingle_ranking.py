@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
+from colsieve.llm.columns import keep_arrow_batches_small
 from colsieve.llm.prefix_filter import Jaccard
 from colsieve.llm.ragged import from_strings, offsets_of, parts, to_binaries
 from colsieve.llm.words import distinct, hashed_ngrams, hashed_words
@@ -58,6 +59,7 @@ def rank_shingles(texts: DataFrame, width: int, bounds: Jaccard, block_bytes: in
     - ``anchor`` is a shingle that near copies are likely to agree on.
     - ``n_lowest`` shingles occur in exactly ``lowest_count`` documents, and none in fewer.
     """
+    keep_arrow_batches_small(texts.sparkSession)
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total / block_bytes), 2 * cores)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colsieve.llm.columns import whole_text
+from colsieve.llm.columns import keep_arrow_batches_small, whole_text
 from colsieve.llm.ragged import portions, to_lists
 from colsieve.llm.token_ids import document_encoder
 from colsieve.operators.joins import Lookup
@@ -45,6 +45,7 @@ def write_token_store(
     Without a number of ``shards``, Spark sizes them as it does any shuffle partition.
     """
     spark = documents.sparkSession
+    keep_arrow_batches_small(spark)
     encode = document_encoder(spark, tokenizer, end_id)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
