@@ -6,7 +6,7 @@ their cosine computed (Huang et al., "Query-Aware Locality-Sensitive Hashing", 2
 
 To stay far below all pairs of a large label, further projections cut it into cells. The two sides
 of a cut overlap, so that close vectors stay together on the side of their midpoint, which is the
-only cell that counts them. A cell that is still crowded is compared in tiles, slice against slice.
+only cell that counts them. A cell that is still crowded is compared in ``vector_tiles``.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colsieve.llm.linking import TILE_SUMMARY, assign_groups, collapse_copies, summarize_tile
-from colsieve.llm.ragged import from_lists, offsets_of, to_lists
+from colsieve.llm.ragged import offsets_of, to_lists
+from colsieve.llm.vector_tiles import CELL, NO_CLIQUE, SPACE, tile_cells, unit_rows
 from colsieve.operators.joins import Lookup
 from colsieve.sources.shared import materialize
 
@@ -31,9 +32,7 @@ _NORMAL = NormalDist()
 _WINDOW_RADII = 1.5
 _SHARE_PER_SIDE = 0.62
 _QUERIES_AT_ONCE = 128
-_SPACE = ("label", "dimension")
-_CELL = (*_SPACE, "cell")
-_TILE = (*_CELL, "cuts", "low_slice", "high_slice")
+_TILE = (*CELL, "cuts", "low_slice", "high_slice")
 
 
 @dataclass(frozen=True)
@@ -101,8 +100,8 @@ def near_duplicate_vectors(
         tile = tile.sort_by("slice")
         return summarize_tile(tile, _links(tile, plan))
 
-    tiles = _in_tiles(_in_cells(classes, plan, cell_size), 2 * cell_size)
-    summaries = tiles.groupBy(*_TILE).applyInArrow(summarize, TILE_SUMMARY)
+    tiles, cliques = tile_cells(_in_cells(classes, plan, cell_size), plan.threshold, 2 * cell_size)
+    summaries = tiles.groupBy(*_TILE).applyInArrow(summarize, TILE_SUMMARY).unionByName(cliques)
     return assign_groups(rows.select("id", "digest"), classes, summaries).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"
     )
@@ -126,7 +125,7 @@ def _in_cells(classes: DataFrame, plan: CollisionPlan, cell_size: int) -> DataFr
     """Each class once for every ``cell`` it lies in. Larger labels get more ``cuts``."""
     classes = classes.withColumn("dimension", F.size("embedding"))
     cuts = F.expr(f"int(ceil(log({_SHARE_PER_SIDE}, {cell_size} / count(*)))) AS cuts")
-    large = Lookup(classes.groupBy(*_SPACE).agg(cuts).where("cuts > 0"), _SPACE)
+    large = Lookup(classes.groupBy(*SPACE).agg(cuts).where("cuts > 0"), SPACE)
 
     @F.arrow_udf("array<long>")
     def cells_of(embeddings: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -134,7 +133,7 @@ def _in_cells(classes: DataFrame, plan: CollisionPlan, cell_size: int) -> DataFr
         found = []
         for shape in np.unique(shapes, axis=0):
             alike = np.flatnonzero((shapes == shape).all(axis=1))
-            members, cells = _cells(_units(embeddings.take(alike)), plan, int(shape[1]))
+            members, cells = _cells(unit_rows(embeddings.take(alike)), plan, int(shape[1]))
             found.append([alike[members], cells])
         members, cells = np.hstack(found)
         return to_lists(cells[np.argsort(members)], offsets_of(np.bincount(members)))
@@ -143,27 +142,6 @@ def _in_cells(classes: DataFrame, plan: CollisionPlan, cell_size: int) -> DataFr
     return cut.withColumn("cell", F.explode_outer(cells_of("embedding", "cuts")))
 
 
-def _in_tiles(placed: DataFrame, slice_size: int) -> DataFrame:
-    """Each member of a cell once for every slice of the cell that its own ``slice`` is to meet."""
-    slices = placed.groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {slice_size}) AS slices"))
-    sliced = Lookup(slices.where("slices > 1"), _CELL).attach(placed, "left").fillna({"slices": 1})
-    met = sliced.selectExpr(
-        "*", "pmod(xxhash64(digest), slices) AS slice", "explode(sequence(0L, slices - 1)) AS other"
-    )
-    return met.selectExpr(
-        "* EXCEPT (slices, other)",
-        "least(slice, other) AS low_slice",
-        "greatest(slice, other) AS high_slice",
-    )
-
-
-def _units(embeddings: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as unit rows. Scaling first keeps the squares from overflowing."""
-    matrix = from_lists(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _cells(units: np.ndarray, plan: CollisionPlan, cuts: int) -> tuple[np.ndarray, np.ndarray]:
     """Vectors and their cells. A cell's number has a bit for the side it takes at each cut."""
     members, cells = np.arange(len(units)), np.zeros(len(units), np.int64)
@@ -176,14 +154,19 @@ def _cells(units: np.ndarray, plan: CollisionPlan, cuts: int) -> tuple[np.ndarra
 
 
 def _links(tile: pa.Table, plan: CollisionPlan) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Verify the candidates of a tile, and keep the pairs whose midpoint lies in its cell."""
+    """Verify the candidates of a tile, and keep the pairs whose midpoint lies in its cell.
+
+    Pairs within a clique have been counted already.
+    """
     *_, cell, cuts, low, high = (tile[name][0].as_py() for name in _TILE)
-    units = _units(tile["embedding"].combine_chunks())
+    units, clique = unit_rows(tile["embedding"].combine_chunks()), tile["clique"].to_numpy()
     counting, cutting = plan.project(units, cuts)
     border = None if low == high else int(tile["slice"].to_numpy().searchsorted(high))
     for queries, points, passed in _candidates(counting, plan, border):
         left, right = np.nonzero(passed & (units[queries] @ units[points].T >= plan.threshold))
         left, right = queries[left], points[right]
+        new = (clique[left] != clique[right]) | (clique[left] == NO_CLIQUE)
+        left, right = left[new], right[new]
         for bit, places in enumerate(cutting):
             here = (places[left] + places[right] > 0) == bool(cell >> bit & 1)
             left, right = left[here], right[here]

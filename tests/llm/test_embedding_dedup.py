@@ -7,8 +7,10 @@ import math
 import numpy as np
 import pytest
 
+from colsieve.limits import BROADCAST_BYTES, ROWS_PER_KEY
+from colsieve.llm import embedding_dedup
 from colsieve.llm.embedding_dedup import CollisionPlan, near_duplicate_vectors
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, settings
 from tests.llm.brute_force import groups
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -43,6 +45,39 @@ def test_groups_equal_those_of_all_pairs(spark, cell_size):
     assert_rows(found, [(i, links, root, i == root) for i, (root, links) in zip(ids, expected)])
 
 
+def test_touching_crowds_are_linked_exactly_and_need_no_broadcast(spark):
+    rng = np.random.default_rng(2)
+    first = unit(rng.standard_normal((1, 4)))
+    centres = np.vstack([first, at_cosine(rng, first, 0.97)]).repeat(60, axis=0)
+    rings = [at_cosine(rng, centres, cosine) for cosine in (0.9999, 0.996, 0.9945, 0.985)]
+    vectors = np.vstack([*rings, rings[0][::7]])
+    cosines = vectors @ vectors.T
+    expected = groups(range(len(vectors)), lambda a, b: cosines[a, b] >= 0.98)
+
+    scaled = (vectors * rng.choice([1, 1, 1e300, 1e-300], (len(vectors), 1))).tolist()
+    frame = spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(scaled)], SCHEMA)
+    with settings(spark, {BROADCAST_BYTES.setting: "-1", ROWS_PER_KEY.setting: "50"}):
+        found = near_duplicate_vectors(frame, cell_size=20)
+    assert_rows(found, [(n, links, root, n == root) for n, (root, links) in enumerate(expected)])
+
+
+def test_a_crowd_of_close_vectors_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rng, size = np.random.default_rng(3), 20_000
+    centre = unit(rng.standard_normal((1, 16)))
+    vectors = at_cosine(rng, centre.repeat(size, axis=0), 0.999).tolist()
+    compared, summarize = spark.sparkContext.accumulator(0), embedding_dedup.summarize_tile
+
+    def counted(tile, links):
+        compared.add(len(tile) * (tile["low_slice"][0] != tile["high_slice"][0]))
+        return summarize(tile, links)
+
+    monkeypatch.setattr(embedding_dedup, "summarize_tile", counted)
+    frame = spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(vectors)], SCHEMA)
+    found = near_duplicate_vectors(frame).groupBy("component_id", "n_links").count()
+    assert_rows(found, [(0, size - 1, size)])
+    assert compared.value == 0
+
+
 def test_pairs_just_above_the_threshold_are_found_with_the_promised_recall(spark):
     rng = np.random.default_rng(1)
     firsts = unit(rng.standard_normal((3_000, 32)))
