@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,18 @@ TAGGING_BAND = Band(upper=float("inf"))
 
 
 def current_cells_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_current_cells_merge",
 ) -> DataFrame:
     """Keep the latest capture of every cell in a stored table, one quarter's load at a time.
 
     Returns the stored table. An erased cell keeps its row, with a null value.
     """
     cells = Estate(spark, data_dir).read("cell_values")
-    current = CurrentCells(spark, job_folder(spark, "cells", output_dir))
+    current = CurrentCells(spark, job_folder(spark, "cells", output_dir), table_name=table_name)
     for quarter in _quarters(cells):
         current.merge(_loaded_in(cells, quarter))
     return current.read()
@@ -82,16 +87,22 @@ def report_upsert(
 
 
 def incremental_scan(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    table_name: str | None = "colsieve_incremental_scan",
 ) -> DataFrame:
     """Scan each quarter's load on its own and keep a history of the cumulative report.
 
     Returns that history: for each ``load_quarter``, the findings so far of the columns that
-    received rows in it. A quarter that has grown since the last run is brought up to date.
+    received rows in it. A quarter that has grown since the last run is brought up to date. The
+    stored table calls the quarter ``load_date``.
     """
     estate = Estate(spark, data_dir)
     cells = estate.read_for_scan("cell_values")
-    history = ReportHistory(spark, job_folder(spark, "history", output_dir), estate.patterns())
+    folder = job_folder(spark, "history", output_dir)
+    history = ReportHistory(spark, folder, estate.patterns(), table_name)
     for quarter in _quarters(estate.read("cell_values")):
         history.add_load(_loaded_in(cells, quarter), quarter)
     return history.read().withColumnRenamed("load_date", "load_quarter")
@@ -104,6 +115,7 @@ def resumable_scan(
     rows_per_commit: int = ROWS_PER_COMMIT,
     first_tables: str = "prod.*.*",
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_resumable_scan",
 ) -> DataFrame:
     """Scan the most urgent tables, stop, and restart until the ledger shows that none is left.
 
@@ -113,9 +125,10 @@ def resumable_scan(
     estate = Estate(spark, data_dir)
     cells, detector = estate.read_for_scan("cell_values"), estate.patterns()
     folder = job_folder(spark, "ledger", output_dir)
-    ScanLedger(spark, folder, rows_per_commit).run(1, cells, detector, first_tables)
+    restarted = partial(ScanLedger, spark, folder, rows_per_commit, table_name)
+    restarted().run(1, cells, detector, first_tables)
     run_no = 2
-    while ScanLedger(spark, folder, rows_per_commit).run(run_no, cells, detector):
+    while restarted().run(run_no, cells, detector):
         run_no += 1
     return ScanLedger(spark, folder).read().drop("error_count")
 

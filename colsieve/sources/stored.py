@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from colsieve.sources.files import Files
+from colsieve.sources.views import RESULT_MARK, View, require_free
 
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"(\d{8})-[0-9a-f]{8}-([\w-]+)(?:\.(\w+))?")
-_RESULT_PROPERTY = "colsieve.result"
 
 # The version folders that this application has made, and the one behind each name it has published.
 _made_here: set[str] = set()
@@ -156,7 +156,7 @@ class SnapshotTable(_ParquetTable):
         catalog. That takes the place of an earlier result of this name, but of no other table.
         """
         if table_name:
-            self._require_free(table_name)
+            require_free(self._spark, table_name)
         stored = self._write(frame, label, partition_by)
         if table_name:
             self._publish(table_name, stored.schema, partition_by)
@@ -165,16 +165,10 @@ class SnapshotTable(_ParquetTable):
 
     def publish(self, table_name: str) -> None:
         """Give the present content a name in the catalog, as ``replace`` does."""
-        self._require_free(table_name)
+        require_free(self._spark, table_name)
         self._publish(table_name, self.read().schema, ())
         self._prune()
 
-    def _require_free(self, table_name: str) -> None:
-        if self._spark.catalog.tableExists(table_name):
-            properties = self._spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table_name])
-            if _RESULT_PROPERTY not in dict(properties.collect()):
-                raise ValueError(f"{table_name} exists and is not a saved result")
-
     def _publish(self, table_name: str, schema: StructType, partition_by: Sequence[str]) -> None:
         folder = self.location
         location = self._files.qualified(folder).replace("\\", "\\\\").replace("'", "\\'")
@@ -182,7 +176,7 @@ class SnapshotTable(_ParquetTable):
         self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table_name])
         self._spark.sql(
             f"""CREATE TABLE IDENTIFIER(?) ({schema.toDDL()}) USING parquet {split}
-            LOCATION '{location}' TBLPROPERTIES ('{_RESULT_PROPERTY}' = 'true')""",
+            LOCATION '{location}' {RESULT_MARK}""",
             [table_name],
         )
         if partition_by:
@@ -190,7 +184,30 @@ class SnapshotTable(_ParquetTable):
         _published[table_name] = folder
 
 
-class AppendTable(_ParquetTable):
+class _SplitTable(_ParquetTable):
+    """A table made of several writes. Its ``view`` moves on before replaced folders are removed."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keep: int = 0, view: View = View()
+    ):
+        super().__init__(spark, path, schema, keep)
+        self._view = view
+        # Also mends a view that a crash has left one write behind.
+        self._show()
+
+    def _commit(self, label: str, write: Callable[[str], None]) -> str:
+        folder = super()._commit(label, write)
+        self._show()
+        return folder
+
+    def _show(self) -> None:
+        if self._view.name:
+            content = self._content(self._committed())
+            below = [folder.removeprefix(f"{self.path}/") for folder in content]
+            self._view.point_at(self._spark, self._files.qualified(self.path), below, self._schema)
+
+
+class AppendTable(_SplitTable):
     """A table that grows by labelled loads. A new revision of a load replaces the one before."""
 
     @property
@@ -230,7 +247,7 @@ class AppendTable(_ParquetTable):
         return latest
 
 
-class BucketedTable(_ParquetTable):
+class BucketedTable(_SplitTable):
     """A table split by a hash of the SQL expressions ``key``, of which a merge rewrites only part.
 
     The first write fixes the number of ``buckets``, by default at two for each core.
@@ -244,8 +261,9 @@ class BucketedTable(_ParquetTable):
         key: Sequence[str],
         buckets: int | None = None,
         keep: int = 0,
+        view: View = View(),
     ):
-        super().__init__(spark, path, schema, keep)
+        super().__init__(spark, path, schema, keep, view)
         self._key = key
         self._buckets = buckets or 2 * spark.sparkContext.defaultParallelism
 

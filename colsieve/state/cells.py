@@ -13,6 +13,7 @@ from colsieve.operators.report import tally
 from colsieve.operators.reshape import unnest
 from colsieve.scan import SCAN_MEASURES, Scan
 from colsieve.sources.stored import BucketedTable
+from colsieve.sources.views import View
 
 _CELL_KEY = ["row_id", *COLUMN_KEY]
 _CAPTURE = f"{COLUMN_FIELDS}, row_id bigint, cell_id bigint"
@@ -29,9 +30,17 @@ class CurrentCells:
     in them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        buckets: int | None = None,
+        table_name: str | None = None,
+    ):
         schema = f"{_CAPTURE}, string_value string, captured_at timestamp_ntz"
-        self._table = BucketedTable(spark, f"{folder}/cells", schema, _BUCKET_KEY, buckets)
+        self._table = BucketedTable(
+            spark, f"{folder}/cells", schema, _BUCKET_KEY, buckets, view=View(table_name)
+        )
 
     def read(self) -> DataFrame:
         """A row for each cell."""

@@ -14,6 +14,7 @@ from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY
 from colsieve.operators.report import TALLY_FIELDS, add_up, with_scores
 from colsieve.scan import scan_values
 from colsieve.sources.stored import AppendTable
+from colsieve.sources.views import View
 
 _LOADS = f"{COLUMN_FIELDS}, {TALLY_FIELDS}, error_count bigint"
 _TOTALS = f"{COLUMN_FIELDS}, {TALLY_FIELDS}, score double, touched boolean"
@@ -30,11 +31,13 @@ class ReportHistory:
     ``history`` has the cumulative findings of the columns that it touched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, detector: Detector):
+    def __init__(
+        self, spark: SparkSession, folder: str, detector: Detector, table_name: str | None = None
+    ):
         self._detector = detector
         self._loads = AppendTable(spark, f"{folder}/loads", _LOADS)
         self._totals = AppendTable(spark, f"{folder}/totals", _TOTALS)
-        self._history = AppendTable(spark, f"{folder}/history", _HISTORY)
+        self._history = AppendTable(spark, f"{folder}/history", _HISTORY, view=View(table_name))
 
     def read(self) -> DataFrame:
         return self._history.read()

@@ -15,6 +15,7 @@ from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY, TABLE_FIELDS, TABLE_KEY
 from colsieve.operators.joins import Lookup
 from colsieve.sources.shared import materialize
 from colsieve.sources.stored import AppendTable
+from colsieve.sources.views import View
 
 ROWS_PER_COMMIT = 1_000_000
 
@@ -32,8 +33,14 @@ class ScanLedger:
     run that dies loses one group's work and doubles nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rows_per_commit: int = ROWS_PER_COMMIT):
-        self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rows_per_commit: int = ROWS_PER_COMMIT,
+        table_name: str | None = None,
+    ):
+        self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER, view=View(table_name))
         self._detections = AppendTable(spark, f"{folder}/detections", _DETECTIONS)
         self._rows_per_commit = rows_per_commit
 

@@ -28,6 +28,7 @@ def stream_scan_report(
     *,
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_stream_scan_report",
 ) -> DataFrame:
     """Keep the column risk report current while cells stream in.
 
@@ -35,7 +36,8 @@ def stream_scan_report(
     last batch.
     """
     estate = Estate(spark, data_dir)
-    monitor = LiveReport(spark, job_folder(spark, "stream", output_dir), estate.patterns())
+    folder = job_folder(spark, "stream", output_dir)
+    monitor = LiveReport(spark, folder, estate.patterns(), table_name)
     return _replay(estate, "cell_values", monitor, batches)
 
 
@@ -49,7 +51,8 @@ def stream_note_detections(
 ) -> DataFrame:
     """Scan notes with patterns and the name model as they arrive, and store each detection once.
 
-    Returns the stored table: a row for each note and entity type, with its best score.
+    Returns the stored table: a row for each note and entity type, with its best score. Plain Spark
+    reads it from ``result`` in the ``output_dir``.
     """
     estate = Estate(spark, data_dir)
     detector = estate.patterns_and_names(model)
@@ -65,6 +68,7 @@ def stream_daily_hits(
     *,
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_stream_daily_hits",
 ) -> DataFrame:
     """Monitor, per day of the visit, how much personal data flows into the web log.
 
@@ -72,7 +76,8 @@ def stream_daily_hits(
     non-null values of that day that hold the type.
     """
     estate = Estate(spark, data_dir)
-    monitor = DailyHits(spark, job_folder(spark, "stream", output_dir), estate.patterns())
+    folder = job_folder(spark, "stream", output_dir)
+    monitor = DailyHits(spark, folder, estate.patterns(), table_name)
     return _replay(estate, "web_visits", monitor, batches)
 
 
@@ -83,6 +88,7 @@ def stream_card_incidents(
     gap_hours: int = 24,
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_stream_card_incidents",
 ) -> DataFrame:
     """Group arriving card numbers into incidents, so that one burst of leaks opens one ticket.
 
@@ -91,7 +97,8 @@ def stream_card_incidents(
     """
     estate = Estate(spark, data_dir)
     cards = estate.patterns().of_types("CREDIT_CARD")
-    monitor = Incidents(spark, job_folder(spark, "stream", output_dir), cards, gap_hours)
+    folder = job_folder(spark, "stream", output_dir)
+    monitor = Incidents(spark, folder, cards, gap_hours, table_name)
     return _replay(estate, "cell_values", monitor, batches)
 
 
@@ -103,6 +110,7 @@ def stream_untagged_alerts(
     min_cells: int = 3,
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
+    table_name: str | None = "colsieve_stream_untagged_alerts",
 ) -> DataFrame:
     """Alert when personal data keeps arriving in a column that isn't known to be sensitive.
 
@@ -113,7 +121,7 @@ def stream_untagged_alerts(
     strong = estate.patterns().where(lambda recognizer: recognizer.score > strong_above)
     known = estate.read("catalog_columns").where(f"steward_label != '{HARMLESS}'")
     folder = job_folder(spark, "stream", output_dir)
-    monitor = UntaggedAlerts(spark, folder, strong, known, min_cells)
+    monitor = UntaggedAlerts(spark, folder, strong, known, min_cells, table_name)
     return _replay(estate, "cell_values", monitor, batches)
 
 

@@ -26,6 +26,7 @@ from colsieve.operators.reshape import melt, unnest, where_computed
 from colsieve.sources.catalog import Table
 from colsieve.sources.shared import materialize
 from colsieve.sources.stored import BucketedTable
+from colsieve.sources.views import View
 from colsieve.streaming.feeds import first_deliveries
 from colsieve.streaming.sinks import append_to, fold_into
 
@@ -96,13 +97,25 @@ class _FoldingMonitor(Monitor):
 
     Rows with the same ``group`` are combined with each other only, so a batch rewrites just the
     buckets of its own groups. The state before the last batch stays for readers under way.
+    The result is the ``shown`` columns of the stored rows that are ``reported``. A ``table_name``
+    makes it a view of the session's catalog, which follows every batch.
     """
 
     group: tuple[str, ...] = COLUMN_KEY
+    shown: tuple[str, ...] = ("*",)
+    reported: str = "true"
 
-    @property
-    def _table(self) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.folder}/result", self.schema, self.group, keep=1)
+    def __init__(
+        self, spark: SparkSession, folder: str, detector: Detector, table_name: str | None = None
+    ):
+        super().__init__(spark, folder, detector)
+        self._view = View(table_name, self.shown, self.reported)
+        self._table = BucketedTable(
+            spark, f"{folder}/result", self.schema, self.group, keep=1, view=self._view
+        )
+
+    def read(self) -> DataFrame:
+        return self._view.of(self._table.read())
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         rows, checkpoint = self._new_rows(stream), f"{self.folder}/checkpoint"
@@ -126,9 +139,8 @@ class LiveReport(_FoldingMonitor):
 
     reads = ("cell_id", *COLUMN_KEY, "string_value")
     schema = f"{COLUMN_FIELDS}, {TALLY_FIELDS}, score double"
-
-    def read(self) -> DataFrame:
-        return self._table.read().where("value_count > 0").select(*COUNTED_REPORT_COLUMNS)
+    shown = COUNTED_REPORT_COLUMNS
+    reported = "value_count > 0"
 
     def _new_rows(self, stream: DataFrame) -> DataFrame:
         scanned = self._scanned(stream.where("string_value IS NOT NULL"), context_text())
@@ -147,11 +159,8 @@ class DailyHits(_FoldingMonitor):
     reads = ("visit_id", "visited_at", "client_ip", "page_url", "user_agent", "form_json")
     schema = f"visit_day date, column_name string, {TALLY_FIELDS}, scanned_values bigint"
     group = ("visit_day", "column_name")
-
-    def read(self) -> DataFrame:
-        found = self._table.read().where("value_count > 0")
-        share = "value_count / scanned_values AS hit_share"
-        return found.selectExpr("visit_day", "column_name", "entity_type", "value_count", share)
+    shown = (*group, "entity_type", "value_count", "value_count / scanned_values AS hit_share")
+    reported = "value_count > 0"
 
     def _new_rows(self, stream: DataFrame) -> DataFrame:
         visits = Table("retail", "crm", "web_visits", stream)
@@ -172,13 +181,17 @@ class Incidents(_FoldingMonitor):
 
     schema = f"{COLUMN_FIELDS}, started_at timestamp_ntz, ended_at timestamp_ntz, cell_count bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, detector: Detector, gap_hours: int):
-        super().__init__(spark, folder, detector)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        detector: Detector,
+        gap_hours: int,
+        table_name: str | None = None,
+    ):
+        super().__init__(spark, folder, detector, table_name)
         self._gap_hours = gap_hours
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
     def _new_rows(self, stream: DataFrame) -> DataFrame:
         cells = self._detected(stream, "string_value")
         return first_deliveries(cells.select("cell_id", *COLUMN_KEY, "captured_at"), "cell_id")
@@ -217,21 +230,25 @@ class UntaggedAlerts(_FoldingMonitor):
         earliest array<struct<captured_at: timestamp_ntz, cell_id: bigint>>"""
 
     def __init__(
-        self, spark: SparkSession, folder: str, detector: Detector, known: DataFrame, min_cells: int
+        self,
+        spark: SparkSession,
+        folder: str,
+        detector: Detector,
+        known: DataFrame,
+        min_cells: int,
+        table_name: str | None = None,
     ):
-        super().__init__(spark, folder, detector)
-        self._known = known
-        self._min_cells = min_cells
-
-    def read(self) -> DataFrame:
-        trigger = f"earliest[{self._min_cells - 1}]"
-        raised = self._table.read().where(f"strong_count >= {self._min_cells}")
-        return raised.selectExpr(
+        trigger = f"earliest[{min_cells - 1}]"
+        self.shown = (
             *FINDING_KEY,
             "strong_count",
             f"{trigger}.cell_id AS trigger_cell_id",
             f"{trigger}.captured_at AS triggered_at",
         )
+        self.reported = f"strong_count >= {min_cells}"
+        super().__init__(spark, folder, detector, table_name)
+        self._known = known
+        self._min_cells = min_cells
 
     def _new_rows(self, stream: DataFrame) -> DataFrame:
         watched = Lookup(self._known.select(*COLUMN_KEY), COLUMN_KEY).attach(stream, "anti")

@@ -16,6 +16,7 @@ from colsieve import PatternDetector
 from colsieve.estate import Estate
 from colsieve.jobs import all_jobs
 from colsieve.sources.stored import AppendTable, SnapshotTable
+from colsieve.sources.views import View
 from colsieve.state.cells import CurrentCells, CurrentDetections
 from colsieve.state.ledger import ScanLedger
 from tests.brute_force import leaks, scans
@@ -133,9 +134,31 @@ def test_a_result_never_takes_the_name_of_another_table(spark, stored):
     spark.range(3).write.saveAsTable("orders_of_the_firm")
     with pytest.raises(ValueError, match="not a saved result"):
         stored("numbers").replace(spark.range(1), table_name="orders_of_the_firm")
+    with pytest.raises(ValueError, match="not a saved result"):
+        CurrentCells(spark, stored("cells").path, table_name="orders_of_the_firm")
     assert spark.table("orders_of_the_firm").count() == 3
 
 
+def test_a_view_follows_every_write_and_catches_up_after_a_crash(spark, tmp_path):
+    path, view = f"{tmp_path}/the firm's loads", View("default.loads", ["-id AS id"], "id > 0")
+    table = AppendTable(spark, path, "id bigint", view=view)
+    assert spark.table("loads").collect() == []
+    table.append(spark.range(2), "a", "1")
+    table.append(spark.range(5, 6), "b")
+    table.append(spark.range(3), "a", "2")
+    assert_rows(spark.newSession().table("loads"), [(-1,), (-2,), (-5,)])
+
+    AppendTable(spark, path, "id bigint").append(spark.range(7, 8), "c")
+    AppendTable(spark, path, "id bigint", view=view)
+    assert_rows(spark.table("loads"), [(-1,), (-2,), (-5,), (-7,)])
+
+
+@pytest.mark.parametrize("name", ["current_cells_merge", "incremental_scan", "resumable_scan"])
+def test_plain_spark_reads_a_result_of_several_folders_by_name(spark, awkward, run, name):
+    run(name)
+    assert_rows(spark.table(f"colsieve_{name}").drop("error_count"), getattr(scans, name)(awkward))
+
+
 @pytest.mark.parametrize(
     "name, last", [("resumable_scan", "ledger"), ("incremental_scan", "history")]
 )

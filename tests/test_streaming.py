@@ -43,6 +43,8 @@ def test_a_restart_takes_in_late_and_repeated_deliveries(spark, awkward, tmp_pat
     for quarters in ([3], [1], [0], [3, 2]):
         assert_rows(deliver_and_run(*quarters), getattr(scans, name)(Data(tmp_path)))
     assert_rows(deliver_and_run(), getattr(scans, name)(awkward))
+    if name != "stream_note_detections":
+        assert_rows(spark.table(f"colsieve_{name}"), getattr(scans, name)(awkward))
 
 
 @pytest.mark.parametrize("stored_first", [False, True])
