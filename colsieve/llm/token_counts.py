@@ -2,7 +2,8 @@
 
 The pre-tokens of a batch lie in one flat array of symbols. In each pass every one of them finds its
 own lowest-ranked pair and merges it wherever it stands, so the number of passes depends on the
-longest pre-token and not on how many there are.
+longest pre-token and not on how many there are. Between two bytes that no merge joins, a pre-token
+falls into sequences that merge independently, which keeps the passes few for a very long one too.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from colsieve.llm.columns import map_texts, with_fields
 from colsieve.llm.fragments import FragmentTokenizer
 from colsieve.llm.pre_tokens import PreTokenizer
-from colsieve.llm.ragged import offsets_of, owners, to_lists
+from colsieve.llm.ragged import offsets_of, to_lists
 from colsieve.workers import once_per_worker
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -60,7 +61,11 @@ class ArrayMerger:
         keys = np.append(left << 32 | right, np.iinfo(np.int64).max)
         self._ranks = np.argsort(keys)
         self._keys = keys[self._ranks]
-        self._byte_ids = np.array([vocabulary[symbol] for symbol in _byte_symbols()], np.int64)
+        byte_of = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
+        self._byte_ids = np.array([vocabulary[symbol] for symbol in byte_of], np.int64)
+        self._never_joined = np.ones((256, 256), bool)
+        for before, after in pairs:
+            self._never_joined[byte_of[before[-1]], byte_of[after[0]]] = False
 
         self.special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
@@ -79,18 +84,24 @@ class ArrayMerger:
         """The symbols of each text that survive all merges."""
         split = [self.pre_tokenize(text) for text in texts]
         units = [unit for found in split for unit in found]
-        lengths = np.fromiter(map(len, units), np.int64, len(units))
-        offsets = offsets_of(lengths)
-        symbols = self._byte_ids[np.frombuffer(b"".join(units), np.uint8)]
-        alive = np.ones(len(symbols), bool)
+        offsets = offsets_of(np.fromiter(map(len, units), np.int64, len(units)))
+        data = np.frombuffer(b"".join(units), np.uint8)
+        symbols, alive = self._byte_ids[data], np.ones(len(data), bool)
         special = {content.encode(): token_id for content, token_id in self.special.items()}
         for at in [at for at, unit in enumerate(units) if unit in special]:
             symbols[offsets[at]] = special[units[at]]
             alive[offsets[at] + 1 : offsets[at + 1]] = False
-        self._merge(symbols, alive, owners(lengths))
+        self._merge(symbols, alive, self._sequences(data, offsets))
         text_offsets = offsets[offsets_of([len(found) for found in split])]
         return to_lists(symbols[alive].astype(np.int32), offsets_of(alive)[text_offsets])
 
+    def _sequences(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, the number of the stretch of its pre-token that no merge can leave."""
+        starts = np.zeros(len(data) + 1, bool)
+        starts[1:-1] = self._never_joined[data[:-1], data[1:]]
+        starts[offsets] = True
+        return np.cumsum(starts[:-1])
+
     def _merge(self, symbols: np.ndarray, alive: np.ndarray, sequence: np.ndarray) -> None:
         """Merge in place: the left symbol of a pair becomes the new one and the right one dies.
 

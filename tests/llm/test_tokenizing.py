@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import random
+import string
 import sys
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -70,6 +72,14 @@ def test_merging_in_step_gives_the_library_ids_even_when_the_cache_overflows():
     assert ids == [*map(library_encoder("byte_bpe_50k.json"), TEXTS)]
 
 
+def test_a_very_long_word_is_merged_exactly_and_in_few_passes():
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=300_000))
+    merger = ArrayMerger(definition("byte_bpe_50k.json"))
+    with patch.object(merger, "_pair_ranks", wraps=merger._pair_ranks) as passes:
+        assert merger.encode([word]).to_pylist() == [library_encoder("byte_bpe_50k.json")(word)]
+    assert passes.call_count < 200
+
+
 def test_every_character_is_split_as_the_library_splits_it():
     library = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))).pre_tokenizer
     planes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), sys.maxunicode]
