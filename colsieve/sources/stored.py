@@ -200,10 +200,12 @@ class _SplitTable(_ParquetTable):
         self._show()
         return folder
 
+    def _data_folders(self) -> Collection[str]:
+        return self._content(self._committed())
+
     def _show(self) -> None:
         if self._view.name:
-            content = self._content(self._committed())
-            below = [folder.removeprefix(f"{self.path}/") for folder in content]
+            below = [folder.removeprefix(f"{self.path}/") for folder in self._data_folders()]
             self._view.point_at(self._spark, self._files.qualified(self.path), below, self._schema)
 
 
@@ -268,7 +270,7 @@ class BucketedTable(_SplitTable):
         self._buckets = buckets or 2 * spark.sparkContext.defaultParallelism
 
     def read(self) -> DataFrame:
-        return self._read(self._folders(self._committed()).values())
+        return self._read(self._data_folders())
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "merge"
@@ -293,6 +295,9 @@ class BucketedTable(_SplitTable):
         versions = list(versions)
         return [*super()._content(iter(versions)), *self._folders(versions).values()]
 
+    def _data_folders(self) -> Collection[str]:
+        return self._folders(self._committed()).values()
+
     def _folders(self, versions: Iterable[_Version]) -> dict[int, str]:
         """Where each bucket was last written."""
         folders = {}
