@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,22 +42,25 @@ def join_skewed(
     per_task = ROWS_PER_KEY.value(spark)
     counts = rows.groupBy(keys).count() if counts is None else counts
     key = F.struct(*keys)
+    # The frames may have columns of any name.
+    hot_key, n_salts, salt_no = (f"_{name}_{uuid4().hex[:8]}" for name in ("hot", "salts", "salt"))
     crowded = counts.where(f"count > {per_task}").select(
-        key.alias("_hot"), F.expr(f"ceil(count / {per_task}) AS _salts")
+        key.alias(hot_key), F.expr(f"ceil(count / {per_task}) AS {n_salts}")
     )
     # Any key beyond the hottest ten thousand holds less than a ten thousandth of the rows.
-    hottest = crowded.orderBy(F.desc("_salts")).take(_MOST_HOT_KEYS)
+    hottest = crowded.orderBy(F.desc(n_salts)).take(_MOST_HOT_KEYS)
     if not hottest:
         return rows.join(lookup, keys, how)
     hot = F.broadcast(spark.createDataFrame(hottest, crowded.schema))
 
     def salted(frame: DataFrame, salts: str) -> DataFrame:
-        marked = frame.join(hot, key == F.col("_hot"), "left").fillna({"_salts": 1})
-        return marked.withColumn("_salt", F.expr(salts)).drop("_hot", "_salts")
+        marked = frame.join(hot, key == F.col(hot_key), "left")
+        marked = marked.withColumn(n_salts, F.coalesce(n_salts, F.lit(1)))
+        return marked.withColumn(salt_no, F.expr(salts)).drop(hot_key, n_salts)
 
-    copies = salted(lookup, "explode(sequence(0L, _salts - 1))")
-    dealt = salted(rows, "pmod(spark_partition_id(), _salts)")
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted(lookup, f"explode(sequence(0L, {n_salts} - 1))")
+    dealt = salted(rows, f"pmod(spark_partition_id(), {n_salts})")
+    return dealt.join(copies, [*keys, salt_no], how).drop(salt_no)
 
 
 class Lookup:

@@ -58,6 +58,14 @@ def test_only_the_lookup_rows_of_hot_keys_are_repeated(spark):
     assert rows_made(joined, "Generate") == 5_000 + 2
 
 
+def test_a_salted_join_keeps_columns_of_any_name(spark):
+    extras = (f"id AS `{name}`" for name in ("_hot", "_salt", "_salts", "count", "a.b"))
+    rows = spark.range(3_000).selectExpr("id % 2 AS key", *extras)
+    lookup = spark.range(1).selectExpr("id AS key", "'found' AS value")
+    with settings(spark, SHUFFLED_JOINS):
+        assert_rows(join_skewed(rows, lookup, ["key"], "left"), rows.join(lookup, "key", "left"))
+
+
 def test_a_long_chain_and_a_cycle(spark):
     chain = spark.range(1_100).selectExpr(
         "id AS node", "IF(id = 1000, 1099, id - 1) AS parent", "IF(id = 0, 'X', NULL) AS label"
