@@ -114,7 +114,10 @@ class JaccardJoin:
         return tiles.applyInArrow(listed, "doc_a long, doc_b long, similarity double")
 
     def deduplicated(self) -> DataFrame:
-        """The documents with all their columns, but of each group only one with the smallest id."""
+        """The documents with all their columns, but of each group only one with the smallest id.
+
+        An id stands for one document: if it has to go, all its rows do, whatever their texts.
+        """
         documents = self._documents
         linked = self.groups().where("n_links > 0").groupBy("doc_id")
         stays = F.expr("min(component_id) = doc_id AS stays")

@@ -92,6 +92,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), [rows[1], rows[2], rows[4], rows[5]])
 
 
+def test_an_id_goes_with_all_its_rows_also_where_the_join_is_salted(spark):
+    long, other = numbered_words(0, 50), numbered_words(50, 99)
+    frame = documents(spark, [(1, long), (2, long), (2, other)], "_hot", "_salt")
+    with settings(spark, {BROADCAST_BYTES.setting: "-1", ROWS_PER_KEY.setting: "1"}):
+        assert_rows(JaccardJoin(frame).deduplicated(), [(1, long, "extra", "extra")])
+
+
 def test_an_empty_table_has_no_groups(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.groups().collect() == join.pairs().collect() == []
