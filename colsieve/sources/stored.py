@@ -12,23 +12,30 @@ earlier applications are logged and listed by ``superseded``, for their owner to
 from __future__ import annotations
 
 import logging
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from colsieve.limits import ROWS_PER_KEY, ROWS_PER_UPSERT_TASK
+from colsieve.operators.ranking import top_per_group
 from colsieve.sources.files import Files
 from colsieve.sources.views import RESULT_MARK, View, require_free
 
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"(\d{8})-[0-9a-f]{8}-([\w-]+)(?:\.(\w+))?")
 
+# A bucket's keys are counted in this many groups. No key has more rows than its group.
+_KEY_GROUPS = 256
+
 # The version folders that this application has made, and the one behind each name it has published.
 _made_here: set[str] = set()
 _published: dict[str, str] = {}
@@ -278,16 +285,58 @@ class BucketedTable(_SplitTable):
         """Replace the buckets that ``changes`` touch by ``combine`` of their rows and the changes.
 
         The changes are read twice, the first time only for their keys. ``combine`` must leave every
-        key at least one row.
+        key at least one row. This suits summaries; to choose among rows, ``upsert`` moves less.
         """
-        buckets = next((int(version.revision) for version in self._committed()), self._buckets)
-        bucket = F.expr(f"pmod(xxhash64({', '.join(self._key)}), {buckets})").alias("bucket")
-        touched = {row.bucket for row in changes.select(bucket).distinct().collect()}
-        folders = self._folders(self._committed())
-        stored = self._read([folders[number] for number in touched & folders.keys()])
+        bucket = self._bucket()
+        touched = [row.bucket for row in changes.select(bucket).distinct().collect()]
+        stored = self._read_buckets(touched)
         merged = combine(stored.unionByName(changes, allowMissingColumns=True))
-        dealt = merged.select(*self._schema.names, bucket).hint("rebalance", "bucket")
-        self._commit(f"{label}.{buckets}", dealt.write.partitionBy("bucket").parquet)
+        self._replace(merged.select(*self._schema.names, bucket).hint("rebalance", "bucket"), label)
+
+    def upsert(self, changes: DataFrame, row_key: Sequence[str], order: Sequence[Column]) -> None:
+        """Keep for each ``row_key`` the first row in ``order``, be it stored or among the changes.
+
+        The ``row_key`` must determine the bucket. The rows of the touched buckets are counted by
+        their keys, and then shuffled once, to tasks that each choose from and write a bounded share
+        of one bucket. Files are sorted by ``row_key``, which keeps them and the next shuffle small.
+        """
+        bucket, key_hash = self._bucket(), F.xxhash64(*row_key)
+        groups = changes.groupBy(bucket, F.pmod(key_hash, _KEY_GROUPS)).count()
+        touched = groups.groupBy("bucket").agg(F.sum("count"), F.max("count")).collect()
+        sizes = Counter({number: size for number, size, _ in touched})
+        stored = self._read_buckets(sizes)
+        sizes.update(dict(stored.groupBy(bucket).count().collect()))
+        if max((most for *_, most in touched), default=0) > ROWS_PER_KEY.value(self._spark):
+            # A key may be hot, and its rows must not all meet in one task.
+            changes = top_per_group(changes, row_key, order, 1, "_place").drop("_place")
+        rows = stored.unionByName(changes, allowMissingColumns=True)
+        dealt = self._deal(rows.select(*self._schema.names, bucket), key_hash, sizes)
+        # With the task among its keys, the ranking needs no shuffle of its own.
+        firsts = top_per_group(dealt, ["bucket", "_task", *row_key], order, 1, "_place")
+        self._replace(firsts.drop("_task", "_place"), "merge")
+
+    def _deal(self, rows: DataFrame, key_hash: Column, sizes: Counter[int]) -> DataFrame:
+        """Give each bucket as many partitions as it needs, numbered in the column ``_task``."""
+        per_task = ROWS_PER_UPSERT_TASK.value(self._spark)
+        shares = [math.ceil(sizes[number] / per_task) for number in range(self._bucket_count())]
+        starts = list(accumulate(shares, initial=0))
+        task = F.get(F.lit(starts), "bucket") + F.pmod(key_hash, F.get(F.lit(shares), "bucket"))
+        return rows.withColumn("_task", task.cast("int")).repartitionById(sum(shares) or 1, "_task")
+
+    def _bucket_count(self) -> int:
+        return next((int(version.revision) for version in self._committed()), self._buckets)
+
+    def _bucket(self) -> Column:
+        number = F.expr(f"pmod(xxhash64({', '.join(self._key)}), {self._bucket_count()})")
+        return number.cast("int").alias("bucket")
+
+    def _read_buckets(self, numbers: Iterable[int]) -> DataFrame:
+        folders = self._folders(self._committed())
+        return self._read([folders[number] for number in numbers if number in folders])
+
+    def _replace(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the content of the buckets that they name."""
+        self._commit(f"{label}.{self._bucket_count()}", rows.write.partitionBy("bucket").parquet)
         self._prune()
 
     def _content(self, versions: Iterator[_Version]) -> Collection[str]:

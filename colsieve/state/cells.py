@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from colsieve.detectors.base import DETECTION, Detector
 from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY, TABLE_KEY
-from colsieve.operators.ranking import top_per_group
 from colsieve.operators.report import tally
 from colsieve.operators.reshape import unnest
 from colsieve.scan import SCAN_MEASURES, Scan
 from colsieve.sources.stored import BucketedTable
 from colsieve.sources.views import View
 
-_CELL_KEY = ["row_id", *COLUMN_KEY]
+_CELL_KEY = [*COLUMN_KEY, "row_id"]
 _CAPTURE = f"{COLUMN_FIELDS}, row_id bigint, cell_id bigint"
 
 # Neighbouring rows of a table share a bucket, while a large table is spread over all of them.
@@ -48,7 +47,7 @@ class CurrentCells:
 
     def merge(self, load: DataFrame) -> None:
         """Insert new cells, update edited and erased ones, and ignore older and repeated rows."""
-        self._table.merge(load, _latest)
+        _keep_latest(self._table, load)
 
 
 class CurrentDetections:
@@ -80,9 +79,8 @@ class CurrentDetections:
         """Scan a load, and let each newer capture in it withdraw what the older one held."""
         scanned = self._detector.detect(load, context_text())
         known = scanned.withColumn("has_value", F.isnotnull("string_value")).drop("string_value")
-        self._table.merge(known, _latest)
+        _keep_latest(self._table, known)
 
 
-def _latest(captures: DataFrame) -> DataFrame:
-    newest_first = [F.desc("captured_at"), F.desc("cell_id")]
-    return top_per_group(captures, _CELL_KEY, newest_first, 1, "place")
+def _keep_latest(table: BucketedTable, captures: DataFrame) -> None:
+    table.upsert(captures, _CELL_KEY, [F.desc("captured_at"), F.desc("cell_id")])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from colsieve import PatternDetector
 from colsieve.estate import Estate
@@ -21,7 +23,7 @@ from colsieve.state.cells import CurrentCells, CurrentDetections
 from colsieve.state.ledger import ScanLedger
 from tests.brute_force import leaks, scans
 from tests.brute_force.data import four_names
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of, settings
 
 JOBS = all_jobs()
 
@@ -49,6 +51,20 @@ def scanned(monkeypatch) -> list:
     return rows
 
 
+def captures(spark, first: int, end: int, cells: int):
+    """Captures with these ids, all made at one time, that go round the ``cells`` of a column."""
+    return spark.range(first, end).selectExpr(
+        "'c' AS table_catalog",
+        "'s' AS table_schema",
+        "'t' AS table_name",
+        "'code' AS column_name",
+        f"id % {cells} AS row_id",
+        "id AS cell_id",
+        "string(id) AS string_value",
+        "TIMESTAMP_NTZ '2024-01-01' AS captured_at",
+    )
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
     table = stored("numbers")
     table.replace(spark.range(2))
@@ -95,6 +111,58 @@ def test_a_small_load_rewrites_only_its_own_bucket(spark, medium, tmp_path):
     assert_rows(current.read(), scans.current_cells_merge(medium))
 
 
+@pytest.mark.parametrize("kept", ["values", "detections"])
+def test_a_merge_shuffles_and_sorts_its_rows_once(spark, awkward, tmp_path, monkeypatch, kept):
+    if kept == "values":
+        current = CurrentCells(spark, str(tmp_path))
+    else:
+        current = CurrentDetections(spark, str(tmp_path), Estate(spark, awkward.folder).patterns())
+    current.merge(captures(spark, 0, 20, cells=30))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    current.merge(captures(spark, 20, 40, cells=30))
+    assert re.findall(r"(?m)^\(\d+\) (Exchange|Sort)$", "".join(plans)) == ["Exchange", "Sort"]
+
+
+def test_a_bucket_gets_more_tasks_as_it_grows(spark, tmp_path):
+    current = CurrentCells(spark, str(tmp_path), buckets=4)
+    with settings(spark, {"spark.colsieve.rowsPerUpsertTask": "500"}):
+        for first in (0, 1000, 2000):
+            current.merge(captures(spark, first, first + 1000, cells=2500))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert len(sizes) == 6 and max(sizes) <= 500
+    assert_rows(current.read(), captures(spark, 500, 3000, cells=2500))
+
+
+def test_the_captures_of_a_hot_cell_never_meet_in_one_task(spark, tmp_path, monkeypatch):
+    load = captures(spark, 0, 1000, cells=2)
+    dealt, deal = [], type(load).repartitionById
+
+    def recorded(rows, *partitioning):
+        dealt.append(rows.count())
+        return deal(rows, *partitioning)
+
+    monkeypatch.setattr(type(load), "repartitionById", recorded)
+    current = CurrentCells(spark, str(tmp_path))
+    with settings(spark, {"spark.colsieve.rowsPerKey": "100"}):
+        current.merge(load)
+    assert dealt == [2]
+    assert_rows(current.read(), captures(spark, 998, 1000, cells=2))
+
+
+def test_an_empty_load_changes_nothing_and_a_null_key_is_one_cell(spark, tmp_path):
+    load = captures(spark, 0, 6, cells=2).replace(0, None, "row_id")
+    current = CurrentCells(spark, str(tmp_path))
+    for part in ("false", "cell_id > 2", "false", "cell_id <= 2"):
+        current.merge(load.where(part))
+    assert_rows(current.read(), load.where("cell_id >= 4"))
+
+
 def test_an_erasure_withdraws_detections_and_no_value_is_ever_stored(spark, awkward, tmp_path):
     estate = Estate(spark, awkward.folder)
     current = CurrentDetections(spark, str(tmp_path), estate.patterns())
