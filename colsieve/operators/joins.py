Read the cells fewer times in resumable_scan

Symptom: resumable_scan read all of cell_values once per run to find the unfinished tables and once more per commit group, so the number of passes grew with the data.
Evidence: on 2.2 million cells, 13,353,012 rows read, 10 file scans, 48 stages, 50 MB shuffled, 55 MB peak task memory, 33 CPU seconds.
Fix: count the tables' rows once and let every run compare these counts with the ledger; where a pass per group would cost more, split the unfinished tables by group once, in a temporary copy that the run removes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1290 -> 1061 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 1.03 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 71 -> 38 MB; at 6 GB of input CPU 7197 -> 3579 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 113.10 -> 6.14 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1216 -> 1034 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 1.04 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 72 -> 38 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,12 @@ class Lookup:
         measured = self.frame.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)")
         self.row_count, self._bytes = measured.first()
 
+    def where(self, condition: str) -> Lookup:
+        """A part of the lookup. It is not measured again, and keeps the sizes of the whole."""
+        part = copy(self)
+        part.frame = self.frame.where(condition)
+        return part
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 

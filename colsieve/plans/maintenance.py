@@ -13,10 +13,10 @@ from colsieve.keys import COLUMN_KEY
 from colsieve.operators.ranking import top_per_group
 from colsieve.operators.report import COUNTED_REPORT_COLUMNS, Band, findings
 from colsieve.scan import scan_values
-from colsieve.sources.shared import job_folder
+from colsieve.sources.shared import job_folder, materialize
 from colsieve.state.cells import CurrentCells, CurrentDetections
 from colsieve.state.history import ReportHistory
-from colsieve.state.ledger import ROWS_PER_COMMIT, ScanLedger
+from colsieve.state.ledger import ROWS_PER_COMMIT, ScanLedger, table_sizes
 from colsieve.state.saved_report import SavedReport
 from colsieve.state.tags import ColumnTags
 
@@ -126,9 +126,10 @@ def resumable_scan(
     cells, detector = estate.read_for_scan("cell_values"), estate.patterns()
     folder = job_folder(spark, "ledger", output_dir)
     restarted = partial(ScanLedger, spark, folder, rows_per_commit, table_name)
-    restarted().run(1, cells, detector, first_tables)
+    sizes = materialize(table_sizes(cells))
+    restarted().run(1, cells, detector, first_tables, sizes)
     run_no = 2
-    while restarted().run(run_no, cells, detector):
+    while restarted().run(run_no, cells, detector, sizes=sizes):
         run_no += 1
     return ScanLedger(spark, folder).read().drop("error_count")
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsieve.sources.files import Files
+
 _SETTING = "spark.checkpoint.dir"
+_SMALL_BUFFERS = {"parquet.block.size": 1 << 20, "parquet.page.size": 64 << 10}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,3 +55,34 @@ def materialize(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
     if release_shuffles:
         frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return stored
+
+
+@contextmanager
+def split_copy(frame: DataFrame, column: str, parts: int) -> Iterator[DataFrame]:
+    """A temporary copy of a frame, with a folder for each of the few ``parts`` named in ``column``.
+
+    A filter on that column reads only its own part. Tasks write all parts side by side, so they
+    neither sort nor shuffle. Each file is read by a task of its own, which thus gets no more rows
+    than the same filter on the frame would give it.
+    """
+    spark = frame.sparkSession
+    folder = job_folder(spark, "split")
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        with _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(parts + 1)):
+            frame.write.options(**_SMALL_BUFFERS).partitionBy(column).parquet(folder)
+        with _setting(spark, "spark.sql.files.openCostInBytes", task_bytes):
+            yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        Files(spark).remove(folder)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting that holds only inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from colsieve.detectors.base import Detector
@@ -13,18 +13,25 @@ from colsieve.functions.table_pattern import TablePattern
 from colsieve.functions.text import context_text
 from colsieve.keys import COLUMN_FIELDS, COLUMN_KEY, TABLE_FIELDS, TABLE_KEY
 from colsieve.operators.joins import Lookup
-from colsieve.sources.shared import materialize
+from colsieve.sources.shared import materialize, split_copy
 from colsieve.sources.stored import AppendTable
 from colsieve.sources.views import View
 
 ROWS_PER_COMMIT = 1_000_000
 
 _MOST_COMMITS = 32
+# Copying a row costs about as much as reading it this many times.
+_READS_PER_COPY = 12
 _LEDGER = f"""
     {TABLE_FIELDS}, run_no int, scanned_values bigint, detection_count bigint, error_count bigint"""
 _DETECTIONS = f"{COLUMN_FIELDS}, cell_id bigint, entity_type string, score float"
 
 
+def table_sizes(cells: DataFrame) -> DataFrame:
+    """Each table with its ``count`` of rows, found without reading a value."""
+    return cells.groupBy(*TABLE_KEY).count()
+
+
 class ScanLedger:
     """Stored detections, and a ledger of the tables whose detections are complete.
 
@@ -52,30 +59,53 @@ class ScanLedger:
         """The detections of the finished tables."""
         return self._detections.read(self._ledger.labels)
 
-    def run(self, run_no: int, cells: DataFrame, detector: Detector, tables: str = "*.*.*") -> int:
-        """Scan those of the matching tables that are not finished, and say how many they were."""
-        cells = cells.where(TablePattern.parse(tables).condition())
-        pending = self._pending(cells)
+    def run(
+        self,
+        run_no: int,
+        cells: DataFrame,
+        detector: Detector,
+        tables: str = "*.*.*",
+        sizes: DataFrame | None = None,
+    ) -> int:
+        """Scan those of the matching tables that are not finished, and say how many they were.
+
+        A caller who already knows the ``table_sizes`` of the cells passes these ``sizes`` and saves
+        a pass. Where a pass for each group would cost more than a copy of the unfinished tables,
+        these are first split by group in a temporary folder.
+        """
+        matching = TablePattern.parse(tables).condition()
+        cells = cells.where(matching)
+        sizes = materialize(table_sizes(cells)) if sizes is None else sizes
+        pending = Lookup(self._pending(sizes.where(matching)), TABLE_KEY)
+        if not pending.row_count:
+            return 0
         ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in TABLE_KEY)
-        groups = sorted(pending.groupBy("group_no").agg(F.count("*").alias("n"), *ranges).collect())
-        for group in groups:
-            near = cells
-            for name in TABLE_KEY:
-                near = near.where(F.col(name).between(*group[name]))
-            members = pending.where(f"group_no = {group.group_no}").select(*TABLE_KEY)
-            self._finish(run_no, Lookup(members, TABLE_KEY).attach(near, "semi"), detector)
-        return sum(group.n for group in groups)
-
-    def _pending(self, cells: DataFrame) -> DataFrame:
-        """The unfinished tables, found without reading a value, each with its ``group_no``.
-
-        A group is a range of names, so that files which are ordered by table are read only once.
-        Others are read for every group, which is why a large estate gets larger groups, not more.
+        spans = pending.frame.groupBy("group_no").agg(F.sum("count").alias("rows"), *ranges)
+        groups = sorted(spans.collect())
+        if len(groups) > 1 and _copy_pays(groups, sizes):
+            left = pending.attach(cells).select(*COLUMN_KEY, "cell_id", "string_value", "group_no")
+            with split_copy(left, "group_no", len(groups)) as copied:
+                for group in groups:
+                    self._finish(run_no, copied.where(f"group_no = {group.group_no}"), detector)
+        else:
+            for group in groups:
+                near = cells
+                for name in TABLE_KEY:
+                    near = near.where(F.col(name).between(*group[name]))
+                members = pending.where(f"group_no = {group.group_no}")
+                self._finish(run_no, members.attach(near, "semi"), detector)
+        return pending.row_count
+
+    def _pending(self, sizes: DataFrame) -> DataFrame:
+        """The sizes of the unfinished tables, each with its ``group_no``.
+
+        A group is a range of names, so that it can skip most files if these are ordered by table.
+        A large estate gets larger groups, not more.
         """
-        sizes = cells.groupBy(*TABLE_KEY).count().join(self.read(), list(TABLE_KEY), "anti")
+        left = sizes.join(self.read(), list(TABLE_KEY), "anti")
         before = f"sum(count) OVER (ORDER BY {', '.join(TABLE_KEY)}) - count"
         budget = f"greatest({self._rows_per_commit}, ceil(sum(count) OVER () / {_MOST_COMMITS}))"
-        return materialize(sizes.selectExpr(*TABLE_KEY, f"({before}) DIV {budget} AS group_no"))
+        return left.selectExpr("*", f"({before}) DIV {budget} AS group_no")
 
     def _finish(self, run_no: int, cells: DataFrame, detector: Detector) -> None:
         # Cells without detections collapse, so one pass yields both the detections and the counts.
@@ -97,3 +127,9 @@ class ScanLedger:
         entries = self._ledger.append(entries.withColumn("run_no", F.lit(run_no)), label)
         if detector.can_fail:
             warn_of_failures(entries, self._ledger.path)
+
+
+def _copy_pays(groups: list[Row], sizes: DataFrame) -> bool:
+    """Whether copying the groups' rows in one pass costs less than a pass for each group."""
+    reads_saved = (len(groups) - 1) * sizes.agg(F.sum("count")).first()[0]
+    return reads_saved > _READS_PER_COPY * sum(group.rows for group in groups)

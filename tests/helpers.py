@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager, redirect_stdout
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,22 @@ def rows_made(frame: DataFrame, operator: str) -> int:
     return total
 
 
+def task_total(spark: SparkSession, metric: str, work: Callable[[], object]) -> int:
+    """Do the work and add up a metric of its tasks, such as ``inputRecords``."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(getattr(inner.statusStore().lastStageAttempt(stage), metric)() for stage in known)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Session settings that hold only inside the block."""

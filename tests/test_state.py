@@ -13,17 +13,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from colsieve import PatternDetector
 from colsieve.estate import Estate
 from colsieve.jobs import all_jobs
+from colsieve.keys import COLUMN_FIELDS
 from colsieve.sources.stored import AppendTable, SnapshotTable
 from colsieve.sources.views import View
 from colsieve.state.cells import CurrentCells, CurrentDetections
 from colsieve.state.ledger import ScanLedger
 from tests.brute_force import leaks, scans
 from tests.brute_force.data import four_names
-from tests.helpers import assert_rows, plan_of, settings
+from tests.helpers import assert_rows, plan_of, settings, task_total
 
 JOBS = all_jobs()
 
@@ -65,6 +67,13 @@ def captures(spark, first: int, end: int, cells: int):
     )
 
 
+def with_cells(folder: Path, cells, data) -> str:
+    """Make a data folder of these cells and the recognizers of ``data``."""
+    cells.write.parquet(f"{folder}/cell_values.parquet")
+    pq.write_table(data.table("recognizers"), folder / "recognizers.parquet")
+    return str(folder)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
     table = stored("numbers")
     table.replace(spark.range(2))
@@ -272,6 +281,51 @@ def test_a_crash_inside_a_run_keeps_the_finished_groups(
     assert_rows(ledger, [(*row[:3], 1, *row[4:]) for row in scans.resumable_scan(awkward)])
 
 
+@pytest.mark.parametrize("groups, passes", [(1, 2), (15, 3)])
+def test_passes_over_the_cells_grow_neither_with_runs_nor_with_groups(
+    spark, awkward, tmp_path, groups, passes
+):
+    cells = captures(spark, 0, 6000, cells=6000)
+    cells = cells.withColumn("table_name", F.expr("concat('t', cell_id % 15)"))
+    folder = with_cells(tmp_path, cells, awkward)
+
+    def scan():
+        ledger = JOBS["resumable_scan"](spark, folder, rows_per_commit=6000 // groups)
+        assert [entry.scanned_values for entry in ledger.collect()] == [400] * 15
+
+    assert task_total(spark, "inputRecords", scan) // 6000 == passes
+
+
+def test_a_run_of_many_groups_takes_odd_rows_and_a_crash_and_leaves_no_copy(
+    spark, awkward, tmp_path, monkeypatch
+):
+    # The address is made up for the test.
+    values = [(1, "kim@post.example")] * 2 + [(None, "kim@post.example"), (2, ""), (3, None)]
+    names = ["", "a/=%", *"bcdefghijklm"]
+    rows = [("c", "s", name, "mail", *value) for name in (*names, None) for value in values]
+    rows += [("c", "s", "no_value", "mail", 4, None), ("c", "s", "no_column", None, *values[0])]
+    cells = spark.createDataFrame(rows, f"{COLUMN_FIELDS}, cell_id bigint, string_value string")
+    detector = Estate(spark, awkward.folder).patterns().of_types("EMAIL_ADDRESS")
+    ledger = ScanLedger(spark, str(tmp_path), rows_per_commit=1)
+    open_cost, append = spark.conf.get("spark.sql.files.openCostInBytes"), AppendTable.append
+
+    def crash(table, *load):
+        if table.path.endswith("ledger") and table.labels:
+            raise OSError("power cut")
+        return append(table, *load)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AppendTable, "append", crash)
+        ledger.run(1, cells, detector)
+    assert (ledger.run(2, cells, detector), ledger.run(3, cells, detector)) == (15, 0)
+    expected = [(name, 2 if name else 1, 4, 3, 0) for name in names]
+    expected += [("no_value", 2, 0, 0, 0), ("no_column", 2, 1, 0, 0)]
+    assert_rows(ledger.read().drop("table_catalog", "table_schema"), expected)
+    assert ledger.detections().count() == 3 * len(names)
+    assert not [*Path(spark.conf.get("spark.checkpoint.dir")).glob("split-*")]
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def test_a_rerun_takes_in_the_rest_of_a_quarter_and_late_rows(spark, awkward, tmp_path, scanned):
     pq.write_table(awkward.table("recognizers"), tmp_path / "recognizers.parquet")
     cells = awkward.table("cell_values").sort_by("loaded_at")
