@@ -29,6 +29,7 @@ from colsieve.limits import ROWS_PER_KEY, ROWS_PER_UPSERT_TASK
 from colsieve.operators.ranking import top_per_group
 from colsieve.sources.files import Files
 from colsieve.sources.views import RESULT_MARK, View, require_free
+from colsieve.threads import concurrently
 
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"(\d{8})-[0-9a-f]{8}-([\w-]+)(?:\.(\w+))?")
@@ -296,16 +297,17 @@ class BucketedTable(_SplitTable):
     def upsert(self, changes: DataFrame, row_key: Sequence[str], order: Sequence[Column]) -> None:
         """Keep for each ``row_key`` the first row in ``order``, be it stored or among the changes.
 
-        The ``row_key`` must determine the bucket. The rows of the touched buckets are counted by
-        their keys, and then shuffled once, to tasks that each choose from and write a bounded share
-        of one bucket. Files are sorted by ``row_key``, which keeps them and the next shuffle small.
+        The ``row_key`` must determine the bucket. The changes are read twice, the first time only
+        to count their keys. The rows of the touched buckets are read and shuffled once, to tasks
+        that each choose from and write a bounded share of one bucket. Files are sorted by
+        ``row_key``, which keeps them and the next shuffle small.
         """
         bucket, key_hash = self._bucket(), F.xxhash64(*row_key)
         groups = changes.groupBy(bucket, F.pmod(key_hash, _KEY_GROUPS)).count()
         touched = groups.groupBy("bucket").agg(F.sum("count"), F.max("count")).collect()
         sizes = Counter({number: size for number, size, _ in touched})
         stored = self._read_buckets(sizes)
-        sizes.update(dict(stored.groupBy(bucket).count().collect()))
+        sizes.update(self._row_counts(sizes))
         if max((most for *_, most in touched), default=0) > ROWS_PER_KEY.value(self._spark):
             # A key may be hot, and its rows must not all meet in one task.
             changes = top_per_group(changes, row_key, order, 1, "_place").drop("_place")
@@ -334,6 +336,12 @@ class BucketedTable(_SplitTable):
         folders = self._folders(self._committed())
         return self._read([folders[number] for number in numbers if number in folders])
 
+    def _row_counts(self, numbers: Iterable[int]) -> dict[int, int]:
+        """How many rows each of these buckets holds, found without reading one."""
+        folders = self._folders(self._committed())
+        held = {number: folders[number] for number in numbers if number in folders}
+        return dict(zip(held, concurrently(self._spark, self._files.row_count, held.values())))
+
     def _replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the content of the buckets that they name."""
         self._commit(f"{label}.{self._bucket_count()}", rows.write.partitionBy("bucket").parquet)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +79,14 @@ class CurrentDetections:
     def merge(self, load: DataFrame) -> None:
         """Scan a load, and let each newer capture in it withdraw what the older one held."""
         scanned = self._detector.detect(load, context_text())
-        known = scanned.withColumn("has_value", F.isnotnull("string_value")).drop("string_value")
-        _keep_latest(self._table, known)
+        filled = F.isnotnull("string_value").alias("has_value")
+        known = scanned.select(*_CELL_KEY, "cell_id", "captured_at", filled, "detections", "error")
+        # The merge needs these rows twice, and a load may be a small part of a large source.
+        known.persist(StorageLevel.DISK_ONLY)
+        try:
+            _keep_latest(self._table, known)
+        finally:
+            known.unpersist()
 
 
 def _keep_latest(table: BucketedTable, captures: DataFrame) -> None:

@@ -138,6 +138,29 @@ def test_a_merge_shuffles_and_sorts_its_rows_once(spark, awkward, tmp_path, monk
     assert re.findall(r"(?m)^\(\d+\) (Exchange|Sort)$", "".join(plans)) == ["Exchange", "Sort"]
 
 
+def test_a_merge_reads_its_load_and_the_stored_detections_once(spark, awkward, tmp_path):
+    estate = Estate(spark, with_cells(tmp_path, captures(spark, 0, 3000, cells=3000), awkward))
+    current = CurrentDetections(spark, f"{tmp_path}/out", estate.patterns())
+    load = estate.read("cell_values")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    current.merge(load)
+    assert task_total(spark, "inputRecords", lambda: current.merge(load)) // 3000 == 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_detections_follow_null_keys_copies_and_empty_loads(spark, awkward, tmp_path):
+    # The address is made up for the test.
+    values = "CASE cell_id WHEN 4 THEN NULL WHEN 5 THEN '' ELSE 'kim@post.example' END"
+    load = captures(spark, 0, 6, cells=3).replace(0, None, "row_id")
+    load = load.withColumn("string_value", F.expr(values))
+    detector = Estate(spark, awkward.folder).patterns().of_types("EMAIL_ADDRESS")
+    current = CurrentDetections(spark, f"{tmp_path}/100% of cells", detector)
+    for part in ("false", "cell_id > 1", "false", "cell_id <= 3"):
+        current.merge(load.union(load).where(part))
+    assert_rows(current.read().select("row_id", "cell_id"), [(None, 3)])
+    assert_rows(current.scan().report().select("value_count", "scanned_values"), [(1, 2)])
+
+
 def test_a_bucket_gets_more_tasks_as_it_grows(spark, tmp_path):
     current = CurrentCells(spark, str(tmp_path), buckets=4)
     with settings(spark, {"spark.colsieve.rowsPerUpsertTask": "500"}):
