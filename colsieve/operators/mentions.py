Shuffle texts instead of token lists in brand_aware_name_scan

Symptom: brand_aware_name_scan shuffled over five times its input, because the search for brands moved each tagged text once as text and twice as a list of tokens.
Evidence: on 0.04 GB, 216 MB shuffle written and read, 180 MB of it in that search; 236 MB peak task memory, 0.28 GB disk, 7 MB largest broadcast, 52 CPU seconds.
Fix: find the places where a brand could start without moving the texts, then shuffle each text once under an 8-byte id, split it after the shuffle, and sum positions over those places only. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1204 -> 977 s, shuffle 2.15 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 810 -> 256 MB; at 6 GB of input CPU 4642 -> 3018 s, shuffle 13.78 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 68 -> 59 s, peak JVM execution memory of a task 709 -> 494 MB; with hot keys, at 1 GB of input CPU 1226 -> 960 s, shuffle 2.14 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 810 -> 256 MB.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from colsieve.operators.intervals import number_clusters
 from colsieve.operators.joins import Lookup
-from colsieve.sources.shared import materialize
 
 # Every space has one anchor: itself with the word characters directly before and after it.
 _ANCHOR = r"r'(?<!\w)(?=(\w*+ \w*+))'"
@@ -70,30 +69,45 @@ def term_matches(texts: DataFrame, key: str, text: str, terms: DataFrame) -> Dat
     term with no word character directly before or after it. Rows with the same key must be copies.
 
     Each token is joined to the lengths of the terms that start with it, and the stretches of these
-    lengths to the terms themselves.
+    lengths to the terms themselves. The texts are read twice and shuffled once. They are split into
+    tokens after that shuffle, since a list of tokens is several times as large as its text.
     """
     terms = Lookup(terms.where("term != ''").select("term").distinct(), ["term"])
     split = terms.frame.selectExpr(f"regexp_extract_all(term, {_TOKEN}, 0) AS tokens")
     shapes = split.selectExpr("tokens[0] AS token", "size(tokens) AS size")
     openings = Lookup(shapes.distinct(), ["token"])
-    texts = materialize(texts.select(key, text).distinct())
-    tokenized = texts.selectExpr(key, f"regexp_extract_all({text}, {_TOKEN}, 0) AS tokens")
-
-    so_far = F.sum(F.length("token")).over(Window.partitionBy(key).orderBy("at"))
-    tokens = tokenized.repartition(key).selectExpr(key, "posexplode(tokens) AS (at, token)")
-    opened = openings.attach(tokens.withColumn("start_pos", so_far - F.length("token")))
-    places = opened.groupBy(key).agg(F.expr("collect_list(struct(at, size, start_pos)) AS places"))
-    neighbours = "concat_ws('', get(tokens, p.at - 1), get(tokens, p.at + p.size))"
-    alone = rf"filter(places, p -> p.at + p.size <= size(tokens) AND NOT {neighbours} RLIKE r'\w')"
-    stretch = "concat_ws('', transform(sequence(p.at, p.at + p.size - 1), n -> tokens[n]))"
-    stretches = tokenized.join(places, key).selectExpr(
-        key, f"inline(transform({alone}, p -> struct(p.start_pos, {stretch} AS term)))"
-    )
+    tokens = f"regexp_extract_all({text}, {_TOKEN}, 0)"
+    opened = openings.attach(texts.selectExpr(key, f"posexplode({tokens}) AS (at, token)"))
+    places = opened.groupBy(key).agg(F.expr("sort_array(collect_set(struct(at, size))) AS places"))
+    # Both sides grow with the texts and are already dealt out by key, so neither is broadcast.
+    placed = texts.select(key, text).dropDuplicates([key]).join(places.hint("merge"), key)
+    stretches = _stretches(placed.selectExpr(key, "places", f"{tokens} AS tokens"), key)
 
     longest = terms.attach(stretches, "semi").groupBy(key, "start_pos")
     return _leftmost(longest.agg(F.expr("start_pos + max(length(term)) AS end_pos")), key)
 
 
+def _stretches(texts: DataFrame, key: str) -> DataFrame:
+    """``term`` and ``start_pos`` of the sorted ``places`` that stand alone among the ``tokens``.
+
+    Positions are running sums of the distances from one place to the next.
+    """
+    neighbours = "concat_ws('', get(tokens, p.at - 1), get(tokens, p.at + p.size))"
+    alone = rf"p.at + p.size <= size(tokens) AND NOT {neighbours} RLIKE r'\w'"
+    term = f"IF({alone}, {_text_between('p.at', 'p.at + p.size')}, NULL)"
+    gap = _text_between("coalesce(get(places, i - 1).at, 0)", "p.at")
+    step = f"struct(p.at, length({gap}) AS advance, {term} AS term)"
+    steps = texts.selectExpr(key, f"inline(transform(places, (p, i) -> {step}))")
+    start_pos = F.sum("advance").over(Window.partitionBy(key).orderBy("at"))
+    return steps.select(key, "term", start_pos.alias("start_pos")).where("term IS NOT NULL")
+
+
+def _text_between(first: str, end: str) -> str:
+    """SQL: the ``tokens`` from number ``first`` up to but not including ``end``, as one text."""
+    tokens = f"transform(sequence({first}, {end} - 1), n -> tokens[n])"
+    return f"IF({first} < {end}, concat_ws('', {tokens}), '')"
+
+
 def _leftmost(spans: DataFrame, key: str) -> DataFrame:
     """Each key's ``matches``: the spans that do not start inside an earlier match.
 

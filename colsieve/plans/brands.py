@@ -36,11 +36,13 @@ def brand_aware_name_scan(
     estate = Estate(spark, data_dir, catalog)
     names = estate.names(model)
     # Values without a name collapse, so only distinct tagged texts are stored and searched.
+    # Their ids are stored with them, so every later step sees the same ones.
     tagged = materialize(
         names.locate(estate.table_values(tables), context_text())
         .withColumn("text", F.when(F.size("names") > 0, F.make_valid_utf8(context_text())))
         .groupBy(*COLUMN_KEY, "text", "names", "error")
-        .agg(F.expr("count(*) AS copies"), F.expr("unhex(sha2(text, 256)) AS text_id"))
+        .agg(F.expr("count(*) AS copies"))
+        .withColumn("text_id", F.monotonically_increasing_id())
     )
     failed = tagged.where("error IS NOT NULL")
     failures = failed.selectExpr(*COLUMN_KEY, "error AS reason", "copies AS error_count")

@@ -23,7 +23,7 @@ from colsieve.scan import tally_tables
 from colsieve.sources import parquet
 from colsieve.sources.shared import job_folder
 from tests.brute_force.data import md5, term_spans
-from tests.helpers import assert_rows, plan_of, rows_made, settings, text_frame
+from tests.helpers import assert_rows, plan_of, rows_made, settings, task_total, text_frame
 
 SHUFFLED_JOINS = {
     BROADCAST_BYTES.setting: "100",
@@ -131,6 +131,31 @@ def test_joined_terms_match_as_a_deny_list_does(spark):
     assert_rows(found, [(number, each) for number, each in enumerate(spans) if each])
 
 
+@pytest.mark.parametrize("limits", [{}, SHUFFLED_JOINS])
+def test_terms_are_found_once_in_copies_and_never_under_a_null_key(spark, limits):
+    terms = ["a b", "a b c", "b", "é"]
+    texts = {1: "🙂 a b c, xa b; a b", 2: "", 3: "aé é a", 4: "x a b " * 5000}
+    rows = [*texts.items(), *texts.items(), (5, None), (None, "a b")]
+    listed = spark.createDataFrame(zip([*terms, *terms, "", None]), "term string")
+    with settings(spark, limits):
+        frame = spark.createDataFrame(rows, "id bigint, text string")
+        found = term_matches(frame, "id", "text", listed)
+        assert_rows(found, [(key, term_spans(frozenset(terms), texts[key])) for key in (1, 3, 4)])
+
+
+def test_a_search_for_terms_shuffles_little_more_than_the_texts(spark):
+    words = "transform(sequence(1, 50), n -> left(md5(concat(id, '-', n)), 4))"
+    texts = spark.range(4000, numPartitions=2).selectExpr("id", f"concat_ws(' ', {words}) AS text")
+    terms = spark.createDataFrame([("beef",), ("face fade",)], "term string")
+
+    def search():
+        found = term_matches(texts, "id", "text", terms)
+        assert found.collect() and "SortMergeJoin" in operators_of(found)
+
+    once = task_total(spark, "shuffleWriteBytes", texts.repartition("id").collect)
+    assert task_total(spark, "shuffleWriteBytes", search) < 1.2 * once
+
+
 def test_jobs_work_in_the_folder_that_the_session_names(spark):
     assert job_folder(spark, "scan").startswith(spark.conf.get("spark.checkpoint.dir"))
 
